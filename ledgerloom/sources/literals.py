@@ -1,0 +1,36 @@
+"""Tiny DataFrames of constants, built in the JVM so that no Python worker has to start."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.schema import CORE_METRICS, DEFAULT_CORE_METRICS, STATEMENT_TYPES
+
+
+def literal_rows(
+    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence] = ()
+) -> DataFrame:
+    """A DataFrame of a few rows, or of none. ``columns`` maps names to Spark types."""
+
+    def typed(row: Sequence) -> list[Column]:
+        fields = zip(row, columns.items(), strict=True)
+        return [F.lit(value).cast(kind).alias(name) for value, (name, kind) in fields]
+
+    records = [F.struct(*typed(row)) for row in rows]
+    seed = spark.range(1, numPartitions=1)
+    if not records:
+        return seed.select(*typed([None] * len(columns))).limit(0)
+    return seed.select(F.inline(F.array(*records)))
+
+
+def statement_types(spark: SparkSession, names: Iterable[str] = STATEMENT_TYPES) -> DataFrame:
+    """One row per statement type."""
+    return literal_rows(spark, {"statement_type": "string"}, [(name,) for name in names])
+
+
+def core_metrics_table(
+    spark: SparkSession, categories: Mapping[str, str] = DEFAULT_CORE_METRICS
+) -> DataFrame:
+    """The core-metric lookup table for a mapping from line item to category."""
+    return literal_rows(spark, CORE_METRICS.columns, categories.items())
