@@ -1,0 +1,40 @@
+"""Headline figures as columns, which is where most analyses start.
+
+These filter on a few names at the scan and aggregate at once. After that every company has a
+handful of rows, however many line items it lists.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.measures import calendar_year, in_home_statement, item_sum, ratio
+from ledgerloom.schema import NET_INCOME, REVENUE
+
+
+def headlines_by_period(facts: DataFrame, **line_items: str) -> DataFrame:
+    """Per ticker and period, a column for each given line item, taken from its own statement."""
+    return (
+        facts.where(in_home_statement(*line_items.values()) & F.col("value").isNotNull())
+        .groupBy("ticker", "period")
+        .agg(
+            *[
+                F.max(F.when(F.col("line_item") == item, F.col("value"))).alias(name)
+                for name, item in line_items.items()
+            ]
+        )
+    )
+
+
+def headlines_by_year(facts: DataFrame, **line_items: str) -> DataFrame:
+    """Per ticker and calendar year, each given line item summed as the dashboard sums it."""
+    return (
+        facts.where(F.col("line_item").isin(*line_items.values()) & F.col("value").isNotNull())
+        .groupBy("ticker", calendar_year())
+        .agg(*[item_sum(item).alias(name) for name, item in line_items.items()])
+    )
+
+
+def yearly_results(facts: DataFrame) -> DataFrame:
+    """``revenue``, ``net_income`` and ``net_margin`` per ticker and calendar year."""
+    results = headlines_by_year(facts, revenue=REVENUE, net_income=NET_INCOME)
+    return results.withColumn("net_margin", ratio("net_income", "revenue"))

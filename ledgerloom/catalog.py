@@ -1,0 +1,47 @@
+"""The ready-made queries by name, and the SQL that specifies them.
+
+A query is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Where plain
+SQL can state its result, that statement lies in the package's ``sql`` folder, in DuckDB's dialect.
+The tests hold each query to it.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pathlib import Path
+from string import Template
+
+from pyspark.sql import DataFrame
+
+type Query = Callable[..., DataFrame]
+
+PACKAGES = ("plans", "coverage", "quality", "reports", "analytics", "models", "streaming")
+
+_SHARED_SQL = Path(__file__).parent / "sql"
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of the library, package by package."""
+    found = {}
+    for package in PACKAGES:
+        module = import_module(f"ledgerloom.{package}.queries")
+        for name, member in vars(module).items():
+            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
+                found[name] = member
+    return found
+
+
+def specification(query: Query, suffix: str = "") -> str | None:
+    """The query's SQL, if it has any. ``$name`` in it stands for the shared ``sql/name.sql``.
+
+    A query that may choose its ids freely has SQL for the rest under the suffix ``_without_ids``.
+    """
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}{suffix}.sql"
+    return _expand(path) if path.exists() else None
+
+
+def _expand(path: Path) -> str:
+    template = Template(path.read_text())
+    names = template.get_identifiers()
+    return template.substitute({name: f"({_expand(_SHARED_SQL / f'{name}.sql')})" for name in names})
