@@ -65,16 +65,17 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _figures_in_context(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Non-zero figures with their sector, ``log_share``, and ``jump`` from the nearer neighbour.
+    """Figures with their sector, ``log_share``, and ``jump`` from the nearer neighbour.
 
     A lone spike is far from both its neighbours, while each of them is still near its other one.
+    Null and zero have no logarithm; they are neither judged nor used as neighbours.
     """
-    series = Window.partitionBy(*SERIES_KEY).orderBy("period")
     level = F.col("level")
+    series = Window.partitionBy(*SERIES_KEY, level.isNull()).orderBy("period")
     before = F.coalesce(F.lag(level).over(series), F.lead(level, 2).over(series))
     after = F.coalesce(F.lead(level).over(series), F.lag(level, 2).over(series))
     figures = (
-        common_size(facts.where(F.col("value") != 0))
+        common_size(facts)
         .withColumn("level", magnitude("value"))
         .select(
             *SERIES_KEY,

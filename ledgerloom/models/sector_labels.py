@@ -46,10 +46,12 @@ def predict_sectors(facts: DataFrame, companies: DataFrame) -> DataFrame:
     members = F.col("members") - own
     sector_traits = F.col("all_traits") - own * F.col("own_traits") + _SMOOTHING * n_traits
     likelihood = F.col("support") - F.col("own_traits") * F.log(sector_traits)
+    # Traits are far from independent, so their joint evidence is damped to keep confidence honest.
+    score = (F.log(members) + likelihood) / F.sqrt("own_traits")
     scores = (
         lookup(evidence.join(subjects, "ticker"), sectors, ["candidate"], table_rows=n_counts)
         .where(members > 0)
-        .select("ticker", "candidate", members.alias("members"), (F.log(members) + likelihood).alias("score"))
+        .select("ticker", "candidate", members.alias("members"), score.alias("score"))
     )
     return subjects.join(_best_candidates(scores), "ticker", "left").drop("own_traits")
 

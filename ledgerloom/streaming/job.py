@@ -3,10 +3,11 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.concurrency import run_together
+from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable
 
@@ -61,6 +62,14 @@ class StreamJob:
         return self.result()
 
 
+def adopt(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute a batch once, and hand it over to ``spark``.
+
+    A stateful stream's own session has adaptive execution off, and so would not split hot join keys.
+    """
+    return literal_rows(spark, dict(batch.dtypes)).union(pin(batch))
+
+
 def batch_label(batch_id: int) -> str:
     return f"batch.{batch_id}"
 
@@ -139,7 +148,7 @@ def routing_job(
     }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        parts, label = route(pin(batch)), batch_label(batch_id)
+        parts, label = route(adopt(batch, source.sparkSession)), batch_label(batch_id)
         pending = [name for name, table in tables.items() if not table.find(label)]
         run_together(lambda name: tables[name].append(parts[name], label), pending)
 

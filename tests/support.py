@@ -3,12 +3,14 @@
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +33,33 @@ def frame(rows, ddl: str) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(rows, ddl))
 
 
+def write_table(path: Path, rows, ddl: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, ddl), path)
+
+
+@contextmanager
+def settings(changes: dict[str, str]):
+    """Change session settings for a while."""
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action, as it was finally executed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def year_end(year: int) -> date:
     return date(year, 12, 31)
 
