@@ -104,7 +104,7 @@ class Coverage:
 
     def lacking(self, items: DataFrame) -> DataFrame:
         """Each of the given ``items`` once per company of its statement that doesn't list it."""
-        expected = tiled_join(items, self.companies, ["statement_type"])
+        expected = tiled_join(self.companies, items, ["statement_type"])
         gaps = expected.join(self.listings, list(SERIES_KEY), "left_anti")
         return gaps.select(*items.columns, "ticker")
 

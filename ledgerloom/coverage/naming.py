@@ -102,15 +102,18 @@ def _count_meetings(candidates: DataFrame, figures: DataFrame) -> DataFrame:
     wanted = candidates.select(
         "statement_type", F.explode(F.array("item_a", "item_b")).alias("line_item")
     )
-    statements = number_rows(pin(figures.select(*STATEMENT_KEY).distinct()), "statement_no")
+    n_candidates = candidates.count()
+    listed = lookup(figures, wanted.distinct(), ITEM_KEY, "left_semi", table_rows=2 * n_candidates)
+    listed = pin(listed.drop("value"))
+    statements = number_rows(pin(listed.select(*STATEMENT_KEY).distinct()), "statement_no")
     bitmaps = pin(
-        lookup(lookup(figures, wanted.distinct(), ITEM_KEY, "left_semi"), statements, STATEMENT_KEY)
+        lookup(listed, statements, STATEMENT_KEY)
         .groupBy(*ITEM_KEY, F.shiftright("statement_no", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(statement_no % 64))")).alias("bits"))
     )
     bits_a = bitmaps.withColumnsRenamed({"line_item": "item_a", "bits": "bits_a"})
     bits_b = bitmaps.withColumnsRenamed({"line_item": "item_b", "bits": "bits_b"})
-    paired = lookup(bits_a, candidates, ["statement_type", "item_a"])
+    paired = lookup(bits_a, candidates, ["statement_type", "item_a"], table_rows=n_candidates)
     return (
         lookup(paired, bits_b, ["statement_type", "item_b", "word"])
         .groupBy(*candidates.columns)

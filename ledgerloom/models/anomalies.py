@@ -2,7 +2,7 @@
 
 A figure is surprising if it is far from the company's own figures in the nearest periods, or if
 its share of revenue or assets is far from what is usual in its sector. Both distances are taken on
-a log scale, and divided by a robust estimate of their spread for that item and sector.
+a log scale, and divided by their usual spread for that item and sector.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,9 +20,8 @@ MIN_PEER_FIGURES = 20
 
 _DEFAULT_JUMP_SPREAD = 0.4
 _MIN_SPREAD = 0.2
-# For normal data, these quantiles lie one standard deviation either side of the median.
-_SIGMA_QUANTILES = (0.16, 0.5, 0.84)
-_QUANTILE_ACCURACY = 200
+# A figure that jumps this far is left out of its sector's norm, so that it can't hide itself.
+_WILD_JUMP = 1.5
 
 
 def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -33,25 +32,26 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """
     peers = ["sector", *ITEM_KEY]
     figures = pin(_figures_in_context(facts, companies))
-    norms = (
-        figures.groupBy(*peers)
+    norms = pin(
+        figures.where(F.zeroifnull("jump") < _WILD_JUMP)
+        .groupBy(*peers)
         .agg(
             F.count("*").alias("n_peer_figures"),
-            F.percentile_approx("log_share", _SIGMA_QUANTILES, _QUANTILE_ACCURACY).alias("shares"),
-            F.percentile_approx("jump", _SIGMA_QUANTILES[2], _QUANTILE_ACCURACY).alias("jumps"),
+            F.avg("log_share").alias("usual_share"),
+            F.stddev("log_share").alias("share_spread"),
+            F.sqrt(F.avg(F.col("jump") ** 2)).alias("jump_spread"),
         )
         .where(F.col("n_peer_figures") >= MIN_PEER_FIGURES)
     )
-    low, middle, high = (F.col("shares")[index] for index in range(3))
-    share_spread = F.greatest((high - low) / 2, F.lit(_MIN_SPREAD))
-    jump_spread = F.greatest(F.coalesce("jumps", F.lit(_DEFAULT_JUMP_SPREAD)), F.lit(_MIN_SPREAD))
+    jump_spread = F.coalesce("jump_spread", F.lit(_DEFAULT_JUMP_SPREAD))
+    off_norm = F.abs(F.col("log_share") - F.col("usual_share"))
     distances = {
-        "history_distance": F.col("jump") / jump_spread,
-        "sector_distance": F.abs(F.col("log_share") - middle) / share_spread,
+        "history_distance": F.col("jump") / F.greatest(jump_spread, F.lit(_MIN_SPREAD)),
+        "sector_distance": off_norm / F.greatest("share_spread", F.lit(_MIN_SPREAD)),
     }
     distance = F.hypot(*[F.zeroifnull(name) for name in distances]).alias("distance")
     statements = (
-        lookup(figures, norms, peers, "left", null_safe=True)
+        lookup(figures, norms, peers, "left", null_safe=True, table_rows=norms.count())
         .withColumns(distances)
         .groupBy(*STATEMENT_KEY, "sector")
         .agg(
@@ -60,7 +60,9 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
         )
     )
     score = F.col("farthest.distance") - F.sqrt(2 * F.log("n_figures"))
-    scored = statements.select(*STATEMENT_KEY, "sector", score.alias("score"), "n_figures", "farthest.*")
+    scored = statements.select(
+        *STATEMENT_KEY, "sector", score.alias("score"), "n_figures", "farthest.*"
+    )
     return with_position(scored.drop("distance"), [F.desc("score"), *STATEMENT_KEY])
 
 

@@ -43,8 +43,13 @@ def tiled_join(
     """Inner join for keys that may have many rows on both sides.
 
     The matches of each key are cut into tiles of about ``tile_rows`` rows a side, which are
-    shuffled separately. Keys with few rows make a single tile and are not copied.
+    shuffled separately. ``right`` is measured first, and if none of its keys has more rows than a
+    tile, a :func:`lookup` is enough.
     """
+    sizes = right.groupBy(*keys).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    if largest <= tile_rows:
+        return lookup(left, right, keys, table_rows=total)
     grid = _tile_counts(left, keys, tile_rows, "_rows").join(
         _tile_counts(right, keys, tile_rows, "_columns"), list(keys)
     )

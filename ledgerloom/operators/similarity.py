@@ -21,6 +21,7 @@ from ledgerloom.sources.scratch import pin
 
 _PARTS = 8
 _DIFFERENCES_PER_CHUNK = _PARTS - 1
+_MAX_LEVELS = 64
 # When grouping, the sets under a signature that more than this many share first meet in cells.
 CROWD_SIZE = 32
 _CELL_SIZE = 3
@@ -51,12 +52,12 @@ class SimilarSets:
             F.lit(1.0).alias("similarity"),
         )
         pairs = self._verify(matching_pairs(self._signatures(), ["signature"], "owner"))
-        pairs = pairs.unionByName(copies.distinct())
+        pairs = pin(pairs.unionByName(copies.distinct()))
         for side in ("a", "b"):
             owners = self._owners.select(
                 F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}")
             )
-            pairs = tiled_join(pin(pairs), owners, [side])
+            pairs = tiled_join(pairs, owners, [side])
         once = (F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))
         return pairs.where(once).select(
             F.least("owner_a", "owner_b").alias("a"),
@@ -104,6 +105,9 @@ class SimilarSets:
         smallest_partner = F.ceil(F.col("size") * share / whole)
         levels = F.sequence(self._level_for(smallest_partner), self._level_for(F.col("size")))
         cuts = leaders.select("owner", "size", "bitmap", F.explode(levels).alias("level"))
+        # A set that is alone on a level, as a giant one is, has no partner there.
+        shared_levels = cuts.groupBy("level").count().where(F.col("count") > 1)
+        cuts = lookup(cuts, shared_levels, ["level"], "left_semi", table_rows=_MAX_LEVELS)
         n_chunks = F.expr("shiftleft(1L, level)")
         placed = lookup(members, cuts, ["owner"]).withColumn(
             "chunk", F.pmod(F.xxhash64("element", F.lit("chunk")), n_chunks)

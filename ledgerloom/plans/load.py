@@ -7,7 +7,7 @@ that is run again skips what it finished and redoes only what it didn't.
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,25 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import CONFLICTING_VALUES, is_accepted, is_rejected
-from ledgerloom.schema import COMPANIES, CORE_METRICS, FACT_KEY, FACTS, RAW, STATEMENT_TYPES, Table
+from ledgerloom.schema import (
+    COMPANIES,
+    CORE_METRICS,
+    FACT_KEY,
+    FACTS,
+    RAW,
+    REGISTRY,
+    STATEMENT_TYPES,
+    Table,
+)
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.raw_files import Delivery
 from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable, Write
 from ledgerloom.sources.warehouse import Warehouse, in_storage_order
 
-REJECTED_COMPANIES = Table(
-    "rejected_companies", dict.fromkeys(("ticker", "company_name", "verdict", "delivery"), "string")
-)
-REJECTED_ROWS = Table(
-    "rejected_rows", dict.fromkeys(("statement_type", *RAW.columns, "verdict", "delivery"), "string")
-)
+_REJECTION = {"verdict": "string", "delivery": "string"}
+REJECTED_COMPANIES = Table("rejected_companies", {**REGISTRY.columns, **_REJECTION})
+REJECTED_ROWS = Table("rejected_rows", {"statement_type": "string", **RAW.columns, **_REJECTION})
 
 # The stages in order, each with the table that it writes.
 STAGES = {
@@ -51,6 +57,53 @@ REPORTED_COUNTS = (
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Settlement:
+    """Raw rows with their verdicts, the facts that they come to, and counts by statement type."""
+
+    screened: DataFrame
+    settled: DataFrame
+    counts: dict[str, dict]
+    last_stored_id: int
+
+    @classmethod
+    def of(cls, raw: DataFrame, unknown: DataFrame, warehouse: Warehouse) -> "_Settlement":
+        screened = screening.screen_rows(raw, unknown)
+        settled = pin(
+            screening.settle_facts(screened)
+            .join(warehouse.facts.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
+            .withColumn("is_new", is_accepted() & F.col("id").isNull())
+            .drop("id")
+        )
+        accounts = screening.account_for_rows(
+            settled,
+            F.count_if("is_new").alias("rows_appended"),
+            F.count_if(F.col("verdict") == CONFLICTING_VALUES).alias("n_conflicts"),
+        )
+        counts = {row.statement_type: row.asDict() for row in accounts.collect()}
+        return cls(screened, settled, counts, warehouse.last_fact_id())
+
+    def new_facts(self, statement_type: str) -> DataFrame:
+        """One type's new facts. Each type has its own range of ids, so none waits for another."""
+        earlier = STATEMENT_TYPES[: STATEMENT_TYPES.index(statement_type)]
+        taken = self.last_stored_id + sum(self.counts[kind]["rows_appended"] for kind in earlier)
+        new = self.settled.where(F.col("is_new") & (F.col("statement_type") == statement_type))
+        return in_storage_order(number_rows(new, "id", after=taken))
+
+    def rejected_rows(self) -> DataFrame:
+        """The raw rows, as they were written, that are unsound or that contradict one another."""
+        conflicts = self.settled.where(F.col("verdict") == CONFLICTING_VALUES)
+        conflicts = conflicts.select(*FACT_KEY, F.col("verdict").alias("key_verdict"))
+        n_conflicts = sum(count["n_conflicts"] for count in self.counts.values())
+        verdict = F.coalesce(F.when(is_accepted(), F.col("key_verdict")), "verdict")
+        return (
+            lookup(self.screened, conflicts, FACT_KEY, "left", table_rows=n_conflicts)
+            .withColumn("verdict", verdict)
+            .where(is_rejected())
+            .withColumns({"period": F.col("period_text"), "value": F.col("value_text")})
+        )
+
+
 class DeliveryLoad:
     """The load of one delivery into one warehouse."""
 
@@ -73,15 +126,8 @@ class DeliveryLoad:
             stages = stages[: stages.index(stop_after) + 1]
         pending = [stage for stage in stages if not self._finished(stage)]
         log.info("delivery %s: stages to run: %s", self.delivery.name, pending)
-        if "companies" in pending:
-            self._append("companies", self._new_companies())
-        if "rejected_companies" in pending:
-            self._append("rejected_companies", self._rejected_companies())
-        if "core_metrics" in pending:
-            new = self._core_metrics.join(self.warehouse.core_metrics, "line_item", "left_anti")
-            self.warehouse.append_checked(CORE_METRICS, new, self._label("core_metrics"))
-        if row_stages := [stage for stage in pending if STAGES[stage] in (REJECTED_ROWS, FACTS)]:
-            self._load_rows(row_stages)
+        if pending:
+            self._run(pending)
 
     def appended_facts(self) -> DataFrame:
         """The stored facts that came from this delivery."""
@@ -116,57 +162,34 @@ class DeliveryLoad:
         rows = rows.withColumn("delivery", F.lit(self.delivery.name))
         self._table(stage).append(rows.select(*STAGES[stage].columns), self._label(stage), **notes)
 
-    @cached_property
-    def _names(self) -> DataFrame:
-        return pin(screening.company_names(self.delivery.rows()))
-
-    def _new_companies(self) -> DataFrame:
-        companies = screening.accepted_companies(self._names, self._sector_map)
-        return companies.join(self.warehouse.companies, "ticker", "left_anti")
-
-    def _rejected_companies(self) -> DataFrame:
-        refused = screening.screen_companies(self._names).where(is_rejected())
-        refused = refused.join(self.warehouse.companies, "ticker", "left_anti")
-        return lookup(self._names, refused.select("ticker", "verdict"), ["ticker"], null_safe=True)
+    def _run(self, stages: Sequence[str]) -> None:
+        """Settle the raw rows while the lookup tables are written, and then write the rows."""
+        names = pin(screening.company_names(self.delivery.rows()))
+        newcomers = screening.screen_companies(names)
+        newcomers = pin(newcomers.join(self.warehouse.companies, "ticker", "left_anti"))
+        refused = newcomers.where(is_rejected()).select("ticker", "verdict")
+        row_stages = [stage for stage in stages if STAGES[stage] in (REJECTED_ROWS, FACTS)]
+
+        steps = {"lookups": lambda: self._store_lookups(stages, newcomers)}
+        if "rejected_companies" in stages:
+            with_names = lookup(names, refused, ["ticker"], null_safe=True)
+            steps["quarantine"] = lambda: self._append("rejected_companies", with_names)
+        if row_stages:
+            raw = self.delivery.rows(None if "rejected_rows" in stages else row_stages)
+            steps["settlement"] = lambda: _Settlement.of(raw, refused, self.warehouse)
+        settlement = run_together(lambda step: steps[step](), steps).get("settlement")
+        run_together(lambda stage: self._store_rows(stage, settlement), row_stages)
+
+    def _store_lookups(self, stages: Sequence[str], newcomers: DataFrame) -> None:
+        if "companies" in stages:
+            self._append("companies", screening.accepted_companies(newcomers, self._sector_map))
+        if "core_metrics" in stages:
+            new = self._core_metrics.join(self.warehouse.core_metrics, "line_item", "left_anti")
+            self.warehouse.append_checked(CORE_METRICS, new, self._label("core_metrics"))
 
-    def _load_rows(self, stages: Sequence[str]) -> None:
-        """Settle the raw rows in one shuffle, then write quarantine and facts side by side."""
-        kinds = list(self.delivery.statements) if "rejected_rows" in stages else stages
-        screened = screening.screen_rows(self.delivery.rows(kinds), self.warehouse.companies)
-        settled = pin(self._mark_new(screening.settle_facts(screened), kinds))
-        accounts = screening.account_for_rows(
-            settled,
-            F.count_if("is_new").alias("rows_appended"),
-            F.count_if(F.col("verdict") == CONFLICTING_VALUES).alias("n_conflicts"),
-        )
-        counts = {row.statement_type: row.asDict() for row in accounts.collect()}
-        last_id = self.warehouse.last_fact_id()
-
-        def write(stage: str) -> None:
-            if stage == "rejected_rows":
-                n_conflicts = sum(count["n_conflicts"] for count in counts.values())
-                self._append(stage, _rejected_rows(screened, settled, n_conflicts))
-                return
-            earlier = STATEMENT_TYPES[: STATEMENT_TYPES.index(stage)]
-            ids_taken = last_id + sum(counts[kind]["rows_appended"] for kind in earlier)
-            new = settled.where(F.col("is_new") & (F.col("statement_type") == stage))
-            self._append(stage, in_storage_order(number_rows(new, "id", ids_taken)), **counts[stage])
-
-        run_together(write, stages)
-
-    def _mark_new(self, settled: DataFrame, kinds: Sequence[str]) -> DataFrame:
-        stored = self.warehouse.facts.where(F.col("statement_type").isin(list(kinds)))
-        matched = settled.join(stored.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
-        return matched.withColumn("is_new", is_accepted() & F.col("id").isNull()).drop("id")
-
-
-def _rejected_rows(screened: DataFrame, settled: DataFrame, n_conflicts: int) -> DataFrame:
-    """The raw rows, as they were written, that are unsound or that contradict one another."""
-    conflicts = settled.where(F.col("verdict") == CONFLICTING_VALUES)
-    conflicts = conflicts.select(*FACT_KEY, F.col("verdict").alias("key_verdict"))
-    verdict = F.coalesce(F.when(is_accepted(), F.col("key_verdict")), "verdict")
-    return (
-        lookup(screened, conflicts, FACT_KEY, "left", table_rows=n_conflicts)
-        .withColumns({"verdict": verdict, "period": F.col("period_text"), "value": F.col("value_text")})
-        .where(is_rejected())
-    )
+    def _store_rows(self, stage: str, settlement: _Settlement) -> None:
+        if stage == "rejected_rows":
+            self._append(stage, settlement.rejected_rows())
+        else:
+            self._append(stage, settlement.new_facts(stage), **settlement.counts[stage])
+            log.info("stored %s", settlement.counts[stage])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.constraints import orphans
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import ACCEPTED, CONFLICTING_VALUES, MISSING_VALUE, rows_where
@@ -21,8 +22,9 @@ def append_strictly(
     Returns a verdict and counts per statement type. Unless ``check_companies`` is off, a row of a
     company that the warehouse doesn't have is malformed.
     """
-    companies = warehouse.companies if check_companies else None
-    settled = screening.settle_facts(screening.screen_rows(delivery.rows(), companies))
+    raw = delivery.rows()
+    unknown = pin(orphans(raw, warehouse.companies, ["ticker"])) if check_companies else None
+    settled = screening.settle_facts(screening.screen_rows(raw, unknown))
     stored = warehouse.facts.select(*FACT_KEY, F.lit(True).alias("is_stored"))
     settled = pin(settled.join(stored, list(FACT_KEY), "left"))
     judged = _judge_batches(settled)

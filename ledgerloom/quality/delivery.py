@@ -71,7 +71,7 @@ def restatements(raw: DataFrame, facts: DataFrame) -> DataFrame:
     Only statements that both have are compared, because a delivery covers just some companies and
     periods.
     """
-    delivered = (
+    delivered = pin(
         _keyed(raw)
         .groupBy(*FACT_KEY)
         .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))

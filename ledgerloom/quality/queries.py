@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import delivery, screening, stored
 from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.sources.scratch import pin
 
 
 def coerce_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a first load: how many raw rows it would load, drop, merge and reject."""
     raw = DataFolder(spark, data_dir).raw
     companies = screening.screen_companies(screening.company_names(raw))
-    screened = screening.screen_rows(raw, companies.where(screening.is_accepted()))
+    screened = screening.screen_rows(raw, pin(companies.where(screening.is_rejected())))
     return screening.account_for_rows(screening.settle_facts(screened))
 
 

@@ -57,7 +57,7 @@ def company_width_verdict() -> Column:
 
 
 def screen_companies(names: DataFrame) -> DataFrame:
-    """One row per ticker of :func:`company_names`, with a ``verdict``: it needs exactly one name."""
+    """One row per ticker of :func:`company_names`, with a ``verdict``: it needs a single name."""
     verdict = (
         F.when(F.col("ticker").isNull(), "no_ticker")
         .when(F.col("n_names") == 0, "no_name")
@@ -76,23 +76,26 @@ def usable_sectors(sector_map: DataFrame) -> DataFrame:
     return sector_map.where(F.char_length("sector") <= COMPANIES.widths["sector"])
 
 
-def accepted_companies(names: DataFrame, sector_map: DataFrame) -> DataFrame:
+def accepted_companies(screened: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Rows for the company table. A ticker without a usable label has a null sector."""
-    accepted = screen_companies(names).where(is_accepted())
+    accepted = screened.where(is_accepted())
     return accepted.join(usable_sectors(sector_map), "ticker", "left").select(*COMPANIES.columns)
 
 
-def screen_rows(raw: DataFrame, companies: DataFrame | None) -> DataFrame:
+def screen_rows(raw: DataFrame, unknown: DataFrame | None) -> DataFrame:
     """Raw rows with their types and a ``verdict`` on each row by itself.
 
-    Without ``companies``, any ticker that fits the fact table is taken to be known.
+    ``unknown`` has one row for each of the rows' tickers that is no company. It is counted, so it
+    should be pinned. These are usually few enough to broadcast, which the companies are not.
+    Without it, any ticker that fits the fact table is taken for a company.
     """
     rows = coerce_types(raw)
-    if companies is None:
+    if unknown is None:
         rows = rows.withColumn("is_known", fits(F.col("ticker"), FACTS.widths["ticker"]))
     else:
-        known = companies.select("ticker", (F.col("ticker") != "").alias("is_known"))
-        rows = lookup(rows, known, ["ticker"], "left")
+        flags = unknown.select("ticker", F.lit(False).alias("is_known"))
+        rows = lookup(rows, flags, ["ticker"], "left", table_rows=unknown.count())
+        rows = rows.withColumn("is_known", F.coalesce("is_known", F.col("ticker") != ""))
     verdict = (
         F.when(is_missing(F.col("value_text")), MISSING_VALUE)
         .when(~fits(F.col("line_item"), FACTS.widths["line_item"]), "bad_line_item")

@@ -11,10 +11,16 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The library adds no JVM code, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "ledgerloom", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    name: str = "ledgerloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

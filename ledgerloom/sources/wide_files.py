@@ -41,17 +41,13 @@ def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PE
     sorted to its top. That takes one job however many different headers there are.
     """
     layouts = pin(_layouts(facts, facts_per_file))
-    series = facts.groupBy(*SERIES_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("cells")
-    )
+    cell = F.struct("period", F.col("value").cast("string").alias("text"))
+    series = facts.groupBy(*SERIES_KEY).agg(F.collect_list(cell).alias("cells"))
     key_text = F.to_csv(F.struct(*SERIES_KEY), {**CSV_DIALECT, "quoteAll": "true"})
-    cell_texts = F.transform(
-        "periods", lambda period: F.coalesce(F.col("cells")[period].cast("string"), F.lit(""))
-    )
     lines = lookup(series, layouts, ["ticker", "statement_type"]).select(
         _file_name(F.pmod(F.xxhash64(*SERIES_KEY), "n_files")),
         F.lit(False).alias("is_header"),
-        F.concat_ws(",", key_text, cell_texts).alias("line"),
+        F.concat_ws(",", key_text, F.transform("periods", _cell_text)).alias("line"),
     )
     headers = (
         layouts.select("periods", "n_files")
@@ -85,6 +81,11 @@ def _layouts(facts: DataFrame, facts_per_file: int) -> DataFrame:
     return lookup(statements, sizes, ["periods"])
 
 
+def _cell_text(period: Column) -> Column:
+    index = F.array_position("cells.period", period).cast("int") - 1
+    return F.coalesce(F.get("cells", index)["text"], F.lit(""))
+
+
 def _period_names() -> Column:
     return F.array_join(F.col("periods").cast("array<string>"), ",")
 

@@ -15,6 +15,7 @@ from ledgerloom.reports.sheets import RESULT_ITEMS
 from ledgerloom.reports.view import tag_core_metrics
 from ledgerloom.schema import FACT_KEY, STATEMENT_TYPES, UPDATE_ORDER, UPDATES
 from ledgerloom.streaming.job import MergedTable, StreamJob, batch_label, merging_job, routing_job
+from ledgerloom.streaming.repeats import once_per
 
 _newest_figures = partial(latest, keys=FACT_KEY, order=UPDATE_ORDER)
 
@@ -45,11 +46,11 @@ def validation_job(
         routed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables.values())
         return routed.select("update_id", "verdict", "sector", "is_core_metric")
 
-    return routing_job(updates.dropDuplicates(["update_id"]), folder, route, verdicts)
+    return once_per("update_id", routing_job(updates, folder, route, verdicts))
 
 
 def current_facts_job(updates: DataFrame, folder: str) -> StreamJob:
-    """Keep the most recently fetched value of every fact. Repeats are harmless, so need no state."""
+    """Keep the last fetched value of every fact. Repeats are harmless, so there is no state."""
     return merging_job(_figures(updates), folder, _newest_figures)
 
 
@@ -88,7 +89,7 @@ def net_margin_job(
         touched = batch.select("ticker", calendar_year()).distinct()
 
         def if_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows.select("*", calendar_year()), touched, point, "left_semi").drop("year")
+            return lookup(rows.select("*", calendar_year()), touched, point, "left_semi")
 
         figures.merge(batch, batch_label(batch_id))
         report.merge(margins(figures.read(if_touched), batch_id), batch_label(batch_id))

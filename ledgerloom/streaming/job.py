@@ -3,11 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.concurrency import run_together
-from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable
 
@@ -62,14 +61,6 @@ class StreamJob:
         return self.result()
 
 
-def adopt(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Compute a batch once, and hand it over to ``spark``.
-
-    A stateful stream's own session has adaptive execution off, and so would not split hot join keys.
-    """
-    return literal_rows(spark, dict(batch.dtypes)).union(pin(batch))
-
-
 def batch_label(batch_id: int) -> str:
     return f"batch.{batch_id}"
 
@@ -89,7 +80,7 @@ class MergedTable:
         combine: Transform,
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
-        self._table = StoredTable(like.sparkSession, path, dict(like.dtypes))
+        self._table = StoredTable(like.sparkSession, path, dict(combine(like).dtypes))
         self._combine = combine
         self._batches_per_compaction = batches_per_compaction
 
@@ -103,13 +94,14 @@ class MergedTable:
         if len(self._table.current_writes()) < self._batches_per_compaction:
             self._table.append(self._combine(rows), label)
         else:
-            self._table.replace(self._combine(rows.unionByName(self._table.read())), label)
+            stored = self._table.read()
+            self._table.replace(self._combine(stored.union(rows.select(*stored.columns))), label)
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks keys before anything is combined."""
         writes = self._table.current_writes()
         rows = narrow(self._table.read(writes))
-        return self._combine(rows).select(*rows.columns) if len(writes) > 1 else rows
+        return self._combine(rows) if len(writes) > 1 else rows
 
 
 def combine_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Transform:
@@ -148,7 +140,7 @@ def routing_job(
     }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        parts, label = route(adopt(batch, source.sparkSession)), batch_label(batch_id)
+        parts, label = route(pin(batch)), batch_label(batch_id)
         pending = [name for name, table in tables.items() if not table.find(label)]
         run_together(lambda name: tables[name].append(parts[name], label), pending)
 

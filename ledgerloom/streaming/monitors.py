@@ -6,26 +6,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import seconds_between
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_TYPES, UPDATE_ORDER
 from ledgerloom.streaming.job import StreamJob, combine_by, merging_job
+from ledgerloom.streaming.repeats import once_per, sightings
 
 SESSION_GAP_MINUTES = 30
 
 
 def coverage_job(updates: DataFrame, facts: DataFrame, folder: str) -> StreamJob:
-    """Count the companies behind each line item, and flag names that the warehouse doesn't have.
-
-    A company's listing of an item is new if it has been seen in one micro-batch only. An aggregate
-    finds that out, since unlike ``dropDuplicates`` it thins out a hot listing before the shuffle.
-    """
-    listings = (
-        updates.dropna(subset=list(SERIES_KEY))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SERIES_KEY)
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).cast("bigint").alias("n_companies"),
-            F.min(F.struct(*UPDATE_ORDER, "ticker")).alias("first"),
-        )
-        .drop("ticker")
-    )
+    """Count the companies behind each line item, and flag names that the warehouse lacks."""
+    first = F.min(F.struct(*UPDATE_ORDER, "ticker")).alias("first")
+    listings = sightings(updates.dropna(subset=list(SERIES_KEY)), SERIES_KEY, first)
+    listings = listings.withColumn("n_companies", F.col("is_new").cast("bigint"))
 
     def with_novelty(items: DataFrame) -> DataFrame:
         known = facts.select(*ITEM_KEY).distinct().withColumn("is_stored", F.lit(True))
@@ -64,7 +54,9 @@ def completion_job(updates: DataFrame, folder: str) -> StreamJob:
     )
 
 
-def sessions_job(updates: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
+def sessions_job(
+    updates: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES
+) -> StreamJob:
     """Group each company's updates into runs without a pause longer than ``gap_minutes``.
 
     The table holds fixed time slots as long as the gap, within which no run can end. Runs are
@@ -97,9 +89,5 @@ def sessions_job(updates: DataFrame, folder: str, gap_minutes: int = SESSION_GAP
         numbered = slots.withColumn("pause", pause).withColumn("run", run)
         return combine_by(["ticker", "run"], **aggregates)(numbered).drop("run")
 
-    return merging_job(
-        tallies.dropDuplicates(["update_id"]).drop("update_id"),
-        folder,
-        combine_by(["ticker", "slot"], **aggregates),
-        chain,
-    )
+    combine = combine_by(["ticker", "slot"], **aggregates)
+    return once_per("update_id", merging_job(tallies, folder, combine, chain))

@@ -10,6 +10,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import cell_count, unpivot_matrix
 from ledgerloom.schema import STATEMENT_TYPES
 from ledgerloom.streaming.job import StreamJob, combine_by, merging_job, routing_job
+from ledgerloom.streaming.repeats import once_per
 
 
 def extract_job(responses: DataFrame, registry: DataFrame, folder: str) -> StreamJob:
@@ -36,7 +37,7 @@ def extract_job(responses: DataFrame, registry: DataFrame, folder: str) -> Strea
     def long_rows(tables: dict[str, DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, [tables[kind] for kind in STATEMENT_TYPES])
 
-    return routing_job(responses.dropDuplicates(["response_id"]), folder, route, long_rows)
+    return once_per("response_id", routing_job(responses, folder, route, long_rows))
 
 
 def fetch_health_job(responses: DataFrame, folder: str) -> StreamJob:
@@ -49,9 +50,10 @@ def fetch_health_job(responses: DataFrame, folder: str) -> StreamJob:
         failed.cast("bigint").alias("n_errors"),
         (~failed & (cell_count() == 0)).cast("bigint").alias("n_empty"),
     )
-    return merging_job(
-        tallies.dropDuplicates(["response_id"]).drop("response_id"),
+    job = merging_job(
+        tallies,
         folder,
         combine_by(["hour_start"], n_responses=F.sum, n_errors=F.sum, n_empty=F.sum),
         lambda hours: hours.withColumn("error_rate", ratio("n_errors", "n_responses")),
     )
+    return once_per("response_id", job)
