@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import all_queries
 from ledgerloom.plans.audit import run_audit
-from ledgerloom.plans.extract import run_extract
+from ledgerloom.plans.extract import extract_wide_files, run_extract
 from ledgerloom.plans.load import DeliveryLoad
 from ledgerloom.plans.publish import Snapshot, publish_to_database
 from ledgerloom.plans.strict import append_strictly
@@ -25,6 +25,7 @@ from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.raw_files import Delivery, find_delivery, read_delivery
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.wide_files import write_wide_files
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -54,6 +55,12 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.orderBy(F.col("status") == "ok", "ticker")
 
 
+def unpivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn wide CSV files, with a column per period, into raw CSV files."""
+    registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
+    return extract_wide_files(args.wide, registry, args.output).groupBy("statement_type").count()
+
+
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit which line items the companies of a raw delivery share."""
     findings = run_audit(spark, _delivery(spark, args), args.output)
@@ -79,6 +86,13 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.summary()
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the stored statements as wide CSV files, with a column per period."""
+    facts = DataFolder(spark, args.data).facts
+    write_wide_files(facts, args.output)
+    return facts.groupBy("statement_type").count()
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the warehouse and its view to a relational database."""
     lines = Path(args.properties).read_text().splitlines() if args.properties else []
@@ -138,6 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder for the raw CSV files")
     option("--types", nargs="+", choices=STATEMENT_TYPES, default=STATEMENT_TYPES)
 
+    option = add(unpivot)
+    option("--wide", required=True, help="folder with the wide CSV files")
+    option("--registry", required=True, help="Parquet with the companies to extract")
+    option("--output", required=True, help="folder for the raw CSV files")
+
     add(audit, raw)("--output", required=True, help="folder for the audit's tables")
 
     option = add(load, raw)
@@ -147,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(snapshot, data)("--output", required=True, help="folder of the snapshot")
 
+    add(export, data)("--output", required=True, help="new folder for the wide CSV files")
+
     option = add(publish, data)
     option("--url", required=True, help="JDBC URL")
     option("--properties", metavar="FILE", help="connection properties, one name=value per line")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.names import spelling_key
 from ledgerloom.operators.joins import lookup, matching_pairs
-from ledgerloom.operators.ordering import number_rows
-from ledgerloom.schema import ITEM_KEY, STATEMENT_KEY
+from ledgerloom.operators.ordering import latest, number_rows
+from ledgerloom.schema import FACT_KEY, ITEM_KEY, STATEMENT_KEY
 from ledgerloom.sources.scratch import pin
 
 _PAIR = ("statement_type", "item_a", "item_b")
@@ -36,6 +36,27 @@ def standard_names(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
     return lookup(names, standards, ["key"]).drop("key")
 
 
+def with_core_spellings(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
+    """The facts of the core metrics, with respellings renamed so that the reports find them.
+
+    Where a statement has a metric under several spellings, one fact is kept: a reported one if
+    possible, then the exactly named one, then the one stored last.
+    """
+    standards = core_metrics.groupBy(spelling_key(F.col("line_item")).alias("key")).agg(
+        F.min("line_item").alias("standard_name")
+    )
+    names = facts.select("line_item").distinct().withColumn("key", spelling_key(F.col("line_item")))
+    renames = pin(lookup(names, standards, ["key"]))
+    renamed = lookup(facts, renames, ["line_item"], table_rows=renames.count()).withColumns(
+        {
+            "is_reported": F.col("value").isNotNull(),
+            "is_exact": F.col("line_item") == F.col("standard_name"),
+            "line_item": F.col("standard_name"),
+        }
+    )
+    return latest(renamed, FACT_KEY, ["is_reported", "is_exact", "id"]).select(*facts.columns)
+
+
 def near_misses(facts: DataFrame, core_metrics: DataFrame, max_distance: int = 2) -> DataFrame:
     """Other names within a few edits of a core metric's, ignoring case.
 

@@ -1,4 +1,4 @@
-"""Extract: from the data provider's wide responses to three long CSV outputs."""
+"""Extract: from wide statements, as the provider's responses or as files, to long CSV."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import cell_count, unpivot_matrix
 from ledgerloom.schema import STATEMENT_TYPES, require_statement_type
 from ledgerloom.sources.raw_files import RAW_COLUMNS, stack_statements, write_delivery
 from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable
+from ledgerloom.sources.wide_files import read_wide_files
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ def long_rows(statements: DataFrame, statement_type: str) -> DataFrame:
     return unpivot_matrix(usable, company).select(*RAW_COLUMNS)
 
 
-def run_report(statements: DataFrame, statement_types: Sequence[str] = STATEMENT_TYPES) -> DataFrame:
+def run_report(
+    statements: DataFrame, statement_types: Sequence[str] = STATEMENT_TYPES
+) -> DataFrame:
     """Each company's rows per statement, and its ``status``: ``ok``, ``no_data`` or ``error``."""
     failed = F.col("error").isNotNull()
     counts = {
@@ -79,3 +83,15 @@ def run_extract(
     report_table = StoredTable(responses.sparkSession, f"{output_dir}/extract_report")
     report = report_table.replace(run_report(statements, statement_types))
     return Extract(stack_statements(rows), report, paths)
+
+
+def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> DataFrame:
+    """Write the registered companies' wide CSV files as a raw delivery, and return its rows.
+
+    Cells keep their text, so that it is the load that decides on the malformed ones.
+    """
+    cells = read_wide_files(registry.sparkSession, path).withColumn("value", F.col("value_text"))
+    rows = pin(lookup(cells, registry, ["ticker"]).select("statement_type", *RAW_COLUMNS))
+    by_type = {kind: rows.where(F.col("statement_type") == kind) for kind in STATEMENT_TYPES}
+    write_delivery(by_type, output_dir)
+    return rows.where(F.col("statement_type").isin(*STATEMENT_TYPES))

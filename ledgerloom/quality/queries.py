@@ -80,6 +80,11 @@ def reporting_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.history_gaps(data.facts, data.companies)
 
 
+def fiscal_year_end_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a company moved its year-end, which makes that year's growth misleading."""
+    return stored.year_end_changes(DataFolder(spark, data_dir).facts)
+
+
 def double_counted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core figures that stand twice in a year and so are overstated in the reports."""
     data = DataFolder(spark, data_dir)

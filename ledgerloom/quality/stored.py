@@ -22,6 +22,8 @@ from ledgerloom.schema import (
 )
 from ledgerloom.sources.data_folder import DataFolder
 
+_DAYS_PER_YEAR = 365.25
+
 
 def _reported(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("value").isNotNull())
@@ -66,6 +68,24 @@ def history_gaps(facts: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def year_end_changes(facts: DataFrame, tolerance_days: int = 14) -> DataFrame:
+    """Periods that don't end a whole number of years after the company's period before.
+
+    The tolerance lets fiscal years of 52 or 53 weeks pass.
+    """
+    previous = F.lag("period").over(Window.partitionBy("ticker").orderBy("period"))
+    days = F.col("days_between")
+    shift = F.round(days - F.round(days / _DAYS_PER_YEAR) * _DAYS_PER_YEAR).cast("int")
+    return (
+        facts.select("ticker", "period")
+        .distinct()
+        .withColumn("previous_period", previous)
+        .withColumn("days_between", F.datediff("period", "previous_period"))
+        .withColumn("shift_days", shift)
+        .where(F.abs("shift_days") > tolerance_days)
+    )
+
+
 def double_counts(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
     """Yearly core figures that the reports add up from several facts, and by how much."""
     return (
@@ -102,7 +122,7 @@ def balance_identity(facts: DataFrame) -> DataFrame:
 
 
 def unit_scale_outliers(facts: DataFrame, factor: int = 100) -> DataFrame:
-    """Figures at least ``factor`` times larger, or smaller, than both of their neighbours in time."""
+    """Figures at least ``factor`` times larger, or smaller, than both neighbours in time."""
 
     def dwarfs(larger: str, smaller: str) -> Column:
         return F.abs(larger) >= F.abs(smaller) * factor
@@ -125,7 +145,11 @@ def unit_scale_outliers(facts: DataFrame, factor: int = 100) -> DataFrame:
 
 
 def verification_sample(
-    facts: DataFrame, companies: DataFrame, core_metrics: DataFrame, one_in: int = 100, seed: int = 0
+    facts: DataFrame,
+    companies: DataFrame,
+    core_metrics: DataFrame,
+    one_in: int = 100,
+    seed: int = 0,
 ) -> DataFrame:
     """A repeatable random sample of the core figures, stratified by sector and line item."""
     figures = lookup(_reported_core(facts, core_metrics), companies, ["ticker"]).select(

@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.coverage.naming import with_core_spellings
 from ledgerloom.operators.concurrency import run_together
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
-from ledgerloom.reports.view import register_views, view_of
+from ledgerloom.reports.view import financials, register_views, view_of
 from ledgerloom.schema import SELECTIONS
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.headed_csv import write_csv
@@ -46,6 +47,13 @@ def profitability_margin(
     return sheets.profitability(view_of(DataFolder(spark, data_dir)), tickers)
 
 
+def standardized_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profitability sheet including the companies that only respell a core metric's name."""
+    data = DataFolder(spark, data_dir)
+    facts = with_core_spellings(data.facts, data.core_metrics)
+    return sheets.profitability(financials(facts, data.companies, data.core_metrics))
+
+
 def dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names, amounts and margins as the dashboard prints them."""
     data = DataFolder(spark, data_dir)
@@ -98,9 +106,11 @@ def warehouse_sanity_counts(
 
 def preview_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of the view, with and without the core filter, the same on every run."""
-    return overview.preview(view_of(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return overview.preview(data.facts, data.companies, data.core_metrics)
 
 
 def view_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketch-based count of the distinct values in each column of the view."""
-    return overview.column_cardinality(view_of(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return overview.view_cardinality(data.facts, data.companies, data.core_metrics)

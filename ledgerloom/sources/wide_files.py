@@ -14,6 +14,7 @@ from ledgerloom.sources.headed_csv import CSV_DIALECT, field, read_records
 from ledgerloom.sources.scratch import pin
 
 FACTS_PER_FILE = 5_000_000
+_FEW_FACTS = 10_000
 
 
 def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +73,16 @@ def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PE
 
 def _layouts(facts: DataFrame, facts_per_file: int) -> DataFrame:
     """Each statement's periods, and over how many files the statements with them are spread."""
-    statements = facts.groupBy("ticker", "statement_type").agg(
-        F.sort_array(F.collect_set("period")).alias("periods"), F.count("*").alias("n_facts")
+    statements = pin(
+        facts.groupBy("ticker", "statement_type").agg(
+            F.sort_array(F.collect_set("period")).alias("periods"), F.count("*").alias("n_facts")
+        )
     )
+    # A file is written and read by one task, so it gets no more than one core's share either.
+    n_facts = statements.agg(F.zeroifnull(F.sum("n_facts"))).first()[0]
+    share = n_facts // facts.sparkSession.sparkContext.defaultParallelism + 1
     sizes = statements.groupBy("periods").agg(
-        F.ceil(F.sum("n_facts") / facts_per_file).alias("n_files")
+        F.ceil(F.sum("n_facts") / min(facts_per_file, max(share, _FEW_FACTS))).alias("n_files")
     )
     return lookup(statements, sizes, ["periods"])
 

@@ -5,9 +5,10 @@ import pytest
 
 from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
-from ledgerloom.schema import FILINGS, REVENUE
+from ledgerloom.quality.screening import coerce_types
+from ledgerloom.schema import FACT_KEY, FILINGS, REVENUE
 from ledgerloom.sources.database import embedded_database
-from ledgerloom.sources.raw_files import CSV_NAMES
+from ledgerloom.sources.raw_files import CSV_NAMES, find_delivery
 from tests.support import amount, bag, write_table, year_end
 
 
@@ -43,11 +44,20 @@ def test_from_responses_to_a_report_step_by_step(spark, market, tmp_path, run):
     assert bag(saved) == bag([(1, "AAA.XQ", 900), (2, "BBB.XQ", 50)])
 
 
+def test_exported_wide_files_unpivot_to_the_same_figures(spark, market, tmp_path, run):
+    run(f"export --data {market.path} --output {tmp_path}/wide")
+    registry = f"{market.path}/company_registry.parquet"
+    run(f"unpivot --wide {tmp_path}/wide --registry {registry} --output {tmp_path}/raw")
+    rows = coerce_types(find_delivery(spark, f"{tmp_path}/raw").rows())
+    assert bag(rows.select(*FACT_KEY, "value").dropna()) == bag(market.facts.drop("id"))
+
+
 def test_publishing_to_a_database(spark, market, tmp_path, run):
     (tmp_path / "properties").write_text("fetchsize=10\n")
     with embedded_database(spark) as database:
         options = f"--url {database.url} --properties {tmp_path}/properties --connections 2"
-        assert "|AAA.XQ|income|AlphaBank|Banking|7|5|" in run(f"publish --data {market.path} {options}")
+        summary = run(f"publish --data {market.path} {options}")
+    assert "|AAA.XQ|income|AlphaBank|Banking|7|5|" in summary
 
 
 def test_verifying_against_filings(market, tmp_path, run):

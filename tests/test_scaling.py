@@ -1,13 +1,21 @@
 """Properties of the physical plans that the library relies on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.coverage.queries import rarest_line_items
 from ledgerloom.operators.joins import BROADCAST_ROWS, lookup
 from ledgerloom.plans.queries import extract_run_report
-from ledgerloom.reports.queries import preview_view_rows, profitability_margin
-from tests.support import physical_plan, settings
+from ledgerloom.reports.queries import (
+    preview_view_rows,
+    profitability_margin,
+    view_column_cardinality,
+    warehouse_sanity_counts,
+)
+from ledgerloom.sources.data_folder import DataFolder
+from tests.support import physical_plan, sample_data, settings
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,7 +46,22 @@ def test_the_extract_report_does_not_read_the_cells(spark, market):
 
 def test_top_rows_are_picked_before_the_shuffle(spark, market):
     assert "row_number(), 15, Partial" in physical_plan(rarest_line_items(spark, market.path))
-    assert physical_plan(preview_view_rows(spark, market.path)).count("TakeOrderedAndProject") == 2
+    assert "TakeOrderedAndProject" in physical_plan(preview_view_rows(spark, market.path))
+
+
+@pytest.mark.parametrize(
+    "query", [preview_view_rows, view_column_cardinality, warehouse_sanity_counts]
+)
+def test_an_overview_shuffles_no_facts_however_many_companies_there_are(spark, capsys, query):
+    data_dir = sample_data("sf0.01")
+    only_core_metrics_are_small = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with settings(only_core_metrics_are_small):
+        result = query(spark, data_dir)
+        result.collect()
+    result.explain("formatted")
+    stages = capsys.readouterr().out
+    shuffled = [float(count) for count in re.findall(r"rowCount=([\d.E+]+)", stages)]
+    assert 0 < max(shuffled) < DataFolder(spark, data_dir).facts.count() / 50
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
