@@ -6,8 +6,8 @@ The windows here run over one company's years, so their partitions are short.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import yearly_results
 from ledgerloom.functions.measures import calendar_year, ratio
+from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.schema import SERIES_KEY, TOTAL
 
 

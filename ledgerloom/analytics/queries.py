@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import growth, history, ratios, sectors
+from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import SELECTIONS, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.stored_table import StoredTable
 
 

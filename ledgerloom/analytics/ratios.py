@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import headlines_by_period
 from ledgerloom.functions.measures import ratio
 from ledgerloom.operators.joins import lookup
+from ledgerloom.reports.headlines import headlines_by_period
 from ledgerloom.schema import (
     ASSETS,
     BALANCE,

@@ -6,12 +6,12 @@ One sector can hold a third of all companies, so nothing here windows over a sec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import headlines_by_year, yearly_results
 from ledgerloom.functions.measures import ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_rank
+from ledgerloom.reports.headlines import headlines_by_year, yearly_results
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ASSETS, REVENUE
-from ledgerloom.sources.scratch import pin
 
 PEERS = ("sector", "year")
 

@@ -15,8 +15,8 @@ from ledgerloom.functions.measures import ratio
 from ledgerloom.functions.names import terms_in
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.operators.joins import lookup, tiled_join
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_TYPES
-from ledgerloom.sources.scratch import pin
 
 # What the dashboard's metrics are searched for by, as parts of a name.
 SEARCH_TERMS = (

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.names import spelling_key
 from ledgerloom.operators.joins import lookup, matching_pairs
 from ledgerloom.operators.ordering import latest, number_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, ITEM_KEY, STATEMENT_KEY
-from ledgerloom.sources.scratch import pin
 
 _PAIR = ("statement_type", "item_a", "item_b")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.coverage import audit, naming, stored
 from ledgerloom.coverage.audit import Coverage
+from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.stored_table import StoredTable
 
 

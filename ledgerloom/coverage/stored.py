@@ -7,8 +7,8 @@ from ledgerloom.functions.measures import calendar_year, ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.similarity import SimilarSets
 from ledgerloom.operators.sketches import distinct_sketch
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY
-from ledgerloom.sources.scratch import pin
 
 TEMPLATE_SIMILARITY = 0.9
 

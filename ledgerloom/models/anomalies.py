@@ -12,8 +12,8 @@ from ledgerloom.analytics.ratios import common_size
 from ledgerloom.functions.measures import magnitude
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_position
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_KEY
-from ledgerloom.sources.scratch import pin
 
 # An item with fewer figures in its sector has no norm, and is judged by its own history alone.
 MIN_PEER_FIGURES = 20

@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import headlines_by_period
 from ledgerloom.functions.measures import clip, ratio
 from ledgerloom.operators.ordering import latest
+from ledgerloom.reports.headlines import headlines_by_period
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ASSETS, LIABILITIES, NET_INCOME, REVENUE
-from ledgerloom.sources.scratch import pin
 
 PROFILE = ("net_margin", "debt_to_assets", "asset_turnover")
 

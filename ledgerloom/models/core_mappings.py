@@ -14,8 +14,8 @@ from ledgerloom.functions.names import name_similarity
 from ledgerloom.models.fitting import fit_linear
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import latest
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import SERIES_KEY, STATEMENT_KEY
-from ledgerloom.sources.scratch import pin
 
 MIN_CONFIDENCE = 0.5
 

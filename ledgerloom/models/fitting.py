@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year, in_home_statement
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.scratch import pin
 
 MIN_EXAMPLES = 20
 

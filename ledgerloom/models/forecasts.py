@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import clip, magnitude, ratio
 from ledgerloom.models.fitting import fit_linear, latest_per_year
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import NET_INCOME, REVENUE
-from ledgerloom.sources.scratch import pin
 
 LAST_KNOWN_YEAR = 2024
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.clusters import PROFILE, business_profiles
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY
-from ledgerloom.sources.scratch import pin
 
 MIN_LABELLED = 10
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.scratch import pin
 
 
 def connected_components(links: DataFrame) -> DataFrame:

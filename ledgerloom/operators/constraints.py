@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.schema import Table
-from ledgerloom.sources.literals import literal_rows
 
 
 def field_violations(rows: DataFrame, table: Table) -> DataFrame:

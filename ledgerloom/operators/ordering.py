@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.scratch import pin
 
 # monotonically_increasing_id() holds a row's place within its partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.scratch import pin
 
 _PARTS = 8
 _DIFFERENCES_PER_CHUNK = _PARTS - 1

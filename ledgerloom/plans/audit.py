@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.coverage.audit import SEARCH_TERMS, Coverage
-from ledgerloom.sources.literals import statement_types
+from ledgerloom.runtime.literals import statement_types
 from ledgerloom.sources.raw_files import Delivery
 from ledgerloom.sources.stored_table import replace_tables
 

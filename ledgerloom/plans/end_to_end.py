@@ -9,10 +9,10 @@ from ledgerloom.plans.extract import run_extract
 from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad
 from ledgerloom.reports.sheets import RESULT_ITEMS, dashboard_marks
 from ledgerloom.reports.view import core_rows, view_of
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import REGISTRY, RESPONSES, STAR_SCHEMA
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.raw_files import read_delivery
-from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import replace_tables
 from ledgerloom.sources.warehouse import Warehouse
 

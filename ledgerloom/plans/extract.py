@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import cell_count, unpivot_matrix
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import STATEMENT_TYPES, require_statement_type
 from ledgerloom.sources.raw_files import RAW_COLUMNS, stack_statements, write_delivery
-from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.wide_files import read_wide_files
 

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.concurrency import run_together
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import CONFLICTING_VALUES, is_accepted, is_rejected
+from ledgerloom.runtime.concurrency import run_together
+from ledgerloom.runtime.literals import literal_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import (
     COMPANIES,
     CORE_METRICS,
@@ -27,9 +29,7 @@ from ledgerloom.schema import (
     STATEMENT_TYPES,
     Table,
 )
-from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.raw_files import Delivery
-from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable, Write
 from ledgerloom.sources.warehouse import Warehouse, in_storage_order
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import is_accepted, is_rejected
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, REGISTRY, UPDATE_ORDER, UPDATES, Table
-from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.warehouse import Warehouse, in_storage_order
 
 REJECTED_UPDATES = Table("rejected_updates", {**UPDATES.columns, "verdict": "string"})

@@ -17,11 +17,11 @@ from ledgerloom.plans.load import REJECTED_ROWS, DeliveryLoad
 from ledgerloom.plans.strict import append_strictly
 from ledgerloom.reports.overview import statement_summary
 from ledgerloom.reports.view import view_of
+from ledgerloom.runtime.scratch import pin, scratch_folder
 from ledgerloom.schema import INCOME, REGISTRY, RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database, embedded_database
 from ledgerloom.sources.raw_files import read_delivery, write_delivery
-from ledgerloom.sources.scratch import pin, scratch_folder
 from ledgerloom.sources.warehouse import Warehouse
 
 

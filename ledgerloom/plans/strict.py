@@ -7,10 +7,10 @@ from ledgerloom.operators.constraints import orphans
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import ACCEPTED, CONFLICTING_VALUES, MISSING_VALUE, rows_where
+from ledgerloom.runtime.literals import literal_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, FACTS
-from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.raw_files import Delivery
-from ledgerloom.sources.scratch import pin
 from ledgerloom.sources.warehouse import Warehouse, in_storage_order
 
 

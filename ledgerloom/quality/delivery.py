@@ -8,8 +8,8 @@ from ledgerloom.operators.constraints import field_violations, key_clashes, orph
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.quality.screening import coerce_types, company_names, screen_companies
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, RAW, STATEMENT_KEY
-from ledgerloom.sources.scratch import pin
 
 
 def _reported(raw: DataFrame) -> DataFrame:

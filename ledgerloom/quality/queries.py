@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import delivery, screening, stored
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.scratch import pin
 
 
 def coerce_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import blank_to_null, fits, is_missing, parse_amount, parse_period
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.literals import statement_types
 from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, STATEMENT_TYPES
-from ledgerloom.sources.literals import statement_types
 
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"

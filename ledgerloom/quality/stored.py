@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import headlines_by_period
 from ledgerloom.functions.measures import calendar_year, ratio
 from ledgerloom.operators.constraints import violations
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sampling import stratified_sample
+from ledgerloom.reports.headlines import headlines_by_period
 from ledgerloom.schema import (
     ASSETS,
     EQUITY,

@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.coverage.naming import with_core_spellings
-from ledgerloom.operators.concurrency import run_together
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
 from ledgerloom.reports.view import financials, register_views, view_of
+from ledgerloom.runtime.concurrency import run_together
+from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import SELECTIONS
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.headed_csv import write_csv
-from ledgerloom.sources.scratch import scratch_folder
 
 
 def financials_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import yearly_results
 from ledgerloom.functions.measures import calendar_year, ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sketches import amount_quantiles
+from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.view import core_rows
 from ledgerloom.schema import ITEM_KEY
 

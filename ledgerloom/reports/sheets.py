@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import yearly_results
 from ledgerloom.functions.labels import format_percent, format_trillions
 from ledgerloom.functions.measures import item_sum, margin_measures, year_start
 from ledgerloom.operators.ordering import with_position
+from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.view import core_rows, sum_by, with_display_name
 from ledgerloom.schema import ASSETS, EQUITY, LIABILITIES, NET_INCOME, REVENUE, TOTAL
 

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schema
+from ledgerloom.runtime.literals import core_metrics_table, literal_rows
 from ledgerloom.schema import Table
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.literals import core_metrics_table, literal_rows
 from ledgerloom.sources.raw_files import Delivery, find_delivery
 from ledgerloom.sources.stored_table import StoredTable
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.literals import literal_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.literals import literal_rows
-from ledgerloom.sources.scratch import pin
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim what they write.
 CSV_DIALECT = {

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.concurrency import run_together
+from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.schema import (
     BALANCE,
     CASHFLOW,

@@ -13,9 +13,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.concurrency import run_together
+from ledgerloom.runtime.concurrency import run_together
+from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.literals import literal_rows
 
 _MARKER = "_commit.json"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|replace|link)(?:-([\w.-]+))?")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_amount, parse_period
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import SERIES_KEY
 from ledgerloom.sources.headed_csv import CSV_DIALECT, field, read_records
-from ledgerloom.sources.scratch import pin
 
 FACTS_PER_FILE = 5_000_000
 _FEW_FACTS = 10_000

@@ -5,14 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.headlines import yearly_results
 from ledgerloom.functions.measures import calendar_year
-from ledgerloom.operators.concurrency import run_together
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import latest
 from ledgerloom.quality.screening import MISSING_VALUE, is_accepted, is_rejected, screen_updates
+from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.sheets import RESULT_ITEMS
 from ledgerloom.reports.view import tag_core_metrics
+from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.schema import FACT_KEY, STATEMENT_TYPES, UPDATE_ORDER, UPDATES
 from ledgerloom.streaming.job import MergedTable, StreamJob, batch_label, merging_job, routing_job
 from ledgerloom.streaming.repeats import once_per

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.concurrency import run_together
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.concurrency import run_together
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.sources.stored_table import StoredTable
 
 type Transform = Callable[[DataFrame], DataFrame]

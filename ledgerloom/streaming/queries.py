@@ -6,9 +6,9 @@ Each call works off what has arrived and returns the result so far. A later call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import REGISTRY, RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.streaming import facts, monitors, responses
 
 

@@ -10,8 +10,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.literals import literal_rows
-from ledgerloom.sources.scratch import pin
+from ledgerloom.runtime.literals import literal_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.streaming.job import StreamJob
 
 

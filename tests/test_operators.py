@@ -10,12 +10,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.concurrency import run_together
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
 from ledgerloom.operators.ordering import Timeline, latest, with_position, with_rank
 from ledgerloom.operators.reshape import unpivot_columns
 from ledgerloom.operators.sampling import stratified_sample
 from ledgerloom.operators.sketches import amount_quantiles
+from ledgerloom.runtime.concurrency import run_together
 from tests.support import bag, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

@@ -8,8 +8,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerloom.runtime import scratch
 from ledgerloom.schema import COMPANIES, DEFAULT_CORE_METRICS, FACTS, RAW, REVENUE
-from ledgerloom.sources import scratch
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.headed_csv import read_csv
 from ledgerloom.sources.raw_files import RAW_COLUMNS, find_delivery, read_delivery, write_delivery
