@@ -1,7 +1,7 @@
 """What was known when, reconstructed from the feed of re-fetched figures.
 
 A company that is fetched all the time has a very long feed, even for a single figure. Both analyses
-therefore run on a :class:`Timeline`, which spreads one key's rows over many tasks.
+therefore run on a :class:`Timeline`, which spreads such a key's rows over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from ledgerloom.functions.measures import in_home_statement, ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import Timeline
 from ledgerloom.reports.selections import selected_companies
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, NET_INCOME, REVENUE, UPDATE_ORDER
 
 
 def fact_versions(updates: DataFrame) -> DataFrame:
     """One row per run of fetches that showed the same value, with the time it was current."""
     columns = [*FACT_KEY, *UPDATE_ORDER, "value"]
-    fetches = updates.select(*columns).dropna().distinct()
+    fetches = pin(updates.select(*columns).dropna().distinct())
     starts_run = (~F.col("previous.value").eqNullSafe(F.col("value"))).cast("bigint")
     numbered = (
         Timeline.of(fetches, FACT_KEY, UPDATE_ORDER)
@@ -65,7 +66,7 @@ def margin_when_selected(selections: DataFrame, updates: DataFrame) -> DataFrame
     def figure_of(line_item: str) -> Column:
         return F.when(F.col("line_item") == line_item, F.col("figure"))
 
-    events = answers.unionByName(asked, allowMissingColumns=True)
+    events = pin(answers.unionByName(asked, allowMissingColumns=True))
     return (
         Timeline.of(events, ["ticker"], ["at", "is_selection", "id"])
         .max_before(revenue=figure_of(REVENUE), net_income=figure_of(NET_INCOME))

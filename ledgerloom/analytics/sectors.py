@@ -40,7 +40,8 @@ def asset_dominance(facts: DataFrame, companies: DataFrame) -> DataFrame:
     market = Window.partitionBy("year")
     own_assets, own_companies = F.col("total_assets"), F.col("n_companies")
     market_assets = F.sum(own_assets).over(market)
-    others_mean = ratio(market_assets - own_assets, F.sum(own_companies).over(market) - own_companies)
+    other_companies = F.sum(own_companies).over(market) - own_companies
+    others_mean = ratio(market_assets - own_assets, other_companies)
     concentration = F.least(F.col("squares") / own_assets.cast("double") ** 2, F.lit(1.0))
     return sectors.select(
         *PEERS,

@@ -33,8 +33,9 @@ def all_queries() -> dict[str, Query]:
 
 
 def specification(query: Query, suffix: str = "") -> str | None:
-    """The query's SQL, if it has any. ``$name`` in it stands for the shared ``sql/name.sql``.
+    """The query's SQL, if it has any.
 
+    ``$name`` in it stands for the file ``name.sql`` beside it, or in the shared ``sql`` folder.
     A query that may choose its ids freely has SQL for the rest under the suffix ``_without_ids``.
     """
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}{suffix}.sql"
@@ -42,6 +43,9 @@ def specification(query: Query, suffix: str = "") -> str | None:
 
 
 def _expand(path: Path) -> str:
+    def subquery(name: str) -> str:
+        beside = path.with_stem(name)
+        return f"({_expand(beside if beside.exists() else _SHARED_SQL / beside.name)})"
+
     template = Template(path.read_text())
-    names = template.get_identifiers()
-    return template.substitute({name: f"({_expand(_SHARED_SQL / f'{name}.sql')})" for name in names})
+    return template.substitute({name: subquery(name) for name in template.get_identifiers()})

@@ -24,12 +24,13 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.raw_files import Delivery, find_delivery, read_delivery
+from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.sources.wide_files import write_wide_files
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_QUERY_OPTIONS = ("output_dir", "start", "end", "tickers")
+_QUERY_OPTIONS = ("output_dir", "start", "end", "tickers", "schema")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -120,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
     commands.add_parser("list", help="List the queries that run can run.")
+    unused = commands.add_parser("unused", help="List the folders that a table no longer reads.")
+    unused.add_argument("table", help="folder of a table that a job wrote")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
@@ -143,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=date.fromisoformat, help="first day of a report's date range")
     option("--end", type=date.fromisoformat, help="last day of a report's date range")
     option("--tickers", nargs="+", help="companies to narrow the profitability report to")
+    option("--schema", help="the catalog schema to publish to")
 
     add(sql, data)("statement")
 
@@ -183,6 +187,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
+    if args.name == "unused":
+        for folder in StoredTable(build_session(), args.table).unused_folders():
+            print(folder)
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     result = args.command(build_session(), args)

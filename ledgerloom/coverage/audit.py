@@ -14,6 +14,7 @@ from ledgerloom.functions.labels import coverage_status
 from ledgerloom.functions.measures import ratio
 from ledgerloom.functions.names import terms_in
 from ledgerloom.functions.parsing import is_missing
+from ledgerloom.operators.filters import filter_by
 from ledgerloom.operators.joins import lookup, tiled_join
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_TYPES
@@ -104,8 +105,10 @@ class Coverage:
 
     def lacking(self, items: DataFrame) -> DataFrame:
         """Each of the given ``items`` once per company of its statement that doesn't list it."""
+        items = pin(items)
         expected = tiled_join(self.companies, items, ["statement_type"])
-        gaps = expected.join(self.listings, list(SERIES_KEY), "left_anti")
+        listed = filter_by(self.listings, items, "line_item")
+        gaps = expected.join(listed, list(SERIES_KEY), "left_anti")
         return gaps.select(*items.columns, "ticker")
 
     def matches(self, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:

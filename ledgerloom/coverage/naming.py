@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.names import spelling_key
+from ledgerloom.operators.filters import filter_by, sift
 from ledgerloom.operators.joins import lookup, matching_pairs
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.runtime.scratch import pin
@@ -47,7 +48,8 @@ def with_core_spellings(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
     )
     names = facts.select("line_item").distinct().withColumn("key", spelling_key(F.col("line_item")))
     renames = pin(lookup(names, standards, ["key"]))
-    renamed = lookup(facts, renames, ["line_item"], table_rows=renames.count()).withColumns(
+    alike = filter_by(facts, renames, "line_item")
+    renamed = lookup(alike, renames, ["line_item"], table_rows=renames.count()).withColumns(
         {
             "is_reported": F.col("value").isNotNull(),
             "is_exact": F.col("line_item") == F.col("standard_name"),
@@ -61,9 +63,11 @@ def near_misses(facts: DataFrame, core_metrics: DataFrame, max_distance: int = 2
     """Other names within a few edits of a core metric's, ignoring case.
 
     An edit changes the length by at most one, so only names of about the same length are compared.
+    Companies are counted for the near misses alone.
     """
     names = (
-        _name_usage(facts)
+        facts.select("line_item")
+        .distinct()
         .join(core_metrics, "line_item", "left_anti")
         .withColumn("length", F.char_length(F.lower("line_item")))
     )
@@ -73,11 +77,12 @@ def near_misses(facts: DataFrame, core_metrics: DataFrame, max_distance: int = 2
         F.explode(F.sequence(length - max_distance, length + max_distance)).alias("length"),
     )
     distance = F.levenshtein(F.lower("line_item"), F.lower("core_item"))
-    return (
+    misses = pin(
         lookup(names, targets, ["length"])
-        .select("line_item", "core_item", distance.alias("distance"), "n_facts", "n_companies")
+        .select("line_item", "core_item", distance.alias("distance"))
         .where(F.col("distance") <= max_distance)
     )
+    return misses.join(_name_usage(filter_by(facts, misses, "line_item")), "line_item")
 
 
 def synonyms(facts: DataFrame, min_companies: int = 2, min_percent_equal: int = 90) -> DataFrame:
@@ -98,8 +103,9 @@ def synonyms(facts: DataFrame, min_companies: int = 2, min_percent_equal: int =
 def _equal_figures(figures: DataFrame, min_companies: int) -> DataFrame:
     """Pairs of items that are equal within a statement for enough companies."""
     same_figure = [*STATEMENT_KEY, "value"]
-    repeated = figures.groupBy(*same_figure).count().where(F.col("count") > 1)
-    tied = pin(lookup(figures, repeated, same_figure, "left_semi"))
+    repeated = pin(figures.groupBy(*same_figure).count().where(F.col("count") > 1))
+    likely = sift(figures, repeated, same_figure).candidates
+    tied = pin(lookup(likely, repeated, same_figure, "left_semi"))
     # One company may repeat a figure under thousands of names; those are never paired.
     widespread = (
         tied.groupBy(*ITEM_KEY)

@@ -65,7 +65,8 @@ def _item_sets(facts: DataFrame, threshold: float) -> SimilarSets:
 
 def similar_companies(facts: DataFrame, threshold: float = TEMPLATE_SIMILARITY) -> DataFrame:
     """Every pair of companies whose line items have at least this Jaccard similarity."""
-    return _item_sets(facts, threshold).pairs().withColumnsRenamed({"a": "ticker_a", "b": "ticker_b"})
+    pairs = _item_sets(facts, threshold).pairs()
+    return pairs.withColumnsRenamed({"a": "ticker_a", "b": "ticker_b"})
 
 
 def template_groups(facts: DataFrame, threshold: float = TEMPLATE_SIMILARITY) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import clip, magnitude
 from ledgerloom.functions.names import name_similarity
 from ledgerloom.models.fitting import fit_linear
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import latest
+from ledgerloom.reports.view import core_facts
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import SERIES_KEY, STATEMENT_KEY
 
@@ -28,7 +30,7 @@ _SAME_FIGURES = 0.8
 def suggest_mappings(
     facts: DataFrame, core_metrics: DataFrame, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Per company and core metric that it lacks, its likeliest item, with the evidence for it.
+    """Per company and core metric without figures, its likeliest item, with the evidence.
 
     ``agreement`` runs from -1 to 1, as other companies that list both names give them different or
     equal figures. ``size_gap`` is how far the item is from the metric's usual size, in standard
@@ -41,9 +43,7 @@ def suggest_mappings(
     examples = pairings.groupBy(*rounded, "label").agg(F.count("*").alias("weight"))
     confidence = fit_linear(examples, _FEATURES, logistic=True)
 
-    listed = lookup(facts, core_metrics, ["line_item"], "left_semi")
-    listed = listed.select(*SERIES_KEY).distinct().withColumnRenamed("line_item", "core_item")
-    gaps = lookup(pairings, listed, listed.columns, "left_anti")
+    gaps = pairings.where(F.col("label").isNull())
     candidates = lookup(gaps, core_metrics, ["line_item"], "left_anti").select(
         "ticker",
         "core_item",
@@ -60,9 +60,10 @@ def suggest_mappings(
 
 
 def _series_shapes(figures: DataFrame) -> DataFrame:
-    """Each series' log ``size`` relative to its statement's largest, and how often it's positive."""
+    """Each series' length, log ``size`` below its statement's largest, and share of positives."""
     series = pin(
         figures.groupBy(*SERIES_KEY).agg(
+            F.count("*").alias("n_figures"),
             F.avg(magnitude("value")).alias("size"),
             F.avg((F.col("value") > 0).cast("int")).alias("positive"),
         )
@@ -73,11 +74,10 @@ def _series_shapes(figures: DataFrame) -> DataFrame:
     return lookup(series, largest, statement).withColumn("size", relative).drop("largest")
 
 
-def _pairings(figures: DataFrame, core_metrics: DataFrame) -> DataFrame:
-    """Each series beside each core metric of its statement, with a ``label`` where both are there."""
-    shapes = _series_shapes(figures)
+def _usual_shapes(core_shapes: DataFrame, core_metrics: DataFrame) -> DataFrame:
+    """What each core metric looks like in the statement where most companies have it."""
     usual = (
-        lookup(shapes, core_metrics, ["line_item"])
+        lookup(core_shapes, core_metrics, ["line_item"])
         .groupBy(F.col("line_item").alias("core_item"), "metric_category", "statement_type")
         .agg(
             F.count("*").alias("n_companies"),
@@ -86,25 +86,36 @@ def _pairings(figures: DataFrame, core_metrics: DataFrame) -> DataFrame:
             F.avg("positive").alias("usually_positive"),
         )
     )
-    at_home = pin(latest(usual, ["core_item"], ["n_companies", "statement_type"]))
-    core_figures = lookup(figures, core_metrics, ["line_item"], "left_semi").select(
-        *STATEMENT_KEY, F.col("line_item").alias("core_item"), F.col("value").alias("core_value")
-    )
-    share_equal = F.avg((F.col("value") == F.col("core_value")).cast("int"))
-    labels = (
-        lookup(figures, core_figures, STATEMENT_KEY)
-        .groupBy(*SERIES_KEY, "core_item")
-        .agg((share_equal >= _SAME_FIGURES).cast("int").alias("label"))
-    )
+    return latest(usual, ["core_item"], ["n_companies", "statement_type"])
+
+
+def _equal_to_core(figures: DataFrame, core_metrics: DataFrame) -> DataFrame:
+    """In how many periods, ``n_equal``, a series has the same figure as a core metric."""
+    same_figure = [*STATEMENT_KEY, "value"]
+    core = core_facts(figures, core_metrics).withColumnRenamed("line_item", "core_item")
+    core = pin(core.select(*same_figure, "core_item"))
+    equal = lookup(sift(figures, core, same_figure).candidates, core, same_figure)
+    return equal.groupBy(*SERIES_KEY, "core_item").agg(F.count("*").alias("n_equal"))
+
+
+def _pairings(figures: DataFrame, core_metrics: DataFrame) -> DataFrame:
+    """Each series beside each core metric of its statement, with a ``label`` if both are there."""
+    shapes = pin(_series_shapes(figures))
+    core_shapes = core_facts(shapes, core_metrics)
+    at_home = pin(_usual_shapes(core_shapes, core_metrics))
+    core_key = ["ticker", "statement_type", "core_item"]
+    core_lengths = core_shapes.select(*SERIES_KEY, "n_figures").toDF(*core_key, "n_core_figures")
+    paired = lookup(shapes, at_home, ["statement_type"], table_rows=at_home.count())
+    is_same = F.zeroifnull("n_equal") >= _SAME_FIGURES * F.least("n_figures", "n_core_figures")
     size_gap = F.abs(F.col("size") - F.col("usual_size")) / F.col("size_spread")
     return (
-        lookup(shapes, at_home, ["statement_type"], table_rows=at_home.count())
-        .join(labels, [*SERIES_KEY, "core_item"], "left")
+        lookup(paired, core_lengths, core_key, "left")
+        .join(_equal_to_core(figures, core_metrics), [*SERIES_KEY, "core_item"], "left")
         .select(
             *SERIES_KEY,
             "core_item",
             "metric_category",
-            "label",
+            F.when(F.col("n_core_figures").isNotNull(), is_same.cast("int")).alias("label"),
             clip(size_gap, 0, 5).alias("size_gap"),
             F.abs(F.col("positive") - F.col("usually_positive")).alias("sign_gap"),
         )

@@ -21,7 +21,7 @@ LAST_KNOWN_YEAR = 2024
 
 _UNIT_SLIP = math.log(1_000)
 _MAX_LOG_GROWTH = 0.5
-# Margins are compared on a scale that is linear within this distance of zero and logarithmic beyond.
+# Margins are compared on a scale that is linear this close to zero, and logarithmic beyond.
 _THIN_MARGIN = 0.05
 
 
@@ -70,7 +70,7 @@ def forecast_revenue(facts: DataFrame, last_year: int = LAST_KNOWN_YEAR) -> Data
 
 
 def _log_growth(revenues: DataFrame) -> DataFrame:
-    """Add the log ``level``, with slips by a factor of 1,000 undone, and its ``growth`` per year."""
+    """Add the log ``level``, with slips by a factor of 1,000 undone, and its yearly ``growth``."""
     company = Window.partitionBy("ticker")
     years = company.orderBy("year")
     reported = magnitude("revenue")

@@ -1,8 +1,8 @@
 """A like-for-like revenue index for each sector.
 
 A sector's total jumps whenever a company enters or leaves it. The index instead fits log revenue
-as a level per company plus a level per year. Subtracting each company's own mean removes the company
-levels, and Spark sums what is left into one equation per sector and year.
+as a level per company plus a level per year. Subtracting each company's own mean removes the
+company levels, and Spark sums what is left into one equation per sector and year.
 """
 
 import numpy as np

@@ -24,17 +24,18 @@ def lookup(
     that has its shuffles to itself, so the join gets an extra key, a hash of the others. No
     aggregation before or after it is partitioned that way, and so none can share its shuffles.
     """
-    joined_on = [*keys, "_route"]
-    renamed = {key: f"_table_{key}" for key in joined_on}
-    left = rows.withColumn("_route", F.hash(*keys))
-    right = table.withColumn("_route", F.hash(*keys)).withColumnsRenamed(renamed)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
-        right = F.broadcast(right)
+        table = F.broadcast(table)
+    else:
+        rows, table = (side.withColumn("_route", F.hash(*keys)) for side in (rows, table))
+        keys = ["_route", *keys]
+    renamed = {key: f"_table_{key}" for key in keys}
     matches = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
         for key, twin in renamed.items()
     ]
-    return left.join(right, matches, how).drop("_route", *renamed.values())
+    joined = rows.join(table.withColumnsRenamed(renamed), matches, how)
+    return joined.drop("_route", *renamed.values())
 
 
 def tiled_join(
@@ -49,7 +50,7 @@ def tiled_join(
     sizes = right.groupBy(*keys).count()
     largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
     if largest <= tile_rows:
-        return lookup(left, right, keys, table_rows=total)
+        return lookup(_spread(left, left.columns), right, keys, table_rows=total)
     grid = _tile_counts(left, keys, tile_rows, "_rows").join(
         _tile_counts(right, keys, tile_rows, "_columns"), list(keys)
     )
@@ -73,6 +74,14 @@ def matching_pairs(
     return pairs.where(F.col("a")[identity] < F.col("b")[identity])
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Use every shuffle partition ahead of a join that multiplies the rows.
+
+    Adaptive execution sizes tasks by their input, and would give a small one to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _tile_counts(
     rows: DataFrame, keys: Sequence[str], tile_rows: int, name: str, at_least: int = 1
 ) -> DataFrame:
@@ -90,6 +99,7 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     left = left.withColumn("_row", one_of(left, "_rows")).withColumn("_column", each_of("_columns"))
     right = right.withColumn("_column", one_of(right, "_columns"))
     right = right.withColumn("_row", each_of("_rows")).drop("_rows", "_columns")
-    # A broadcast would leave all the tiles of a key in the task that happens to read it.
-    tiles = left.join(right.hint("merge"), [*keys, "_row", "_column"])
+    tile = [*keys, "_row", "_column"]
+    # The tiles repeat rows, so Spark's size estimate is too low to decide on a broadcast.
+    tiles = _spread(left, tile).join(_spread(right, tile).hint("merge"), tile)
     return tiles.drop("_row", "_column", "_rows", "_columns")

@@ -5,6 +5,7 @@ instead, which cuts a large group into slices, and then combine a summary of eac
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.scratch import pin
 
+type Aggregate = Callable[[Column | str], Column]
+
+# A key with up to this many rows is left to a plain window function.
+WINDOW_ROWS = 50_000
+
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 # monotonically_increasing_id() holds a row's place within its partition in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
@@ -66,23 +73,32 @@ def with_rank(
     )
 
 
+@dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their key, to which values over all earlier rows can be added."""
+    """Rows in order within their key, to which values over all earlier rows can be added.
+
+    Build one with :meth:`of`.
+    """
 
-    def __init__(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._sliced = sliced
-        self._keys = keys
-        self._order = order
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Cut the rows into slices of similar size. Keys may not be null."""
-        sliced = pin(rows.repartitionByRange(*keys, *order))
-        return cls(sliced.withColumn("_slice", F.spark_partition_id()), keys, order)
+        """Measure the keys, which may not be null, and slice the rows if any is long.
+
+        The rows are read more than once, so they should be pinned if they are costly.
+        """
+        longest = rows.groupBy(*keys).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+        if longest > WINDOW_ROWS:
+            ranges = pin(rows.repartitionByRange(*keys, *order))
+            rows = ranges.withColumn("_slice", F.spark_partition_id())
+        return cls(rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
+        return self._rows.drop("_slice")
 
     def max_before(self, **values: Column) -> "Timeline":
         """Add the greatest value among the key's earlier rows, null if there is none."""
@@ -90,30 +106,38 @@ class Timeline:
 
     def sum_before(self, **values: Column) -> "Timeline":
         """Add the sum over the key's earlier rows, 0 if there are none."""
-        return self._accumulate(values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        sums = self._accumulate(values, F.sum, lambda a, b: F.coalesce(a + b, a, b))._rows
+        return replace(self, _rows=sums.withColumns({name: F.zeroifnull(name) for name in values}))
 
     def _accumulate(
         self,
         values: dict[str, Column],
-        aggregate: Callable[[Column | str], Column],
+        aggregate: Aggregate,
         combine: Callable[[Column, Column], Column],
     ) -> "Timeline":
+        is_sliced = "_slice" in self._rows.columns
+        part = [*self._keys, "_slice"] if is_sliced else self._keys
+        within = Window.partitionBy(*part).orderBy(*self._order).rowsBetween(*_EARLIER_ROWS)
+        rows = self._rows.withColumns({n: aggregate(v).over(within) for n, v in values.items()})
+        if is_sliced:
+            rows = (
+                rows.join(F.broadcast(self._carries(values, aggregate)), part, "left")
+                .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
+                .drop("_carry")
+            )
+        return replace(self, _rows=rows)
+
+    def _carries(self, values: dict[str, Column], aggregate: Aggregate) -> DataFrame:
+        """What each slice takes over from those before it, as the struct ``_carry``.
+
+        Only a slice's first key can have begun earlier, so this is at most one row per slice.
+        """
         part = [*self._keys, "_slice"]
-        earlier = (Window.unboundedPreceding, -1)
-        slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*earlier)
-        within = Window.partitionBy(*part).orderBy(*self._order).rowsBetween(*earlier)
+        slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
         carried = F.struct(*[aggregate(name).over(slices).alias(name) for name in values])
-        # Only a slice's first key can have begun earlier, so this is at most one row per slice.
-        carries = (
-            self._sliced.groupBy(*part)
+        return (
+            self._rows.groupBy(*part)
             .agg(*[aggregate(value).alias(name) for name, value in values.items()])
             .select(*part, F.when(F.count("*").over(slices) > 0, carried).alias("_carry"))
             .where(F.col("_carry").isNotNull())
         )
-        rows = (
-            self._sliced.withColumns({n: aggregate(v).over(within) for n, v in values.items()})
-            .join(F.broadcast(carries), part, "left")
-            .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
-            .drop("_carry")
-        )
-        return Timeline(rows, self._keys, self._order)

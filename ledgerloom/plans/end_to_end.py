@@ -8,7 +8,7 @@ from ledgerloom.plans.audit import run_audit
 from ledgerloom.plans.extract import run_extract
 from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad
 from ledgerloom.reports.sheets import RESULT_ITEMS, dashboard_marks
-from ledgerloom.reports.view import core_rows, view_of
+from ledgerloom.reports.view import core_rows, core_view_of
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import REGISTRY, RESPONSES, STAR_SCHEMA
 from ledgerloom.sources.data_folder import DataFolder
@@ -34,7 +34,7 @@ def rebuild_from_responses(inputs: DataFolder, output_dir: str) -> DataFrame:
     load = DeliveryLoad(warehouse, delivery, inputs.sector_map, inputs.core_metrics)
     load.run()
 
-    view = pin(core_rows(view_of(warehouse)))
+    view = pin(core_view_of(warehouse))
     reports = {
         "load": load.report(),
         "yearly_margins": _yearly_margins(view),

@@ -69,9 +69,10 @@ class _Settlement:
     @classmethod
     def of(cls, raw: DataFrame, unknown: DataFrame, warehouse: Warehouse) -> "_Settlement":
         screened = screening.screen_rows(raw, unknown)
+        stored = screening.stored_counterparts(raw, warehouse.facts)
         settled = pin(
             screening.settle_facts(screened)
-            .join(warehouse.facts.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
+            .join(stored.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
             .withColumn("is_new", is_accepted() & F.col("id").isNull())
             .drop("id")
         )
@@ -131,8 +132,9 @@ class DeliveryLoad:
 
     def appended_facts(self) -> DataFrame:
         """The stored facts that came from this delivery."""
-        writes = [self._finished(kind) for kind in STATEMENT_TYPES]
-        return self.warehouse.stored(FACTS).read([write for write in writes if write])
+        facts = self.warehouse.stored(FACTS)
+        writes = [write for kind in STATEMENT_TYPES if (write := self._finished(kind))]
+        return facts.read(facts.data_paths(writes))
 
     def report(self) -> DataFrame:
         """What became of each input's rows, as recorded when its facts were stored.

@@ -6,6 +6,7 @@ A merge writes a new version of its table. The previous one stays current until
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import is_accepted, is_rejected
@@ -26,25 +27,35 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Apply the newest sound update of each fact, and return the table with each row's ``action``.
 
     An update without a value erases nothing. One that breaks a constraint is kept, once, in the
-    table ``rejected_updates``.
+    table ``rejected_updates``. Facts that no update can concern are copied without a shuffle.
     """
     screened = screening.screen_updates(updates, warehouse.companies)
+    _quarantine_updates(warehouse, screened.where(is_rejected()))
+
+    sound = screened.where(is_accepted()).select(*FACT_KEY, *UPDATE_ORDER, "value")
+    winners = pin(latest(sound, FACT_KEY, UPDATE_ORDER).drop(*UPDATE_ORDER))
+    touched, untouched = sift(warehouse.facts, winners, FACT_KEY)
+    merged = _apply_updates(touched, winners, warehouse.last_fact_id())
+    copied = untouched.withColumn("action", F.lit("unchanged"))
+    return warehouse.stored(FACTS).replace(copied.unionByName(in_storage_order(merged, "action")))
+
+
+def _quarantine_updates(warehouse: Warehouse, rejected: DataFrame) -> None:
     quarantine = warehouse.stored(REJECTED_UPDATES)
-    rejected = screened.where(is_rejected()).select(*REJECTED_UPDATES.columns).distinct()
+    rejected = rejected.select(*REJECTED_UPDATES.columns).distinct()
     quarantine.append(rejected.join(quarantine.read(), "update_id", "left_anti"))
 
-    sound = screened.where(is_accepted()).select(*FACT_KEY, *UPDATE_ORDER, "value")
-    winners = latest(sound, FACT_KEY, UPDATE_ORDER).select(*FACT_KEY, F.col("value").alias("update"))
+
+def _apply_updates(facts: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:
     # Every winner draws an id, which only those with a new key go on to use.
-    winners = number_rows(pin(winners), "spare_id", warehouse.last_fact_id())
+    winners = number_rows(winners, "spare_id", last_id).withColumnRenamed("value", "update")
     has_changed = F.col("update").isNotNull() & ~F.col("update").eqNullSafe(F.col("value"))
-    merged = warehouse.facts.join(winners, list(FACT_KEY), "full").select(
+    return facts.join(winners, list(FACT_KEY), "full").select(
         F.coalesce("id", "spare_id").alias("id"),
         *FACT_KEY,
         F.coalesce("update", "value").alias("value"),
         _action(F.col("id").isNull(), has_changed),
     )
-    return warehouse.stored(FACTS).replace(in_storage_order(merged, "action"))
 
 
 def merge_companies(warehouse: Warehouse, registry: DataFrame, sector_map: DataFrame) -> DataFrame:

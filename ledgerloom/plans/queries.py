@@ -4,7 +4,9 @@ The data folder is only read. A job writes to ``output_dir``, or else to a new s
 returns its main result.
 """
 
+import uuid
 from contextlib import nullcontext
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,13 @@ from ledgerloom.plans.end_to_end import rebuild_from_responses
 from ledgerloom.plans.load import REJECTED_ROWS, DeliveryLoad
 from ledgerloom.plans.strict import append_strictly
 from ledgerloom.reports.overview import statement_summary
-from ledgerloom.reports.view import view_of
+from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
+from ledgerloom.reports.view import core_view_of, view_of
 from ledgerloom.runtime.scratch import pin, scratch_folder
 from ledgerloom.schema import INCOME, REGISTRY, RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database, embedded_database
+from ledgerloom.sources.metastore import CatalogSchema
 from ledgerloom.sources.raw_files import read_delivery, write_delivery
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -68,7 +72,9 @@ def raw_csv_round_trip(
     return read_delivery(spark, paths).rows()
 
 
-def audit_line_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_line_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the full line-item audit of the raw statements, and return its summary."""
     folder = output_dir or scratch_folder(spark, "audit")
     return run_audit(spark, DataFolder(spark, data_dir).delivery, folder)["summary"]
@@ -115,7 +121,9 @@ def resume_interrupted_load(
     )
 
 
-def append_new_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_new_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw statements on top of the stored tables, and return the facts that were new."""
     data = DataFolder(spark, data_dir)
     return _load(data, _warehouse(data, output_dir, copy=True)).appended_facts()
@@ -136,7 +144,9 @@ def upsert_facts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merge.merge_facts(_warehouse(data, output_dir, copy=True), data.read(UPDATES))
 
 
-def upsert_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply registry and sector labels to the stored companies, and return the table."""
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=True)
@@ -153,11 +163,17 @@ def refresh_extract_snapshot(
     return snapshot.summary()
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+) -> DataFrame:
     """Write the data behind the four dashboard sheets, and return all their chart marks."""
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "dashboard")
-    sheets = publish.refresh_dashboard(view_of(data), data.aliases, folder)
+    sheets = publish.refresh_dashboard(core_view_of(data), data.aliases, folder, start, end)
     return reduce(DataFrame.unionByName, sheets.values())
 
 
@@ -173,6 +189,19 @@ def database_round_trip(
         return pin(statement_summary(target.read_view()))
 
 
+def catalog_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Publish the stored tables to Spark's catalog, and summarise their view as SQL reads it.
+
+    Without the name of a ``schema``, a new one is made up.
+    """
+    name = schema or f"financials_{uuid.uuid4().hex}"
+    target = CatalogSchema(spark, name, output_dir or scratch_folder(spark, "catalog"))
+    publish.publish_to_catalog(DataFolder(spark, data_dir), target)
+    return statement_summary(target.read_view())
+
+
 def statements_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.operators.constraints import field_violations, key_clashes, orphans
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_position
-from ledgerloom.quality.screening import coerce_types, company_names, screen_companies
+from ledgerloom.quality.screening import (
+    coerce_types,
+    company_names,
+    screen_companies,
+    stored_counterparts,
+)
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, RAW, STATEMENT_KEY
 
@@ -22,6 +28,10 @@ def _keyed(raw: DataFrame) -> DataFrame:
     return coerce_types(named).where(F.col("period").isNotNull())
 
 
+def _stored_ids(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    return stored_counterparts(raw, facts).select(*FACT_KEY, "id")
+
+
 def company_key_violations(raw: DataFrame, companies: DataFrame) -> DataFrame:
     """Tickers that are null, come with several names, or are stored already."""
     stored = companies.select("ticker", F.lit(True).alias("is_stored"))
@@ -39,7 +49,7 @@ def company_key_violations(raw: DataFrame, companies: DataFrame) -> DataFrame:
 
 def fact_key_violations(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Natural keys that the delivery has more than once, or that are stored already."""
-    clashes = key_clashes(_keyed(raw), facts.select(*FACT_KEY, "id"), FACT_KEY)
+    clashes = key_clashes(_keyed(raw), _stored_ids(raw, facts), FACT_KEY)
     return clashes.withColumnsRenamed({"n_rows": "n_in_batch", "id": "stored_id"})
 
 
@@ -59,7 +69,7 @@ def assign_ids(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """An id for each natural key: its stored one, or the next free one in key order."""
     last_id = facts.agg(F.zeroifnull(F.max("id"))).first()[0]
     keys = _keyed(raw).select(*FACT_KEY).distinct()
-    keys = pin(keys.join(facts.select(*FACT_KEY, "id"), list(FACT_KEY), "left"))
+    keys = pin(keys.join(_stored_ids(raw, facts), list(FACT_KEY), "left"))
     keys = keys.withColumn("is_new", F.col("id").isNull())
     new = with_position(keys.where("is_new").drop("id"), FACT_KEY, "id", after=last_id)
     return new.unionByName(keys.where(~F.col("is_new")))
@@ -77,7 +87,8 @@ def restatements(raw: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
         .where(F.col("least").isNotNull())
     )
-    stored = facts.where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
+    reported = facts.where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
+    stored = sift(reported, delivered, STATEMENT_KEY).candidates
     is_conflict = F.col("least") != F.col("greatest")
     change = (
         F.when(is_conflict, "conflict")

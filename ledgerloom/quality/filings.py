@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import ratio
 from ledgerloom.functions.names import spelling_key
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import latest
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import STATEMENT_KEY, TOTAL
 
 # Mixing up units, thousands and millions puts a figure off by one of these factors.
 UNIT_SLIPS = (1_000, 1_000_000)
 
+_FILING_KEY = (*STATEMENT_KEY, "filing_id")
+_LINE_KEY = (*STATEMENT_KEY, "name_key")
+
 
 def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> DataFrame:
     """Compare every line of each filed statement with the stored one, and give it a ``status``.
@@ -24,24 +29,17 @@ def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> Dat
     ``not_filed``.
     """
     filings = filings.dropna(subset=[*STATEMENT_KEY, "line_item"])
-    versions = filings.select(*STATEMENT_KEY, "filed_on", "filing_id")
-    in_force = latest(versions, STATEMENT_KEY, ["filed_on", "filing_id"]).drop("filed_on")
-    line = [*STATEMENT_KEY, "filing_id", "name_key"]
-    name_key = spelling_key(F.col("line_item")).alias("name_key")
-    unit = F.coalesce("unit", F.lit(1))
-    filed = lookup(filings, in_force, in_force.columns, "left_semi").select(
-        *in_force.columns,
-        name_key,
-        F.col("line_item").alias("filed_item"),
-        (F.col("stated_value") * unit).cast(TOTAL).alias("filed_value"),
-        F.when(unit > 1, unit).otherwise(0).alias("rounded_to"),
-    )
-    filed = latest(filed.dropna(subset="filed_value"), line, ["filed_item", "filed_value"])
-    stored = lookup(facts.dropna(subset="value"), in_force, STATEMENT_KEY).select(
-        *in_force.columns, name_key, "line_item", F.col("value").alias("stored_value")
+    versions = pin(filings.groupBy(*_FILING_KEY).agg(F.max("filed_on").alias("filed_on")))
+    in_force = pin(latest(versions, STATEMENT_KEY, ["filed_on", "filing_id"]))
+    superseded = pin(versions.join(in_force, list(_FILING_KEY), "left_anti"))
+    current = lookup(filings, superseded, _FILING_KEY, "left_anti", table_rows=superseded.count())
+    stored = sift(facts.dropna(subset="value"), in_force, STATEMENT_KEY).candidates.select(
+        *STATEMENT_KEY, _name_key(), "line_item", F.col("value").alias("stored_value")
     )
+    lines = stored.join(_filed_lines(current), list(_LINE_KEY), "full")
+    statements = lookup(in_force, companies, ["ticker"], "left")
     difference = (F.col("stored_value") - F.col("filed_value")).cast(TOTAL)
-    return lookup(stored.join(filed, line, "full"), companies, ["ticker"], "left").select(
+    return lookup(lines, statements, STATEMENT_KEY).select(
         "ticker",
         "company_name",
         "sector",
@@ -57,6 +55,23 @@ def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> Dat
     )
 
 
+def _name_key() -> Column:
+    return spelling_key(F.col("line_item")).alias("name_key")
+
+
+def _filed_lines(filings: DataFrame) -> DataFrame:
+    """One figure per statement and name, in single units, with what it was ``rounded_to``."""
+    unit = F.coalesce("unit", F.lit(1))
+    lines = filings.dropna(subset="stated_value").select(
+        *STATEMENT_KEY,
+        _name_key(),
+        F.col("line_item").alias("filed_item"),
+        (F.col("stated_value") * unit).cast(TOTAL).alias("filed_value"),
+        F.when(unit > 1, unit).otherwise(0).alias("rounded_to"),
+    )
+    return latest(lines, _LINE_KEY, ["filed_item", "filed_value"])
+
+
 def _status(stored: Column, filed: Column, rounded_to: Column) -> Column:
     def agrees(figure: Column) -> Column:
         return F.abs(figure - filed) * 2 <= rounded_to

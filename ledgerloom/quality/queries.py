@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.quality import delivery, screening, stored
+from ledgerloom.quality import companies, delivery, screening, stored
 from ledgerloom.runtime.scratch import pin
+from ledgerloom.schema import REGISTRY
 from ledgerloom.sources.data_folder import DataFolder
 
 
@@ -29,8 +30,8 @@ def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a first load: how many raw rows it would load, drop, merge and reject."""
     raw = DataFolder(spark, data_dir).raw
-    companies = screening.screen_companies(screening.company_names(raw))
-    screened = screening.screen_rows(raw, pin(companies.where(screening.is_rejected())))
+    tickers = screening.screen_companies(screening.company_names(raw))
+    screened = screening.screen_rows(raw, pin(tickers.where(screening.is_rejected())))
     return screening.account_for_rows(screening.settle_facts(screened))
 
 
@@ -101,6 +102,18 @@ def unit_scale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unit_scale_outliers(DataFolder(spark, data_dir).facts)
 
 
+def check_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the registry, the sector labels and the aliases no longer fit the stored companies."""
+    data = DataFolder(spark, data_dir)
+    return companies.label_drift(data.companies, data.read(REGISTRY), data.sector_map, data.aliases)
+
+
+def company_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's findings in the checks of stored figures, to see whose charts to trust."""
+    data = DataFolder(spark, data_dir)
+    return companies.scorecard(data.facts, data.companies, data.core_metrics)
+
+
 def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One percent of each sector's core figures, to be checked by hand against filings."""
     data = DataFolder(spark, data_dir)

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import blank_to_null, fits, is_missing, parse_amount, parse_period
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.literals import statement_types
-from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, STATEMENT_TYPES
+from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, STATEMENT_KEY, STATEMENT_TYPES
 
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
@@ -130,6 +131,15 @@ def settle_facts(screened: DataFrame) -> DataFrame:
     )
 
 
+def stored_counterparts(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """The stored facts that the raw rows can meet: those of the same statements, and a few more.
+
+    A delivery covers some companies and recent periods, so most of a warehouse need not be joined.
+    """
+    statements = raw.withColumn("period", parse_period(F.col("period")))
+    return sift(facts, statements, STATEMENT_KEY).candidates
+
+
 def rows_where(condition: Column) -> Column:
     """Aggregate over :func:`settle_facts`: the number of raw rows that meet a condition."""
     return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))

@@ -9,4 +9,6 @@ loaded AS (
 SELECT statement_type, coalesce(n_read, 0) AS rows_read, coalesce(n_dropped, 0) AS rows_dropped,
        coalesce(n_loaded, 0) AS rows_loaded, coalesce(n_repeated, 0) AS rows_repeated,
        rows_read - rows_dropped - rows_loaded - rows_repeated AS rows_rejected
-FROM $statement_types LEFT JOIN offered USING (statement_type) LEFT JOIN loaded USING (statement_type)
+FROM $statement_types
+LEFT JOIN offered USING (statement_type)
+LEFT JOIN loaded USING (statement_type)

@@ -10,6 +10,8 @@ from ledgerloom.operators.constraints import violations
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sampling import stratified_sample
 from ledgerloom.reports.headlines import headlines_by_period
+from ledgerloom.reports.view import core_facts
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import (
     ASSETS,
     EQUITY,
@@ -30,7 +32,7 @@ def _reported(facts: DataFrame) -> DataFrame:
 
 
 def _reported_core(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
-    return lookup(_reported(facts), core_metrics, ["line_item"], "left_semi")
+    return _reported(core_facts(facts, core_metrics))
 
 
 def constraint_report(warehouse: DataFolder) -> DataFrame:
@@ -155,4 +157,4 @@ def verification_sample(
     figures = lookup(_reported_core(facts, core_metrics), companies, ["ticker"]).select(
         "id", "ticker", "sector", "statement_type", "line_item", "period", "value"
     )
-    return stratified_sample(figures, ["sector", "line_item"], "id", one_in, seed)
+    return stratified_sample(pin(figures), ["sector", "line_item"], "id", one_in, seed)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.coverage.naming import with_core_spellings
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
-from ledgerloom.reports.view import financials, register_views, view_of
+from ledgerloom.reports.view import core_view_of, financials, register_views, view_of
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import SELECTIONS
@@ -85,12 +85,12 @@ def sector_line_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core metrics side by side for each company and year."""
-    return rollups.core_metric_matrix(view_of(DataFolder(spark, data_dir)))
+    return rollups.core_metric_matrix(core_view_of(DataFolder(spark, data_dir)))
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based deciles and medians of the core metrics within each sector and year."""
-    return rollups.core_metric_quantiles(view_of(DataFolder(spark, data_dir)))
+    return rollups.core_metric_quantiles(core_view_of(DataFolder(spark, data_dir)))
 
 
 def warehouse_sanity_counts(

@@ -8,6 +8,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sketches import amount_quantiles
 from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.view import core_rows
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY
 
 MATRIX_CATEGORIES = (
@@ -72,6 +73,7 @@ def core_metric_matrix(view: DataFrame) -> DataFrame:
 
 def core_metric_quantiles(view: DataFrame) -> DataFrame:
     """The approximate low, middle and high figure of each core metric by sector and year."""
-    figures = core_rows(view).where(F.col("value").isNotNull()).select("*", calendar_year())
+    reported = core_rows(view).where(F.col("value").isNotNull())
+    figures = pin(reported.select("sector", *ITEM_KEY, calendar_year(), "value"))
     spread = amount_quantiles(figures, ["sector", *ITEM_KEY, "year"], "value", SPREAD)
     return spread.withColumnRenamed("n_rows", "n_facts")

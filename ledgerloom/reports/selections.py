@@ -22,10 +22,12 @@ def profitability_by_selection(selections: DataFrame, view: DataFrame) -> DataFr
     return lookup(selected, profitability(view), ["ticker"])
 
 
-def axis_end(selections: DataFrame, view: DataFrame, cleared: float = CLEARED_AXIS_END) -> DataFrame:
+def axis_end(
+    selections: DataFrame, view: DataFrame, cleared: float = CLEARED_AXIS_END
+) -> DataFrame:
     """Per selection, the greatest net margin among its marked points, or else ``cleared``."""
     points = selections.select("selection_id", F.inline_outer(F.array_distinct("points")))
-    margins = profitability(view).select("ticker", F.year("period_year").alias("year"), "net_margin")
+    margins = profitability(view).withColumn("year", F.year("period_year"))
     return (
         lookup(points, margins, ["ticker", "year"], "left")
         .groupBy("selection_id")

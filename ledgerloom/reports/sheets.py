@@ -40,7 +40,9 @@ def revenue_income_trend(view: DataFrame, line_items: Sequence[str] = RESULT_ITE
     return sum_by(core_rows(view, line_items), "ticker", "line_item", year_start())
 
 
-def total_assets(view: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END) -> DataFrame:
+def total_assets(
+    view: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END
+) -> DataFrame:
     """Companies by the sum of their total assets within the date range, largest first."""
     totals = sum_by(core_rows(view, [ASSETS], periods=(start, end)), "ticker")
     ranked = with_position(totals, [F.desc_nulls_last("value"), "ticker"])

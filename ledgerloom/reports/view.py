@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.filters import filter_by
 from ledgerloom.operators.joins import lookup
-from ledgerloom.schema import STAR_SCHEMA
+from ledgerloom.schema import STAR_SCHEMA, VIEW_NAME
 from ledgerloom.sources.data_folder import DataFolder
 
-VIEW_NAME = "financials"
 VIEW_COLUMNS = (
     "ticker",
     "company_name",
@@ -30,6 +30,11 @@ def tag_core_metrics(rows: DataFrame, core_metrics: DataFrame) -> DataFrame:
     return tagged.withColumn("is_core_metric", F.col("metric_category").isNotNull())
 
 
+def core_facts(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
+    """The facts of the core metrics, picked out while they are scanned."""
+    return filter_by(facts, core_metrics, "line_item")
+
+
 def financials(facts: DataFrame, companies: DataFrame, core_metrics: DataFrame) -> DataFrame:
     """One row per fact of a known company. Items that aren't core metrics are kept."""
     # Tagging first lets a filter on core metrics thin out the facts before they meet the companies.
@@ -42,6 +47,12 @@ def view_of(data: DataFolder) -> DataFrame:
     return financials(data.facts, data.companies, data.core_metrics)
 
 
+def core_view_of(data: DataFolder) -> DataFrame:
+    """The core rows of :func:`view_of`, for which the other facts need not be read."""
+    core_metrics = data.core_metrics
+    return financials(core_facts(data.facts, core_metrics), data.companies, core_metrics)
+
+
 def register_views(data: DataFolder) -> DataFrame:
     """Make the three tables and the view ``financials`` available to SQL, and return the view."""
     for table, rows in zip(STAR_SCHEMA, (data.companies, data.core_metrics, data.facts)):

@@ -99,6 +99,9 @@ FACTS = Table(
 # Parents come before the tables that refer to them.
 STAR_SCHEMA = (COMPANIES, CORE_METRICS, FACTS)
 
+# The reporting view, which joins those three tables.
+VIEW_NAME = "financials"
+
 REGISTRY = Table("company_registry", {"ticker": "string", "company_name": "string"})
 
 SECTOR_MAP = Table("sector_map", {"ticker": "string", "sector": "string"})

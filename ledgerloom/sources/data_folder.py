@@ -34,7 +34,7 @@ class DataFolder:
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's rows lie. Raises ``FileNotFoundError`` if there is no such table."""
-        if self.stored(table).history():
+        if self.stored(table).exists():
             return self.stored(table).data_paths()
         plain = f"{self.path}/{table.name}.parquet"
         if not Location(self.spark, plain).exists():

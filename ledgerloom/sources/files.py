@@ -1,5 +1,7 @@
 """File metadata through Hadoop's API, so that any location Spark can read works here too."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,10 +27,13 @@ class Location:
         """Milliseconds since the epoch."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this folder that match the pattern, sorted."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths below this folder that match the pattern, last name first.
+
+        They are fetched one by one, so a caller that stops early doesn't pay for a long list.
+        """
         found = self._system.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        return (status.getPath().toString() for status in reversed(found))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -1,0 +1,51 @@
+"""The star schema and its reporting view in Spark's catalog, for SQL clients and BI tools."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.schema import VIEW_NAME, Table
+from ledgerloom.sources.stored_table import StoredTable
+
+CREATE_VIEW = """
+CREATE OR REPLACE VIEW {schema}.{view} AS
+SELECT f.ticker, c.company_name, c.sector, f.statement_type, f.line_item, f.period, f.value,
+       m.line_item IS NOT NULL AS is_core_metric, m.metric_category
+FROM {schema}.financial_statements f
+LEFT JOIN {schema}.core_metrics m ON m.line_item = f.line_item
+JOIN {schema}.companies c ON c.ticker = f.ticker
+"""
+
+
+@dataclass(frozen=True)
+class CatalogSchema:
+    """A schema of the session's catalog, whose external Parquet tables lie below ``folder``."""
+
+    spark: SparkSession
+    name: str
+    folder: str
+
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} is not a plain schema name")
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Write a new version of a table, and point the catalog at it once it is complete."""
+        files = StoredTable(self.spark, f"{self.folder}/{table.name}")
+        files.replace(rows.select(*table.columns))
+        paths = {"folder": self.folder, "files": files.data_paths()[0]}
+        name = f"{self.name}.{table.name}"
+        for statement in (
+            f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :folder",
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION :files",
+            f"ALTER TABLE {name} SET LOCATION :files",
+        ):
+            self.spark.sql(statement, paths)
+
+    def create_view(self) -> None:
+        """Define the reporting view over the three tables."""
+        self.spark.sql(CREATE_VIEW.format(schema=self.name, view=VIEW_NAME))
+
+    def read_view(self) -> DataFrame:
+        """The whole reporting view, as SQL clients see it."""
+        return self.spark.table(f"{self.name}.{VIEW_NAME}")

@@ -7,7 +7,7 @@ that is under way keeps the version it started with. A table takes one writer at
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -48,14 +48,30 @@ class StoredTable:
 
     def history(self) -> list[Write]:
         """All finished writes, oldest first."""
-        markers = Location(self.spark, self.path).glob(f"*/{_MARKER}")
-        return [Write.at(marker.rpartition("/")[0]) for marker in markers]
+        return [write for write in self._attempts() if self._is_finished(write)][::-1]
 
     def current_writes(self) -> list[Write]:
         """The writes that make up the table now: the last full one and the appends after it."""
-        history = self.history()
-        start = max((write.number for write in history if write.mode != "append"), default=0)
-        return [write for write in history if write.number >= start]
+        current = []
+        for write in filter(self._is_finished, self._attempts()):
+            current.append(write)
+            if write.mode != "append":
+                break
+        return current[::-1]
+
+    def exists(self) -> bool:
+        """True once any write has finished."""
+        return any(map(self._is_finished, self._attempts()))
+
+    def has_taken(self, label: str) -> bool:
+        """True if a write with that label has finished, even if it was replaced since."""
+        return any(map(self._is_finished, self._attempts(f"[0-9]*-{label}")))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and unfinished writes, which the table no longer reads."""
+        current = self.current_writes()
+        needed = {write.folder for write in current} | set(self.data_paths(current))
+        return [write.folder for write in self._attempts() if write.folder not in needed][::-1]
 
     def find(self, label: str) -> Write | None:
         """The current write with that label, if there is one."""
@@ -69,12 +85,15 @@ class StoredTable:
         """The Parquet locations that hold the table's rows, or those of the given writes."""
         paths = []
         for write in self.current_writes() if writes is None else writes:
-            paths += self.notes(write)["sources"] if write.mode == "link" else [write.folder]
+            if write.mode != "append":
+                paths += self.notes(write)["sources"]
+            if write.mode != "link":
+                paths.append(write.folder)
         return paths
 
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The table as it is now, or the given writes. Later writes don't change the result."""
-        paths = self.data_paths(writes)
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its :meth:`data_paths`. Later writes don't show."""
+        paths = self.data_paths() if paths is None else paths
         if self.columns is not None:
             empty = literal_rows(self.spark, self.columns)
             return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
@@ -86,9 +105,14 @@ class StoredTable:
         """Add rows, and return them as stored."""
         return self._write(rows, "append", label, notes, count=False)
 
-    def replace(self, rows: DataFrame, label: str = "", count: bool = False) -> DataFrame:
-        """Swap the whole content, and return it as stored. ``count`` notes it as ``n_rows``."""
-        return self._write(rows, "replace", label, {}, count)
+    def replace(
+        self, rows: DataFrame, label: str = "", count: bool = False, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Swap the content for the rows, except for the :meth:`data_paths` to ``keep``.
+
+        Returns the rows as stored. ``count`` notes their number as ``n_rows``.
+        """
+        return self._write(rows, "replace", label, {"sources": list(keep)}, count)
 
     def link(self, sources: Sequence[str]) -> None:
         """Become a copy of other Parquet data without copying it. The sources are only read."""
@@ -108,9 +132,15 @@ class StoredTable:
         self._finish(write, notes)
         return stored
 
+    def _attempts(self, pattern: str = "[0-9]*") -> Iterator[Write]:
+        """The writes that were begun, newest first."""
+        return map(Write.at, Location(self.spark, self.path).glob(pattern))
+
+    def _is_finished(self, write: Write) -> bool:
+        return Location(self.spark, f"{write.folder}/{_MARKER}").exists()
+
     def _begin(self, mode: str, label: str) -> Write:
-        attempts = Location(self.spark, self.path).glob("[0-9]*")
-        number = Write.at(attempts[-1]).number + 1 if attempts else 1
+        number = next((write.number for write in self._attempts()), 0) + 1
         return Write.at(f"{self.path}/{number:09d}-{mode}" + (f"-{label}" if label else ""))
 
     def _finish(self, write: Write, notes: dict) -> None:

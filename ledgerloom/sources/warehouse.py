@@ -29,7 +29,7 @@ class Warehouse(DataFolder):
         """
         warehouse = cls(spark, path)
         for table in STAR_SCHEMA:
-            if not warehouse.stored(table).history():
+            if not warehouse.stored(table).exists():
                 try:
                     sources = (copy_of or warehouse).paths(table)
                 except FileNotFoundError:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import latest
 from ledgerloom.quality.screening import MISSING_VALUE, is_accepted, is_rejected, screen_updates
 from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.sheets import RESULT_ITEMS
 from ledgerloom.reports.view import tag_core_metrics
-from ledgerloom.runtime.concurrency import run_together
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, STATEMENT_TYPES, UPDATE_ORDER, UPDATES
 from ledgerloom.streaming.job import MergedTable, StreamJob, batch_label, merging_job, routing_job
 from ledgerloom.streaming.repeats import once_per
@@ -60,7 +61,7 @@ def net_margin_job(
     """Keep the yearly net margins current, starting from the stored facts.
 
     A restated figure replaces the one before it, so the current figures are kept as well. Each
-    batch recomputes only the company-years that it touches.
+    batch recomputes the company-years that it touches, and hardly any others.
     """
     point = ["ticker", "year"]
 
@@ -75,21 +76,20 @@ def net_margin_job(
     # Stored facts have no fetch time, and so lose against any update.
     undated = {name: F.lit(None).cast(UPDATES.columns[name]) for name in UPDATE_ORDER}
     stored = results_only(facts.withColumns(undated))
-    seeds = {"figures": stored, "report": margins(stored, batch_id=-1)}
-    figures = MergedTable(seeds["figures"], f"{folder}/figures", _newest_figures)
-    report = MergedTable(
-        seeds["report"], f"{folder}/report", partial(latest, keys=point, order=["batch_id"])
-    )
+    figures = MergedTable(stored, f"{folder}/figures", _newest_figures)
+    newest_margins = partial(latest, keys=point, order=["batch_id"])
+    report = MergedTable(margins(stored, batch_id=-1), f"{folder}/report", newest_margins)
 
     def seed() -> None:
-        tables = {"figures": figures, "report": report}
-        run_together(lambda name: tables[name].merge(seeds[name], "stored"), tables)
+        figures.merge(stored, "stored")
+        report.merge(margins(figures.read(), batch_id=-1), "stored")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("ticker", calendar_year()).distinct()
+        batch = pin(batch)
+        touched = batch.select("ticker", calendar_year())
 
         def if_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows.select("*", calendar_year()), touched, point, "left_semi")
+            return sift(rows.select("*", calendar_year()), touched, point).candidates
 
         figures.merge(batch, batch_label(batch_id))
         report.merge(margins(figures.read(if_touched), batch_id), batch_label(batch_id))

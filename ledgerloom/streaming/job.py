@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.scratch import pin
+from ledgerloom.sources.files import Location
 from ledgerloom.sources.stored_table import StoredTable
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -70,7 +71,7 @@ class MergedTable:
 
     ``combine`` reduces rows to one per key, and must give the same however they are grouped. A
     batch is combined and appended, which costs only its own size, and readers combine what has been
-    appended. Every so often the table is rewritten in one piece.
+    appended. Every so often the small pieces are folded into one.
     """
 
     def __init__(
@@ -84,24 +85,38 @@ class MergedTable:
         self._combine = combine
         self._batches_per_compaction = batches_per_compaction
 
-    def has(self, label: str) -> bool:
-        return any(write.label == label for write in self._table.history())
+    def has_taken(self, label: str) -> bool:
+        return self._table.has_taken(label)
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Merge a batch, unless one with that label has been merged."""
-        if self.has(label):
+        if self.has_taken(label):
             return
-        if len(self._table.current_writes()) < self._batches_per_compaction:
+        pieces = self._table.data_paths()
+        if len(pieces) < self._batches_per_compaction:
             self._table.append(self._combine(rows), label)
         else:
-            stored = self._table.read()
-            self._table.replace(self._combine(stored.union(rows.select(*stored.columns))), label)
+            large = self._large_pieces(pieces)
+            small = self._table.read(pieces[len(large) :])
+            folded = self._combine(small.union(rows.select(*small.columns)))
+            self._table.replace(folded, label, keep=large)
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks keys before anything is combined."""
-        writes = self._table.current_writes()
-        rows = narrow(self._table.read(writes))
-        return self._combine(rows) if len(writes) > 1 else rows
+        pieces = self._table.data_paths()
+        rows = narrow(self._table.read(pieces))
+        return self._combine(rows) if len(pieces) > 1 else rows
+
+    def _large_pieces(self, pieces: list[str]) -> list[str]:
+        """The oldest pieces, as long as each has twice the bytes of all that came after it.
+
+        Leaving those alone rewrites a row only a logarithmic number of times as the table grows.
+        """
+        sizes = [Location(self._table.spark, path).size() for path in pieces]
+        n_large = 0
+        while n_large < len(pieces) - 1 and sizes[n_large] > 2 * sum(sizes[n_large + 1 :]):
+            n_large += 1
+        return pieces[:n_large]
 
 
 def combine_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Transform:
@@ -118,7 +133,7 @@ def merging_job(
     table = MergedTable(source, f"{folder}/table", combine)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_label(batch_id)):
+        if table.has_taken(batch_label(batch_id)):
             # A replayed batch still has to run, or the state store would not advance.
             batch.write.format("noop").mode("append").save()
         else:
@@ -141,7 +156,7 @@ def routing_job(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         parts, label = route(pin(batch)), batch_label(batch_id)
-        pending = [name for name, table in tables.items() if not table.find(label)]
+        pending = [name for name, table in tables.items() if not table.has_taken(label)]
         run_together(lambda name: tables[name].append(parts[name], label), pending)
 
     def result() -> DataFrame:

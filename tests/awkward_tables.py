@@ -143,7 +143,7 @@ UPDATES = [
     (-6, None, None, None, None, 1, 0, 0),
 ]
 SELECTIONS = [
-    *[(-minute, at(minute), ["ODD", None, "ODD", "?"], None) for minute in (99, 100, 200, 500, 800)],
+    *[(-n, at(n), ["ODD", None, "ODD", "?"], None) for n in (99, 100, 200, 500, 800)],
     (-1, at(0), [], [("ODD", 2022), ("ODD", 2022), ("ODD", 2019), (None, 2022), None]),
     (-2, at(0), None, [("ODD", None)]),
 ]

@@ -6,6 +6,7 @@ import pytest
 from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
 from ledgerloom.quality.screening import coerce_types
+from ledgerloom.reports.view import view_of
 from ledgerloom.schema import FACT_KEY, FILINGS, REVENUE
 from ledgerloom.sources.database import embedded_database
 from ledgerloom.sources.raw_files import CSV_NAMES, find_delivery
@@ -60,6 +61,16 @@ def test_publishing_to_a_database(spark, market, tmp_path, run):
     assert "|AAA.XQ|income|AlphaBank|Banking|7|5|" in summary
 
 
+def test_publishing_to_the_catalog_again_replaces_the_tables(spark, market, tmp_path, run):
+    for _ in range(2):
+        run(f"run catalog_round_trip --data {market.path} --output {tmp_path} --schema finance")
+    assert bag(spark.sql("SELECT * FROM finance.financials")) == bag(view_of(market))
+    assert spark.table("finance.financial_statements").dtypes == market.facts.dtypes
+    assert run(f"unused {tmp_path}/companies").endswith("/companies/000000001-replace\n")
+    with pytest.raises(ValueError, match="schema name"):
+        run(f"run catalog_round_trip --data {market.path} --schema 'two words'")
+
+
 def test_verifying_against_filings(market, tmp_path, run):
     # This filing is made up for the test.
     line = (1, date(2026, 3, 1), "CCC.XQ", "income", REVENUE, year_end(2025), amount(50), 1)

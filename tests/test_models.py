@@ -150,7 +150,8 @@ def test_a_hidden_core_metric_is_found_under_its_other_name_or_not_at_all(data):
         return (F.col("line_item") == REVENUE) & F.col("ticker").isin(tickers)
 
     name = F.when(is_revenue_of(mistyped), "Total Revenues").otherwise(F.col("line_item"))
-    facts = data.facts.where(~is_revenue_of(with_synonym + unreported)).withColumn("line_item", name)
+    facts = data.facts.where(~is_revenue_of(with_synonym + unreported))
+    facts = facts.withColumn("line_item", name)
     suggestions = suggest_mappings(facts, data.core_metrics).where(F.col("core_item") == REVENUE)
     found = dict(suggestions.select("ticker", "line_item").collect())
     assert [found.get(ticker) for ticker in with_synonym + mistyped + unreported] == (

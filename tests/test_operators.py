@@ -10,6 +10,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import ordering
+from ledgerloom.operators.filters import filter_by, sift
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
 from ledgerloom.operators.ordering import Timeline, latest, with_position, with_rank
 from ledgerloom.operators.reshape import unpivot_columns
@@ -38,6 +40,24 @@ def test_lookup_matches_null_keys_only_on_request():
     assert bag(lookup(rows, table, ["key"], "left_anti")) == bag([(None, 2), ("b", 3)])
 
 
+@pytest.mark.parametrize("max_literals", [2, 9])
+def test_filter_by_equals_a_semi_join_with_few_keys_and_with_many(skewed, max_literals):
+    rows = frame([*skewed, (None, -1, 0)], DDL)
+    keys = frame([("a",), ("a",), (None,), ("unused",), ("z",)], "key string")
+    kept = filter_by(rows, keys, "key", max_literals)
+    assert bag(kept) == bag([row for row in skewed if row[0] in "az"])
+    assert filter_by(rows, keys.limit(0), "key", max_literals).isEmpty()
+
+
+@pytest.mark.parametrize("words, most_candidates", [(1, 401), (1_000, 45)])
+def test_sifting_loses_no_row_and_misses_no_match(skewed, words, most_candidates):
+    rows, wanted = [*skewed, (None, None, 0)], skewed[::10]
+    candidates, others = sift(frame(rows, DDL), frame(wanted * 2, DDL), ["key", "id"], words)
+    assert bag(candidates) + bag(others) == bag(rows)
+    assert bag(candidates) >= bag(wanted)
+    assert candidates.count() <= most_candidates
+
+
 def test_tiled_join_equals_a_plain_join(skewed):
     left, right = skewed[:60] * 2, [(key, n) for key, n, _ in skewed[60:100] if key != "a"]
     joined = tiled_join(frame(left, DDL), frame(right, "key string, other int"), ["key"], 7)
@@ -81,7 +101,9 @@ def test_equal_values_share_a_rank(skewed):
     assert bag(with_rank(frame(skewed, DDL), ["key"], "value", "id", True)) == bag(expected)
 
 
-def test_timeline_carries_values_from_slice_to_slice(skewed):
+@pytest.mark.parametrize("window_rows", [10, 1_000])
+def test_timeline_gives_the_same_sliced_or_whole(skewed, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", window_rows)
     rare = F.when(F.col("id") % 150 == 9, F.col("id"))
     timeline = Timeline.of(frame(skewed, DDL), ["key"], ["id"])
     rows = timeline.max_before(rare=rare).sum_before(total=F.col("value")).rows

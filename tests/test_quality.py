@@ -49,6 +49,7 @@ def test_the_constraint_report_counts_offenders_and_lists_the_rest(spark, awkwar
 def test_synonyms_need_nine_equal_meetings_in_ten_and_two_companies():
     figures = [("C0", "income", f"Outlet {n}", 2020, 5) for n in range(300)]
     for n in range(200):
-        values = {"Base": n + 1, "Mostly": n + 1 if n < 180 else -1, "Less": n + 1 if n > 20 else -2}
+        base = n + 1
+        values = {"Base": base, "Mostly": base if n < 180 else -1, "Less": base if n > 20 else -2}
         figures += [(f"C{n // 5}", "income", item, 2020 + n % 5, v) for item, v in values.items()]
     assert bag(synonyms(facts_of(figures))) == bag([("income", "Base", "Mostly", 200, 180, 36)])

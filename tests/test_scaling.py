@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.coverage.queries import rarest_line_items
-from ledgerloom.operators.joins import BROADCAST_ROWS, lookup
+from ledgerloom.operators.joins import BROADCAST_ROWS, lookup, tiled_join
 from ledgerloom.plans.queries import extract_run_report
+from ledgerloom.quality.delivery import fact_key_violations
 from ledgerloom.reports.queries import (
+    core_metric_matrix,
     preview_view_rows,
     profitability_margin,
     view_column_cardinality,
@@ -31,6 +33,18 @@ def unabridged_plans():
         yield
 
 
+@pytest.fixture
+def largest_exchange(capsys):
+    """Run a query, and return the most rows that one of its shuffles or broadcasts moved."""
+
+    def measure(result) -> float:
+        result.collect()
+        result.explain("formatted")
+        return max(map(float, re.findall(r"rowCount=([\d.E+]+)", capsys.readouterr().out)))
+
+    return measure
+
+
 def test_report_filters_reach_the_scan(spark, market):
     plan = physical_plan(profitability_margin(spark, market.path, ["AAA.XQ", "BBB.XQ"]))
     scan = next(line for line in plan.splitlines() if "financial_statements.parquet" in line)
@@ -40,6 +54,10 @@ def test_report_filters_reach_the_scan(spark, market):
     assert "LeftOuter" not in plan
 
 
+def test_the_configured_core_metrics_reach_the_scan(spark, market):
+    assert "In(line_item, [Net Income," in physical_plan(core_metric_matrix(spark, market.path))
+
+
 def test_the_extract_report_does_not_read_the_cells(spark, market):
     assert "cells" not in physical_plan(extract_run_report(spark, market.path))
 
@@ -52,16 +70,26 @@ def test_top_rows_are_picked_before_the_shuffle(spark, market):
 @pytest.mark.parametrize(
     "query", [preview_view_rows, view_column_cardinality, warehouse_sanity_counts]
 )
-def test_an_overview_shuffles_no_facts_however_many_companies_there_are(spark, capsys, query):
+def test_an_overview_shuffles_no_facts_however_many_companies(spark, largest_exchange, query):
     data_dir = sample_data("sf0.01")
     only_core_metrics_are_small = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
     with settings(only_core_metrics_are_small):
-        result = query(spark, data_dir)
-        result.collect()
-    result.explain("formatted")
-    stages = capsys.readouterr().out
-    shuffled = [float(count) for count in re.findall(r"rowCount=([\d.E+]+)", stages)]
-    assert 0 < max(shuffled) < DataFolder(spark, data_dir).facts.count() / 50
+        moved = largest_exchange(query(spark, data_dir))
+    assert 0 < moved < DataFolder(spark, data_dir).facts.count() / 50
+
+
+def test_checking_a_small_delivery_does_not_shuffle_the_warehouse(spark, largest_exchange):
+    data = DataFolder(spark, sample_data("sf0.01"))
+    delivery = data.raw.where(F.col("ticker").startswith("B"))
+    with settings(NOTHING_IS_SMALL):
+        moved = largest_exchange(fact_key_violations(delivery, data.facts))
+    assert 0 < moved < data.facts.count() / 10
+
+
+def test_a_join_that_multiplies_a_small_input_uses_every_partition(spark):
+    left, right = (spark.range(500).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    joined = tiled_join(left.distinct(), right, ["key"])
+    assert joined.select(F.spark_partition_id()).distinct().count() == 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -80,7 +80,9 @@ def test_wide_files_keep_their_own_periods(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "ticker,statement_type,line_item,2025-12-31,2024-12-31\n007,income,X,1.5,\n"
     )
-    (tmp_path / "b.csv").write_text("2025-03-31,line_item,note,ticker,statement_type\n?,X,,B,income")
+    (tmp_path / "b.csv").write_text(
+        "2025-03-31,line_item,note,ticker,statement_type\n?,X,,B,income"
+    )
     assert bag(read_wide_files(spark, str(tmp_path))) == bag(
         [
             ("007", "income", "X", year_end(2025), Decimal("1.5"), "1.5"),
@@ -116,6 +118,18 @@ def test_a_write_that_fails_halfway_is_never_read(spark, tmp_path):
     assert bag(table.read()) == bag([(0,), (1,), (2,)])
     assert table.find("unmarked") is None
     assert table.notes(table.find("first"))["source"] == "test"
+    assert table.has_taken("first") and not table.has_taken("unmarked")
+
+
+def test_only_replaced_and_unfinished_folders_are_unused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1), "kept")
+    table.append(spark.range(1, 2), "replaced")
+    spark.range(5).write.parquet(str(tmp_path / "000000003-append-unfinished"))
+    table.replace(spark.range(2, 3), keep=table.data_paths()[:1])
+    assert bag(table.read()) == bag([(0,), (2,)])
+    labels = [folder.rpartition("-")[2] for folder in table.unused_folders()]
+    assert labels == ["replaced", "unfinished"]
 
 
 def test_a_reader_keeps_the_version_it_started_with(spark, tmp_path):

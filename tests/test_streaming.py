@@ -98,3 +98,14 @@ def test_compaction_keeps_the_totals_and_the_memory_of_merged_batches(spark, tmp
         table.merge(batch, label)
     assert bag(table.read()) == bag([("a", 12), ("b", 20)])
     assert len(StoredTable(spark, str(tmp_path)).current_writes()) == 2
+
+
+def test_compaction_leaves_a_large_old_piece_where_it_lies(spark, tmp_path):
+    large = spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("total"))
+    table = MergedTable(large, str(tmp_path), combine_by(["key"], total=F.sum), 3)
+    table.merge(large, "large")
+    for label in "12345":
+        table.merge(large.where("key = 7"), label)
+    assert dict(table.read().groupBy("total").count().collect()) == {1: 19_999, 6: 1}
+    pieces = StoredTable(spark, str(tmp_path)).data_paths()
+    assert len(pieces) == 2 and pieces[0].endswith("-append-large")
