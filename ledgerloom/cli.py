@@ -19,6 +19,7 @@ from ledgerloom.plans.strict import append_strictly
 from ledgerloom.quality.filings import reconcile
 from ledgerloom.reports.overview import statement_summary
 from ledgerloom.reports.view import register_views, view_of
+from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FILINGS, REGISTRY, RESPONSES, STATEMENT_TYPES
 from ledgerloom.session import build_session
 from ledgerloom.sources.data_folder import DataFolder
@@ -57,7 +58,7 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def unpivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Turn wide CSV files, with a column per period, into raw CSV files."""
+    """Turn wide CSV or Parquet files, with a column per period, into raw CSV files."""
     registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
     return extract_wide_files(args.wide, registry, args.output).groupBy("statement_type").count()
 
@@ -72,10 +73,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a raw delivery into a warehouse, or finish a load that was interrupted."""
     labels = DataFolder(spark, args.labels)
     warehouse = Warehouse.open(spark, args.warehouse)
-    job = DeliveryLoad(warehouse, _delivery(spark, args), labels.sector_map, labels.core_metrics)
+    delivery = _delivery(spark, args)
+    job = DeliveryLoad(warehouse, delivery, labels.sector_map, labels.core_metrics, args.delivery)
     if args.strict:
         job.run(stop_after="core_metrics")
-        return append_strictly(warehouse, job.delivery)
+        return append_strictly(warehouse, delivery)
     job.run()
     return job.report()
 
@@ -127,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    result.add_argument("--fail-if", metavar="SQL", help="exit with an error if a row meets this")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="data folder or warehouse")
     raw = argparse.ArgumentParser(add_help=False)
@@ -157,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--types", nargs="+", choices=STATEMENT_TYPES, default=STATEMENT_TYPES)
 
     option = add(unpivot)
-    option("--wide", required=True, help="folder with the wide CSV files")
+    option("--wide", required=True, help="folder of CSV files, or of Parquet if so named")
     option("--registry", required=True, help="Parquet with the companies to extract")
     option("--output", required=True, help="folder for the raw CSV files")
 
@@ -166,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(load, raw)
     option("--warehouse", required=True, help="folder of the warehouse, created if need be")
     option("--labels", default=".", help="folder with sector_map and core_metrics, if any")
+    option("--delivery", metavar="NAME", help="what to record the delivery as; else a fingerprint")
     option("--strict", action="store_true", help="refuse a whole file for one bad row")
 
     add(snapshot, data)("--output", required=True, help="folder of the snapshot")
@@ -181,6 +185,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.fail_if:
+        result = pin(result)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=40)
+    if args.fail_if and (n_rows := result.where(args.fail_if).count()):
+        raise SystemExit(f"{n_rows} rows meet the condition {args.fail_if}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.name == "list":
@@ -193,8 +208,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    result = args.command(build_session(), args)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=40)
+    _hand_over(args.command(build_session(), args), args)

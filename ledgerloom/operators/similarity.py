@@ -1,14 +1,17 @@
 """An exact Jaccard similarity self-join on sets that are given as ``(owner, element)`` rows.
 
-Similar sets differ in only a few elements. Elements are hashed into chunks, and each chunk into
-eight parts. With one chunk for every seven differences allowed, some chunk has at most six, and so
-two of its parts are equal in both sets. Each pair of parts is a signature, and only sets that share
+Similar sets differ in only a few elements. Elements are hashed into chunks, one for every seven
+differences allowed, so that some chunk has at most six. If a chunk is cut into eight parts, two of
+them are then equal in both sets. Each choice of two parts is a signature, and only sets that share
 a signature are compared. See Arasu et al., "Efficient Exact Set-Similarity Joins" (2006).
 
-A signature spans a quarter of a chunk, so it stays selective when every single element is common,
-which is where prefix filters degrade to comparing everything. No set is ever held in one row.
+Such a signature spans a quarter of a chunk, so it stays selective when every single element is
+common, which is where prefix filters degrade to comparing everything. Chance meetings still grow
+with the square of the number of sets, so many sets get wider signatures: three parts of nine, four
+of ten, and so on. No set is ever held in one row.
 """
 
+from bisect import bisect_left
 from fractions import Fraction
 from itertools import combinations
 
@@ -19,8 +22,9 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
 from ledgerloom.runtime.scratch import pin
 
-_PARTS = 8
-_DIFFERENCES_PER_CHUNK = _PARTS - 1
+_DIFFERING_PARTS = 6
+# Signatures get one part wider above each of these numbers of sets.
+_WIDER_ABOVE = (10**5, 10**6, 10**7, 10**8)
 _MAX_LEVELS = 64
 # When grouping, the sets under a signature that more than this many share first meet in cells.
 CROWD_SIZE = 32
@@ -31,16 +35,19 @@ class SimilarSets:
     """Sets prepared for comparison at a Jaccard ``threshold``.
 
     Equal sets are recognised by their size and a 128-bit fingerprint, and are compared once
-    through their ``leader``, the least of their owners.
+    through their ``leader``, the least of their owners. ``width``, the number of parts in a
+    signature, changes the cost but never the result.
     """
 
-    def __init__(self, members: DataFrame, threshold: float):
+    def __init__(self, members: DataFrame, threshold: float, width: int | None = None):
         if not 0 < threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         members = pin(members.select("owner", "element").distinct())
         self._owners = pin(_with_leaders(members))
         leaders = self._owners.where(F.col("owner") == F.col("leader"))
+        self._width = width or 2 + bisect_left(_WIDER_ABOVE, leaders.count())
+        self._n_parts = _DIFFERING_PARTS + self._width
         self._chunks = pin(self._cut_into_chunks(members, leaders))
 
     def pairs(self) -> DataFrame:
@@ -96,7 +103,7 @@ class SimilarSets:
 
     def _level_for(self, smaller_size: Column) -> Column:
         """The least level whose ``2 ** level`` chunks suffice for a pair of sets."""
-        spare = F.floor(self._differences_allowed(smaller_size) / _DIFFERENCES_PER_CHUNK)
+        spare = F.floor(self._differences_allowed(smaller_size) / (_DIFFERING_PARTS + 1))
         return F.when(spare == 0, 0).otherwise(F.length(F.bin(spare)))
 
     def _cut_into_chunks(self, members: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -114,10 +121,10 @@ class SimilarSets:
         )
         # The chunk in which two sets agree may be empty, so every chunk gets a row.
         padding = cuts.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-        part = F.pmod(F.xxhash64("element", F.lit("part")), F.lit(_PARTS))
+        part = F.pmod(F.xxhash64("element", F.lit("part")), F.lit(self._n_parts))
         part_hashes = [
             F.zeroifnull(F.bit_xor(F.when(F.col("part") == index, F.hash("element"))))
-            for index in range(_PARTS)
+            for index in range(self._n_parts)
         ]
         return (
             placed.withColumn("part", part)
@@ -127,15 +134,13 @@ class SimilarSets:
         )
 
     def _signatures(self) -> DataFrame:
-        firsts, seconds = zip(*combinations(range(_PARTS), 2))
-        choices = F.arrays_zip(F.lit(list(firsts)), F.lit(list(seconds)))
-        parts = F.col("parts")
-        signature = F.xxhash64(
-            "level", "chunk", "first", "second", parts[F.col("first")], parts[F.col("second")]
-        )
-        return self._chunks.select("*", F.inline(choices).alias("first", "second")).select(
-            signature.alias("signature"), "owner", "size", "bitmap", "level", "parts", "second"
-        )
+        """A row for each chunk and choice of its parts, of which ``last`` is the highest."""
+        choices = [f"array{choice}" for choice in combinations(range(self._n_parts), self._width)]
+        chosen = self._chunks.withColumn("choice", F.expr(f"explode(array({', '.join(choices)}))"))
+        contents = [F.col("parts")[F.col("choice")[index]] for index in range(self._width)]
+        signature = F.xxhash64("level", "chunk", "choice", *contents).alias("signature")
+        last = F.array_max("choice").alias("last")
+        return chosen.select(signature, "owner", "size", "bitmap", "level", "parts", last)
 
     def _verify(self, meetings: DataFrame, complete: bool = True) -> DataFrame:
         """Keep the truly similar pairs among signature rows ``a`` and ``b`` that met.
@@ -154,10 +159,10 @@ class SimilarSets:
         )
         if complete:
             equal_so_far = [
-                ((a["second"] >= index) & (a["parts"][index] == b["parts"][index])).cast("int")
-                for index in range(_PARTS)
+                ((a["last"] >= index) & (a["parts"][index] == b["parts"][index])).cast("int")
+                for index in range(self._n_parts)
             ]
-            plausible &= sum(equal_so_far) == 2
+            plausible &= sum(equal_so_far) == self._width
         candidates = meetings.where(plausible).select(
             a["owner"].alias("a"),
             b["owner"].alias("b"),

@@ -86,7 +86,7 @@ def run_extract(
 
 
 def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> DataFrame:
-    """Write the registered companies' wide CSV files as a raw delivery, and return its rows.
+    """Write the registered companies' wide files as a raw delivery, and return its rows.
 
     Cells keep their text, so that it is the load that decides on the malformed ones.
     """

@@ -8,6 +8,7 @@ that is run again skips what it finished and redoes only what it didn't.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +107,10 @@ class _Settlement:
 
 
 class DeliveryLoad:
-    """The load of one delivery into one warehouse."""
+    """The load of one delivery into one warehouse.
+
+    The warehouse recognises the delivery by its ``name``, which is by default its fingerprint.
+    """
 
     def __init__(
         self,
@@ -114,9 +118,11 @@ class DeliveryLoad:
         delivery: Delivery,
         sector_map: DataFrame,
         core_metrics: DataFrame,
+        name: str | None = None,
     ):
         self.warehouse = warehouse
         self.delivery = delivery
+        self.name = name or delivery.fingerprint(warehouse.spark)
         self._sector_map = sector_map
         self._core_metrics = core_metrics
 
@@ -126,7 +132,7 @@ class DeliveryLoad:
         if stop_after is not None:
             stages = stages[: stages.index(stop_after) + 1]
         pending = [stage for stage in stages if not self._finished(stage)]
-        log.info("delivery %s: stages to run: %s", self.delivery.name, pending)
+        log.info("delivery %s: stages to run: %s", self.name, pending)
         if pending:
             self._run(pending)
 
@@ -152,7 +158,7 @@ class DeliveryLoad:
         return literal_rows(self.warehouse.spark, columns, rows)
 
     def _label(self, stage: str) -> str:
-        return f"{self.delivery.name}.{stage}"
+        return f"{self.name}.{stage}"
 
     def _table(self, stage: str) -> StoredTable:
         return self.warehouse.stored(STAGES[stage])
@@ -161,7 +167,7 @@ class DeliveryLoad:
         return self._table(stage).find(self._label(stage))
 
     def _append(self, stage: str, rows: DataFrame, **notes) -> None:
-        rows = rows.withColumn("delivery", F.lit(self.delivery.name))
+        rows = rows.withColumn("delivery", F.lit(self.name))
         self._table(stage).append(rows.select(*STAGES[stage].columns), self._label(stage), **notes)
 
     def _run(self, stages: Sequence[str]) -> None:
@@ -172,15 +178,15 @@ class DeliveryLoad:
         refused = newcomers.where(is_rejected()).select("ticker", "verdict")
         row_stages = [stage for stage in stages if STAGES[stage] in (REJECTED_ROWS, FACTS)]
 
-        steps = {"lookups": lambda: self._store_lookups(stages, newcomers)}
+        steps = {"lookups": partial(self._store_lookups, stages, newcomers)}
         if "rejected_companies" in stages:
             with_names = lookup(names, refused, ["ticker"], null_safe=True)
-            steps["quarantine"] = lambda: self._append("rejected_companies", with_names)
+            steps["quarantine"] = partial(self._append, "rejected_companies", with_names)
         if row_stages:
             raw = self.delivery.rows(None if "rejected_rows" in stages else row_stages)
-            steps["settlement"] = lambda: _Settlement.of(raw, refused, self.warehouse)
-        settlement = run_together(lambda step: steps[step](), steps).get("settlement")
-        run_together(lambda stage: self._store_rows(stage, settlement), row_stages)
+            steps["settlement"] = partial(_Settlement.of, raw, refused, self.warehouse)
+        settlement = run_together(steps).get("settlement")
+        run_together({stage: partial(self._store_rows, stage, settlement) for stage in row_stages})
 
     def _store_lookups(self, stages: Sequence[str], newcomers: DataFrame) -> None:
         if "companies" in stages:

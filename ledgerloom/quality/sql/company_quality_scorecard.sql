@@ -1,12 +1,13 @@
-SELECT c.*,
-       (SELECT sum(len(missing_years))::BIGINT FROM $reporting_history_gaps WHERE ticker = c.ticker)
-           AS n_missing_statements,
-       (SELECT count(*) FROM $fiscal_year_end_changes WHERE ticker = c.ticker)
-           AS n_year_end_changes,
-       (SELECT count(*) FROM $double_counted_metrics WHERE ticker = c.ticker) AS n_double_counts,
-       (SELECT count(*) FROM $balance_identity_check WHERE ticker = c.ticker AND difference <> 0)
-           AS n_unbalanced,
-       (SELECT count(*) FROM $unit_scale_outliers WHERE ticker = c.ticker) AS n_unit_outliers,
-       n_missing_statements + n_year_end_changes + n_double_counts + n_unbalanced
-           + n_unit_outliers = 0 AS is_clean
-FROM companies c
+WITH findings AS (
+    SELECT ticker, unnest(missing_years) AS missing FROM $reporting_history_gaps
+    UNION ALL BY NAME SELECT ticker, 1 AS moved FROM $fiscal_year_end_changes
+    UNION ALL BY NAME SELECT ticker, 1 AS doubled FROM $double_counted_metrics
+    UNION ALL BY NAME SELECT ticker, nullif(difference, 0) AS gap FROM $balance_identity_check
+    UNION ALL BY NAME SELECT ticker, 1 AS outlier FROM $unit_scale_outliers
+)
+SELECT ticker, company_name, sector, count(missing) AS n_missing_statements,
+       count(moved) AS n_year_end_changes, count(doubled) AS n_double_counts,
+       count(gap) AS n_unbalanced, count(outlier) AS n_unit_outliers,
+       count(coalesce(missing, moved, doubled, gap, outlier)) = 0 AS is_clean
+FROM companies LEFT JOIN findings USING (ticker)
+GROUP BY ticker, company_name, sector

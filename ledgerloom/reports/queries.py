@@ -9,11 +9,10 @@ from ledgerloom.coverage.naming import with_core_spellings
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
 from ledgerloom.reports.view import core_view_of, financials, register_views, view_of
-from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import SELECTIONS
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.headed_csv import write_csv
+from ledgerloom.sources.headed_csv import write_csv_outputs
 
 
 def financials_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def warehouse_sanity_counts(
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "listings")
     listings = {"companies": data.companies, "core_metrics": data.core_metrics}
-    run_together(lambda name: write_csv(listings[name], f"{folder}/{name}.csv"), listings)
+    write_csv_outputs({f"{folder}/{name}.csv": rows for name, rows in listings.items()})
     return overview.sanity_counts(data.facts, **listings)
 
 

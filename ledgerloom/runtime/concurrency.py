@@ -1,17 +1,15 @@
 """Submit independent Spark actions side by side, so that short ones don't idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together[Result](
-    action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Call ``action`` for each name and wait for all; the first failure is raised."""
+def run_together[Result](actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Call the actions and return their results by name. A failure is raised once all are done."""
     target = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(target(action), name) for name in names}
+        running = {name: pool.submit(target(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -1,10 +1,16 @@
 """File metadata through Hadoop's API, so that any location Spark can read works here too."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 
+def is_parquet(path: str) -> bool:
+    """True if a file or folder is named as Parquet."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 class Location:
     """A file or folder on a local, distributed or object file system."""
 
@@ -19,14 +25,18 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """True if one of the files is this one, or lies below this folder."""
+        own = urlparse(self._system.makeQualified(self._path).toUri().toString())
+        return any(
+            uri.netloc == own.netloc and f"{uri.path}/".startswith(f"{own.path}/")
+            for uri in map(urlparse, uris)
+        )
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        """Milliseconds since the epoch."""
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def glob(self, pattern: str) -> Iterator[str]:
         """The paths below this folder that match the pattern, last name first.
 

@@ -1,11 +1,13 @@
 """CSV files that are read by header name, with every field kept as the text that it is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.sources.files import Location
@@ -25,10 +27,17 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with a header each, in place of the previous output."""
+    if Location(rows.sparkSession, path).holds_any(rows.inputFiles()):
+        raise ValueError(f"writing {path} would destroy the files that its rows come from")
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, mode="overwrite", header=True)
 
 
+def write_csv_outputs(contents: Mapping[str, DataFrame]) -> None:
+    """:func:`write_csv` for several paths side by side."""
+    run_together({path: partial(write_csv, rows, path) for path, rows in contents.items()})
+
+
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read the named columns from a file or folder, in whatever order each file has them."""
     location = Location(spark, path)

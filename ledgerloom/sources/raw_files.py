@@ -3,7 +3,6 @@
 A file doesn't say which statement it holds; only its name does.
 """
 
-import hashlib
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.schema import (
     BALANCE,
     CASHFLOW,
@@ -21,8 +19,8 @@ from ledgerloom.schema import (
     STATEMENT_TYPES,
     require_statement_type,
 )
-from ledgerloom.sources.files import Location
-from ledgerloom.sources.headed_csv import read_csv, write_csv
+from ledgerloom.sources.files import Location, is_parquet
+from ledgerloom.sources.headed_csv import read_csv, write_csv_outputs
 
 # The name of each statement's CSV file, or folder of CSV files, within a delivery.
 CSV_NAMES = {
@@ -37,10 +35,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """The raw statements that arrived together. A load recognises a delivery by its name."""
+    """The raw statements that arrived together, by type, and the paths they were read from."""
 
-    name: str
     statements: Mapping[str, DataFrame]
+    paths: Sequence[str] = ()
 
     @property
     def absent(self) -> list[str]:
@@ -52,6 +50,14 @@ class Delivery:
         kinds = statement_types or self.statements
         return stack_statements({kind: self.statements[kind] for kind in kinds})
 
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A name that changes whenever one of the delivery's files does. No content is read."""
+        if not self.paths:
+            raise ValueError("a delivery that wasn't read from files has to be given a name")
+        files = spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
+        stamps = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.zeroifnull(stamps))).first()[0]
+
 
 def stack_statements(statements: Mapping[str, DataFrame]) -> DataFrame:
     """Unite the rows of several statement types, naming each row's in ``statement_type``."""
@@ -66,24 +72,20 @@ def read_delivery(
 ) -> Delivery:
     """Read whichever of the inputs exist; at least one must.
 
-    ``paths`` maps statement types to files or folders: Parquet if so named, otherwise CSV. The
-    delivery is named after their paths, sizes and dates, so changed files make a new delivery.
+    ``paths`` maps statement types to files or folders: Parquet if so named, otherwise CSV.
     """
-    statements, stamps = {}, []
+    statements = {}
     for kind, path in paths.items():
         require_statement_type(kind)
-        location = Location(spark, path)
-        if not location.exists():
+        if not Location(spark, path).exists():
             log.warning("skipping the %s statements: %s does not exist", kind, path)
-            continue
-        stamps.append((kind, path, location.size(), location.modified_at()))
-        if path.rstrip("/").endswith(".parquet"):
+        elif is_parquet(path):
             statements[kind] = spark.read.schema(RAW.ddl).parquet(path).select(*columns)
         else:
             statements[kind] = read_csv(spark, path, columns)
     if not statements:
         raise FileNotFoundError(f"none of the raw inputs exists: {list(paths.values())}")
-    return Delivery(hashlib.sha256(repr(sorted(stamps)).encode()).hexdigest()[:16], statements)
+    return Delivery(statements, [paths[kind] for kind in statements])
 
 
 def find_delivery(
@@ -93,13 +95,13 @@ def find_delivery(
     paths = {}
     for kind in STATEMENT_TYPES:
         parquet = f"{folder}/raw_{kind}.parquet"
-        is_parquet = Location(spark, parquet).exists()
-        paths[kind] = parquet if is_parquet else f"{folder}/{CSV_NAMES[kind]}"
+        has_parquet = Location(spark, parquet).exists()
+        paths[kind] = parquet if has_parquet else f"{folder}/{CSV_NAMES[kind]}"
     return read_delivery(spark, paths, columns)
 
 
 def write_delivery(statements: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write one CSV output per statement type in place of the last one, and return their paths."""
     paths = {kind: f"{folder}/{CSV_NAMES[require_statement_type(kind)]}" for kind in statements}
-    run_together(lambda kind: write_csv(statements[kind].select(*RAW_COLUMNS), paths[kind]), paths)
+    write_csv_outputs({paths[kind]: rows.select(*RAW_COLUMNS) for kind, rows in statements.items()})
     return paths

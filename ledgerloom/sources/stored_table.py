@@ -6,10 +6,12 @@ that is under way keeps the version it started with. A table takes one writer at
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ from ledgerloom.sources.files import Location
 _MARKER = "_commit.json"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|replace|link)(?:-([\w.-]+))?")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -145,13 +149,13 @@ class StoredTable:
 
     def _finish(self, write: Write, notes: dict) -> None:
         Location(self.spark, f"{write.folder}/{_MARKER}").create_text(json.dumps(notes))
+        log.info("finished %s", write.folder)
 
 
 def replace_tables(contents: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace several tables of a folder side by side, and return them by name as stored."""
 
-    def replace(name: str) -> DataFrame:
-        rows = contents[name]
+    def replace(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(rows.sparkSession, f"{folder}/{name}").replace(rows)
 
-    return run_together(replace, contents)
+    return run_together({name: partial(replace, name, rows) for name, rows in contents.items()})

@@ -1,4 +1,4 @@
-"""Wide statement files: CSV with one line per line item and one column per period.
+"""Wide statement files: one line per line item and one column per period.
 
 Companies have their own fiscal year-ends and histories, so the period columns differ from file to
 file. Statements with the same periods share files.
@@ -6,11 +6,14 @@ file. Statements with the same periods share files.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.functions.parsing import parse_amount, parse_period
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.reshape import unpivot_columns
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import SERIES_KEY
+from ledgerloom.schema import SERIES_KEY, STATEMENT_KEY
+from ledgerloom.sources.files import is_parquet
 from ledgerloom.sources.headed_csv import CSV_DIALECT, field, read_records
 
 FACTS_PER_FILE = 5_000_000
@@ -20,19 +23,38 @@ _FEW_FACTS = 10_000
 def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per line and period column of each file below ``path``, empty cells included.
 
-    ``value_text`` is the cell as written, so a malformed cell can be told from an empty one.
-    Columns that are headed by neither a key column's name nor a date are ignored.
+    The files are Parquet if ``path`` is so named, and otherwise CSV. ``value_text`` is the cell as
+    written, so a malformed cell can be told from an empty one. Columns that are headed by neither a
+    key column's name nor a date are ignored.
     """
-    cells = read_records(spark, path, SERIES_KEY).select(
-        *[F.coalesce(field(name), F.lit("")).alias(name) for name in SERIES_KEY],
-        F.explode(F.arrays_zip("header", "fields")).alias("cell"),
+    cells = _parquet_cells(spark, path) if is_parquet(path) else _csv_cells(spark, path)
+    value = parse_amount(F.col("value_text")).alias("value")
+    return cells.select(*SERIES_KEY, "period", value, "value_text").dropna(subset="period")
+
+
+def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    keys = {name: F.coalesce(field(name), F.lit("")) for name in SERIES_KEY}
+    cells = F.inline(F.arrays_zip("header", "fields")).alias("heading", "value_text")
+    return (
+        read_records(spark, path, SERIES_KEY)
+        .withColumns(keys)
+        .select(*SERIES_KEY, cells)
+        .withColumn("period", parse_period(F.col("heading")))
     )
-    return cells.select(
-        *SERIES_KEY,
-        parse_period(F.col("cell.header")).alias("period"),
-        parse_amount(F.col("cell.fields")).alias("value"),
-        F.col("cell.fields").alias("value_text"),
-    ).where(F.col("period").isNotNull())
+
+
+def _parquet_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Cells of files whose key columns may also be partition folders, such as ``ticker=0700``.
+
+    One scan gives every file the periods of all. A statement therefore keeps only the periods in
+    which it has a cell that isn't null.
+    """
+    merged = spark.read.parquet(path, mergeSchema=True).drop(*SERIES_KEY).schema
+    schema = StructType([*[StructField(name, StringType()) for name in SERIES_KEY], *merged])
+    cells = unpivot_columns(spark.read.schema(schema).parquet(path))
+    own_periods = cells.where(F.col("value").isNotNull()).select(*STATEMENT_KEY).distinct()
+    own_cells = lookup(cells, own_periods, STATEMENT_KEY, "left_semi")
+    return own_cells.withColumn("value_text", F.col("value").cast("string"))
 
 
 def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PER_FILE) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCHES_PER_COMPACTION = 24
 
@@ -157,7 +159,7 @@ def routing_job(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         parts, label = route(pin(batch)), batch_label(batch_id)
         pending = [name for name, table in tables.items() if not table.has_taken(label)]
-        run_together(lambda name: tables[name].append(parts[name], label), pending)
+        run_together({name: partial(tables[name].append, parts[name], label) for name in pending})
 
     def result() -> DataFrame:
         return present({name: table.read() for name, table in tables.items()})

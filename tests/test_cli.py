@@ -79,6 +79,12 @@ def test_verifying_against_filings(market, tmp_path, run):
     assert "|confirmed|" in shown and "|not_filed|" in shown
 
 
+def test_a_check_can_stop_a_scheduled_run(market, run):
+    run(f"run check_foreign_keys --data {market.path} --fail-if true")
+    with pytest.raises(SystemExit, match="1 rows"):
+        run(f"run load_audit --data {market.path} --fail-if 'rows_dropped > 0'")
+
+
 def test_every_query_is_listed(run):
     assert len(run("list").splitlines()) == len(all_queries())
 

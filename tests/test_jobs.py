@@ -36,9 +36,9 @@ def crash_before_marking(monkeypatch, folder_part: str) -> None:
     monkeypatch.setattr(StoredTable, "_finish", crash)
 
 
-def load_of(warehouse, market, delivery=None) -> DeliveryLoad:
+def load_of(warehouse, market, delivery=None, name=None) -> DeliveryLoad:
     delivery = delivery or market.delivery
-    return DeliveryLoad(warehouse, delivery, market.sector_map, market.core_metrics)
+    return DeliveryLoad(warehouse, delivery, market.sector_map, market.core_metrics, name)
 
 
 @pytest.fixture
@@ -73,7 +73,7 @@ def test_extract_refuses_an_unknown_statement_type(market, tmp_path):
 
 
 def test_audit_goes_on_without_an_absent_input(spark, market, tmp_path):
-    delivery = Delivery("part", {"income": market.delivery.statements["income"]})
+    delivery = Delivery({"income": market.delivery.statements["income"]})
     findings = run_audit(spark, delivery, str(tmp_path), ["net income", "operating"])
     common, interest = "Net Income Common Stockholders", "Net Interest Income"
     assert dict(findings["inputs"].collect())["balance"] == "skipped"
@@ -132,7 +132,7 @@ def test_a_later_delivery_adds_only_what_is_new_and_sound(market, stocked):
         (REVENUE, "2025-12-31", None, "TWO.XQ", "Other"),
     ]
     statements = {"income": frame(rows, RAW.ddl)}
-    load = load_of(stocked, market, Delivery("later", statements))
+    load = load_of(stocked, market, Delivery(statements), "later")
     load.run()
     new = load.appended_facts().collect()
     assert {(fact.ticker, fact.value) for fact in new} == {("AAA.XQ", 130), ("NEW.XQ", 7)}
@@ -152,7 +152,7 @@ def test_a_later_delivery_adds_only_what_is_new_and_sound(market, stocked):
         ]
     )
 
-    load_of(stocked, market, Delivery("the-same-again", statements)).run()
+    load_of(stocked, market, Delivery(statements), "the-same-again").run()
     assert stocked.facts.count() == 33
     assert constraint_report(stocked).where("n_rows > 0").collect() == []
 
@@ -167,7 +167,7 @@ def test_strict_append_stores_only_flawless_files(stocked):
         "balance": file(sound, (None, "never", "NaN", None)),
         "cashflow": file(sound, sound, ("Item", "2026-12-31", "1", "ZZZ.XQ")),
     }
-    assert bag(append_strictly(stocked, Delivery("strict", statements))) == bag(
+    assert bag(append_strictly(stocked, Delivery(statements))) == bag(
         [
             ("income", 2, 0, 1, False, 17),
             ("balance", 1, 0, 0, True, 13),

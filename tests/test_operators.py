@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -159,6 +160,10 @@ def test_quantiles_are_values_of_the_group_even_where_doubles_cannot_tell_them_a
 
 def test_run_together_raises_a_failure_after_the_others_have_finished():
     finished = []
+
+    def finish(name: str) -> None:
+        finished.append(int(name))
+
     with pytest.raises(ValueError):
-        run_together(lambda name: finished.append(int(name)), ["1", "one", "2"])
+        run_together({name: partial(finish, name) for name in ("1", "one", "2")})
     assert sorted(finished) == [1, 2]

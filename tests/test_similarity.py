@@ -11,9 +11,10 @@ from ledgerloom.operators.similarity import SimilarSets
 from tests.support import bag, frame
 
 
-def prepared(sets: dict[str, set], threshold: float) -> SimilarSets:
+def prepared(sets: dict[str, set], threshold: float, width: int | None = None) -> SimilarSets:
     members = [(owner, str(element)) for owner, elements in sets.items() for element in elements]
-    return SimilarSets(frame(members + members[:9], "owner string, element string"), threshold)
+    with_repeats = frame(members + members[:9], "owner string, element string")
+    return SimilarSets(with_repeats, threshold, width)
 
 
 def similar_pairs(sets: dict[str, set], threshold: float) -> list[tuple]:
@@ -47,9 +48,10 @@ def families() -> dict[str, set]:
     return sets
 
 
-@pytest.mark.parametrize("threshold", [0.9, 0.5])
-def test_no_pair_is_missed_or_invented(families, threshold):
-    assert bag(prepared(families, threshold).pairs()) == bag(similar_pairs(families, threshold))
+@pytest.mark.parametrize("threshold, width", [(0.9, None), (0.5, None), (0.9, 4)])
+def test_no_pair_is_missed_or_invented(families, threshold, width):
+    found = prepared(families, threshold, width).pairs()
+    assert bag(found) == bag(similar_pairs(families, threshold))
 
 
 @pytest.mark.parametrize("crowd_size", [1_000, 3])

@@ -16,7 +16,7 @@ from ledgerloom.sources.raw_files import RAW_COLUMNS, find_delivery, read_delive
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import ConstraintViolation, Warehouse
 from ledgerloom.sources.wide_files import read_wide_files, write_wide_files
-from tests.support import bag, facts_of, frame, settings, year_end
+from tests.support import bag, facts_of, frame, settings, write_table, year_end
 
 TROUBLESOME_TEXT = st.none() | st.text(' ,"\\\n\r\t#\'aN0é商\N{BANK}', max_size=6)
 
@@ -45,6 +45,14 @@ def test_writing_a_delivery_again_replaces_it(spark, tmp_path):
     assert delivery.absent == ["balance", "cashflow"]
 
 
+def test_a_delivery_is_never_written_over_its_own_files(spark, tmp_path):
+    folder = str(tmp_path / "raw files")
+    write_delivery({"income": frame([tuple("abcde")], RAW.ddl)}, folder)
+    with pytest.raises(ValueError, match="would destroy"):
+        write_delivery(find_delivery(spark, folder).statements, folder)
+    assert find_delivery(spark, folder).rows().count() == 1
+
+
 def test_a_single_spreadsheet_export_is_read_by_header_name(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('name,note,ticker\r\n"A ""x"", Co",,NA\r\nB,,0700\r\n', "utf-8-sig", newline="")
@@ -69,6 +77,17 @@ def test_a_file_without_a_needed_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["ticker", "name"]).collect()
 
 
+def test_a_delivery_keeps_its_fingerprint_until_a_file_changes(spark, tmp_path):
+    def fingerprint() -> str:
+        return read_delivery(spark, {"income": str(tmp_path)}, ["ticker"]).fingerprint(spark)
+
+    (tmp_path / "a.csv").write_text("ticker\nA\n")
+    before = fingerprint()
+    assert fingerprint() == before
+    (tmp_path / "a.csv").write_text("ticker\nB\n")
+    assert fingerprint() != before
+
+
 def test_a_delivery_needs_an_input_and_known_types(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         find_delivery(spark, str(tmp_path))
@@ -92,6 +111,24 @@ def test_wide_files_keep_their_own_periods(spark, tmp_path):
     )
 
 
+def test_wide_parquet_is_read_with_its_partition_folders_as_text(spark, tmp_path):
+    folder = tmp_path / "wide.parquet" / "statement_type=income"
+    two_years = "line_item string, `2025-12-31` double, `2024-12-31` double"
+    lines = [("X", 1.5e16, float("nan")), ("Y", None, 2.0)]
+    write_table(folder / "ticker=007" / "a.parquet", lines, two_years)
+    march = "line_item string, `2025-03-31` double"
+    write_table(folder / "ticker=0700" / "b.parquet", [("X", 3.0)], march)
+    assert bag(read_wide_files(spark, str(folder.parent)).drop("value_text")) == bag(
+        [
+            ("007", "income", "X", year_end(2025), 15 * 10**15),
+            ("007", "income", "X", year_end(2024), None),
+            ("007", "income", "Y", year_end(2025), None),
+            ("007", "income", "Y", year_end(2024), 2),
+            ("0700", "income", "X", date(2025, 3, 31), 3),
+        ]
+    )
+
+
 def test_a_large_statement_is_spread_over_wide_files_with_a_header_each(spark, tmp_path):
     figures = [("A", "income", f"Item {n}", 2024 + n % 2, n) for n in range(40)]
     facts = facts_of([*figures, ("B", "income", "Item", date(2025, 6, 30), 1)])

@@ -34,12 +34,12 @@ def crash_after_each_batch(monkeypatch) -> None:
     """Let a batch write its output, and die before Spark has noted it as done."""
     build = StreamJob.__init__
 
-    def build_crashing(self, source, folder, handle_batch, *others):
+    def build_crashing(self, source, folder, handle_batch, *others, **named):
         def crash(batch, batch_id):
             handle_batch(batch, batch_id)
             raise InterruptedError
 
-        build(self, source, folder, crash, *others)
+        build(self, source, folder, crash, *others, **named)
 
     monkeypatch.setattr(StreamJob, "__init__", build_crashing)
 
