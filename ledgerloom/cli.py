@@ -53,14 +53,13 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn the provider's responses into raw CSV files; failed companies are shown first."""
     responses = spark.read.schema(RESPONSES.ddl).parquet(args.responses)
     registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
-    report = run_extract(responses, registry, args.output, args.types).report
-    return report.orderBy(F.col("status") == "ok", "ticker")
+    return _failures_first(run_extract(responses, registry, args.output, args.types).report)
 
 
 def unpivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn wide CSV or Parquet files, with a column per period, into raw CSV files."""
     registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
-    return extract_wide_files(args.wide, registry, args.output).groupBy("statement_type").count()
+    return _failures_first(extract_wide_files(args.wide, registry, args.output).report)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,6 +111,10 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile(data.facts, data.companies, filings)
 
 
+def _failures_first(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.col("status") == "ok", "ticker")
+
+
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
     paths = {kind: path for kind in STATEMENT_TYPES if (path := getattr(args, kind))}
     if bool(paths) == bool(args.raw):

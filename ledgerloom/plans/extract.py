@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parsing import is_missing
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import cell_count, unpivot_matrix
 from ledgerloom.runtime.scratch import pin
@@ -79,19 +80,34 @@ def run_extract(
     """Write a raw delivery to ``output_dir``, with the table ``extract_report`` beside it."""
     statements = pin(latest_statements(responses, registry, statement_types))
     rows = {kind: long_rows(statements, kind) for kind in statement_types}
-    paths = write_delivery(rows, output_dir)
-    report_table = StoredTable(responses.sparkSession, f"{output_dir}/extract_report")
-    report = report_table.replace(run_report(statements, statement_types))
-    return Extract(stack_statements(rows), report, paths)
+    return _store(rows, run_report(statements, statement_types), output_dir)
+
+
+def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> Extract:
+    """:func:`run_extract` for wide files. Here a company's error is a cell that is no number."""
+    cells = read_wide_files(registry.sparkSession, path)
+    cells = pin(cells.where(F.col("statement_type").isin(*STATEMENT_TYPES)))
+    statements = pin(registry.join(_summarize_cells(cells), "ticker", "left"))
+    usable = lookup(cells, statements.where(F.col("error").isNull()), ["ticker"])
+    rows = {
+        kind: usable.where(F.col("statement_type") == kind).select(*RAW_COLUMNS)
+        for kind in STATEMENT_TYPES
+    }
+    return _store(rows, run_report(statements), output_dir)
 
 
-def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> DataFrame:
-    """Write the registered companies' wide files as a raw delivery, and return its rows.
+def _summarize_cells(cells: DataFrame) -> DataFrame:
+    """Each ticker's statement sizes and ``error``, in the form of :func:`latest_statements`."""
+    sizes = [
+        F.struct(F.count_if(F.col("statement_type") == kind).alias("n_rows")).alias(kind)
+        for kind in STATEMENT_TYPES
+    ]
+    n_malformed = F.count_if(F.col("value").isNull() & ~is_missing(F.col("value_text")))
+    error = F.when(n_malformed > 0, F.format_string("malformed cells: %d", n_malformed))
+    return cells.groupBy("ticker").agg(*sizes, error.alias("error"))
 
-    Cells keep their text, so that it is the load that decides on the malformed ones.
-    """
-    cells = read_wide_files(registry.sparkSession, path).withColumn("value", F.col("value_text"))
-    rows = pin(lookup(cells, registry, ["ticker"]).select("statement_type", *RAW_COLUMNS))
-    by_type = {kind: rows.where(F.col("statement_type") == kind) for kind in STATEMENT_TYPES}
-    write_delivery(by_type, output_dir)
-    return rows.where(F.col("statement_type").isin(*STATEMENT_TYPES))
+
+def _store(rows: dict[str, DataFrame], report: DataFrame, output_dir: str) -> Extract:
+    paths = write_delivery(rows, output_dir)
+    report = StoredTable(report.sparkSession, f"{output_dir}/extract_report").replace(report)
+    return Extract(stack_statements(rows), report, paths)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.schema import VIEW_NAME, Table
 from ledgerloom.sources.stored_table import StoredTable
 
+# Comparing the hashes too lets Spark split a hot ticker's rows; see ``operators.joins.lookup``.
 CREATE_VIEW = """
 CREATE OR REPLACE VIEW {schema}.{view} AS
 SELECT f.ticker, c.company_name, c.sector, f.statement_type, f.line_item, f.period, f.value,
        m.line_item IS NOT NULL AS is_core_metric, m.metric_category
 FROM {schema}.financial_statements f
 LEFT JOIN {schema}.core_metrics m ON m.line_item = f.line_item
-JOIN {schema}.companies c ON c.ticker = f.ticker
+JOIN {schema}.companies c ON c.ticker = f.ticker AND hash(c.ticker) = hash(f.ticker)
 """
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year
@@ -15,7 +15,14 @@ from ledgerloom.reports.sheets import RESULT_ITEMS
 from ledgerloom.reports.view import tag_core_metrics
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, STATEMENT_TYPES, UPDATE_ORDER, UPDATES
-from ledgerloom.streaming.job import MergedTable, StreamJob, batch_label, merging_job, routing_job
+from ledgerloom.streaming.job import (
+    MergedTable,
+    StreamJob,
+    Transform,
+    batch_label,
+    merging_job,
+    routing_job,
+)
 from ledgerloom.streaming.repeats import once_per
 
 _newest_figures = partial(latest, keys=FACT_KEY, order=UPDATE_ORDER)
@@ -34,20 +41,21 @@ def validation_job(
     Accepted updates are tagged like the rows of the reporting view.
     """
 
-    def route(batch: DataFrame) -> dict[str, DataFrame]:
-        screened = screen_updates(batch, companies)
-        untagged = screened.select(*UPDATES.columns, "verdict")
-        return {
-            "accepted": tag_core_metrics(screened.where(is_accepted()), core_metrics),
-            "quarantined": untagged.where(is_rejected()),
-            "unreported": untagged.where(F.col("verdict") == MISSING_VALUE),
-        }
+    def untagged(condition: Column) -> Transform:
+        return lambda screened: screened.where(condition).select(*UPDATES.columns, "verdict")
+
+    routes = {
+        "accepted": lambda screened: tag_core_metrics(screened.where(is_accepted()), core_metrics),
+        "quarantined": untagged(is_rejected()),
+        "unreported": untagged(F.col("verdict") == MISSING_VALUE),
+    }
 
     def verdicts(tables: dict[str, DataFrame]) -> DataFrame:
         routed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables.values())
         return routed.select("update_id", "verdict", "sector", "is_core_metric")
 
-    return once_per("update_id", routing_job(updates, folder, route, verdicts))
+    screen = partial(screen_updates, companies=companies)
+    return once_per("update_id", routing_job(updates, folder, screen, routes, verdicts))
 
 
 def current_facts_job(updates: DataFrame, folder: str) -> StreamJob:

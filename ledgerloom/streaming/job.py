@@ -147,19 +147,25 @@ def merging_job(
 def routing_job(
     source: DataFrame,
     folder: str,
-    route: Callable[[DataFrame], Mapping[str, DataFrame]],
+    screen: Transform,
+    routes: Mapping[str, Transform],
     present: Callable[[Mapping[str, DataFrame]], DataFrame],
 ) -> StreamJob:
-    """A job that appends each batch to the tables that ``route`` splits it into, by name."""
+    """A job that screens each batch once, and appends what each route takes to its table."""
+    like = screen(source)
     tables = {
-        name: StoredTable(source.sparkSession, f"{folder}/{name}", dict(rows.dtypes))
-        for name, rows in route(source).items()
+        name: StoredTable(source.sparkSession, f"{folder}/{name}", dict(take(like).dtypes))
+        for name, take in routes.items()
     }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        parts, label = route(pin(batch)), batch_label(batch_id)
-        pending = [name for name, table in tables.items() if not table.has_taken(label)]
-        run_together({name: partial(tables[name].append, parts[name], label) for name in pending})
+        screened, label = pin(screen(batch)), batch_label(batch_id)
+        appends = {
+            name: partial(table.append, routes[name](screened), label)
+            for name, table in tables.items()
+            if not table.has_taken(label)
+        }
+        run_together(appends)
 
     def result() -> DataFrame:
         return present({name: table.read() for name, table in tables.items()})

@@ -1,6 +1,6 @@
 """Jobs over the provider's responses as they land. A response that comes again counts once."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +25,24 @@ def extract_job(responses: DataFrame, registry: DataFrame, folder: str) -> Strea
         .when(cell_count() == 0, "empty")
     )
 
-    def route(batch: DataFrame) -> dict[str, DataFrame]:
-        judged = lookup(batch, registry, ["ticker"], "left").withColumn("reason", reason)
-        kept = ["response_id", "ticker", "company_name", "statement_type"]
-        cells = unpivot_matrix(judged.where(F.col("reason").isNull()), kept).select(
-            "response_id", "line_no", "period_no", *kept[1:], "line_item", "period", "value"
-        )
-        routes = {kind: cells.where(F.col("statement_type") == kind) for kind in STATEMENT_TYPES}
-        return {**routes, "set_aside": judged.where(F.col("reason").isNotNull())}
+    def screen(batch: DataFrame) -> DataFrame:
+        return lookup(batch, registry, ["ticker"], "left").withColumn("reason", reason)
+
+    routes = {kind: partial(_usable_cells, statement_type=kind) for kind in STATEMENT_TYPES}
+    routes["set_aside"] = lambda screened: screened.where(F.col("reason").isNotNull())
 
     def long_rows(tables: dict[str, DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, [tables[kind] for kind in STATEMENT_TYPES])
 
-    return once_per("response_id", routing_job(responses, folder, route, long_rows))
+    return once_per("response_id", routing_job(responses, folder, screen, routes, long_rows))
+
+
+def _usable_cells(screened: DataFrame, statement_type: str) -> DataFrame:
+    usable = screened.where(F.col("reason").isNull() & (F.col("statement_type") == statement_type))
+    statement = ["ticker", "company_name", "statement_type"]
+    return unpivot_matrix(usable, ["response_id", *statement]).select(
+        "response_id", "line_no", "period_no", *statement, "line_item", "period", "value"
+    )
 
 
 def fetch_health_job(responses: DataFrame, folder: str) -> StreamJob:

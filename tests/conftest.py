@@ -2,8 +2,8 @@ import pytest
 
 from ledgerloom.session import build_session
 from ledgerloom.sources.data_folder import DataFolder
-from tests import awkward_tables, small_market
-from tests.support import settings
+from tests import awkward_tables, dense_tables, small_market
+from tests.support import settings, write_table
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -38,3 +38,18 @@ def market(spark, tmp_path_factory) -> DataFolder:
 def awkward(spark, tmp_path_factory) -> DataFolder:
     """The smallest sample tables, with every kind of odd row added."""
     return DataFolder(spark, awkward_tables.write(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def dense(spark, tmp_path_factory) -> DataFolder:
+    """Random tables over so few values that ties, repeats and conflicts are everywhere."""
+    return DataFolder(spark, dense_tables.write(tmp_path_factory.mktemp("dense")))
+
+
+@pytest.fixture(scope="session")
+def blank(spark, tmp_path_factory) -> DataFolder:
+    """Every table, without any rows."""
+    folder = tmp_path_factory.mktemp("blank")
+    for name, (table, _) in dense_tables.contents().items():
+        write_table(folder / f"{name}.parquet", [], table.ddl)
+    return DataFolder(spark, str(folder))

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.plans import merge, queries
 from ledgerloom.plans.audit import input_sizes, run_audit
-from ledgerloom.plans.extract import run_extract
+from ledgerloom.plans.extract import extract_wide_files, run_extract
 from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad
 from ledgerloom.plans.publish import Snapshot, refresh_dashboard
 from ledgerloom.plans.strict import append_strictly
@@ -72,6 +72,28 @@ def test_extract_refuses_an_unknown_statement_type(market, tmp_path):
     assert not files_in(tmp_path)
 
 
+def test_one_malformed_cell_in_a_wide_file_fails_its_whole_company(spark, market, tmp_path):
+    # The malformed cell is made up for the test.
+    (tmp_path / "wide.csv").write_text(
+        "ticker,statement_type,line_item,2025-12-31,2024-12-31\n"
+        "AAA.XQ,income,X,1.5,NaN\n"
+        "BBB.XQ,income,X,1,2\n"
+        "BBB.XQ,balance,Y,abc,2\n"
+        "CCC.XQ,equity,Z,abc,2\n"
+        "UNLISTED,income,X,1,2\n"
+    )
+    extract = extract_wide_files(f"{tmp_path}/wide.csv", market.read(REGISTRY), str(tmp_path))
+    assert bag(extract.report) == bag(
+        [
+            ("AAA.XQ", "ok", None, 2, 0, 0),
+            ("BBB.XQ", "error", "malformed cells: 1", 0, 0, 0),
+            *[(ticker, "no_data", None, 0, 0, 0) for ticker in ("CCC.XQ", "DDD.XQ")],
+        ]
+    )
+    written = find_delivery(spark, str(tmp_path)).rows().select("ticker", "value")
+    assert bag(written) == bag([("AAA.XQ", "1.500000"), ("AAA.XQ", None)])
+
+
 def test_audit_goes_on_without_an_absent_input(spark, market, tmp_path):
     delivery = Delivery({"income": market.delivery.statements["income"]})
     findings = run_audit(spark, delivery, str(tmp_path), ["net income", "operating"])
