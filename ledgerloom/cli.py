@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import all_queries
+from ledgerloom.coverage.audit import SEARCH_TERMS
 from ledgerloom.plans.audit import run_audit
 from ledgerloom.plans.extract import extract_wide_files, run_extract
 from ledgerloom.plans.load import DeliveryLoad
@@ -22,8 +23,9 @@ from ledgerloom.reports.view import register_views, view_of
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FILINGS, REGISTRY, RESPONSES, STATEMENT_TYPES
 from ledgerloom.session import build_session
-from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.sources.data_folder import DataFolder, read_list
 from ledgerloom.sources.database import Database
+from ledgerloom.sources.headed_csv import write_csv
 from ledgerloom.sources.raw_files import Delivery, find_delivery, read_delivery
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import Warehouse
@@ -52,28 +54,29 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn the provider's responses into raw CSV files; failed companies are shown first."""
     responses = spark.read.schema(RESPONSES.ddl).parquet(args.responses)
-    registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
+    registry = read_list(spark, args.registry, REGISTRY)
     return _failures_first(run_extract(responses, registry, args.output, args.types).report)
 
 
 def unpivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn wide CSV or Parquet files, with a column per period, into raw CSV files."""
-    registry = spark.read.schema(REGISTRY.ddl).parquet(args.registry)
+    registry = read_list(spark, args.registry, REGISTRY)
     return _failures_first(extract_wide_files(args.wide, registry, args.output).report)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit which line items the companies of a raw delivery share."""
-    findings = run_audit(spark, _delivery(spark, args), args.output)
+    findings = run_audit(spark, _delivery(spark, args), args.output, args.terms)
     return findings["inputs"].join(findings["summary"], "statement_type", "left")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a raw delivery into a warehouse, or finish a load that was interrupted."""
     labels = DataFolder(spark, args.labels)
-    warehouse = Warehouse.open(spark, args.warehouse)
+    sector_map, core_metrics = labels.sector_map, labels.core_metrics
     delivery = _delivery(spark, args)
-    job = DeliveryLoad(warehouse, delivery, labels.sector_map, labels.core_metrics, args.delivery)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    job = DeliveryLoad(warehouse, delivery, sector_map, core_metrics, args.delivery)
     if args.strict:
         job.run(stop_after="core_metrics")
         return append_strictly(warehouse, delivery)
@@ -130,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("table", help="folder of a table that a job wrote")
 
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
+    result.add_argument("--save", metavar="PATH", help="new folder for all rows: Parquet or *.csv")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     result.add_argument("--fail-if", metavar="SQL", help="exit with an error if a row meets this")
     data = argparse.ArgumentParser(add_help=False)
@@ -158,16 +161,18 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(extract)
     option("--responses", required=True, help="Parquet with the provider's responses")
-    option("--registry", required=True, help="Parquet with the companies to extract")
+    option("--registry", required=True, help="CSV or Parquet with the companies to extract")
     option("--output", required=True, help="folder for the raw CSV files")
     option("--types", nargs="+", choices=STATEMENT_TYPES, default=STATEMENT_TYPES)
 
     option = add(unpivot)
     option("--wide", required=True, help="folder of CSV files, or of Parquet if so named")
-    option("--registry", required=True, help="Parquet with the companies to extract")
+    option("--registry", required=True, help="CSV or Parquet with the companies to extract")
     option("--output", required=True, help="folder for the raw CSV files")
 
-    add(audit, raw)("--output", required=True, help="folder for the audit's tables")
+    option = add(audit, raw)
+    option("--output", required=True, help="folder for the audit's tables")
+    option("--terms", nargs="+", default=SEARCH_TERMS, help="what to search the item names for")
 
     option = add(load, raw)
     option("--warehouse", required=True, help="folder of the warehouse, created if need be")
@@ -191,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
 def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
     if args.fail_if:
         result = pin(result)
-    if args.save:
+    if args.save and args.save.endswith(".csv"):
+        write_csv(result, args.save, overwrite=False)
+    elif args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=40)

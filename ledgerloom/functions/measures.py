@@ -58,9 +58,9 @@ def in_home_statement(*line_items: str) -> Column:
     return reduce(or_, matches)
 
 
-def item_sum(line_item: str) -> Column:
+def item_sum(line_item: str, value: str = "value") -> Column:
     """Aggregate: the exact sum of one line item, null if the group has none."""
-    return F.sum(F.when(F.col("line_item") == line_item, F.col("value")))
+    return F.sum(F.when(F.col("line_item") == line_item, F.col(value)))
 
 
 def net_margin() -> Column:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, require_same_types
 
 MAX_LITERAL_KEYS = 1_000
 # The Bloom filter has this many words of 64 bits at most, however many keys it is given.
@@ -42,8 +42,9 @@ def sift(
 
     The candidates include every match, and need an exact join afterwards. This makes a small batch
     cheap to join to a large table. Many millions of keys fill the filter, and then every row is a
-    candidate. The keys must have the same types on both sides.
+    candidate.
     """
+    require_same_types(rows, wanted, keys)
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(words))
     place = key_hash.bitwiseAND(63).cast("int")

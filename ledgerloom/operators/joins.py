@@ -9,6 +9,14 @@ BROADCAST_ROWS = 100_000
 TILE_ROWS = 1_000
 
 
+def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys that a join would cast, because equal values of two types hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"the key {key} is both {left_types[key]} and {right_types[key]}")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -24,6 +32,7 @@ def lookup(
     that has its shuffles to itself, so the join gets an extra key, a hash of the others. No
     aggregation before or after it is partitioned that way, and so none can share its shuffles.
     """
+    require_same_types(rows, table, keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         table = F.broadcast(table)
     else:

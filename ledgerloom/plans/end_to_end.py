@@ -10,7 +10,7 @@ from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoa
 from ledgerloom.reports.sheets import RESULT_ITEMS, dashboard_marks
 from ledgerloom.reports.view import core_rows, core_view_of
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import REGISTRY, RESPONSES, STAR_SCHEMA
+from ledgerloom.schema import RESPONSES, STAR_SCHEMA
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.raw_files import read_delivery
 from ledgerloom.sources.stored_table import replace_tables
@@ -24,7 +24,7 @@ def rebuild_from_responses(inputs: DataFolder, output_dir: str) -> DataFrame:
     only on the inputs, and not on how far an earlier run got.
     """
     spark = inputs.spark
-    extract = run_extract(inputs.read(RESPONSES), inputs.read(REGISTRY), f"{output_dir}/raw")
+    extract = run_extract(inputs.read(RESPONSES), inputs.registry, f"{output_dir}/raw")
     delivery = read_delivery(spark, extract.paths)
     run_audit(spark, delivery, f"{output_dir}/audit")
 

@@ -48,7 +48,9 @@ def latest_statements(
         .agg(*[newest(kind) for kind in statement_types])
     )
     first_error = F.coalesce(*[f"{kind}.error" for kind in statement_types])
-    return registry.join(by_company, "ticker", "left").withColumn("error", first_error)
+    # The statements are spread by ticker already. A broadcast would gather them in one task.
+    statements = registry.join(by_company.hint("merge"), "ticker", "left")
+    return statements.withColumn("error", first_error)
 
 
 def long_rows(statements: DataFrame, statement_type: str) -> DataFrame:

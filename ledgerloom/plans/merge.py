@@ -6,12 +6,23 @@ A merge writes a new version of its table. The previous one stays current until
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.measures import calendar_year, item_sum, ratio
 from ledgerloom.operators.filters import sift
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import is_accepted, is_rejected
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, REGISTRY, UPDATE_ORDER, UPDATES, Table
+from ledgerloom.schema import (
+    COMPANIES,
+    FACT_KEY,
+    FACTS,
+    NET_INCOME,
+    REGISTRY,
+    REVENUE,
+    UPDATE_ORDER,
+    UPDATES,
+    Table,
+)
 from ledgerloom.sources.warehouse import Warehouse, in_storage_order
 
 REJECTED_UPDATES = Table("rejected_updates", {**UPDATES.columns, "verdict": "string"})
@@ -32,14 +43,44 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     screened = screening.screen_updates(updates, warehouse.companies)
     _quarantine_updates(warehouse, screened.where(is_rejected()))
 
-    sound = screened.where(is_accepted()).select(*FACT_KEY, *UPDATE_ORDER, "value")
-    winners = pin(latest(sound, FACT_KEY, UPDATE_ORDER).drop(*UPDATE_ORDER))
+    winners = pin(_winning_updates(screened))
     touched, untouched = sift(warehouse.facts, winners, FACT_KEY)
     merged = _apply_updates(touched, winners, warehouse.last_fact_id())
     copied = untouched.withColumn("action", F.lit("unchanged"))
     return warehouse.stored(FACTS).replace(copied.unionByName(in_storage_order(merged, "action")))
 
 
+def margin_changes(facts: DataFrame, updates: DataFrame, companies: DataFrame) -> DataFrame:
+    """The yearly results that :func:`merge_facts` would change, before and after."""
+    is_result = F.col("line_item").isin(REVENUE, NET_INCOME)
+    winners = _winning_updates(screening.screen_updates(updates.where(is_result), companies))
+
+    def measures(version: str) -> list[Column]:
+        revenue, net_income = item_sum(REVENUE, version), item_sum(NET_INCOME, version)
+        return [
+            revenue.alias(f"{version}_revenue"),
+            net_income.alias(f"{version}_net_income"),
+            ratio(net_income, revenue).alias(f"{version}_net_margin"),
+        ]
+
+    same_revenue = F.equal_null("old_revenue", "new_revenue")
+    same_net_income = F.equal_null("old_net_income", "new_net_income")
+    return (
+        facts.where(is_result)
+        .join(winners, list(FACT_KEY), "full")
+        .withColumns({"old": F.col("value"), "new": F.coalesce("update", "value")})
+        .groupBy("ticker", calendar_year())
+        .agg(*measures("old"), *measures("new"))
+        .where(~(same_revenue & same_net_income))
+    )
+
+
+def _winning_updates(screened: DataFrame) -> DataFrame:
+    """Each natural key with its newest sound value, as ``update``."""
+    sound = screened.where(is_accepted()).select(*FACT_KEY, *UPDATE_ORDER, "value")
+    return latest(sound, FACT_KEY, UPDATE_ORDER).select(*FACT_KEY, F.col("value").alias("update"))
+
+
 def _quarantine_updates(warehouse: Warehouse, rejected: DataFrame) -> None:
     quarantine = warehouse.stored(REJECTED_UPDATES)
     rejected = rejected.select(*REJECTED_UPDATES.columns).distinct()
@@ -48,7 +89,7 @@ def _quarantine_updates(warehouse: Warehouse, rejected: DataFrame) -> None:
 
 def _apply_updates(facts: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:
     # Every winner draws an id, which only those with a new key go on to use.
-    winners = number_rows(winners, "spare_id", last_id).withColumnRenamed("value", "update")
+    winners = number_rows(winners, "spare_id", last_id)
     has_changed = F.col("update").isNotNull() & ~F.col("update").eqNullSafe(F.col("value"))
     return facts.join(winners, list(FACT_KEY), "full").select(
         F.coalesce("id", "spare_id").alias("id"),

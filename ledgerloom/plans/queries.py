@@ -21,7 +21,7 @@ from ledgerloom.reports.overview import statement_summary
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
 from ledgerloom.reports.view import core_view_of, view_of
 from ledgerloom.runtime.scratch import pin, scratch_folder
-from ledgerloom.schema import INCOME, REGISTRY, RESPONSES, UPDATES
+from ledgerloom.schema import INCOME, RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database, embedded_database
 from ledgerloom.sources.metastore import CatalogSchema
@@ -47,13 +47,13 @@ def extract_statements(
     """Write the registered companies' newest statements as long CSV, and return those rows."""
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "raw")
-    return extract.run_extract(data.read(RESPONSES), data.read(REGISTRY), folder).rows
+    return extract.run_extract(data.read(RESPONSES), data.registry, folder).rows
 
 
 def extract_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an extract gets for each registered company, worked out without reshaping anything."""
     data = DataFolder(spark, data_dir)
-    responses, registry = data.read(RESPONSES), data.read(REGISTRY)
+    responses, registry = data.read(RESPONSES), data.registry
     return extract.run_report(extract.latest_statements(responses, registry, with_cells=False))
 
 
@@ -144,13 +144,19 @@ def upsert_facts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merge.merge_facts(_warehouse(data, output_dir, copy=True), data.read(UPDATES))
 
 
+def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of applying the update feed: the company-years whose results would change."""
+    data = DataFolder(spark, data_dir)
+    return merge.margin_changes(data.facts, data.read(UPDATES), data.companies)
+
+
 def upsert_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply registry and sector labels to the stored companies, and return the table."""
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=True)
-    return merge.merge_companies(warehouse, data.read(REGISTRY), data.sector_map)
+    return merge.merge_companies(warehouse, data.registry, data.sector_map)
 
 
 def refresh_extract_snapshot(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import companies, delivery, screening, stored
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import REGISTRY
 from ledgerloom.sources.data_folder import DataFolder
 
 
@@ -105,7 +104,7 @@ def unit_scale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the registry, the sector labels and the aliases no longer fit the stored companies."""
     data = DataFolder(spark, data_dir)
-    return companies.label_drift(data.companies, data.read(REGISTRY), data.sector_map, data.aliases)
+    return companies.label_drift(data.companies, data.registry, data.sector_map, data.aliases)
 
 
 def company_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,9 +135,10 @@ def stored_counterparts(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored facts that the raw rows can meet: those of the same statements, and a few more.
 
     A delivery covers some companies and recent periods, so most of a warehouse need not be joined.
+    Facts compress so well that Spark would take far too many of them for few enough to broadcast.
     """
     statements = raw.withColumn("period", parse_period(F.col("period")))
-    return sift(facts, statements, STATEMENT_KEY).candidates
+    return sift(facts, statements, STATEMENT_KEY).candidates.hint("merge")
 
 
 def rows_where(condition: Column) -> Column:

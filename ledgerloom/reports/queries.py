@@ -59,6 +59,14 @@ def dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.labels(data.facts, data.aliases)
 
 
+def dashboard_absences(
+    spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
+) -> DataFrame:
+    """Which registered companies the sheets leave out, item by item, and why."""
+    data = DataFolder(spark, data_dir)
+    return sheets.absences(view_of(data), data.registry, data.companies, start, end)
+
+
 def profitability_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profitability sheet for each recorded company filter."""
     data = DataFolder(spark, data_dir)

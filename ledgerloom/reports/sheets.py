@@ -102,6 +102,41 @@ def dashboard_marks(
     return {name: as_marks(name, sheet) for name, sheet in sheets.items()}
 
 
+def absences(
+    view: DataFrame,
+    registry: DataFrame,
+    companies: DataFrame,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+) -> DataFrame:
+    """The items for which the sheets show nothing of a registered company, with a ``reason``.
+
+    A chart just leaves such a company out. The reason is ``not_loaded``, ``never_reported``, or
+    ``outside_range`` if its balance sheets all lie outside the date range.
+    """
+    items = [*RESULT_ITEMS, ASSETS, *CAPITAL_ITEMS]
+    is_drawn = F.col("line_item").isin(*RESULT_ITEMS) | F.col("period").between(start, end)
+    figures = (
+        core_rows(view, items)
+        .where(F.col("value").isNotNull())
+        .groupBy("ticker", "line_item")
+        .agg(F.bool_or(is_drawn).alias("is_drawn"), F.max("period").alias("last_period"))
+    )
+    reason = (
+        F.when(F.col("company_name").isNull(), "not_loaded")
+        .when(F.col("last_period").isNull(), "never_reported")
+        .when(~F.col("is_drawn"), "outside_range")
+    )
+    return (
+        registry.select("ticker")
+        .join(companies, "ticker", "left")
+        .withColumn("line_item", F.explode(F.lit(items)))
+        .join(figures, ["ticker", "line_item"], "left")
+        .select("ticker", "line_item", reason.alias("reason"), "last_period")
+        .dropna(subset="reason")
+    )
+
+
 def labels(facts: DataFrame, aliases: DataFrame) -> DataFrame:
     """The text that the dashboard shows for each company and year."""
     revenue, net_income = F.col("revenue"), F.col("net_income")

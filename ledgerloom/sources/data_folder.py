@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import schema
 from ledgerloom.runtime.literals import core_metrics_table, literal_rows
 from ledgerloom.schema import Table
-from ledgerloom.sources.files import Location
+from ledgerloom.sources.files import Location, is_parquet
+from ledgerloom.sources.headed_csv import read_csv
 from ledgerloom.sources.raw_files import Delivery, find_delivery
 from ledgerloom.sources.stored_table import StoredTable
 
@@ -17,11 +19,24 @@ BYTES_PER_BATCH = 16 * 1024**3
 log = logging.getLogger(__name__)
 
 
+def read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A hand-kept list: Parquet if so named, or else CSV, which is checked for slips."""
+    if is_parquet(path):
+        return spark.read.schema(table.ddl).parquet(path)
+    key, *others = table.columns
+    rows = read_csv(spark, path, [key, *others])
+    is_unfilled = F.greatest(*[F.col(name).isNull() for name in table.columns])
+    entries = rows.groupBy(key).agg((F.bool_or(is_unfilled) | (F.count("*") > 1)).alias("is_slip"))
+    if slip := entries.where("is_slip").first():
+        raise ValueError(f"{path} has an incomplete or repeated entry for {slip[key]!r}")
+    return rows
+
+
 class DataFolder:
     """Tables with declared schemas.
 
     A table is ``<name>`` as a load writes it, or else ``<name>.parquet`` as a file or folder. A
-    warehouse is therefore a data folder too.
+    warehouse is therefore a data folder too. The lists that are kept by hand may be ``<name>.csv``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -68,11 +83,15 @@ class DataFolder:
     def core_metrics(self) -> DataFrame:
         """The folder's own core metrics, or else the built-in ones."""
         try:
-            return self.read(schema.CORE_METRICS)
+            return self._read_list(schema.CORE_METRICS)
         except FileNotFoundError as absent:
             log.warning("%s; using the built-in core metrics", absent)
             return core_metrics_table(self.spark)
 
+    @property
+    def registry(self) -> DataFrame:
+        return self._read_list(schema.REGISTRY)
+
     @property
     def sector_map(self) -> DataFrame:
         return self._read_labels(schema.SECTOR_MAP)
@@ -90,9 +109,14 @@ class DataFolder:
         """The rows of all raw statements, tagged with their statement type."""
         return self.delivery.rows()
 
+    def _read_list(self, table: Table) -> DataFrame:
+        csv = f"{self.path}/{table.name}.csv"
+        has_csv = Location(self.spark, csv).exists()
+        return read_list(self.spark, csv, table) if has_csv else self.read(table)
+
     def _read_labels(self, table: Table) -> DataFrame:
         try:
-            return self.read(table)
+            return self._read_list(table)
         except FileNotFoundError as absent:
             log.warning("%s; going on without these labels", absent)
             return literal_rows(self.spark, table.columns)

@@ -25,12 +25,12 @@ RECORDS_PER_FILE = 2_000_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with a header each, in place of the previous output."""
+def write_csv(rows: DataFrame, path: str, overwrite: bool = True) -> None:
+    """Write a folder of CSV files with a header each, by default in place of the last output."""
     if Location(rows.sparkSession, path).holds_any(rows.inputFiles()):
         raise ValueError(f"writing {path} would destroy the files that its rows come from")
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=True)
+    writer.csv(path, mode="overwrite" if overwrite else "error", header=True)
 
 
 def write_csv_outputs(contents: Mapping[str, DataFrame]) -> None:

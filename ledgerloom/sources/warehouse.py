@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import violations
-from ledgerloom.schema import FACTS, STAR_SCHEMA, Table
+from ledgerloom.schema import CORE_METRICS, FACTS, STAR_SCHEMA, Table
 from ledgerloom.sources.data_folder import DataFolder
 
 
@@ -29,12 +29,16 @@ class Warehouse(DataFolder):
         """
         warehouse = cls(spark, path)
         for table in STAR_SCHEMA:
-            if not warehouse.stored(table).exists():
-                try:
-                    sources = (copy_of or warehouse).paths(table)
-                except FileNotFoundError:
-                    sources = []
-                warehouse.stored(table).link(sources)
+            stored = warehouse.stored(table)
+            if stored.exists():
+                continue
+            try:
+                stored.link((copy_of or warehouse).paths(table))
+            except FileNotFoundError:
+                if copy_of and table is CORE_METRICS:
+                    stored.replace(copy_of.core_metrics)
+                else:
+                    stored.clear()
         return warehouse
 
     def last_fact_id(self) -> int:

@@ -7,7 +7,7 @@ Each call works off what has arrived and returns the result so far. A later call
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.runtime.scratch import scratch_folder
-from ledgerloom.schema import REGISTRY, RESPONSES, UPDATES
+from ledgerloom.schema import RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.streaming import facts, monitors, responses
 
@@ -21,7 +21,7 @@ def stream_extract_statements(
 ) -> DataFrame:
     """The long rows of every usable response that has landed."""
     data, folder = _folders(spark, data_dir, output_dir)
-    return responses.extract_job(data.stream(RESPONSES), data.read(REGISTRY), folder).catch_up()
+    return responses.extract_job(data.stream(RESPONSES), data.registry, folder).catch_up()
 
 
 def stream_fetch_health(

@@ -2,6 +2,7 @@ import shlex
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
@@ -9,6 +10,7 @@ from ledgerloom.quality.screening import coerce_types
 from ledgerloom.reports.view import view_of
 from ledgerloom.schema import FACT_KEY, FILINGS, REVENUE
 from ledgerloom.sources.database import embedded_database
+from ledgerloom.sources.headed_csv import read_csv
 from ledgerloom.sources.raw_files import CSV_NAMES, find_delivery
 from tests.support import amount, bag, write_table, year_end
 
@@ -79,6 +81,15 @@ def test_verifying_against_filings(market, tmp_path, run):
     assert "|confirmed|" in shown and "|not_filed|" in shown
 
 
+def test_a_result_is_saved_as_csv_but_never_over_another(spark, market, tmp_path, run):
+    command = f"run total_assets_comparison --data {market.path} --save {tmp_path}/assets.csv"
+    run(command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(command)
+    saved = read_csv(spark, f"{tmp_path}/assets.csv", ["position", "ticker"])
+    assert bag(saved) == bag([("1", "AAA.XQ"), ("2", "BBB.XQ")])
+
+
 def test_a_check_can_stop_a_scheduled_run(market, run):
     run(f"run check_foreign_keys --data {market.path} --fail-if true")
     with pytest.raises(SystemExit, match="1 rows"):

@@ -41,6 +41,12 @@ def test_lookup_matches_null_keys_only_on_request():
     assert bag(lookup(rows, table, ["key"], "left_anti")) == bag([(None, 2), ("b", 3)])
 
 
+@pytest.mark.parametrize("operator", [lookup, sift])
+def test_keys_of_different_types_are_refused(spark, operator):
+    with pytest.raises(TypeError, match="int and bigint"):
+        operator(frame([], DDL), spark.range(1), ["id"])
+
+
 @pytest.mark.parametrize("max_literals", [2, 9])
 def test_filter_by_equals_a_semi_join_with_few_keys_and_with_many(skewed, max_literals):
     rows = frame([*skewed, (None, -1, 0)], DDL)

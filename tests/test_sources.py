@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.runtime import scratch
-from ledgerloom.schema import COMPANIES, DEFAULT_CORE_METRICS, FACTS, RAW, REVENUE
-from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.schema import COMPANIES, DEFAULT_CORE_METRICS, FACTS, RAW, REGISTRY, REVENUE
+from ledgerloom.sources.data_folder import DataFolder, read_list
 from ledgerloom.sources.headed_csv import read_csv
 from ledgerloom.sources.raw_files import RAW_COLUMNS, find_delivery, read_delivery, write_delivery
 from ledgerloom.sources.stored_table import StoredTable
@@ -185,6 +185,22 @@ def test_a_folder_without_labels_has_defaults_but_facts_are_required(spark, tmp_
         data.read(FACTS)
 
 
+def test_hand_kept_lists_may_be_csv_and_carry_over_to_a_copy(spark, tmp_path):
+    (tmp_path / "sector_map.csv").write_text("sector,ticker\nBanking,0700\n")
+    (tmp_path / "core_metrics.csv").write_text("line_item,metric_category\nTurnover,revenue\n")
+    data = DataFolder(spark, str(tmp_path))
+    assert bag(data.sector_map) == bag([("0700", "Banking")])
+    copy = Warehouse.open(spark, f"{tmp_path}/copy", copy_of=data)
+    assert bag(copy.core_metrics) == bag([("Turnover", "revenue")])
+
+
+@pytest.mark.parametrize("lines", ["A,Alpha\nA,Again\n", "A,\n"])
+def test_a_slip_in_a_hand_kept_list_is_refused(spark, tmp_path, lines):
+    (tmp_path / "list.csv").write_text(f"ticker,company_name\nB,Beta\n{lines}")
+    with pytest.raises(ValueError, match="entry for 'A'"):
+        read_list(spark, f"{tmp_path}/list.csv", REGISTRY)
+
+
 def test_a_batch_that_breaks_constraints_is_refused_whole(spark, market, tmp_path):
     warehouse = Warehouse.open(spark, str(tmp_path), copy_of=market)
     new = year_end(2026)
