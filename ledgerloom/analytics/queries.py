@@ -15,12 +15,19 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure relative to its company's revenue or total assets."""
+    """Every figure relative to its company's revenue or total assets.
+
+    Balance-sheet figures are shares of assets and all others of revenue, which takes size out of a
+    comparison.
+    """
     return ratios.common_size(DataFolder(spark, data_dir).facts)
 
 
 def latest_balance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's most recent balance sheet at the end of each year from 2022 to 2025."""
+    """Each company's most recent balance sheet at the end of each year from 2022 to 2025.
+
+    This lines up companies with different year-ends; ``age_days`` says how stale each sheet is.
+    """
     data = DataFolder(spark, data_dir)
     return ratios.balance_as_of(data.facts, data.companies)
 
@@ -36,24 +43,36 @@ def steady_growers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's spells of losses, and whether it came out of them."""
+    """Each company's spells of losses, and whether it came out of them.
+
+    A year without a result ends a spell, but is no recovery.
+    """
     return growth.loss_streaks(DataFolder(spark, data_dir).facts)
 
 
 def sector_asset_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's weight in the market's assets, and how few companies carry it."""
+    """Each sector's weight in the market's assets, and how few companies carry it.
+
+    ``size_multiple`` sets its average company against the average of all others.
+    """
     data = DataFolder(spark, data_dir)
     return sectors.asset_dominance(data.facts, data.companies)
 
 
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five by revenue of each sector and year, and where they stood a year earlier."""
+    """The top five by revenue of each sector and year, and where they stood a year earlier.
+
+    Equal revenues share a rank, so there can be more than five.
+    """
     data = DataFolder(spark, data_dir)
     return sectors.leaders(data.facts, data.companies)
 
 
 def peer_margin_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each yearly net margin against the median and the spread of its sector."""
+    """Each yearly net margin against the median and the spread of its sector.
+
+    ``percentile`` is the share of the other peers whose margin is lower.
+    """
     data = DataFolder(spark, data_dir)
     return sectors.margin_benchmark(data.facts, data.companies)
 
@@ -61,13 +80,19 @@ def peer_margin_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table of every value that a figure has had, and from when to when."""
+    """Write the table of every value that a figure has had, and from when to when.
+
+    Versions follow the time of fetching, not of arrival. A value that comes back is a new version.
+    """
     versions = history.fact_versions(DataFolder(spark, data_dir).read(UPDATES))
     folder = output_dir or scratch_folder(spark, "history")
     return StoredTable(spark, f"{folder}/fact_versions").replace(versions)
 
 
 def point_in_time_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net margin that a viewer could have seen at the moment of each selection."""
+    """The net margin that a viewer could have seen at the moment of each selection.
+
+    Only updates received by then count, and only for the last period that had both figures.
+    """
     data = DataFolder(spark, data_dir)
     return history.margin_when_selected(data.read(SELECTIONS), data.read(UPDATES))

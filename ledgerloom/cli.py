@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.catalog import all_queries
 from ledgerloom.coverage.audit import SEARCH_TERMS
 from ledgerloom.plans.audit import run_audit
 from ledgerloom.plans.extract import extract_wide_files, run_extract
@@ -18,6 +17,7 @@ from ledgerloom.plans.load import DeliveryLoad
 from ledgerloom.plans.publish import Snapshot, publish_to_database
 from ledgerloom.plans.strict import append_strictly
 from ledgerloom.quality.filings import reconcile
+from ledgerloom.query_index import all_queries
 from ledgerloom.reports.overview import statement_summary
 from ledgerloom.reports.view import register_views, view_of
 from ledgerloom.runtime.scratch import pin
@@ -207,6 +207,7 @@ def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line, by default with the process's own arguments."""
     args = _parser().parse_args(arguments)
     if args.name == "list":
         for name, query in all_queries().items():

@@ -20,17 +20,27 @@ def classify_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw line item with the sorted list of companies that have it."""
+    """Each raw line item with the sorted list of companies that have it.
+
+    An item is universal if every company in that statement's rows lists it, with or without values.
+    """
     return Coverage(DataFolder(spark, data_dir).raw).items_with_tickers()
 
 
 def rarest_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen least shared items of each raw statement, and who uses them."""
+    """The fifteen least shared items of each raw statement, and who uses them.
+
+    Items with equally few companies are taken in the order of their names.
+    """
     return Coverage(DataFolder(spark, data_dir).raw).rarest()
 
 
 def core_metric_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw line items that look like a dashboard metric, with a verdict naming who lacks them."""
+    """Raw line items that look like a dashboard metric, with a verdict naming who lacks them.
+
+    A name matches if it contains the search term in any case. A term without a match gets a row
+    too.
+    """
     return Coverage(DataFolder(spark, data_dir).raw, reuse=True).search()
 
 
@@ -46,13 +56,21 @@ def core_metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_core_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the configured core metrics are the items that all companies really share."""
+    """Whether the configured core metrics are the items that all companies really share.
+
+    The ``verdict`` is ``confirmed`` for a universal core metric, ``partial`` for one that some
+    companies lack, ``absent`` for one that none lists, and ``candidate`` for any other universal
+    item.
+    """
     data = DataFolder(spark, data_dir)
     return Coverage(data.raw).compare_with_core_metrics(data.core_metrics)
 
 
 def empty_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each raw line item is listed without a figure."""
+    """How often each raw line item is listed without a figure.
+
+    The audit counts such an item as present, although a report would find nothing to show.
+    """
     return audit.empty_cell_profile(DataFolder(spark, data_dir).raw)
 
 
@@ -63,24 +81,36 @@ def sector_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_line_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sketch-based count of the companies behind each stored line item, by year and overall."""
+    """A sketch-based count of the companies behind each stored line item, by year and overall.
+
+    Only reported figures count. The row over all years has a null ``year``.
+    """
     return stored.approx_item_coverage(DataFolder(spark, data_dir).facts)
 
 
 def similar_reporting_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of companies that share at least nine tenths of their line items."""
+    """Pairs of companies that share at least nine tenths of their line items.
+
+    Such companies can be compared far beyond the core metrics. The result is exact.
+    """
     return stored.similar_companies(DataFolder(spark, data_dir).facts)
 
 
 def reporting_template_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of companies that report on the same template."""
+    """Families of companies that report on the same template.
+
+    A family is linked by a chain of similar companies, and is named after its first ticker.
+    """
     return stored.template_groups(DataFolder(spark, data_dir).facts)
 
 
 def standardize_line_item_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table that maps each spelling of a line item to its standard name."""
+    """Write the table that maps each spelling of a line item to its standard name.
+
+    Spellings belong together if they differ only in case or white space.
+    """
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "names")
     mapping = naming.standard_names(data.facts, data.core_metrics)
@@ -88,11 +118,18 @@ def standardize_line_item_names(
 
 
 def near_miss_core_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored names that a typing error keeps out of the reports."""
+    """Stored names that a typing error keeps out of the reports.
+
+    These are at most two edits away from a core metric's name, regardless of case.
+    """
     data = DataFolder(spark, data_dir)
     return naming.near_misses(data.facts, data.core_metrics)
 
 
 def synonym_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of names under which companies report one and the same figure."""
+    """Pairs of names under which companies report one and the same figure.
+
+    The two must be equal in nine tenths of the statements that have both, and for two companies or
+    more. Zeros prove nothing, and are ignored.
+    """
     return naming.synonyms(DataFolder(spark, data_dir).facts)

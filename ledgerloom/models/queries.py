@@ -19,7 +19,10 @@ def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector that each company's statements point to, beside its stored label."""
+    """The sector that each company's statements point to, beside its stored label.
+
+    It proposes a sector where the label is missing, and questions the label where the two differ.
+    """
     data = DataFolder(spark, data_dir)
     return sector_labels.predict_sectors(data.facts, data.companies)
 

@@ -98,6 +98,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the values that have been added."""
         return self._rows.drop("_slice")
 
     def max_before(self, **values: Column) -> "Timeline":

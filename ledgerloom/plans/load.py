@@ -69,6 +69,7 @@ class _Settlement:
 
     @classmethod
     def of(cls, raw: DataFrame, unknown: DataFrame, warehouse: Warehouse) -> "_Settlement":
+        """Settle the raw rows against the warehouse. ``unknown`` has the refused tickers."""
         screened = screening.screen_rows(raw, unknown)
         stored = screening.stored_counterparts(raw, warehouse.facts)
         settled = pin(

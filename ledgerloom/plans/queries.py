@@ -22,9 +22,9 @@ from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
 from ledgerloom.reports.view import core_view_of, view_of
 from ledgerloom.runtime.scratch import pin, scratch_folder
 from ledgerloom.schema import INCOME, RESPONSES, UPDATES
+from ledgerloom.sources.catalog import CatalogSchema
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.database import Database, embedded_database
-from ledgerloom.sources.metastore import CatalogSchema
 from ledgerloom.sources.raw_files import read_delivery, write_delivery
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -44,14 +44,22 @@ def _load(data: DataFolder, warehouse: Warehouse, stop_after: str | None = None)
 def extract_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the registered companies' newest statements as long CSV, and return those rows."""
+    """Write the registered companies' newest statements as long CSV, and return those rows.
+
+    Empty cells keep their row. A company whose newest response of any type is an error is left out
+    whole, so that it is never loaded in part. The table ``extract_report`` says who that was.
+    """
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "raw")
     return extract.run_extract(data.read(RESPONSES), data.registry, folder).rows
 
 
 def extract_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an extract gets for each registered company, worked out without reshaping anything."""
+    """What an extract gets for each registered company, worked out without reshaping anything.
+
+    ``status`` is ``error`` if a newest response failed, ``no_data`` if all three are empty, and
+    otherwise ``ok``.
+    """
     data = DataFolder(spark, data_dir)
     responses, registry = data.read(RESPONSES), data.registry
     return extract.run_report(extract.latest_statements(responses, registry, with_cells=False))
@@ -66,7 +74,10 @@ def failed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw statements as CSV, and return what a reader of those files gets."""
+    """Export the raw statements as CSV, and return what a reader of those files gets.
+
+    Every field survives as it is, except that CSV can't tell empty text from null.
+    """
     statements = DataFolder(spark, data_dir).delivery.statements
     paths = write_delivery(statements, output_dir or scratch_folder(spark, "raw"))
     return read_delivery(spark, paths).rows()
@@ -75,13 +86,21 @@ def raw_csv_round_trip(
 def audit_line_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the full line-item audit of the raw statements, and return its summary."""
+    """Write the full line-item audit of the raw statements, and return its summary.
+
+    It shows before a load which items can be compared across companies, and which of the
+    dashboard's metrics no name resembles.
+    """
     folder = output_dir or scratch_folder(spark, "audit")
     return run_audit(spark, DataFolder(spark, data_dir).delivery, folder)["summary"]
 
 
 def load_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the company table from the raw statements, setting unusable tickers aside."""
+    """Build the company table from the raw statements, setting unusable tickers aside.
+
+    A ticker needs exactly one name, and both must fit their columns. The others go to
+    ``rejected_companies``.
+    """
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=False)
     _load(data, warehouse, stop_after="rejected_companies")
@@ -99,7 +118,11 @@ def quarantine_raw_rows(
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a warehouse from the raw statements, and return its facts."""
+    """Build a warehouse from the raw statements, and return its facts.
+
+    Unreported figures are dropped, and rows that agree on a figure load once. Malformed or
+    contradictory rows go to ``rejected_rows``.
+    """
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=False)
     _load(data, warehouse)
@@ -109,7 +132,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str = INCOME
 ) -> DataFrame:
-    """Load in two sittings that share nothing but the warehouse, and return control totals."""
+    """Load in two sittings that share nothing but the warehouse, and return control totals.
+
+    The first sitting ends after the stage ``stop_after``. The totals are those of a load in one go.
+    """
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=False)
     _load(data, warehouse, stop_after)
@@ -124,7 +150,10 @@ def resume_interrupted_load(
 def append_new_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw statements on top of the stored tables, and return the facts that were new."""
+    """Load the raw statements on top of the stored tables, and return the facts that were new.
+
+    A key that is stored keeps its value, even a null one. New facts get ids above all stored ids.
+    """
     data = DataFolder(spark, data_dir)
     return _load(data, _warehouse(data, output_dir, copy=True)).appended_facts()
 
@@ -132,14 +161,22 @@ def append_new_facts(
 def append_all_or_nothing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store only the raw files that are flawless, and return the verdict on each."""
+    """Store only the raw files that are flawless, and return the verdict on each.
+
+    This is how a database takes a batch: one malformed row or repeated key refuses all of it. Any
+    ticker counts as a company here.
+    """
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=False)
     return append_strictly(warehouse, data.delivery, check_companies=False)
 
 
 def upsert_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the update feed to the stored facts, and return the table with what changed."""
+    """Apply the update feed to the stored facts, and return the table with what changed.
+
+    The last fetched sound value of each fact wins. ``action`` is ``inserted``, ``updated`` or
+    ``unchanged``.
+    """
     data = DataFolder(spark, data_dir)
     return merge.merge_facts(_warehouse(data, output_dir, copy=True), data.read(UPDATES))
 
@@ -153,7 +190,10 @@ def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply registry and sector labels to the stored companies, and return the table."""
+    """Apply registry and sector labels to the stored companies, and return the table.
+
+    Names and sectors are brought up to date, and no company is ever removed.
+    """
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse(data, output_dir, copy=True)
     return merge.merge_companies(warehouse, data.registry, data.sector_map)
@@ -162,7 +202,10 @@ def upsert_companies(
 def refresh_extract_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refreshes: int = 2
 ) -> DataFrame:
-    """Refresh the view's snapshot repeatedly in one place, and return its control totals."""
+    """Refresh the view's snapshot repeatedly in one place, and return its control totals.
+
+    Each refresh replaces the last in full, so the groups' ``n_rows`` add up to ``rows_recorded``.
+    """
     snapshot = publish.Snapshot(spark, output_dir or scratch_folder(spark, "snapshot"))
     for _ in range(refreshes):
         snapshot.refresh(view_of(DataFolder(spark, data_dir)))
@@ -176,7 +219,11 @@ def dashboard_refresh(
     start: date = DEFAULT_START,
     end: date = DEFAULT_END,
 ) -> DataFrame:
-    """Write the data behind the four dashboard sheets, and return all their chart marks."""
+    """Write the data behind the four dashboard sheets, and return all their chart marks.
+
+    The sheets ``trend``, ``margin``, ``assets`` and ``capital`` come from one snapshot, so they
+    agree.
+    """
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "dashboard")
     sheets = publish.refresh_dashboard(core_view_of(data), data.aliases, folder, start, end)
@@ -211,6 +258,9 @@ def catalog_round_trip(
 def statements_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run every step from the provider's responses to the reports; return the yearly margins."""
+    """Run every step from the provider's responses to the reports; return the yearly margins.
+
+    The folders ``raw``, ``audit``, ``warehouse`` and ``reports`` are rebuilt, in that order.
+    """
     folder = output_dir or scratch_folder(spark, "run")
     return rebuild_from_responses(DataFolder(spark, data_dir), folder)

@@ -8,7 +8,11 @@ from ledgerloom.sources.data_folder import DataFolder
 
 
 def coerce_raw_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its date and amount, and whether it is ok, missing or malformed."""
+    """Every raw row with its date and amount, and whether it is ok, missing or malformed.
+
+    A period must start with a real ``yyyy-MM-dd`` date, and a value must be a plain or exponent
+    number. Null, empty text and ``NaN`` are missing.
+    """
     return screening.coerce_types(DataFolder(spark, data_dir).raw).select(
         "statement_type",
         "ticker",
@@ -35,7 +39,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw tickers that can't become a new row of the company table, and why."""
+    """Raw tickers that can't become a new row of the company table, and why.
+
+    The ``rule`` is ``null_key``, ``duplicate_key`` for several names, or ``already_stored``.
+    """
     data = DataFolder(spark, data_dir)
     return delivery.company_key_violations(data.raw, data.companies)
 
@@ -58,13 +65,20 @@ def check_required_and_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids for a delivery's natural keys that don't depend on the order of its rows."""
+    """Ids for a delivery's natural keys that don't depend on the order of its rows.
+
+    A stored key keeps its id. New keys follow the greatest stored id without gaps, in key order.
+    """
     data = DataFolder(spark, data_dir)
     return delivery.assign_ids(data.raw, data.facts)
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the delivered statements differ from their stored versions, line by line."""
+    """How the delivered statements differ from their stored versions, line by line.
+
+    A line is ``changed``, ``added`` or ``removed``, or in ``conflict`` if the delivery contradicts
+    itself.
+    """
     data = DataFolder(spark, data_dir)
     return delivery.restatements(data.raw, data.facts)
 
@@ -92,12 +106,19 @@ def double_counted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored balance sheet adds up."""
+    """Whether each stored balance sheet adds up.
+
+    Where it doesn't, the assets sheet and the capital sheet disagree. The ``status`` is
+    ``balanced``, ``unbalanced`` or ``incomplete``.
+    """
     return stored.balance_identity(DataFolder(spark, data_dir).facts)
 
 
 def unit_scale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored figures that jump by a factor of a hundred or more for a single period."""
+    """Stored figures that jump by a factor of a hundred or more for a single period.
+
+    That is what a figure looks like that was entered in thousands instead of units, or the reverse.
+    """
     return stored.unit_scale_outliers(DataFolder(spark, data_dir).facts)
 
 
@@ -114,6 +135,9 @@ def company_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One percent of each sector's core figures, to be checked by hand against filings."""
+    """One percent of each sector's core figures, to be checked by hand against filings.
+
+    Each sector and line item gives its own share, rounded up. The same facts give the same sample.
+    """
     data = DataFolder(spark, data_dir)
     return stored.verification_sample(data.facts, data.companies, data.core_metrics)

@@ -18,6 +18,7 @@ CONFLICTING_VALUES = "conflicting_values"
 
 
 def is_accepted() -> Column:
+    """True for a screened row that may be stored."""
     return F.col("verdict") == ACCEPTED
 
 

@@ -16,33 +16,50 @@ from ledgerloom.sources.headed_csv import write_csv_outputs
 
 
 def financials_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting view, which is also registered for SQL as ``financials``."""
+    """The reporting view, which is also registered for SQL as ``financials``.
+
+    It has every fact of a known company, with that company's name and sector and the core-metric
+    tag.
+    """
     return register_views(DataFolder(spark, data_dir))
 
 
 def revenue_income_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend sheet: revenue and net income by company and year."""
+    """The trend sheet: revenue and net income by company and year.
+
+    ``period_year`` is 1 January of the year. A year without facts has no row.
+    """
     return sheets.revenue_income_trend(view_of(DataFolder(spark, data_dir)))
 
 
 def total_assets_comparison(
     spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> DataFrame:
-    """The assets sheet: companies ranked by the size of their balance sheet."""
+    """The assets sheet: companies ranked by the size of their balance sheet.
+
+    All periods from ``start`` to ``end`` are added up; by default that is the year 2025.
+    """
     return sheets.total_assets(view_of(DataFolder(spark, data_dir)), start, end)
 
 
 def capital_structure(
     spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> DataFrame:
-    """The capital sheet: how each company's funding splits into liabilities and equity."""
+    """The capital sheet: how each company's funding splits into liabilities and equity.
+
+    Companies are ranked by the total of the two from ``start`` to ``end``, by default in 2025.
+    """
     return sheets.capital_structure(view_of(DataFolder(spark, data_dir)), start, end)
 
 
 def profitability_margin(
     spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None
 ) -> DataFrame:
-    """The profitability sheet: net margin by company and year."""
+    """The profitability sheet: net margin by company and year.
+
+    ``net_margin`` is a fraction, and ``value_sum``, the height of the chart's bars, is revenue plus
+    net income.
+    """
     return sheets.profitability(view_of(DataFolder(spark, data_dir)), tickers)
 
 
@@ -54,7 +71,11 @@ def standardized_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display names, amounts and margins as the dashboard prints them."""
+    """Display names, amounts and margins as the dashboard prints them.
+
+    Amounts read like ``1,587 T`` and margins like ``45.0%``. A company without an alias shows as
+    its ticker.
+    """
     data = DataFolder(spark, data_dir)
     return sheets.labels(data.facts, data.aliases)
 
@@ -74,13 +95,19 @@ def profitability_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selection_max_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The axis parameter that each recorded marking of chart points sets."""
+    """The axis parameter that each recorded marking of chart points sets.
+
+    It is the greatest net margin among the marked points, or a fixed value if none of them has one.
+    """
     data = DataFolder(spark, data_dir)
     return selections.axis_end(data.read(SELECTIONS), view_of(data))
 
 
 def net_margin_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net margin of sectors, of years and of the whole market."""
+    """Net margin of sectors, of years and of the whole market.
+
+    Each is a ratio of sums, so large companies weigh more than in an average of margins.
+    """
     data = DataFolder(spark, data_dir)
     return rollups.net_margin_by_grain(data.facts, data.companies)
 
@@ -103,7 +130,11 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sanity_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Row counts to look over after a load; both lookup tables are written out in full as CSV."""
+    """Row counts to look over after a load; both lookup tables are written out in full as CSV.
+
+    The facts by type and the view's rows by core flag have the same total, unless a company is
+    missing.
+    """
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "listings")
     listings = {"companies": data.companies, "core_metrics": data.core_metrics}

@@ -2,7 +2,7 @@
 
 Each write goes to a new numbered folder, and counts once a small marker file stands beside its
 data. A write that stopped halfway has no marker and is never read. Nothing is deleted, so a reader
-that is under way keeps the version it started with. A table takes one writer at a time.
+that is under way keeps the version it started with. A table takes one job at a time.
 """
 
 import json
@@ -36,6 +36,7 @@ class Write:
 
     @classmethod
     def at(cls, folder: str) -> "Write":
+        """The write that a folder's name describes."""
         name = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])
         if name is None:
             raise ValueError(f"{folder} is not named NUMBER-MODE or NUMBER-MODE-LABEL")

@@ -1,3 +1,4 @@
+-- Assets, liabilities and equity side by side for each company and period.
 SELECT ticker, period,
        max(value) FILTER (line_item = 'Total Assets') AS assets,
        max(value) FILTER (line_item = 'Total Liabilities Net Minority Interest') AS liabilities,

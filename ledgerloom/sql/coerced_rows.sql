@@ -1,3 +1,4 @@
+-- Raw rows with their date and amount, each null where the text is none.
 SELECT statement_type, ticker, company_name, line_item,
        r.period AS period_text, r.value AS value_text,
        CASE WHEN regexp_matches(r.period, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND r.period[:4] <> '0000'

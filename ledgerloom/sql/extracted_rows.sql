@@ -1,3 +1,4 @@
+-- The cells of the newest responses, for the companies without an error.
 WITH responses AS $latest_responses,
 lines AS (
     SELECT statement_type, ticker, company_name, periods, unnest(matrix) AS line

@@ -1,3 +1,4 @@
+-- Each raw line item with its companies, and with all companies of its statement.
 WITH listings AS $listings,
 rosters AS (
     SELECT statement_type, list(DISTINCT ticker ORDER BY ticker) AS all_tickers

@@ -1,3 +1,4 @@
+-- Each registered company's newest response of each statement type.
 SELECT w.*, company_name
 FROM wide_statements w JOIN company_registry USING (ticker)
 WHERE statement_type IN $statement_types

@@ -1,3 +1,4 @@
+-- The last fetched value of each natural key in the feed.
 SELECT ticker, statement_type, line_item, period, value, fetched_at, update_id
 FROM fact_updates
 WHERE ticker IS NOT NULL AND statement_type IS NOT NULL AND line_item IS NOT NULL

@@ -1,3 +1,4 @@
+-- The profitability sheet for all companies.
 SELECT ticker, make_date(year(period), 1, 1) AS period_year, sum(value) AS value_sum,
        sum(value) FILTER (line_item = 'Total Revenue') AS revenue,
        sum(value) FILTER (line_item = 'Net Income') AS net_income,

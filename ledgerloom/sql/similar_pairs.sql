@@ -1,3 +1,4 @@
+-- Similar companies, found by comparing every two that share an item.
 WITH listings AS (
     SELECT ticker, statement_type, line_item, count(*) OVER (PARTITION BY ticker) AS n_items
     FROM (SELECT DISTINCT ticker, statement_type, line_item FROM financial_statements)

@@ -1,3 +1,4 @@
+-- The raw tickers that can become a company.
 SELECT ticker, min(company_name) AS company_name
 FROM $raw_rows r
 WHERE length(ticker) BETWEEN 1 AND 10 AND r.company_name <> ''

@@ -1,3 +1,4 @@
+-- Reported revenue, net income and net margin for each ticker and calendar year.
 SELECT ticker, year(period)::INT AS year,
        sum(value) FILTER (line_item = 'Total Revenue') AS revenue,
        sum(value) FILTER (line_item = 'Net Income') AS net_income,

@@ -65,6 +65,7 @@ class StreamJob:
 
 
 def batch_label(batch_id: int) -> str:
+    """The label by which a table recognises a micro-batch that is replayed."""
     return f"batch.{batch_id}"
 
 
@@ -88,6 +89,7 @@ class MergedTable:
         self._batches_per_compaction = batches_per_compaction
 
     def has_taken(self, label: str) -> bool:
+        """True if the batch with that label has been merged."""
         return self._table.has_taken(label)
 
     def merge(self, rows: DataFrame, label: str) -> None:

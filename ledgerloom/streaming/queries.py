@@ -19,7 +19,11 @@ def _folders(spark: SparkSession, data_dir: str, output_dir: str | None) -> tupl
 def stream_extract_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The long rows of every usable response that has landed."""
+    """The long rows of every usable response that has landed.
+
+    Unlike the batch extract it keeps every response, not just the newest, in a table per statement
+    type.
+    """
     data, folder = _folders(spark, data_dir, output_dir)
     return responses.extract_job(data.stream(RESPONSES), data.registry, folder).catch_up()
 
@@ -27,7 +31,10 @@ def stream_extract_statements(
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The provider's hourly error rate and number of empty answers."""
+    """The provider's hourly error rate and number of empty answers.
+
+    Hours are those in which the responses were fetched, in UTC, however late they arrive.
+    """
     data, folder = _folders(spark, data_dir, output_dir)
     return responses.fetch_health_job(data.stream(RESPONSES), folder).catch_up()
 
@@ -44,7 +51,10 @@ def stream_validate_updates(
 def stream_upsert_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The newest value that the feed has given for each fact."""
+    """The newest value that the feed has given for each fact.
+
+    An older fetch that arrives late replaces nothing, and neither does an update without a value.
+    """
     data, folder = _folders(spark, data_dir, output_dir)
     return facts.current_facts_job(data.stream(UPDATES), folder).catch_up()
 
@@ -76,6 +86,9 @@ def stream_statement_completion(
 def stream_fetch_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each company's fetch runs, with their size and their worst delivery delay."""
+    """Each company's fetch runs, with their size and their worst delivery delay.
+
+    A pause of more than 30 minutes ends a run, unless a late update fills it.
+    """
     data, folder = _folders(spark, data_dir, output_dir)
     return monitors.sessions_job(data.stream(UPDATES), folder).catch_up()

@@ -4,9 +4,9 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
 from ledgerloom.quality.screening import coerce_types
+from ledgerloom.query_index import all_queries
 from ledgerloom.reports.view import view_of
 from ledgerloom.schema import FACT_KEY, FILINGS, REVENUE
 from ledgerloom.sources.database import embedded_database

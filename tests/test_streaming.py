@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.catalog import all_queries, specification
+from ledgerloom.query_index import all_queries, specification
 from ledgerloom.schema import RESPONSES, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.stored_table import StoredTable
