@@ -59,7 +59,8 @@ def tiled_join(
     sizes = right.groupBy(*keys).count()
     largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
     if largest <= tile_rows:
-        return lookup(_spread(left, left.columns), right, keys, table_rows=total)
+        # Spreading by the columns themselves would be dropped as redundant after a distinct.
+        return lookup(_spread(left, [F.xxhash64(*left.columns)]), right, keys, table_rows=total)
     grid = _tile_counts(left, keys, tile_rows, "_rows").join(
         _tile_counts(right, keys, tile_rows, "_columns"), list(keys)
     )
@@ -83,7 +84,7 @@ def matching_pairs(
     return pairs.where(F.col("a")[identity] < F.col("b")[identity])
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _spread(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Use every shuffle partition ahead of a join that multiplies the rows.
 
     Adaptive execution sizes tasks by their input, and would give a small one to a single task.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.operators.constraints import field_violations, key_clashes, orphans
-from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.quality.screening import (
@@ -81,14 +80,13 @@ def restatements(raw: DataFrame, facts: DataFrame) -> DataFrame:
     Only statements that both have are compared, because a delivery covers just some companies and
     periods.
     """
-    delivered = pin(
+    delivered = (
         _keyed(raw)
         .groupBy(*FACT_KEY)
         .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
         .where(F.col("least").isNotNull())
     )
-    reported = facts.where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
-    stored = sift(reported, delivered, STATEMENT_KEY).candidates
+    stored = stored_counterparts(raw, facts.where(F.col("value").isNotNull()))
     is_conflict = F.col("least") != F.col("greatest")
     change = (
         F.when(is_conflict, "conflict")
@@ -96,12 +94,21 @@ def restatements(raw: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.col("least").isNull(), "removed")
         .when(F.col("least") != F.col("value"), "changed")
     )
-    in_both = delivered.select(*STATEMENT_KEY).distinct()
-    in_both = in_both.join(stored.select(*STATEMENT_KEY).distinct(), list(STATEMENT_KEY))
-    differences = delivered.join(stored, list(FACT_KEY), "full").select(
-        *FACT_KEY,
-        change.alias("change"),
-        F.col("value").alias("old_value"),
-        F.when(~is_conflict, F.col("least")).alias("new_value"),
+    details = {
+        "line_item": F.col("line_item"),
+        "change": change,
+        "old_value": F.col("value"),
+        "new_value": F.when(~is_conflict, F.col("least")),
+    }
+    lines = delivered.join(stored, list(FACT_KEY), "full").select(
+        *STATEMENT_KEY,
+        F.col("least").isNotNull().alias("is_delivered"),
+        F.col("value").isNotNull().alias("is_stored"),
+        *[F.when(change.isNotNull(), detail).alias(name) for name, detail in details.items()],
     )
-    return lookup(differences.dropna(subset="change"), in_both, STATEMENT_KEY, "left_semi")
+    # A statement's unchanged lines shrink to one row, which still shows that both sides have it.
+    lines = pin(lines.distinct())
+    is_shared = (F.bool_or("is_delivered") & F.bool_or("is_stored")).alias("is_shared")
+    shared = lines.groupBy(*STATEMENT_KEY).agg(is_shared).where("is_shared")
+    differences = lookup(lines.dropna(subset="change"), shared, STATEMENT_KEY, "left_semi")
+    return differences.select(*FACT_KEY, "change", "old_value", "new_value")

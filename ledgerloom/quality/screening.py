@@ -113,22 +113,23 @@ def settle_facts(screened: DataFrame) -> DataFrame:
     """Merge the accepted rows of each natural key into one fact, counting them as ``n_rows``.
 
     If their values differ, none can be trusted and the verdict becomes ``conflicting_values``. All
-    other rows shrink to one count per statement type and verdict before the shuffle.
+    other rows shrink to one count per statement type and verdict before the shuffle. Their verdict
+    stands in for the line item, so that a later join on the natural key needs no second shuffle.
     """
-    key = [
-        name if name == "statement_type" else F.when(is_accepted(), F.col(name)).alias(name)
-        for name in FACT_KEY
-    ]
-    conflicts = is_accepted() & (F.col("value") != F.col("greatest_value"))
+    stand_ins = {"ticker": None, "line_item": F.col("verdict"), "period": None}
+    key = {
+        name: F.when(is_accepted(), F.col(name)).otherwise(stand_in)
+        for name, stand_in in stand_ins.items()
+    }
+    verdict = (
+        F.when(F.col("period").isNull(), F.col("line_item"))
+        .when(F.min("value") != F.max("value"), CONFLICTING_VALUES)
+        .otherwise(ACCEPTED)
+    )
     return (
-        screened.groupBy(*key, "verdict")
-        .agg(
-            F.min("value").alias("value"),
-            F.max("value").alias("greatest_value"),
-            F.count("*").alias("n_rows"),
-        )
-        .withColumn("verdict", F.when(conflicts, CONFLICTING_VALUES).otherwise(F.col("verdict")))
-        .drop("greatest_value")
+        screened.withColumns(key)
+        .groupBy(*FACT_KEY)
+        .agg(verdict.alias("verdict"), F.min("value").alias("value"), F.count("*").alias("n_rows"))
     )
 
 

@@ -87,8 +87,8 @@ def test_checking_a_small_delivery_does_not_shuffle_the_warehouse(spark, largest
 
 
 def test_a_join_that_multiplies_a_small_input_uses_every_partition(spark):
-    left, right = (spark.range(500).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
-    joined = tiled_join(left.distinct(), right, ["key"])
+    rows = spark.range(500).selectExpr("id % 2 AS key", "xxhash64(id) AS a")
+    joined = tiled_join(rows.distinct(), rows.withColumnRenamed("a", "b"), ["key"])
     assert joined.select(F.spark_partition_id()).distinct().count() == 8
 
 
