@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.schema import TOTAL
+
 _TRILLION = 10**12
 
 
@@ -14,10 +16,12 @@ def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
     """Divide non-negative decimals to the nearest whole number, halves going up.
 
     A plain division is first rounded to six places, which can turn 0.4999999 into a half.
+    Multiplying back is exact, and shows when that has happened.
     """
-    remainder = dividend % divisor
-    whole = ((dividend - remainder) / divisor).cast("decimal(32,0)")
-    return whole + (remainder * 2 >= divisor).cast("int")
+    rounded = F.round(dividend / divisor)
+    # Without the cast, Spark would drop the dividend's fraction to compare it with a whole number.
+    is_one_too_many = ((2 * rounded - 1) * divisor).cast(TOTAL) > 2 * dividend
+    return rounded - is_one_too_many.cast("int")
 
 
 def format_trillions(amount: Column) -> Column:

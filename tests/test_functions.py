@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -80,6 +81,16 @@ def test_percent():
     assert evaluate(format_percent, cases, "decimal(38,6)") == list(cases.values())
 
 
+def test_percent_rounds_exactly_on_either_side_of_a_half():
+    draw, cases = random.Random(6), {}
+    for _ in range(300):
+        tenths, unit = draw.randrange(1, 20_000), draw.randrange(1, 10 ** draw.randint(1, 17))
+        for nudge, shown in ((-1, tenths), (0, tenths + 1), (1, tenths + 1)):
+            part = (2 * tenths + 1) * unit + Decimal(nudge).scaleb(-6)
+            cases[part, 2_000 * unit] = f"{shown // 10}.{shown % 10}%"
+    assert evaluate(format_percent, cases, "decimal(38,6)") == list(cases.values())
+
+
 def test_terms_match_literally_in_any_case():
     found = evaluate(lambda name: terms_in(name, ["net income", "a.c"]), ["NET Income A.C", "abc"])
     assert found == [["net income", "a.c"], []]
