@@ -56,11 +56,11 @@ class Coverage:
         self._raw = raw
         self.listings = keep(_named_rows(raw).select(*ITEM_KEY, "ticker").distinct())
         self.companies = self.listings.select("statement_type", "ticker").distinct()
-        self.items = keep(self._classify())
+        counts = self.listings.groupBy(*ITEM_KEY).agg(F.count("*").alias("n_companies"))
+        self.items = keep(self._classify(counts))
 
-    def _classify(self) -> DataFrame:
+    def _classify(self, items: DataFrame) -> DataFrame:
         totals = self.companies.groupBy("statement_type").agg(F.count("*").alias("n_total"))
-        items = self.listings.groupBy(*ITEM_KEY).agg(F.count("*").alias("n_companies"))
         return _with_statement_totals(items, totals).withColumn(
             "is_universal", F.col("n_companies") == F.col("n_total")
         )
@@ -71,9 +71,9 @@ class Coverage:
         A universal item's list is as long as the company table. Where that is too long for one
         row, use ``items`` and ``listings``, which hold the same without lists.
         """
-        return self.items.join(_ticker_lists(self.listings), list(ITEM_KEY)).select(
-            *ITEM_KEY, "n_companies", "tickers", "is_universal"
-        )
+        n_companies = F.size("tickers").cast("bigint")
+        lists = _ticker_lists(self.listings).withColumn("n_companies", n_companies)
+        return self._classify(lists).select(*ITEM_KEY, "n_companies", "tickers", "is_universal")
 
     def profile(self) -> DataFrame:
         """Per statement: its rows, its companies, and its universal and partial items."""

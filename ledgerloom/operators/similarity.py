@@ -7,8 +7,8 @@ a signature are compared. See Arasu et al., "Efficient Exact Set-Similarity Join
 
 Such a signature spans a quarter of a chunk, so it stays selective when every single element is
 common, which is where prefix filters degrade to comparing everything. Chance meetings still grow
-with the square of the number of sets, so many sets get wider signatures: three parts of nine, four
-of ten, and so on. No set is ever held in one row.
+with the square of the number of sets, so many sets get wider signatures: three parts of nine, or
+four of ten. No set is ever held in one row.
 """
 
 from bisect import bisect_left
@@ -23,8 +23,8 @@ from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
 from ledgerloom.runtime.scratch import pin
 
 _DIFFERING_PARTS = 6
-# Signatures get one part wider above each of these numbers of sets.
-_WIDER_ABOVE = (10**5, 10**6, 10**7, 10**8)
+# One part more about triples the signatures, which pays only above each of these numbers of sets.
+_WIDER_ABOVE = (10**7, 10**9)
 _MAX_LEVELS = 64
 # When grouping, the sets under a signature that more than this many share first meet in cells.
 CROWD_SIZE = 32

@@ -13,11 +13,12 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import unpivot_columns
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import SERIES_KEY, STATEMENT_KEY
-from ledgerloom.sources.files import is_parquet
+from ledgerloom.sources.files import Location, is_parquet
 from ledgerloom.sources.headed_csv import CSV_DIALECT, field, read_records
 
 FACTS_PER_FILE = 5_000_000
 _FEW_FACTS = 10_000
+_BYTES_PER_READ_TASK = 128 * 1024**2
 
 
 def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,11 +34,15 @@ def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    records = read_records(spark, path, SERIES_KEY)
+    cores = spark.sparkContext.defaultParallelism
+    if Location(spark, path).size() < cores * _BYTES_PER_READ_TASK:
+        # Spark packs the largest files together. With one task per core, all would wait for that.
+        records = records.repartition(cores, "fields")
     keys = {name: F.coalesce(field(name), F.lit("")) for name in SERIES_KEY}
     cells = F.inline(F.arrays_zip("header", "fields")).alias("heading", "value_text")
     return (
-        read_records(spark, path, SERIES_KEY)
-        .withColumns(keys)
+        records.withColumns(keys)
         .select(*SERIES_KEY, cells)
         .withColumn("period", parse_period(F.col("heading")))
     )
