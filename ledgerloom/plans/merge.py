@@ -3,6 +3,8 @@
 A merge writes a new version of its table. The previous one stays current until that is complete.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +43,15 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     table ``rejected_updates``. Facts that no update can concern are copied without a shuffle.
     """
     screened = screening.screen_updates(updates, warehouse.companies)
-    _quarantine_updates(warehouse, screened.where(is_rejected()))
-
-    winners = pin(_winning_updates(screened))
-    touched, untouched = sift(warehouse.facts, winners, FACT_KEY)
-    merged = _apply_updates(touched, winners, warehouse.last_fact_id())
+    ready = run_together(
+        {
+            "quarantine": partial(_quarantine_updates, warehouse, screened.where(is_rejected())),
+            "winners": partial(pin, _winning_updates(screened)),
+            "last_id": warehouse.last_fact_id,
+        }
+    )
+    touched, untouched = sift(warehouse.facts, ready["winners"], FACT_KEY)
+    merged = _apply_updates(touched, ready["winners"], ready["last_id"])
     copied = untouched.withColumn("action", F.lit("unchanged"))
     return warehouse.stored(FACTS).replace(copied.unionByName(in_storage_order(merged, "action")))
 
