@@ -53,11 +53,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file, which appears under its name only once it is complete."""
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):
