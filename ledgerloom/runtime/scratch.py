@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def is_local(spark: SparkSession) -> bool:
     """True if all tasks run inside the session's own process."""
@@ -37,3 +39,13 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder as Parquet, and read them back.
+
+    Like :func:`pin` this cuts lineage, but later steps read only the columns that they need.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
