@@ -5,7 +5,7 @@ Each stage takes all that the one before it kept. All but the last return rows o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.frames import staged, word_count
+from ledgerloom.llm.frames import word_count
 from ledgerloom.llm.jaccard_join import drop_near_duplicates
 from ledgerloom.llm.language_id import train_languages
 from ledgerloom.llm.mixing import mix_sources, take_copies
@@ -13,6 +13,7 @@ from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_table
 from ledgerloom.llm.toxicity import TOXIC_FROM, train_toxicity
 from ledgerloom.llm.training import is_held_out
+from ledgerloom.runtime.scratch import staged
 
 # A text is in no known language unless one is likelier than all others together, and codes it in
 # fewer bits than its plain bytes take.
