@@ -28,8 +28,10 @@ from ledgerloom.llm.html_lines import Line, Mark, visible_lines
 from ledgerloom.llm.tasks import ship_library
 from ledgerloom.llm.url_filter import host_of, path_of
 
-# A neighbour that shares more than this of a page's content is a copy, and no guide to a template.
+# A neighbour is a copy, and no guide to the template, if it shares more than this of a page's
+# content, among that the longest line, and if that line is as long as an article's paragraph.
 COPY_SHARE = 0.8
+PARAGRAPH_CHARS = 100
 
 _PAGES_PER_BATCH = 500
 _ROUTED = pa.schema(
@@ -202,22 +204,27 @@ def _extract(page: _Page, adjacent: list[_Page]) -> dict:
     }
 
 
-def _nearest(page: _Page, adjacent: list[_Page], content: set[int]) -> tuple[_Page | None, set[int]]:
+def _nearest(
+    page: _Page, adjacent: list[_Page], content: set[int]
+) -> tuple[_Page | None, set[int]]:
     """The nearest page of the same host that is no copy, and the lines shared with it."""
-
-    def characters(places: set[int]) -> int:
-        return sum(len(page.lines[place].text) for place in places)
-
     on_host = [other for other in adjacent if page.host and other.host == page.host]
     texts = [line.text for line in page.lines]
-    longest = max(sorted(content), key=lambda place: len(texts[place]), default=None)
     for other in sorted(on_host, key=lambda other: -len(commonprefix([page.key, other.key]))):
         shared = set(common_subsequence(texts, [line.text for line in other.lines]))
-        if longest not in shared or characters(shared & content) <= COPY_SHARE * characters(content):
+        if not _is_copy({place: len(texts[place]) for place in sorted(content)}, shared):
             return other, shared
     return None, set()
 
 
+def _is_copy(lengths: dict[int, int], shared: set[int]) -> bool:
+    if lengths.keys() <= shared:
+        return True
+    longest = max(lengths, key=lengths.get)
+    share = sum(lengths.get(place, 0) for place in shared) / sum(lengths.values())
+    return share > COPY_SHARE and longest in shared and lengths[longest] >= PARAGRAPH_CHARS
+
+
 def _content(lines: list[Line]) -> set[int]:
     """The lines that the markup doesn't rule out: those of the article, if it names one."""
     plain = {place for place, line in enumerate(lines) if not line.marks & Mark.FURNITURE}
