@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.runtime.scratch import scratch_folder
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,13 +48,3 @@ def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
     )
     lot = F.sequence(number, F.least(last, F.col(number) + _COPIES_PER_ROW - 1))
     return lots.repartition(shuffle_partitions(rows)).withColumn(number, F.explode(lot))
-
-
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    Like a checkpoint this cuts lineage, but later steps read only the columns that they need.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("parquet.block.size", 16 * 2**20).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

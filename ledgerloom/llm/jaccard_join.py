@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.bundles import NODE, PACKED, Bundle, summarise_links
-from ledgerloom.llm.frames import boxed, repeated, staged, unboxed
+from ledgerloom.llm.frames import boxed, repeated, unboxed
 from ledgerloom.llm.overlap_join import OVERLAP, overlapping_pairs
 from ledgerloom.llm.shingles import shared_shingles
 from ledgerloom.llm.tasks import distinct
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
-from ledgerloom.runtime.scratch import pin
+from ledgerloom.runtime.scratch import pin, staged
 
 # A bundle has about this many sets and this many shingles at most.
 BUNDLE_SETS = 512

@@ -47,9 +47,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = Non
     rules = literal_rows(spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES)
     blocked = spark.read.parquet(blocklist) if blocklist else None
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules, blocked).select(
-        "page_id", "host", "path", "rule", "verdict", "canonical_url"
-    )
+    return judge_urls(pages, rules, blocked).select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
