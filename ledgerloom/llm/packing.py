@@ -1,8 +1,8 @@
 """Pack documents into training sequences of several permitted lengths, by best fit decreasing.
 
-See Kang and Park, "Algorithms for the Variable Sized Bin Packing Problem" (2003). Pieces are dealt at
-random into shards of bounded size, and each shard is packed by one task. Every shard has the same
-mix of lengths as the corpus, so little is lost against packing all at once.
+See Kang and Park, "Algorithms for the Variable Sized Bin Packing Problem" (2003). Pieces are dealt
+at random into shards of bounded size, and each shard is packed by one task. Every shard has the
+same mix of lengths as the corpus, so little is lost against packing all at once.
 """
 
 import math
@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import repeated
 from ledgerloom.llm.tasks import ship_library
+from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.scratch import pin
 
 SHARD_PIECES = 10_000
 
+_ID_BYTES = 4
+
 
 def step_cost(capacity: int) -> float:
     """What training on a sequence costs: a fixed part, its tokens, and attention between them."""
@@ -76,9 +79,9 @@ def pack_documents(
     piece is a row: ``n_tokens`` from ``doc_offset`` of the document ``doc_id`` lie at ``offset`` in
     the sequence ``sequence_id``, which has room for ``capacity``.
 
-    Rows with the same id and length are all packed, and numbered by ``copy``; null is an id like any
-    other. A row whose length is null or not positive gets one empty piece without a sequence. Ties
-    are broken by a hash, so the result depends only on the rows. Other columns are ignored.
+    Rows with the same id and length are all packed, and numbered by ``copy``; null is an id like
+    any other. A row whose length is null or not positive gets one empty piece without a sequence.
+    Ties are broken by a hash, so the result depends only on the rows. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one capacity is needed, and each must be positive")
@@ -108,6 +111,27 @@ def pack_documents(
     )
 
 
+def fill_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences that :func:`pack_documents` planned, each padded to its capacity.
+
+    ``tokens`` has one row per ``doc_id`` with its ``ids`` as little-endian uint32, as a token store
+    reads them. Returns ``sequence_id``, ``capacity``, ``ids`` in that form, and the ``offsets`` at
+    which its pieces begin, across which attention should be masked.
+    """
+    cut = F.substr("ids", _ID_BYTES * F.col("doc_offset") + 1, _ID_BYTES * F.col("n_tokens"))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    length = (_ID_BYTES * F.col("capacity")).cast("int")
+    padded = F.rpad(joined, length, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    placed = pieces.where(F.col("sequence_id").isNotNull())
+    return (
+        lookup(placed, tokens.select("doc_id", "ids"), ["doc_id"], null_safe=True)
+        .select("sequence_id", "capacity", F.struct("offset", cut.alias("ids")).alias("part"))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .select("sequence_id", "capacity", padded.alias("ids"), F.expr("parts.offset AS offsets"))
+    )
+
+
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float], n_shards: int) -> pa.Table:
     shard = shard.sort_by([("n_tokens", "descending"), ("ticket", "ascending")])
     lengths = [length for length in shard["n_tokens"].to_pylist() if length]

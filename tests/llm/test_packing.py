@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.packing import DEFAULT_COSTS, best_fit, pack_documents
+from ledgerloom.llm.packing import DEFAULT_COSTS, best_fit, fill_sequences, pack_documents
 from tests.llm.corpus import with_clashes
 from tests.support import bag, frame
 
@@ -50,6 +51,15 @@ def test_odd_rows_each_get_a_result():
     assert pack_documents(frame([], DOCS), F.col("n")).collect() == []
 
 
+def test_sequences_are_filled_with_their_pieces_and_padded():
+    texts = {1: [11, 12, 13, 14, 15], 2: [21, 22], 3: []}
+    rows = [(doc_id, len(ids), np.array(ids, "<u4").tobytes()) for doc_id, ids in texts.items()]
+    tokens = frame(rows, f"{DOCS}, ids binary")
+    filled = fill_sequences(pack_documents(tokens, F.col("n"), {4: 1}), tokens, pad_id=70_000)
+    sequences = [(list(np.frombuffer(row.ids, "<u4")), row.offsets) for row in filled.collect()]
+    assert sorted(sequences) == [([11, 12, 13, 14], [0]), ([21, 22, 15, 70_000], [0, 2])]
+
+
 def test_a_capacity_is_needed():
     with pytest.raises(ValueError, match="capacity"):
         pack_documents(frame([], DOCS), F.col("n"), {})
