@@ -18,6 +18,7 @@ from ledgerloom.llm.training import is_held_out
 from ledgerloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.runtime.scratch import pin, scratch_folder
+from ledgerloom.sources.files import Location
 
 # Host, start of the path, and verdict.
 URL_RULES = (
@@ -33,10 +34,20 @@ MIX_BUDGET = 1.5
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<name>.parquet`` of a data folder.
+
+    A few small files would leave most cores idle, so their rows are dealt out first.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    is_lumpy = len(rows.inputFiles()) < cores
+    if is_lumpy and Location(spark, path).size() < cores * _SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
@@ -44,7 +55,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = Non
 
     ``blocklist`` is the path of a Parquet table of further URLs to block where no rule fits.
     """
-    rules = literal_rows(spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES)
+    rules = literal_rows(
+        spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES
+    )
     blocked = spark.read.parquet(blocklist) if blocklist else None
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules, blocked).select("page_id", "host", "path", "rule", "verdict")
@@ -56,7 +69,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find the exact nearest neighbours of every hundredth embedding, by the signs of its numbers."""
+    """Find the exact nearest neighbours of every hundredth embedding, by their sign bits."""
     codes = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), sign_code("embedding").alias("code")
     )
@@ -64,7 +77,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share nine tenths of their three-word shingles, or a chain of such."""
+    """Group the documents that are linked by nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return similar_documents(docs, shingle_words=3, threshold=0.9)
 
