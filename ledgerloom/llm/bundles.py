@@ -1,4 +1,4 @@
-"""Sets that are much alike, packed as one bit matrix, and the exact links between two such packs."""
+"""Sets that are much alike, packed as one bit matrix, and the exact links between two packs."""
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -47,7 +47,7 @@ class Bundle(NamedTuple):
         return {name: values.tobytes() for name, values in self._asdict().items()}
 
     def links_with(self, other: "Bundle", threshold: Fraction) -> np.ndarray:
-        """True where the Jaccard similarity of our member (row) and theirs reaches the threshold."""
+        """True where the similarity of our member (row) and theirs reaches the threshold."""
         _, ours, theirs = np.intersect1d(self.tokens, other.tokens, True, return_indices=True)
         common = np.zeros((len(self.members), len(other.members)), np.int64)
         for start in range(0, len(ours), _TOKENS_PER_PRODUCT):

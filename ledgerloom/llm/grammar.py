@@ -1,8 +1,8 @@
 """Re-Pair: compress a sequence of ids into a grammar that can be decoded from any position.
 
-See Larsson and Moffat, "Off-Line Dictionary-Based Compression" (2000). The original replaces the one
-most frequent pair at a time. Here each pass replaces all pairs of about the top frequency, with the
-more frequent one winning where two overlap, so a few passes over arrays do the work.
+See Larsson and Moffat, "Off-Line Dictionary-Based Compression" (2000). The original replaces the
+one most frequent pair at a time. Here each pass replaces all pairs of about the top frequency, with
+the more frequent one winning where two overlap, so a few passes over arrays do the work.
 """
 
 from dataclasses import dataclass
@@ -54,7 +54,7 @@ class Grammar:
         return cls(alphabet, rules, lengths[len(alphabet) :], sequence)
 
     def decode(self, start: int = 0, end: int | None = None) -> np.ndarray:
-        """The ids from ``start`` up to ``end``. Only the symbols that reach into them are expanded."""
+        """The ids from ``start`` up to ``end``. Only symbols that reach into them are expanded."""
         lengths = np.concatenate([np.ones(len(self.alphabet), np.int64), self.rule_lengths])
         lefts, rights = self.rules.T.astype(np.int64, order="C")
         symbols = self.sequence.astype(np.int64)
@@ -133,7 +133,8 @@ def _occurrences(
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Each pair's place among the frequent ones, or more than any place if it has none.
 
-    The lookup is a hash table without probing. The rarer of two that collide waits for a later pass.
+    The lookup is a hash table without probing. The rarer of two that collide waits for a later
+    pass.
     """
     word = pairs.dtype.type
     slot_bits = (16 * len(frequent) + 1).bit_length()

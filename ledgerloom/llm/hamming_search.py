@@ -1,9 +1,10 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-See Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing" (2014).
-Codes are cut into m segments, and each segment keys one hash table. Two codes that differ in fewer
-than m * (r + 1) bits differ in at most r bits of some segment. So once all keys within r bits have
-been probed, a query whose kth distance is below that bound has provably found its neighbours.
+See Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing"
+(2014). Codes are cut into m segments, and each segment keys one hash table. Two codes that differ
+in fewer than m * (r + 1) bits differ in at most r bits of some segment. So once all keys within r
+bits have been probed, a query whose kth distance is below that bound has provably found its
+neighbours.
 
 Each radius is one equi-join of the open queries' probes with the tables, which are spread over the
 cluster by key. A query meets only the rows in the buckets that it probes.

@@ -95,7 +95,9 @@ def similar_documents(
     return repeated(results, "n_rows", "repeat").drop("n_rows", "repeat")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep the document with the least id of each component of :func:`similar_documents`.
 
     All columns are kept. Rows without an id all stay. If a linked id stands in several rows, only

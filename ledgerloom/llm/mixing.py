@@ -42,7 +42,8 @@ def mix_sources(
 
     The sources share ``budget`` times the corpus's total ``size`` by their ``weights``. These are
     given by name, where a missing name weighs 0, or as a pattern that repeats over the sources in
-    code point order. No target exceeds ``max_copies`` times its source; the excess goes to the rest.
+    code point order. No target exceeds ``max_copies`` times its source; the excess goes to the
+    rest.
 
     The tilt moves long documents furthest, since they close the gap with the fewest changes. With
     ``keep_lengths`` entropy is measured over tokens instead, and a source's documents get one rate.
@@ -74,7 +75,9 @@ def mix_sources(
         .otherwise(_rate(F.col("tilt") * exposure, max_copies))
     )
     rated = _with_sources(units, sources).select(
-        *_KEY, "tokens", "source_size", "target", rate.alias("rate"), ticket.alias("ticket"), "shards"
+        *_KEY, "tokens", "source_size", "target", rate.alias("rate"), ticket.alias(
+            "ticket"
+        ), "shards"
     )
     rounded = rated.groupBy("source", F.pmod("ticket", "shards")).applyInArrow(
         _round_shard, f"{rated.schema.toNullable().toDDL()}, copies bigint"

@@ -51,7 +51,7 @@ class Rule(NamedTuple):
     from_words: int = 0
 
     def is_broken(self, counts: Column) -> Column:
-        """Compared by multiplying out, so that a ratio right on its bound passes, as does 0 of 0."""
+        """Compared by multiplying out, so that a ratio on its bound passes, as does 0 of 0."""
 
         def excess(bound: float) -> Column:
             ratio = Fraction(str(bound))

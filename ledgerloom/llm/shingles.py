@@ -88,7 +88,9 @@ def shared_shingles(docs: DataFrame, width: int, min_share: Fraction) -> DataFra
     row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
     corpus_bytes = docs.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     n_blocks = max(shuffle_partitions(docs), math.ceil(corpus_bytes / BLOCK_BYTES))
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").cast("binary").alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), text_of("text").cast("binary").alias("text")
+    )
     # Repeated rows would all fall into one block, so each task sends them once, with their count.
     blocks = (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))

@@ -1,6 +1,7 @@
 """A corpus as one stream of token ids, stored as grammar-compressed shards.
 
-A store is a folder with two Parquet tables, so Spark's commit protocol makes retried tasks harmless.
+A store is a folder with two Parquet tables, so Spark's commit protocol makes retried tasks
+harmless.
 
 ``shards`` has a row for each run of consecutive documents: their ids and lengths, and the
 :class:`~ledgerloom.llm.grammar.Grammar` of their tokens. A shard knows its ``offset`` only within
@@ -78,7 +79,7 @@ class TokenStore:
         return self._spark.read.schema(SHARDS).parquet(self._shards_path)
 
     def read(self, doc_ids: range | None = None) -> DataFrame:
-        """``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32.
+        """``doc_id``, ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32.
 
         With a range of ``doc_ids``, the scan skips other shards, and only those documents' part of
         the grammar is expanded.
@@ -112,7 +113,9 @@ def _encode(
                 offset += len(ids)
 
 
-def _shard(docs: pa.RecordBatch, lengths: np.ndarray, ids: np.ndarray, offset: int) -> pa.RecordBatch:
+def _shard(
+    docs: pa.RecordBatch, lengths: np.ndarray, ids: np.ndarray, offset: int
+) -> pa.RecordBatch:
     known = docs["doc_id"].drop_null().to_pylist() or [None]
     numbers = {
         "part": docs["part"][0].as_py(),

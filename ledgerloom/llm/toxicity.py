@@ -1,11 +1,12 @@
 """Score toxicity with subword embeddings that are averaged and fed to a linear softmax.
 
-See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). A text is the bag of the
-character n-grams of its words, so a misspelt word shares most of its vectors with the right one.
+See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). A text is the bag of
+the character n-grams of its words, so a misspelt word shares most of its vectors with the right
+one.
 
 Executors count in how many documents of each label a subword occurs, and those that tell the labels
-apart best get a vector. All others count as zero vectors. That keeps the model from learning a small
-sample by heart, and its training matrix within a fixed size however long the texts are.
+apart best get a vector. All others count as zero vectors. That keeps the model from learning a
+small sample by heart, and its training matrix within a fixed size however long the texts are.
 """
 
 import sys
@@ -77,7 +78,7 @@ class ToxicityModel:
             split = pc.ascii_split_whitespace(texts[start:end])
             words = split.flatten().dictionary_encode()
             owners, buckets = subwords(words.dictionary)
-            text_of_word, kinds = np.asarray(split.value_parent_indices()), np.asarray(words.indices)
+            text_of_word, kinds = split.value_parent_indices().to_numpy(), words.indices.to_numpy()
             total, count = (
                 np.bincount(text_of_word, per_word[kinds], end - start)
                 for per_word in (

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\N{NO-BREAK SPACE}b \x1cc\x85d", "商 \N{BANK} É\0"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n\x0b\x0c",
+    "one",
+    "a\N{NO-BREAK SPACE}b \x1cc\x85d",
+    "商 \N{BANK} É\0",
+]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -53,7 +53,9 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts):
     texts = [*texts, "abcdefgh12345678", "12345678abcdefgh", "a", "a\0", "w" * 9_999, "w" * 10_000]
     hashed = [set(hashes) for hashes in shingle_sets([(t or "").encode() for t in texts], 3)]
     plain = [shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize(
@@ -70,14 +72,17 @@ def test_the_overlap_join_gives_the_same_pairs_at_any_boundary(boundary):
     sets = [draw.sample(range(30), draw.randint(0, 9)) for _ in range(60)]
     rows = [({"id": n}, tokens) for n, tokens in enumerate(sets)]
     rows = frame(rows, "label struct<id: bigint>, tokens array<bigint>")
-    assert bag(overlapping_pairs(rows, F.lit(True), boundary).select(F.sort_array(F.array("a.id", "b.id")))) == bag(
+    pairs = overlapping_pairs(rows, F.lit(True), boundary)
+    assert bag(pairs.select(F.sort_array(F.array("a.id", "b.id")))) == bag(
         [([a, b],) for a, b in combinations(range(60), 2) if len({*sets[a]} & {*sets[b]}) >= 2]
     )
 
 
 def test_the_boundary_rises_with_the_length_of_the_inverted_lists():
     def boundary(list_length):
-        return cheapest_boundary((size, 10, 10 * size * list_length) for size in (3, 10, 100, 1_000))
+        return cheapest_boundary(
+            (size, 10, 10 * size * list_length) for size in (3, 10, 100, 1_000)
+        )
 
     assert [boundary(length) for length in (1, 2, 10, 100)] == [0, 3, 10, 100]
 

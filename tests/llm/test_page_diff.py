@@ -28,7 +28,9 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
     def longest(i, j):
         if i == len(left) or j == len(right):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j]))
+        return max(
+            longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j])
+        )
 
     places, rest = common_subsequence(left, right), iter(right)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -89,6 +91,10 @@ def test_odd_rows_each_get_a_result():
     pages = [(1, None, None), (None, "junk", ""), *[(3, "http://a.test/", "<p>Twice")] * 2, long]
     extracted = extract_main_text(with_clashes(frame(pages, PAGES), "text key lines range"))
     assert bag(extracted.select("page_id", "url", "text")) == bag(
-        [(*page[:2], text) for page, text in zip(pages, ["", "", "Twice", "Twice", "\n".join(lines)])]
+        [
+            (*page[:2], text) for page, text in zip(
+                pages, ["", "", "Twice", "Twice", "\n".join(lines)]
+            )
+        ]
     )
     assert extract_main_text(frame([], PAGES)).collect() == []

@@ -11,7 +11,9 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = {
+        n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)
 

@@ -120,7 +120,8 @@ def test_the_mix_takes_each_source_near_its_target(beside):
 
 
 def test_all_words_are_packed(beside):
-    docs = beside(queries.packed_sequences).groupby("doc_id").agg({"n_tokens": "sum", "text": "first"})
+    pieces = beside(queries.packed_sequences)
+    docs = pieces.groupby("doc_id").agg({"n_tokens": "sum", "text": "first"})
     assert list(docs.n_tokens) == [len(words_of(text)) + 1 for text in docs.text]
 
 

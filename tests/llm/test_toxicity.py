@@ -24,7 +24,9 @@ def model():
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
     odd_labels = [(0, 0), (5, None), (6, 7), (None, 1), (9_999, 1), (300, 0), (301, 0)]
     docs = with_clashes(documents(texts + ODD_TEXTS), "label toxic score")
-    return train_toxicity(docs.union(docs), with_clashes(frame(labels * 2 + odd_labels, LABELS), "text"))
+    return train_toxicity(
+        docs.union(docs), with_clashes(frame(labels * 2 + odd_labels, LABELS), "text")
+    )
 
 
 def test_subwords_are_the_character_n_grams_of_each_word():

@@ -17,7 +17,12 @@ RULES = [
     (None, "/", "block"),
     ("net", "/", "perhaps"),
 ]
-LISTED = ["http://WWW.spam.test:80/offer/?b=2&a=1&utm_source=x#top", "https://a.org/x", "junk", None]
+LISTED = [
+    "http://WWW.spam.test:80/offer/?b=2&a=1&utm_source=x#top",
+    "https://a.org/x",
+    "junk",
+    None,
+]
 CASES = {
     "https://example.org/es/1?x#y": ("example.org", "/es/1", "example.org/es/", "block"),
     "http://M.EXAMPLE.org/es/": ("m.example.org", "/es/", "example.org/es/", "block"),
@@ -41,7 +46,9 @@ CASES = {
 
 
 def test_rules_and_listed_urls_decide_for_every_row():
-    pages = with_clashes(frame([(url,) for url in CASES] * 2, "url string"), "host hits keys verdict")
+    pages = with_clashes(
+        frame([(url,) for url in CASES] * 2, "url string"), "host hits keys verdict"
+    )
     listed = frame([(url,) for url in LISTED], "url string")
     judged = judge_urls(pages, frame(RULES, RULE_COLUMNS), listed)
     assert bag(judged.select("url", "host", "path", "rule", "verdict", "hits")) == bag(
@@ -70,4 +77,6 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
 def test_empty_tables():
     no_rules = frame([], RULE_COLUMNS)
     assert judge_urls(frame([], "url string"), frame(RULES, RULE_COLUMNS)).collect() == []
-    assert judge_urls(frame([("http://a.org/",)], "url string"), no_rules).first().verdict == "allow"
+    assert judge_urls(
+        frame([("http://a.org/",)], "url string"), no_rules
+    ).first().verdict == "allow"
