@@ -30,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those in none of the corpus's labelled languages."""
     guess = train_languages(docs.where(~is_held_out())).identify("text")
-    return docs.where((guess.score >= MIN_LANGUAGE_SCORE) & (guess.bits_per_byte < MAX_BITS_PER_BYTE))
+    is_known = (guess.score >= MIN_LANGUAGE_SCORE) & (guess.bits_per_byte < MAX_BITS_PER_BYTE)
+    return docs.where(is_known)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
