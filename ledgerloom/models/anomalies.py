@@ -2,23 +2,27 @@
 
 A figure is surprising if it is far from the company's own figures in the nearest periods, or if
 its share of revenue or assets is far from what is usual in its sector. Both distances are taken on
-a log scale, and divided by their usual spread for that item and sector.
+a log scale, and divided by their usual spread for that item and sector. A logarithm sees neither
+signs nor zeros, so a third distance tells how rare those are for the item and for the company.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.ratios import common_size
-from ledgerloom.functions.measures import magnitude
+from ledgerloom.functions.measures import clip, magnitude, ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_KEY
 
-# An item with fewer figures in its sector has no norm, and is judged by its own history alone.
-MIN_PEER_FIGURES = 20
+# A sector's norm is drawn towards the market's, and that towards a default, as by so many figures.
+PRIOR_FIGURES = 10
 
+_PEERS = ("sector", *ITEM_KEY)
+_SIGNS = (-1, 0, 1)
 _DEFAULT_JUMP_SPREAD = 0.4
+_DEFAULT_SHARE_SPREAD = 1.0
 _MIN_SPREAD = 0.2
 # A figure that jumps this far is left out of its sector's norm, so that it can't hide itself.
 _WILD_JUMP = 1.5
@@ -30,28 +34,17 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
     The score is that figure's distance, less what the farthest of so many ordinary figures would
     have. A statement doesn't rank high merely for being long.
     """
-    peers = ["sector", *ITEM_KEY]
     figures = pin(_figures_in_context(facts, companies))
-    norms = pin(
-        figures.where(F.zeroifnull("jump") < _WILD_JUMP)
-        .groupBy(*peers)
-        .agg(
-            F.count("*").alias("n_peer_figures"),
-            F.avg("log_share").alias("usual_share"),
-            F.stddev("log_share").alias("share_spread"),
-            F.sqrt(F.avg(F.col("jump") ** 2)).alias("jump_spread"),
-        )
-        .where(F.col("n_peer_figures") >= MIN_PEER_FIGURES)
-    )
-    jump_spread = F.coalesce("jump_spread", F.lit(_DEFAULT_JUMP_SPREAD))
+    norms = pin(_norms(figures))
     off_norm = F.abs(F.col("log_share") - F.col("usual_share"))
     distances = {
-        "history_distance": F.col("jump") / F.greatest(jump_spread, F.lit(_MIN_SPREAD)),
+        "history_distance": F.col("jump") / F.greatest("jump_spread", F.lit(_MIN_SPREAD)),
         "sector_distance": off_norm / F.greatest("share_spread", F.lit(_MIN_SPREAD)),
+        "sign_distance": _sign_distance(),
     }
-    distance = F.hypot(*[F.zeroifnull(name) for name in distances]).alias("distance")
+    distance = F.sqrt(sum(F.zeroifnull(name) ** 2 for name in distances)).alias("distance")
     statements = (
-        lookup(figures, norms, peers, "left", null_safe=True, table_rows=norms.count())
+        lookup(figures, norms, _PEERS, "left", null_safe=True, table_rows=norms.count())
         .withColumns(distances)
         .groupBy(*STATEMENT_KEY, "sector")
         .agg(
@@ -66,23 +59,85 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
     return with_position(scored.drop("distance"), [F.desc("score"), *STATEMENT_KEY])
 
 
+def _sign_distance() -> Column:
+    """How rare a figure's sign is, in standard deviations of an event that is so frequent.
+
+    A sign is ordinary if it is common for the item, or if it is the usual one in the company's
+    other periods. Minor items are often nil, so the distance grows with the item's usual share.
+    """
+    own_habit = F.when(F.col("own_sign_share") > 0.5, F.col("own_sign_share"))
+    frequency = F.greatest(F.get("sign_shares", F.col("sign") + 1), own_habit)
+    weight = F.coalesce(0.5 + clip(F.exp("usual_share"), 0, 1), F.lit(1))
+    return weight * F.sqrt((1 - frequency) / frequency)
+
+
+def _norms(figures: DataFrame) -> DataFrame:
+    """Per item and sector, the usual share, both spreads, and the market's share of each sign."""
+    is_tame = F.zeroifnull("jump") < _WILD_JUMP
+    share, jump = F.when(is_tame, F.col("log_share")), F.when(is_tame, F.col("jump"))
+    sums = figures.groupBy(*_PEERS).agg(
+        F.count(share).alias("n_shares"),
+        F.zeroifnull(F.sum(share)).alias("shares"),
+        F.zeroifnull(F.sum(share**2)).alias("share_squares"),
+        F.count(jump).alias("n_jumps"),
+        F.zeroifnull(F.sum(jump**2)).alias("jump_squares"),
+        F.count("sign").alias("n_signs"),
+        F.array(*[F.count_if(F.col("sign") == sign) for sign in _SIGNS]).alias("signs"),
+    )
+
+    def in_market(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*ITEM_KEY))
+
+    def shrunk(total: Column, count: Column, prior: Column | float) -> Column:
+        return (total + PRIOR_FIGURES * prior) / (count + PRIOR_FIGURES)
+
+    def squares_about(mean: str) -> Column:
+        return F.expr(f"greatest(share_squares - {mean} * (2 * shares - n_shares * {mean}), 0)")
+
+    n_shares, n_jumps = F.col("n_shares"), F.col("n_jumps")
+    share_variance = shrunk(
+        in_market(squares_about("market_share")), in_market(n_shares), _DEFAULT_SHARE_SPREAD**2
+    )
+    jump_variance = shrunk(in_market("jump_squares"), in_market(n_jumps), _DEFAULT_JUMP_SPREAD**2)
+    sign_counts = [in_market(F.col("signs")[index]) for index in range(len(_SIGNS))]
+    return (
+        sums.withColumn("market_share", ratio(in_market("shares"), in_market(n_shares)))
+        .withColumn("usual_share", shrunk(F.col("shares"), n_shares, F.col("market_share")))
+        .select(
+            *_PEERS,
+            "usual_share",
+            F.sqrt(shrunk(squares_about("usual_share"), n_shares, share_variance)).alias(
+                "share_spread"
+            ),
+            F.sqrt(shrunk(F.col("jump_squares"), n_jumps, jump_variance)).alias("jump_spread"),
+            F.array(*[ratio(n, in_market("n_signs")) for n in sign_counts]).alias("sign_shares"),
+        )
+    )
+
+
 def _figures_in_context(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Figures with their sector, ``log_share``, and ``jump`` from the nearer neighbour.
+    """Figures with their sector, ``sign``, ``log_share``, and ``jump`` from the nearer neighbour.
 
     A lone spike is far from both its neighbours, while each of them is still near its other one.
-    Null and zero have no logarithm; they are neither judged nor used as neighbours.
+    Null and zero have no logarithm, and aren't used as neighbours.
     """
-    level = F.col("level")
+    level, sign = F.col("level"), F.col("sign")
+    whole_series = Window.partitionBy(*SERIES_KEY)
+    sign_counts = F.array(*[F.count_if(sign == each).over(whole_series) for each in _SIGNS])
+    own_sign_share = ratio(F.get(sign_counts, sign + 1) - 1, F.count(sign).over(whole_series) - 1)
     series = Window.partitionBy(*SERIES_KEY, level.isNull()).orderBy("period")
     before = F.coalesce(F.lag(level).over(series), F.lead(level, 2).over(series))
     after = F.coalesce(F.lead(level).over(series), F.lag(level, 2).over(series))
     figures = (
         common_size(facts)
-        .withColumn("level", magnitude("value"))
+        .withColumns({"level": magnitude("value"), "sign": F.signum("value").cast("int")})
+        .withColumn("own_sign_share", own_sign_share)
         .select(
             *SERIES_KEY,
             "period",
             "value",
+            "sign",
+            "own_sign_share",
             magnitude("share").alias("log_share"),
             F.least(F.abs(level - before), F.abs(level - after)).alias("jump"),
         )

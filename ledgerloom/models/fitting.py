@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import calendar_year, in_home_statement
 from ledgerloom.runtime.scratch import pin
 
-MIN_EXAMPLES = 20
+# The ridge penalty weighs like this many examples, so it fades as the examples grow in number.
+PRIOR_EXAMPLES = 1.0
+
+_MIN_PENALTY = 1e-4
 
 
 def latest_per_year(facts: DataFrame, **line_items: str) -> DataFrame:
@@ -27,10 +30,10 @@ def latest_per_year(facts: DataFrame, **line_items: str) -> DataFrame:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], logistic: bool = False) -> Column:
-    """Fit a lightly regularised model of ``label``, and return its prediction as an expression.
+    """Fit a ridge model of ``label``, and return its prediction as an expression.
 
-    Rows count by their ``weight``, if there is such a column. With too few examples, or labels that
-    are all alike, the prediction is the mean label.
+    Rows count by their ``weight``, if there is such a column. Without labels that differ there is
+    nothing to fit, and the prediction is the mean label.
     """
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
     training = pin(
@@ -45,12 +48,12 @@ def fit_linear(examples: DataFrame, features: Sequence[str], logistic: bool = Fa
         F.zeroifnull(F.sum(F.col("label") * F.col("weight"))),
         F.min("label") < F.max("label"),
     ).first()
-    if size < MIN_EXAMPLES or not varies:
+    if not varies:
         return F.lit((total + 0.5) / (size + 1) if logistic else total / max(size, 1))
     model = GeneralizedLinearRegression(
         family="binomial" if logistic else "gaussian",
         weightCol="weight",
-        regParam=1e-4,
+        regParam=_MIN_PENALTY + PRIOR_EXAMPLES / size,
         maxIter=15,
         tol=1e-2,
     ).fit(training)

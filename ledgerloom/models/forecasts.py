@@ -18,9 +18,9 @@ from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import NET_INCOME, REVENUE
 
 LAST_KNOWN_YEAR = 2024
+MAX_LOG_GROWTH = 0.5
 
 _UNIT_SLIP = math.log(1_000)
-_MAX_LOG_GROWTH = 0.5
 # Margins are compared on a scale that is linear this close to zero, and logarithmic beyond.
 _THIN_MARGIN = 0.05
 
@@ -32,14 +32,17 @@ def _split_at(facts: DataFrame, last_year: int) -> tuple[DataFrame, DataFrame]:
     return facts.where(is_known), facts.where(is_next)
 
 
-def forecast_revenue(facts: DataFrame, last_year: int = LAST_KNOWN_YEAR) -> DataFrame:
+def forecast_revenue(
+    facts: DataFrame, last_year: int = LAST_KNOWN_YEAR, max_log_growth: float = MAX_LOG_GROWTH
+) -> DataFrame:
     """Forecast next year's revenue of each company that has one for ``last_year``.
 
     Growth is split into the market's and a company's lead over it. The market is expected to have a
-    typical year, and the lead is regressed on the company's earlier leads.
+    typical year, and the lead is regressed on the company's earlier leads. So that a merger isn't
+    taken for a trend, past and forecast growth count only up to ``max_log_growth`` either way.
     """
     known, following = _split_at(facts.where(F.col("value") > 0), last_year)
-    growth = pin(_log_growth(latest_per_year(known, revenue=REVENUE)))
+    growth = pin(_log_growth(latest_per_year(known, revenue=REVENUE), max_log_growth))
     market = pin(growth.groupBy("year").agg(F.percentile_approx("growth", 0.5).alias("market")))
     market_years = [row.market for row in market.dropna().collect()]
     typical_year = statistics.median(market_years) if market_years else 0.0
@@ -55,7 +58,7 @@ def forecast_revenue(facts: DataFrame, last_year: int = LAST_KNOWN_YEAR) -> Data
         }
     )
     expected = typical_year + fit_linear(examples, ["last_lead", "usual_lead"])
-    forecast = F.exp(F.col("level") + clip(expected, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
+    forecast = F.exp(F.col("level") + clip(expected, -max_log_growth, max_log_growth))
     actuals = latest_per_year(following, actual_revenue=REVENUE).drop("year")
     return (
         examples.where(F.col("year") == last_year)
@@ -69,7 +72,7 @@ def forecast_revenue(facts: DataFrame, last_year: int = LAST_KNOWN_YEAR) -> Data
     )
 
 
-def _log_growth(revenues: DataFrame) -> DataFrame:
+def _log_growth(revenues: DataFrame, limit: float) -> DataFrame:
     """Add the log ``level``, with slips by a factor of 1,000 undone, and its yearly ``growth``."""
     company = Window.partitionBy("ticker")
     years = company.orderBy("year")
@@ -79,9 +82,7 @@ def _log_growth(revenues: DataFrame) -> DataFrame:
     level = reported - F.when(F.count("*").over(company) >= 3, slips).otherwise(0) * _UNIT_SLIP
     rise = F.col("level") - F.lag("level").over(years)
     growth = rise / (F.col("year") - F.lag("year").over(years))
-    return revenues.withColumn("level", level).withColumn(
-        "growth", clip(growth, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
-    )
+    return revenues.withColumn("level", level).withColumn("growth", clip(growth, -limit, limit))
 
 
 def predict_loss(facts: DataFrame, last_year: int = LAST_KNOWN_YEAR) -> DataFrame:

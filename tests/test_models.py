@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.models.anomalies import score_statements
 from ledgerloom.models.clusters import PROFILE, peer_clusters
 from ledgerloom.models.core_mappings import suggest_mappings
+from ledgerloom.models.fitting import fit_linear
 from ledgerloom.models.forecasts import forecast_revenue, predict_loss
 from ledgerloom.models.revenue_index import revenue_index
 from ledgerloom.models.sector_labels import predict_sectors
@@ -160,16 +161,65 @@ def test_a_hidden_core_metric_is_found_under_its_other_name_or_not_at_all(data):
     assert not found.keys() & set(without[16:])
 
 
-def test_planted_mistakes_rank_near_the_top(data):
+@pytest.mark.parametrize("factor", [100, -1, 0])
+def test_planted_mistakes_rank_near_the_top(data, factor):
     targets = data.facts.where(F.col("line_item") == ASSETS).where("value > 0")
     targets = targets.orderBy(F.xxhash64("id")).limit(20).collect()
-    facts = with_scaled_values(data.facts, F.col("id").isin([row.id for row in targets]), 100)
+    facts = with_scaled_values(data.facts, F.col("id").isin([row.id for row in targets]), factor)
     ranking = score_statements(facts, data.companies).collect()
     assert [row.position for row in ranking] == list(range(1, len(ranking) + 1))
     top = {tuple(row[name] for name in STATEMENT_KEY) for row in ranking[: len(ranking) // 25]}
     assert {tuple(row[name] for name in STATEMENT_KEY) for row in targets} <= top
 
 
+def test_an_ordinary_loss_is_no_anomaly():
+    def facts_with(result):
+        figures = [
+            (f"C{n}", "income", NET_INCOME, year, -10 if (n + year) % 5 == 0 else 10)
+            for n in range(30)
+            for year in range(2020, 2026)
+        ]
+        own = [("OWN", "income", NET_INCOME, year, 10) for year in range(2020, 2025)]
+        return facts_of([*figures, *own, ("OWN", "income", NET_INCOME, 2025, result)])
+
+    def score(result):
+        scores = score_statements(facts_with(result), frame([], COMPANIES.ddl))
+        return scores.where("ticker = 'OWN' AND year(period) = 2025").first().score
+
+    assert score(-10) < 2.5 and score(0) > 7
+
+
+def test_a_sectors_norm_changes_gradually_with_its_size():
+    def distance(n_peers):
+        shares = {f"C{n}": 20 + n % 3 for n in range(n_peers - 1)} | {"OWN": 60}
+        figures = [(ticker, "income", REVENUE, 2025, 100) for ticker in shares]
+        figures += [(ticker, "income", "Rent", 2025, share) for ticker, share in shares.items()]
+        companies = frame([(ticker, "Name", "Retail") for ticker in shares], COMPANIES.ddl)
+        first = score_statements(facts_of(figures), companies).first()
+        assert first.ticker == "OWN"
+        return first.sector_distance
+
+    assert distance(19) == pytest.approx(distance(20), rel=0.05)
+
+
+def test_a_fit_changes_gradually_with_the_number_of_examples(spark):
+    def probabilities(n_examples):
+        examples = spark.range(n_examples).selectExpr("id % 2 AS label", "id % 2 * 4 - 2 AS x")
+        prediction = fit_linear(examples, ["x"], logistic=True)
+        return sorted(value for value, in examples.select(prediction).distinct().collect())
+
+    low, high = probabilities(19)
+    assert 0 < low < 0.1 and 0.9 < high < 1
+    assert probabilities(20) == pytest.approx([low, high], abs=0.01)
+
+
+def test_the_limit_on_growth_can_be_lifted():
+    facts = facts_of(
+        [("A", "income", REVENUE, year, 3 ** (year - 2020)) for year in range(2020, 2025)]
+    )
+    assert forecast_revenue(facts, max_log_growth=2).first().forecast_revenue == pytest.approx(243)
+
+
 def test_a_statement_with_nothing_to_compare_is_still_ranked(market):
     facts = facts_of([("A", "income", "Item", 2025, 5), ("B", "income", "Item", 2025, None)])
     assert bag(score_statements(facts, market.companies).select("ticker", "score")) == bag(
