@@ -6,7 +6,7 @@ One sector can hold a third of all companies, so nothing here windows over a sec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.measures import ratio
+from ledgerloom.functions.measures import ratio, ratio_order
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_rank
 from ledgerloom.reports.headlines import headlines_by_year, yearly_results
@@ -76,8 +76,9 @@ def leaders(facts: DataFrame, companies: DataFrame, top: int = 5) -> DataFrame:
 def margin_benchmark(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Each yearly net margin with its sector's exact median and its percentile among the peers."""
     margins = yearly_results(facts).where((F.col("revenue") > 0) & F.col("net_income").isNotNull())
-    margins = with_known_sector(margins.select("ticker", "year", "net_margin"), companies)
-    ranked = pin(with_rank(margins, PEERS, "net_margin", "ticker"))
+    order = ratio_order(F.col("net_income"), F.col("revenue")).alias("order")
+    margins = with_known_sector(margins.select("ticker", "year", "net_margin", order), companies)
+    ranked = pin(with_rank(margins, PEERS, "order", "ticker"))
     is_middle = F.abs(2 * F.col("row_number") - F.col("group_size") - 1) <= 1
     medians = ranked.where(is_middle).groupBy(*PEERS).agg(F.avg("net_margin").alias("peer_median"))
     return lookup(ranked, medians, PEERS).select(

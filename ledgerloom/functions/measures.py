@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import HOME_STATEMENT, NET_INCOME, REVENUE
+from ledgerloom.schema import HOME_STATEMENT, NET_INCOME, REVENUE, TOTAL
 
 
 def _as_double(value: Column | str) -> Column:
@@ -24,6 +24,20 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_as_double(numerator), _as_double(denominator))
 
 
+def ratio_order(numerator: Column, denominator: Column) -> Column:
+    """A sort key for an amount over a positive one, which equal fractions are sure to share.
+
+    A quotient of doubles tells 1 / 3 from 0.1 / 0.3. This is long division instead: the whole part
+    and then 24 places, in groups of six.
+    """
+    groups = []
+    for _ in range(5):
+        remainder = F.pmod(numerator, denominator)
+        groups.append(((numerator - remainder) / denominator).cast(TOTAL))
+        numerator = remainder * 1_000_000
+    return F.array(*groups)
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range, leaving null as it is."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
