@@ -9,6 +9,11 @@ Such a signature spans a quarter of a chunk, so it stays selective when every si
 common, which is where prefix filters degrade to comparing everything. Chance meetings still grow
 with the square of the number of sets, so many sets get wider signatures: three parts of nine, or
 four of ten. No set is ever held in one row.
+
+Signatures fail where sets add a few elements of their own to one template: they all meet, though
+none may be similar. There a prefix filter is sharp, as in Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection" (2008). So under crowded signatures each set looks for its larger
+partners either by signature or by its rarest elements, whichever means fewer meetings.
 """
 
 from bisect import bisect_left
@@ -20,13 +25,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
+from ledgerloom.operators.ordering import Timeline
 from ledgerloom.runtime.scratch import pin
 
 _DIFFERING_PARTS = 6
 # One part more about triples the signatures, which pays only above each of these numbers of sets.
 _WIDER_ABOVE = (10**7, 10**9)
 _MAX_LEVELS = 64
-# When grouping, the sets under a signature that more than this many share first meet in cells.
+# A signature is crowded if more than this many sets share it.
 CROWD_SIZE = 32
 _CELL_SIZE = 3
 
@@ -50,7 +56,7 @@ class SimilarSets:
         self._n_parts = _DIFFERING_PARTS + self._width
         self._chunks = pin(self._cut_into_chunks(members, leaders))
 
-    def pairs(self) -> DataFrame:
+    def pairs(self, crowd_size: int = CROWD_SIZE) -> DataFrame:
         """Every similar pair of owners ``a < b``, with ``n_common`` and ``similarity``."""
         copies = self._owners.where(F.col("owner") != F.col("leader")).select(
             F.col("leader").alias("a"),
@@ -58,8 +64,13 @@ class SimilarSets:
             F.col("size").alias("n_common"),
             F.lit(1.0).alias("similarity"),
         )
-        pairs = self._verify(matching_pairs(self._signatures(), ["signature"], "owner"))
-        pairs = pin(pairs.unionByName(copies.distinct()))
+        signatures, crowded = self._signatures_by_crowding(crowd_size)
+        meetings = matching_pairs(signatures.where("crowd IS NULL"), ["signature"], "owner")
+        candidates = self._plausible(meetings, complete=True)
+        if crowded is not None:
+            keys = self._cheapest_keys(crowded)
+            candidates = candidates.unionByName(self._plausible(_larger_partners(keys, keys)))
+        pairs = pin(self._verify(candidates).unionByName(copies.distinct()))
         for side in ("a", "b"):
             owners = self._owners.select(
                 F.col("leader").alias(side), F.col("owner").alias(f"owner_{side}")
@@ -80,17 +91,14 @@ class SimilarSets:
         under a crowded signature therefore first meet in small random cells, which connects such a
         family. Whatever is still apart under those signatures is then compared in full.
         """
-        signatures = self._signatures()
-        crowds = pin(signatures.groupBy("signature").count().where(F.col("count") > crowd_size))
-        n_crowds = crowds.count()
-        cell = F.pmod(F.xxhash64("signature", "owner"), F.ceil(F.col("count") / _CELL_SIZE))
-        celled = lookup(signatures, crowds, ["signature"], "left", table_rows=n_crowds)
-        celled = celled.withColumn("cell", F.zeroifnull(cell)).drop("count")
+        signatures, crowded = self._signatures_by_crowding(crowd_size)
+        cell = F.pmod(F.xxhash64("signature", "owner"), F.ceil(F.col("crowd") / _CELL_SIZE))
+        celled = signatures.withColumn("cell", F.zeroifnull(cell))
         meetings = matching_pairs(celled, ["signature", "cell"], "owner")
-        labels = connected_components(self._verify(meetings, complete=False))
-        if n_crowds:
-            crowded = lookup(signatures, crowds, ["signature"], "left_semi", table_rows=n_crowds)
-            links = self._verify(_pairs_still_apart(crowded, labels), complete=False)
+        labels = connected_components(self._verify(self._plausible(meetings)))
+        if crowded is not None:
+            meetings = _pairs_still_apart(self._cheapest_keys(crowded), labels)
+            links = self._verify(self._plausible(meetings))
             labels = connected_components(links.select("a", "b").union(labels))
         owners = self._owners.select("owner", F.col("leader").alias("node"))
         return lookup(owners, labels, ["node"], "left").select(
@@ -142,8 +150,74 @@ class SimilarSets:
         last = F.array_max("choice").alias("last")
         return chosen.select(signature, "owner", "size", "bitmap", "level", "parts", last)
 
-    def _verify(self, meetings: DataFrame, complete: bool = True) -> DataFrame:
-        """Keep the truly similar pairs among signature rows ``a`` and ``b`` that met.
+    def _signatures_by_crowding(self, crowd_size: int) -> tuple[DataFrame, DataFrame | None]:
+        """All signature rows with the size of their ``crowd``, and those in one, if any."""
+        signatures = self._signatures()
+        sizes = signatures.groupBy("signature").agg(F.count("*").alias("crowd"))
+        crowds = pin(sizes.where(F.col("crowd") > crowd_size))
+        n_crowds = crowds.count()
+        if not n_crowds:
+            return signatures.withColumn("crowd", F.lit(None).cast("bigint")), None
+        signatures = lookup(signatures, crowds, ["signature"], "left", table_rows=n_crowds)
+        return signatures, signatures.where("crowd IS NOT NULL")
+
+    def _cheapest_keys(self, crowded: DataFrame) -> DataFrame:
+        """The crowded signature rows, and rows with their owners' rarest elements as signatures.
+
+        A set can be found under all of these, and ``seeks`` under those of its cheaper kind.
+        """
+        own_level = self._level_for(F.col("size"))
+        by_signature = crowded.select(
+            "signature", "owner", "size", "bitmap", (F.col("level") == own_level).alias("seeks")
+        )
+        keys = pin(
+            by_signature.withColumn("is_element", F.lit(False)).unionByName(
+                self._prefixes(crowded).withColumn("is_element", F.lit(True))
+            )
+        )
+        others = F.col("count") - 1
+        extra_meetings = F.sum(F.when(F.col("is_element"), others).otherwise(-others))
+        choices = (
+            lookup(keys.where("seeks"), keys.groupBy("signature").count(), ["signature"])
+            .groupBy("owner")
+            .agg((extra_meetings <= 0).alias("by_element"))
+        )
+        seeks = F.col("seeks") & (F.col("is_element") == F.col("by_element"))
+        return pin(
+            lookup(keys, choices, ["owner"], "left").select(
+                "signature", "owner", "size", "bitmap", own_level.alias("level"), seeks.alias(
+                    "seeks"
+                )
+            )
+        )
+
+    def _prefixes(self, crowded: DataFrame) -> DataFrame:
+        """The elements that can be the rarest which a crowded set shares with a similar one.
+
+        A set may differ less from a larger partner than from a smaller, so it ``seeks`` under
+        fewer.
+        """
+        share, whole = self._threshold.as_integer_ratio()
+        chunks = lookup(
+            self._chunks, crowded.select("owner", "level").distinct(), ["owner", "level"]
+        )
+        members = chunks.select("owner", "size", "bitmap", F.explode("elements").alias("element"))
+        members = members.distinct()
+        counted = pin(lookup(members, members.groupBy("element").count(), ["element"]))
+        ranked = Timeline.of(counted, ["owner"], ["count", "element"]).sum_before(rarer=F.lit(1))
+        remaining = F.col("size") - F.col("rarer")
+        return ranked.rows.where(
+            (F.col("count") > 1) & (remaining * whole >= F.col("size") * share)
+        ).select(
+            F.xxhash64("element").alias("signature"),
+            "owner",
+            "size",
+            "bitmap",
+            (remaining * (whole + share) >= F.col("size") * 2 * share).alias("seeks"),
+        )
+
+    def _plausible(self, meetings: DataFrame, complete: bool = False) -> DataFrame:
+        """The pairs worth comparing, among signature rows ``a`` and ``b`` that met.
 
         If the meetings are ``complete``, a pair is followed up only under its first shared
         signature in a chunk.
@@ -163,12 +237,15 @@ class SimilarSets:
                 for index in range(self._n_parts)
             ]
             plausible &= sum(equal_so_far) == self._width
-        candidates = meetings.where(plausible).select(
-            a["owner"].alias("a"),
-            b["owner"].alias("b"),
+        return meetings.where(plausible).select(
+            F.least(a["owner"], b["owner"]).alias("a"),
+            F.greatest(a["owner"], b["owner"]).alias("b"),
             a["level"].alias("level"),
             (a["size"] + b["size"]).alias("both_sizes"),
         )
+
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """The truly similar pairs."""
         share, whole = self._threshold.as_integer_ratio()
         n_union = F.col("both_sizes") - F.col("n_common")
         return (
@@ -204,8 +281,18 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return lookup(owners, leaders, [*fingerprint, "bitmap"]).drop("hash_a", "hash_b")
 
 
+def _larger_partners(seekers: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row ``a`` that seeks, with the rows ``b`` of larger sets under its signature."""
+    pairs = tiled_join(
+        seekers.where("seeks").select("signature", F.struct("*").alias("a")),
+        others.select("signature", F.struct("*").alias("b")),
+        ["signature"],
+    )
+    return pairs.where(F.struct("a.size", "a.owner") < F.struct("b.size", "b.owner"))
+
+
 def _pairs_still_apart(signatures: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows that share a signature but not a component, as the structs ``a`` and ``b``.
+    """The :func:`_larger_partners` that aren't in one component yet.
 
     Every such pair has a member outside the signature's largest component, so the members of that
     component are never paired with each other.
@@ -219,9 +306,6 @@ def _pairs_still_apart(signatures: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     )
     outsiders = pin(lookup(labelled, largest, ["signature", "component"], "left_anti"))
-    pairs = tiled_join(
-        outsiders.select("signature", F.struct("*").alias("a")),
-        labelled.select("signature", F.struct("*").alias("b")),
-        ["signature"],
-    )
+    insiders = lookup(labelled, largest, ["signature", "component"], "left_semi")
+    pairs = _larger_partners(outsiders, labelled).union(_larger_partners(insiders, outsiders))
     return pairs.where(F.col("a.component") != F.col("b.component"))

@@ -48,9 +48,12 @@ def families() -> dict[str, set]:
     return sets
 
 
-@pytest.mark.parametrize("threshold, width", [(0.9, None), (0.5, None), (0.9, 4)])
-def test_no_pair_is_missed_or_invented(families, threshold, width):
-    found = prepared(families, threshold, width).pairs()
+@pytest.mark.parametrize(
+    "threshold, width, crowd_size",
+    [(0.9, None, 32), (0.5, None, 32), (0.9, 4, 32), (0.9, None, 1), (0.7, None, 3)],
+)
+def test_no_pair_is_missed_or_invented(families, threshold, width, crowd_size):
+    found = prepared(families, threshold, width).pairs(crowd_size)
     assert bag(found) == bag(similar_pairs(families, threshold))
 
 
@@ -62,6 +65,26 @@ def test_groups_follow_chains_also_through_crowded_signatures(families, crowd_si
     assert bag(prepared(sets, 0.9).groups(crowd_size)) == bag(expected.items())
 
 
+@pytest.mark.parametrize("method, owners_per_item", [("pairs", 1), ("pairs", 2), ("groups", 2)])
+def test_sets_on_one_template_do_not_all_meet(monkeypatch, method, owners_per_item):
+    n_sets, meetings, plausible = 600, [], SimilarSets._plausible
+
+    def counted(self, met, **options):
+        meetings.append(met.count())
+        return plausible(self, met, **options)
+
+    monkeypatch.setattr(SimilarSets, "_plausible", counted)
+    orders = [random.Random(seed).sample(range(n_sets), n_sets) for seed in range(3)]
+    sets = {
+        f"C{n}": {*range(45), *[(k, order[n] // owners_per_item) for k, order in enumerate(orders)]}
+        for n in range(n_sets)
+    }
+    pairs = similar_pairs(sets, 0.9)
+    expected = pairs if method == "pairs" else least_reachable(sets, pairs).items()
+    assert bag(getattr(prepared(sets, 0.9), method)()) == bag(expected)
+    assert sum(meetings) < 40 * n_sets
+
+
 def test_threshold_must_be_a_share():
     with pytest.raises(ValueError, match="threshold"):
         prepared({"a": {1}}, 0)
