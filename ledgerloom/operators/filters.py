@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup, require_same_types
 
 MAX_LITERAL_KEYS = 1_000
 # The Bloom filter has this many words of 64 bits at most, however many keys it is given.
-FILTER_WORDS = 2**17
+FILTER_WORDS = 2**23
+
+_WORDS_PER_BLOCK = 8
 
 
 class Sifted(NamedTuple):
@@ -41,14 +43,20 @@ def sift(
     """Split the rows by a Bloom filter of the keys of ``wanted``, without shuffling them.
 
     The candidates include every match, and need an exact join afterwards. This makes a small batch
-    cheap to join to a large table. Many millions of keys fill the filter, and then every row is a
-    candidate.
+    cheap to join to a large table. A key sets one bit in each word of one block, and only blocks
+    with a key are broadcast. Of the other rows, under one in a thousand passes at 30 million keys,
+    and one in seven at 100 million. Beyond that, sifting saves less and less.
     """
     require_same_types(rows, wanted, keys)
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words))
-    place = key_hash.bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return Sifted(rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti"))
+    block = F.pmod(F.hash(*keys), F.lit(max(1, words // _WORDS_PER_BLOCK)))
+
+    def bit(word: int) -> Column:
+        place = F.shiftright(F.xxhash64(*keys), 6 * word).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bits = {f"_word_{word}": bit(word) for word in range(_WORDS_PER_BLOCK)}
+    filled = [F.bit_or(own).alias(word) for word, own in bits.items()]
+    blocks = F.broadcast(wanted.groupBy(block.alias("_block")).agg(*filled))
+    is_set = [F.col(word).bitwiseAND(own) != 0 for word, own in bits.items()]
+    passes = [block == F.col("_block"), *is_set]
+    return Sifted(rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti"))
