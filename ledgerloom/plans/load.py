@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import CONFLICTING_VALUES, is_accepted, is_rejected
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.literals import literal_rows
-from ledgerloom.runtime.scratch import pin
+from ledgerloom.runtime.scratch import pin, staged
 from ledgerloom.schema import (
     COMPANIES,
     CORE_METRICS,
@@ -27,6 +28,7 @@ from ledgerloom.schema import (
     FACTS,
     RAW,
     REGISTRY,
+    STATEMENT_KEY,
     STATEMENT_TYPES,
     Table,
 )
@@ -68,16 +70,16 @@ class _Settlement:
     last_stored_id: int
 
     @classmethod
-    def of(cls, raw: DataFrame, unknown: DataFrame, warehouse: Warehouse) -> "_Settlement":
-        """Settle the raw rows against the warehouse. ``unknown`` has the refused tickers."""
-        screened = screening.screen_rows(raw, unknown)
-        stored = screening.stored_counterparts(raw, warehouse.facts)
-        settled = pin(
-            screening.settle_facts(screened)
-            .join(stored.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
-            .withColumn("is_new", is_accepted() & F.col("id").isNull())
-            .drop("id")
-        )
+    def of(cls, typed: DataFrame, unknown: DataFrame, warehouse: Warehouse) -> "_Settlement":
+        """Settle the parsed rows against the warehouse. ``unknown`` has the refused tickers."""
+        screened = screening.screen_rows(typed, unknown)
+        settled, is_new = screening.settle_facts(screened), is_accepted()
+        if warehouse.paths(FACTS):
+            # Facts compress so well that Spark would take too many for few enough to broadcast.
+            stored = sift(warehouse.facts, typed, STATEMENT_KEY).candidates.hint("merge")
+            settled = settled.join(stored.select(*FACT_KEY, "id"), list(FACT_KEY), "left")
+            is_new &= F.col("id").isNull()
+        settled = pin(settled.withColumn("is_new", is_new).drop("id"))
         accounts = screening.account_for_rows(
             settled,
             F.count_if("is_new").alias("rows_appended"),
@@ -95,16 +97,8 @@ class _Settlement:
 
     def rejected_rows(self) -> DataFrame:
         """The raw rows, as they were written, that are unsound or that contradict one another."""
-        conflicts = self.settled.where(F.col("verdict") == CONFLICTING_VALUES)
-        conflicts = conflicts.select(*FACT_KEY, F.col("verdict").alias("key_verdict"))
         n_conflicts = sum(count["n_conflicts"] for count in self.counts.values())
-        verdict = F.coalesce(F.when(is_accepted(), F.col("key_verdict")), "verdict")
-        return (
-            lookup(self.screened, conflicts, FACT_KEY, "left", table_rows=n_conflicts)
-            .withColumn("verdict", verdict)
-            .where(is_rejected())
-            .withColumns({"period": F.col("period_text"), "value": F.col("value_text")})
-        )
+        return screening.rejected_rows(self.screened, self.settled, n_conflicts)
 
 
 class DeliveryLoad:
@@ -172,20 +166,27 @@ class DeliveryLoad:
         self._table(stage).append(rows.select(*STAGES[stage].columns), self._label(stage), **notes)
 
     def _run(self, stages: Sequence[str]) -> None:
-        """Settle the raw rows while the lookup tables are written, and then write the rows."""
-        names = pin(screening.company_names(self.delivery.rows()))
+        """Settle the raw rows while the lookup tables are written, and then write the rows.
+
+        A CSV file can't be split, so reading it is the dearest step. It is read and parsed once.
+        """
+        row_stages = [stage for stage in stages if STAGES[stage] in (REJECTED_ROWS, FACTS)]
+        rows = self.delivery.rows()
+        if row_stages:
+            rows = staged(screening.coerce_types(rows).drop("status"), "delivery")
+        names = pin(screening.company_names(rows))
         newcomers = screening.screen_companies(names)
         newcomers = pin(newcomers.join(self.warehouse.companies, "ticker", "left_anti"))
         refused = newcomers.where(is_rejected()).select("ticker", "verdict")
-        row_stages = [stage for stage in stages if STAGES[stage] in (REJECTED_ROWS, FACTS)]
 
         steps = {"lookups": partial(self._store_lookups, stages, newcomers)}
         if "rejected_companies" in stages:
             with_names = lookup(names, refused, ["ticker"], null_safe=True)
             steps["quarantine"] = partial(self._append, "rejected_companies", with_names)
         if row_stages:
-            raw = self.delivery.rows(None if "rejected_rows" in stages else row_stages)
-            steps["settlement"] = partial(_Settlement.of, raw, refused, self.warehouse)
+            if "rejected_rows" not in stages:
+                rows = rows.where(F.col("statement_type").isin(row_stages))
+            steps["settlement"] = partial(_Settlement.of, rows, refused, self.warehouse)
         settlement = run_together(steps).get("settlement")
         run_together({stage: partial(self._store_rows, stage, settlement) for stage in row_stages})
 

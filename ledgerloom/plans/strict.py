@@ -24,7 +24,7 @@ def append_strictly(
     """
     raw = delivery.rows()
     unknown = pin(orphans(raw, warehouse.companies, ["ticker"])) if check_companies else None
-    settled = screening.settle_facts(screening.screen_rows(raw, unknown))
+    settled = screening.settle_facts(screening.screen_rows(screening.coerce_types(raw), unknown))
     stored = screening.stored_counterparts(raw, warehouse.facts)
     stored = stored.select(*FACT_KEY, F.lit(True).alias("is_stored"))
     settled = pin(settled.join(stored, list(FACT_KEY), "left"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import companies, delivery, screening, stored
+from ledgerloom.quality.filings import reconcile
 from ledgerloom.runtime.scratch import pin
+from ledgerloom.schema import FILINGS
 from ledgerloom.sources.data_folder import DataFolder
 
 
@@ -34,7 +36,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a first load: how many raw rows it would load, drop, merge and reject."""
     raw = DataFolder(spark, data_dir).raw
     tickers = screening.screen_companies(screening.company_names(raw))
-    screened = screening.screen_rows(raw, pin(tickers.where(screening.is_rejected())))
+    refused = pin(tickers.where(screening.is_rejected()))
+    screened = screening.screen_rows(screening.coerce_types(raw), refused)
     return screening.account_for_rows(screening.settle_facts(screened))
 
 
@@ -129,7 +132,10 @@ def check_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's findings in the checks of stored figures, to see whose charts to trust."""
+    """Each company's findings in the checks of stored figures, to see whose charts to trust.
+
+    A company without figures, or that lacks a statement in some year, isn't clean.
+    """
     data = DataFolder(spark, data_dir)
     return companies.scorecard(data.facts, data.companies, data.core_metrics)
 
@@ -141,3 +147,13 @@ def verification_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     return stored.verification_sample(data.facts, data.companies, data.core_metrics)
+
+
+def reconcile_with_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored figure beside what the company last filed for it at the exchange.
+
+    The ``status`` tells confirmed figures from wrong signs, unit slips and other differences, and
+    from those that only one side has or that can't be verified.
+    """
+    data = DataFolder(spark, data_dir)
+    return reconcile(data.facts, data.companies, data.read(FILINGS))

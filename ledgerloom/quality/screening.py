@@ -10,7 +10,7 @@ from ledgerloom.functions.parsing import blank_to_null, fits, is_missing, parse_
 from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.literals import statement_types
-from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, STATEMENT_KEY, STATEMENT_TYPES
+from ledgerloom.schema import COMPANIES, FACT_KEY, FACTS, RAW, STATEMENT_KEY, STATEMENT_TYPES
 
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
@@ -84,14 +84,13 @@ def accepted_companies(screened: DataFrame, sector_map: DataFrame) -> DataFrame:
     return accepted.join(usable_sectors(sector_map), "ticker", "left").select(*COMPANIES.columns)
 
 
-def screen_rows(raw: DataFrame, unknown: DataFrame | None) -> DataFrame:
-    """Raw rows with their types and a ``verdict`` on each row by itself.
+def screen_rows(rows: DataFrame, unknown: DataFrame | None) -> DataFrame:
+    """The rows of :func:`coerce_types` with a ``verdict`` on each row by itself.
 
     ``unknown`` has one row for each of the rows' tickers that is no company. It is counted, so it
     should be pinned. These are usually few enough to broadcast, which the companies are not.
     Without it, any ticker that fits the fact table is taken for a company.
     """
-    rows = coerce_types(raw)
     if unknown is None:
         rows = rows.withColumn("is_known", fits(F.col("ticker"), FACTS.widths["ticker"]))
     else:
@@ -133,6 +132,22 @@ def settle_facts(screened: DataFrame) -> DataFrame:
     )
 
 
+def rejected_rows(
+    screened: DataFrame, settled: DataFrame, n_conflicts: int | None = None
+) -> DataFrame:
+    """The screened rows, as they were written, that are unsound or that contradict one another."""
+    conflicts = settled.where(F.col("verdict") == CONFLICTING_VALUES)
+    conflicts = conflicts.select(*FACT_KEY, F.col("verdict").alias("key_verdict"))
+    verdict = F.coalesce(F.when(is_accepted(), F.col("key_verdict")), "verdict")
+    return (
+        lookup(screened, conflicts, FACT_KEY, "left", table_rows=n_conflicts)
+        .withColumn("verdict", verdict)
+        .where(is_rejected())
+        .withColumns({"period": F.col("period_text"), "value": F.col("value_text")})
+        .select("statement_type", *RAW.columns, "verdict")
+    )
+
+
 def stored_counterparts(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored facts that the raw rows can meet: those of the same statements, and a few more.
 
