@@ -1,7 +1,7 @@
 """File metadata through Hadoop's API, so that any location Spark can read works here too."""
 
 from collections.abc import Iterable, Iterator
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,12 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def plain_path(uri: str) -> str:
+    """A file's URI, as scans report it, in the form that readers take and that listings give."""
+    parts = urlparse(uri)
+    return f"{parts.scheme}:{'//' if parts.netloc else ''}{parts.netloc}{unquote(parts.path)}"
+
+
 class Location:
     """A file or folder on a local, distributed or object file system."""
 

@@ -8,8 +8,8 @@ that is under way keeps the version it started with. A table takes one job at a
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.literals import literal_rows
-from ledgerloom.sources.files import Location
+from ledgerloom.sources.files import Location, plain_path
+from ledgerloom.sources.merge_rule import MergeRule
 
 _MARKER = "_commit.json"
+_BUCKET = "bucket"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|replace|link)(?:-([\w.-]+))?")
 
 log = logging.getLogger(__name__)
@@ -44,12 +46,23 @@ class Write:
 
 
 class StoredTable:
-    """The table at ``path``. With declared ``columns`` it can be read before its first write."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str] | None = None):
+    """The table at ``path``. With declared ``columns`` it can be read before its first write.
+
+    A writer that gives a ``rule`` may write a key again and again. Readers find the rule with the
+    table, and get one row per key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str] | None = None,
+        rule: MergeRule | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self._rule = rule
 
     def history(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -75,7 +88,9 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which the table no longer reads."""
         current = self.current_writes()
-        needed = {write.folder for write in current} | set(self.data_paths(current))
+        paths = self.data_paths(current)
+        needed = {*paths, *[path.rpartition("/")[0] for path in paths]}
+        needed |= {write.folder for write in current}
         return [write.folder for write in self._attempts() if write.folder not in needed][::-1]
 
     def find(self, label: str) -> Write | None:
@@ -97,14 +112,31 @@ class StoredTable:
         return paths
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its :meth:`data_paths`. Later writes don't show."""
-        paths = self.data_paths() if paths is None else paths
-        if self.columns is not None:
-            empty = literal_rows(self.spark, self.columns)
-            return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
-        if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.parquet(*paths)
+        """The table as it is now, or some of its :meth:`data_paths` as they were written.
+
+        Later writes don't show.
+        """
+        if paths is not None:
+            return self._scan(paths)
+        writes = self.current_writes()
+        paths = self.data_paths(writes)
+        rule = self._stored_rule(writes) if len(paths) > 1 else None
+        return rule.across_writes(self._scan(paths)) if rule else self._scan(paths)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the buckets that the keys fall into. No other file is opened."""
+        writes = self.current_writes()
+        rule = self._stored_rule(writes)
+        if rule is None or not rule.bucket_by:
+            return self.read()
+        wanted = {str(bucket) for bucket, in keys.select(rule.bucket()).distinct().collect()}
+        folders = [
+            folder
+            for path in self.data_paths(writes)
+            for folder in Location(self.spark, path).glob(f"{_BUCKET}=*")
+            if folder.rpartition("=")[2] in wanted
+        ]
+        return rule.across_writes(self._scan(folders)) if folders else self.read().limit(0)
 
     def append(self, rows: DataFrame, label: str = "", **notes) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -119,6 +151,17 @@ class StoredTable:
         """
         return self._write(rows, "replace", label, {"sources": list(keep)}, count)
 
+    def rewrite(self, files: Collection[str], rows: DataFrame, **notes) -> None:
+        """Swap some of the table's files, given by their URIs, for the rows. All others stay."""
+        if not files:
+            self.append(rows, **notes)
+            return
+        replaced, kept = set(map(plain_path, files)), []
+        for path in self.data_paths():
+            own = set(map(plain_path, self._scan([path]).inputFiles()))
+            kept += sorted(own - replaced) if own & replaced else [path]
+        self._write(rows, "replace", "", {**notes, "sources": kept}, count=False)
+
     def link(self, sources: Sequence[str]) -> None:
         """Become a copy of other Parquet data without copying it. The sources are only read."""
         self._finish(self._begin("link", ""), {"sources": list(sources)})
@@ -127,16 +170,44 @@ class StoredTable:
         """Become empty."""
         self.link([])
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if self.columns is not None:
+            empty = literal_rows(self.spark, self.columns)
+            return reader.schema(empty.schema).parquet(*paths) if paths else empty
+        if not paths:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return reader.parquet(*paths)
+
+    def _stored_rule(self, writes: Sequence[Write]) -> MergeRule | None:
+        fields = self.notes(writes[-1]).get("rule") if writes else None
+        return MergeRule(**fields) if fields else None
+
     def _write(self, rows: DataFrame, mode: str, label: str, notes: dict, count: bool) -> DataFrame:
         notes = {**notes, "started_at": datetime.now(UTC).isoformat()}
         write = self._begin(mode, label)
-        rows.write.parquet(write.folder)
-        stored = self.spark.read.schema(rows.schema).parquet(write.folder)
+        if self._rule:
+            notes["rule"] = asdict(self._rule)
+        if self._rule and self._rule.bucket_by:
+            self._write_buckets(rows, write.folder)
+        else:
+            rows.write.parquet(write.folder)
+        stored = self.spark.read.schema(rows.schema).parquet(write.folder, recursiveFileLookup=True)
         if count:
             notes["n_rows"] = stored.count()
         self._finish(write, notes)
         return stored
 
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        before = self._stored_rule(self.current_writes())
+        if before and before.buckets != self._rule.buckets:
+            raise ValueError(f"{self.path} is laid out in {before.buckets} buckets")
+        bucketed = rows.withColumn(_BUCKET, self._rule.bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(folder)
+        if not any(Location(self.spark, folder).glob(f"{_BUCKET}=*")):
+            # Without rows there is no bucket, but readers need a file to learn the columns from.
+            rows.limit(0).write.parquet(folder, mode="append")
+
     def _attempts(self, pattern: str = "[0-9]*") -> Iterator[Write]:
         """The writes that were begun, newest first."""
         return map(Write.at, Location(self.spark, self.path).glob(pattern))

@@ -5,28 +5,23 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.measures import calendar_year
-from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ordering import latest
 from ledgerloom.quality.screening import MISSING_VALUE, is_accepted, is_rejected, screen_updates
 from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.sheets import RESULT_ITEMS
 from ledgerloom.reports.view import tag_core_metrics
-from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, STATEMENT_TYPES, UPDATE_ORDER, UPDATES
+from ledgerloom.sources.merge_rule import MergeRule
 from ledgerloom.streaming.job import (
-    MergedTable,
+    STATE_BUCKETS,
     StreamJob,
     Transform,
-    batch_label,
     merging_job,
+    reporting_job,
     routing_job,
 )
 from ledgerloom.streaming.repeats import once_per
 
-_newest_figures = partial(latest, keys=FACT_KEY, order=UPDATE_ORDER)
-
 
 def _figures(updates: DataFrame) -> DataFrame:
     """The updates that have a whole key and a value."""
@@ -60,48 +55,31 @@ def validation_job(
 
 def current_facts_job(updates: DataFrame, folder: str) -> StreamJob:
     """Keep the last fetched value of every fact. Repeats are harmless, so there is no state."""
-    return merging_job(_figures(updates), folder, _newest_figures)
+    return merging_job(_figures(updates), folder, MergeRule(FACT_KEY, UPDATE_ORDER))
 
 
 def net_margin_job(
-    updates: DataFrame, facts: DataFrame, companies: DataFrame, folder: str
+    updates: DataFrame,
+    facts: DataFrame,
+    companies: DataFrame,
+    folder: str,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamJob:
-    """Keep the yearly net margins current, starting from the stored facts.
+    """Keep the yearly net margins current in the table ``report``, starting from the stored facts.
 
-    A restated figure replaces the one before it, so the current figures are kept as well. Each
-    batch recomputes the company-years that it touches, and hardly any others.
+    A restated figure replaces the one before it, so the current figures are kept as well, in
+    ``buckets`` by ticker. With only two items, no ticker has many.
     """
-    point = ["ticker", "year"]
 
     def results_only(rows: DataFrame) -> DataFrame:
         is_known = F.col("statement_type").isin(*STATEMENT_TYPES)
         return _figures(rows).where(is_known & F.col("line_item").isin(*RESULT_ITEMS))
 
-    def margins(rows: DataFrame, batch_id: int) -> DataFrame:
-        results = lookup(yearly_results(rows), companies, ["ticker"], "left_semi")
-        return results.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def margins(figures: DataFrame) -> DataFrame:
+        return lookup(yearly_results(figures), companies, ["ticker"], "left_semi")
 
     # Stored facts have no fetch time, and so lose against any update.
     undated = {name: F.lit(None).cast(UPDATES.columns[name]) for name in UPDATE_ORDER}
     stored = results_only(facts.withColumns(undated))
-    figures = MergedTable(stored, f"{folder}/figures", _newest_figures)
-    newest_margins = partial(latest, keys=point, order=["batch_id"])
-    report = MergedTable(margins(stored, batch_id=-1), f"{folder}/report", newest_margins)
-
-    def seed() -> None:
-        figures.merge(stored, "stored")
-        report.merge(margins(figures.read(), batch_id=-1), "stored")
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = pin(batch)
-        touched = batch.select("ticker", calendar_year())
-
-        def if_touched(rows: DataFrame) -> DataFrame:
-            return sift(rows.select("*", calendar_year()), touched, point).candidates
-
-        figures.merge(batch, batch_label(batch_id))
-        report.merge(margins(figures.read(if_touched), batch_id), batch_label(batch_id))
-
-    return StreamJob(
-        results_only(updates), folder, handle_batch, lambda: report.read().drop("batch_id"), seed
-    )
+    rule = MergeRule(FACT_KEY, UPDATE_ORDER, bucket_by=["ticker"], buckets=buckets)
+    return reporting_job(results_only(updates), folder, stored, rule, margins, ["ticker", "year"])

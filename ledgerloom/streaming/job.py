@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.merge_rule import MergeRule
 from ledgerloom.sources.stored_table import StoredTable
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -23,6 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCHES_PER_COMPACTION = 24
+STATE_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -70,22 +73,21 @@ def batch_label(batch_id: int) -> str:
 
 
 class MergedTable:
-    """A table with one row per key, into which batches are merged by ``combine``.
+    """A table with one row per key, into which batches are merged by a rule.
 
-    ``combine`` reduces rows to one per key, and must give the same however they are grouped. A
-    batch is combined and appended, which costs only its own size, and readers combine what has been
-    appended. Every so often the small pieces are folded into one.
+    A batch is combined and appended, which costs only its own size, and readers combine what has
+    been appended. Every so often the small pieces are folded into one.
     """
 
     def __init__(
         self,
         like: DataFrame,
         path: str,
-        combine: Transform,
+        rule: MergeRule,
         batches_per_compaction: int = BATCHES_PER_COMPACTION,
     ):
-        self._table = StoredTable(like.sparkSession, path, dict(combine(like).dtypes))
-        self._combine = combine
+        self._table = StoredTable(like.sparkSession, path, dict(rule(like).dtypes), rule)
+        self._rule = rule
         self._batches_per_compaction = batches_per_compaction
 
     def has_taken(self, label: str) -> bool:
@@ -98,18 +100,19 @@ class MergedTable:
             return
         pieces = self._table.data_paths()
         if len(pieces) < self._batches_per_compaction:
-            self._table.append(self._combine(rows), label)
+            self._table.append(self._rule(rows), label)
         else:
             large = self._large_pieces(pieces)
-            small = self._table.read(pieces[len(large) :])
-            folded = self._combine(small.union(rows.select(*small.columns)))
+            folded = self._rule.across_writes(self._table.read(pieces[len(large) :]), then=rows)
             self._table.replace(folded, label, keep=large)
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before anything is combined."""
-        pieces = self._table.data_paths()
-        rows = narrow(self._table.read(pieces))
-        return self._combine(rows) if len(pieces) > 1 else rows
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read()
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the buckets that the keys fall into."""
+        return self._table.read_around(keys)
 
     def _large_pieces(self, pieces: list[str]) -> list[str]:
         """The oldest pieces, as long as each has twice the bytes of all that came after it.
@@ -123,18 +126,16 @@ class MergedTable:
         return pieces[:n_large]
 
 
-def combine_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Transform:
-    """A ``combine`` function that applies an aggregate, such as ``F.sum``, to each named column."""
-    return lambda rows: rows.groupBy(*keys).agg(
-        *[aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-    )
+def combine_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> MergeRule:
+    """The rule that applies ``F.sum``, ``F.min`` or ``F.max`` to each named column."""
+    return MergeRule(keys, aggregates={name: how.__name__ for name, how in aggregates.items()})
 
 
 def merging_job(
-    source: DataFrame, folder: str, combine: Transform, present: Transform = lambda rows: rows
+    source: DataFrame, folder: str, rule: MergeRule, present: Transform = lambda rows: rows
 ) -> StreamJob:
     """A job that merges its stream into one table, and shows that through ``present``."""
-    table = MergedTable(source, f"{folder}/table", combine)
+    table = MergedTable(source, f"{folder}/table", rule)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_taken(batch_label(batch_id)):
@@ -146,6 +147,36 @@ def merging_job(
     return StreamJob(source, folder, handle_batch, lambda: present(table.read()))
 
 
+def reporting_job(
+    source: DataFrame,
+    folder: str,
+    initial: DataFrame,
+    rule: MergeRule,
+    summarise: Transform,
+    report_key: Sequence[str],
+) -> StreamJob:
+    """A job that keeps the table ``report`` current, as the summary of the table ``state``.
+
+    The state starts with the ``initial`` rows, and takes the stream by the rule. For each batch,
+    only the buckets that it touches are read, and only its own keys' report rows are written again.
+    """
+    state = MergedTable(initial, f"{folder}/state", rule)
+    report = MergedTable(summarise(initial), f"{folder}/report", MergeRule(report_key))
+
+    def seed() -> None:
+        state.merge(initial, "initial")
+        report.merge(summarise(state.read()), "initial")
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = pin(batch)
+        state.merge(batch, batch_label(batch_id))
+        keys = batch.select(*rule.bucket_by).distinct()
+        touched = lookup(state.read_around(keys), keys, rule.bucket_by, "left_semi")
+        report.merge(summarise(touched), batch_label(batch_id))
+
+    return StreamJob(source, folder, handle_batch, report.read, seed)
+
+
 def routing_job(
     source: DataFrame,
     folder: str,
@@ -156,16 +187,15 @@ def routing_job(
     """A job that screens each batch once, and appends what each route takes to its table."""
     like = screen(source)
     tables = {
-        name: StoredTable(source.sparkSession, f"{folder}/{name}", dict(take(like).dtypes))
+        name: MergedTable(take(like), f"{folder}/{name}", MergeRule())
         for name, take in routes.items()
     }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         screened, label = pin(screen(batch)), batch_label(batch_id)
         appends = {
-            name: partial(table.append, routes[name](screened), label)
+            name: partial(table.merge, routes[name](screened), label)
             for name, table in tables.items()
-            if not table.has_taken(label)
         }
         run_together(appends)
 

@@ -5,30 +5,52 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import seconds_between
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_TYPES, UPDATE_ORDER
-from ledgerloom.streaming.job import StreamJob, combine_by, merging_job
+from ledgerloom.sources.merge_rule import MergeRule
+from ledgerloom.streaming.job import (
+    STATE_BUCKETS,
+    StreamJob,
+    combine_by,
+    merging_job,
+    reporting_job,
+)
 from ledgerloom.streaming.repeats import once_per, sightings
 
 SESSION_GAP_MINUTES = 30
 
 
-def coverage_job(updates: DataFrame, facts: DataFrame, folder: str) -> StreamJob:
-    """Count the companies behind each line item, and flag names that the warehouse lacks."""
+def coverage_job(
+    updates: DataFrame, facts: DataFrame, folder: str, buckets: int = STATE_BUCKETS
+) -> StreamJob:
+    """Count the companies behind each line item in the table ``report``, and flag new names.
+
+    A name is new if the facts lacked it when the job first started. They are read only then.
+    """
     first = F.min(F.struct(*UPDATE_ORDER, "ticker")).alias("first")
-    listings = sightings(updates.dropna(subset=list(SERIES_KEY)), SERIES_KEY, first)
-    listings = listings.withColumn("n_companies", F.col("is_new").cast("bigint"))
+    listings = sightings(updates.dropna(subset=list(SERIES_KEY)), SERIES_KEY, first).select(
+        *ITEM_KEY,
+        F.col("is_new").cast("bigint").alias("n_companies"),
+        "first",
+        F.lit(True).alias("is_new"),
+    )
+    known = facts.select(
+        *ITEM_KEY,
+        F.lit(0).cast("bigint").alias("n_companies"),
+        F.lit(None).cast(dict(listings.dtypes)["first"]).alias("first"),
+        F.lit(False).alias("is_new"),
+    )
 
-    def with_novelty(items: DataFrame) -> DataFrame:
-        known = facts.select(*ITEM_KEY).distinct().withColumn("is_stored", F.lit(True))
-        return items.join(known, list(ITEM_KEY), "left").select(
+    def coverage(items: DataFrame) -> DataFrame:
+        return items.where(F.col("n_companies") > 0).select(
             *ITEM_KEY,
             "n_companies",
             F.col("first.fetched_at").alias("first_seen"),
             F.col("first.ticker").alias("first_ticker"),
-            F.col("is_stored").isNull().alias("is_new"),
+            "is_new",
         )
 
-    combine = combine_by(ITEM_KEY, n_companies=F.sum, first=F.min)
-    return merging_job(listings, folder, combine, with_novelty)
+    aggregates = {"n_companies": "sum", "first": "min", "is_new": "min"}
+    rule = MergeRule(ITEM_KEY, aggregates=aggregates, bucket_by=ITEM_KEY, buckets=buckets)
+    return reporting_job(listings, folder, known, rule, coverage, ITEM_KEY)
 
 
 def completion_job(updates: DataFrame, folder: str) -> StreamJob:

@@ -8,16 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.query_index import all_queries, specification
-from ledgerloom.schema import RESPONSES, UPDATES
+from ledgerloom.schema import RESPONSES, REVENUE, UPDATES
 from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.sources.merge_rule import MergeRule
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.streaming import job, queries
 from ledgerloom.streaming.job import MergedTable, StreamJob, combine_by
 from ledgerloom.streaming.monitors import sessions_job
-from tests.support import assert_matches_sql, at, bag, frame, write_table
+from tests.support import amount, assert_matches_sql, at, bag, frame, write_table, year_end
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 FEEDS = (f"{RESPONSES.name}.parquet", f"{UPDATES.name}.parquet")
+RESULT_TABLES = {
+    "stream_upsert_facts": "table",
+    "stream_net_margin": "report",
+    "stream_line_item_coverage": "report",
+}
 
 
 def land(source: Path, target: Path, instalment: int) -> None:
@@ -58,6 +64,31 @@ def test_result_survives_shuffling_repeats_and_a_crash(spark, awkward, tmp_path,
     land(source, tmp_path, 1)
     result = STREAMS[name](spark, str(tmp_path), output)
     assert_matches_sql(result.toArrow(), specification(STREAMS[name]), awkward.path)
+    if name in RESULT_TABLES:
+        by_path_alone = StoredTable(spark, f"{output}/{RESULT_TABLES[name]}").read()
+        assert_matches_sql(by_path_alone.toArrow(), specification(STREAMS[name]), awkward.path)
+
+
+def test_a_batch_of_one_company_reads_and_writes_only_its_part(
+    spark, market, tmp_path, monkeypatch
+):
+    for table in Path(market.path).iterdir():
+        (tmp_path / table.name).symlink_to(table)
+    update = (1, "AAA.XQ", "income", REVENUE, year_end(2025), amount(108), at(0), at(0))
+    write_table(tmp_path / FEEDS[1] / "0.parquet", [update], UPDATES.ddl)
+    opened, read_around = set(), StoredTable.read_around
+
+    def watched(self, keys):
+        rows = read_around(self, keys)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read_around", watched)
+    margins = queries.stream_net_margin(spark, str(tmp_path), f"{tmp_path}/output")
+    assert ("AAA.XQ", 2025, 108, 54, 0.5) in bag(margins) and margins.count() == 6
+    assert len(opened) == 1 < len({path.name for path in tmp_path.glob("output/state/*/bucket=*")})
+    report = StoredTable(spark, f"{tmp_path}/output/report")
+    assert bag(report.read(report.data_paths()[1:]).select("ticker")) == {("AAA.XQ",): 2}
 
 
 def test_a_late_update_joins_two_sessions_of_a_running_job(spark, tmp_path):
@@ -109,3 +140,26 @@ def test_compaction_leaves_a_large_old_piece_where_it_lies(spark, tmp_path):
     assert dict(table.read().groupBy("total").count().collect()) == {1: 19_999, 6: 1}
     pieces = StoredTable(spark, str(tmp_path)).data_paths()
     assert len(pieces) == 2 and pieces[0].endswith("-append-large")
+
+
+def test_the_last_write_of_a_key_wins_also_through_compactions(spark, tmp_path):
+    def batch(*rows):
+        return frame(rows, "key string, value int")
+
+    rule = MergeRule(["key"], bucket_by=["key"], buckets=4)
+    table = MergedTable(batch(), str(tmp_path), rule, 2)
+    for label, rows in enumerate([[], [("a", 9), ("b", 9)], [("a", 5), ("c", 5)], [("c", 1)]]):
+        table.merge(batch(*rows), str(label))
+        assert StoredTable(spark, str(tmp_path)).read().columns == ["key", "value"]
+    assert dict(StoredTable(spark, str(tmp_path)).read().collect()) == {"a": 5, "b": 9, "c": 1}
+    other_layout = MergeRule(["key"], bucket_by=["key"], buckets=8)
+    with pytest.raises(ValueError, match="4 buckets"):
+        MergedTable(batch(), str(tmp_path), other_layout).merge(batch(("a", 0)), "late")
+
+
+def test_a_table_without_a_key_keeps_every_row_in_few_pieces(spark, tmp_path):
+    table = MergedTable(spark.range(2), str(tmp_path), MergeRule(), 2)
+    for label in "123":
+        table.merge(spark.range(2), label)
+    assert bag(table.read()) == {(0,): 3, (1,): 3}
+    assert len(StoredTable(spark, str(tmp_path)).data_paths()) == 1
