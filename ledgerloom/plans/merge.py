@@ -18,7 +18,6 @@ from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import (
     COMPANIES,
     FACT_KEY,
-    FACTS,
     NET_INCOME,
     REGISTRY,
     REVENUE,
@@ -26,7 +25,7 @@ from ledgerloom.schema import (
     UPDATES,
     Table,
 )
-from ledgerloom.sources.warehouse import Warehouse, in_storage_order
+from ledgerloom.sources.warehouse import Warehouse
 
 REJECTED_UPDATES = Table("rejected_updates", {**UPDATES.columns, "verdict": "string"})
 IGNORED_REGISTRY = Table("ignored_registry", {**REGISTRY.columns, "verdict": "string"})
@@ -41,20 +40,48 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Apply the newest sound update of each fact, and return the table with each row's ``action``.
 
     An update without a value erases nothing. One that breaks a constraint is kept, once, in the
-    table ``rejected_updates``. Facts that no update can concern are copied without a shuffle.
+    table ``rejected_updates``.
     """
     screened = screening.screen_updates(updates, warehouse.companies)
     ready = run_together(
         {
             "quarantine": partial(_quarantine_updates, warehouse, screened.where(is_rejected())),
             "winners": partial(pin, _winning_updates(screened)),
-            "last_id": warehouse.last_fact_id,
         }
     )
-    touched, untouched = sift(warehouse.facts, ready["winners"], FACT_KEY)
-    merged = _apply_updates(touched, ready["winners"], ready["last_id"])
-    copied = untouched.withColumn("action", F.lit("unchanged"))
-    return warehouse.stored(FACTS).replace(copied.unionByName(in_storage_order(merged, "action")))
+    changes = store_figures(warehouse, ready["winners"]).select("id", "action")
+    suspects, others = sift(warehouse.facts, changes, ["id"])
+    merged = suspects.join(changes, "id", "left").unionByName(others, allowMissingColumns=True)
+    return merged.fillna({"action": "unchanged"})
+
+
+def store_figures(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
+    """Give each natural key of the pinned figures its ``update``; return the facts that changed.
+
+    The stored facts are scanned once, and only those near an updated key are shuffled. Only files
+    in which a value changes are rewritten, so figures that are already stored cause no write.
+    """
+    last_id = warehouse.last_fact_id()
+    # Facts compress so well that Spark would take too many for few enough to broadcast.
+    stored = warehouse.facts_near(figures, FACT_KEY).hint("merge")
+    changes = pin(
+        figures.join(stored, list(FACT_KEY), "left")
+        .where(~F.equal_null("update", "value"))
+        .select(
+            "id",
+            *FACT_KEY,
+            F.col("update").alias("value"),
+            _action(F.col("id").isNull(), F.lit(True)),
+            "file",
+        )
+    )
+    restated = changes.where(F.col("id").isNotNull())
+    new = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", last_id)
+    changed = restated.unionByName(new).drop("file")
+    n_changed, n_restated = changes.agg(F.count("*"), F.count("id")).first()
+    if n_changed:
+        warehouse.swap_facts(restated, "id", changed, last_id + n_changed - n_restated)
+    return changed
 
 
 def margin_changes(facts: DataFrame, updates: DataFrame, companies: DataFrame) -> DataFrame:
@@ -94,18 +121,6 @@ def _quarantine_updates(warehouse: Warehouse, rejected: DataFrame) -> None:
     quarantine.append(rejected.join(quarantine.read(), "update_id", "left_anti"))
 
 
-def _apply_updates(facts: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:
-    # Every winner draws an id, which only those with a new key go on to use.
-    winners = number_rows(winners, "spare_id", last_id)
-    has_changed = F.col("update").isNotNull() & ~F.col("update").eqNullSafe(F.col("value"))
-    return facts.join(winners, list(FACT_KEY), "full").select(
-        F.coalesce("id", "spare_id").alias("id"),
-        *FACT_KEY,
-        F.coalesce("update", "value").alias("value"),
-        _action(F.col("id").isNull(), has_changed),
-    )
-
-
 def merge_companies(warehouse: Warehouse, registry: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Take over current names and sectors, and return the table with each row's ``action``.
 
@@ -118,7 +133,7 @@ def merge_companies(warehouse: Warehouse, registry: DataFrame, sector_map: DataF
     stored = warehouse.companies.toDF("ticker", "stored_name", "stored_sector")
     name, sector = F.coalesce("company_name", "stored_name"), F.coalesce("sector", "stored_sector")
     has_changed = (name != F.col("stored_name")) | ~sector.eqNullSafe(F.col("stored_sector"))
-    merged = (
+    merged = pin(
         stored.join(screened.where(is_accepted()), "ticker", "full")
         .join(screening.usable_sectors(sector_map), "ticker", "left")
         .select(
@@ -128,4 +143,5 @@ def merge_companies(warehouse: Warehouse, registry: DataFrame, sector_map: DataF
             _action(F.col("stored_name").isNull(), has_changed),
         )
     )
-    return warehouse.stored(COMPANIES).replace(merged)
+    warehouse.stored(COMPANIES).replace(merged.drop("action"))
+    return merged

@@ -1,11 +1,16 @@
 """The star schema of companies, core metrics and facts, as tables that jobs can write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import violations
+from ledgerloom.operators.filters import sift
+from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import CORE_METRICS, FACTS, STAR_SCHEMA, Table
 from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.sources.files import plain_path
 
 
 class ConstraintViolation(ValueError):
@@ -42,8 +47,33 @@ class Warehouse(DataFolder):
         return warehouse
 
     def last_fact_id(self) -> int:
-        """The greatest stored id, or 0 if there are no facts."""
-        return self.facts.agg(F.zeroifnull(F.max("id"))).first()[0]
+        """The greatest id that a fact has had, or 0. Facts added since it was noted are read."""
+        table = self.stored(FACTS)
+        noted, unnoted = 0, []
+        for write in reversed(table.current_writes()):
+            if noted := table.notes(write).get("last_id", 0):
+                break
+            unnoted.append(write)
+        added = table.read(table.data_paths(unnoted))
+        return max(noted, added.agg(F.zeroifnull(F.max("id"))).first()[0])
+
+    def facts_near(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The facts with the wanted keys and a few more, each with the URI of its ``file``."""
+        file = F.col("_metadata.file_path") if self.paths(FACTS) else F.lit("")
+        return sift(self.facts.withColumn("file", file), wanted, keys).candidates
+
+    def swap_facts(self, removed: DataFrame, key: str, added: DataFrame, last_id: int) -> None:
+        """In one write, take out the facts with the ``key`` of a removed row, and add others.
+
+        ``removed`` also names each ``file`` that holds such facts. No other file is read or
+        written.
+        """
+        table = self.stored(FACTS)
+        files = [row.file for row in removed.select("file").distinct().collect()]
+        suspects, others = sift(table.read(list(map(plain_path, files))), removed, [key])
+        spared = lookup(suspects, removed.select(key), [key], "left_anti")
+        moved = in_storage_order(spared.unionByName(added.select(*FACTS.columns)))
+        table.rewrite(files, others.unionByName(moved), last_id=last_id)
 
     def append_checked(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Append all the rows, or raise :class:`ConstraintViolation` and append none."""
@@ -55,7 +85,6 @@ class Warehouse(DataFolder):
         self.stored(table).append(rows, label)
 
 
-def in_storage_order(facts: DataFrame, *extra_columns: str) -> DataFrame:
+def in_storage_order(facts: DataFrame) -> DataFrame:
     """Lay facts out so that a report's filter on line item and period skips most of each file."""
-    rows = facts.select(*FACTS.columns, *extra_columns)
-    return rows.sortWithinPartitions("line_item", "period")
+    return facts.select(*FACTS.columns).sortWithinPartitions("line_item", "period")
