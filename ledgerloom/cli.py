@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.coverage.audit import SEARCH_TERMS
 from ledgerloom.plans.audit import run_audit
-from ledgerloom.plans.extract import extract_wide_files, run_extract
+from ledgerloom.plans.extract import extract_wide_files, import_wide_files, run_extract
 from ledgerloom.plans.load import DeliveryLoad
 from ledgerloom.plans.publish import Snapshot, publish_to_database
 from ledgerloom.plans.strict import append_strictly
@@ -64,6 +64,12 @@ def unpivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _failures_first(extract_wide_files(args.wide, registry, args.output).report)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the cells of wide files, and quarantine those that can't be read."""
+    cells = import_wide_files(spark, args.wide, args.output)
+    return cells.groupBy("statement_type", "status").count().orderBy("statement_type", "status")
+
+
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit which line items the companies of a raw delivery share."""
     findings = run_audit(spark, _delivery(spark, args), args.output, args.terms)
@@ -170,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--registry", required=True, help="CSV or Parquet with the companies to extract")
     option("--output", required=True, help="folder for the raw CSV files")
 
+    option = add(ingest)
+    option("--wide", required=True, help="folder of CSV files, or of Parquet if so named")
+    option("--output", required=True, help="folder for the cells and their quarantine")
+
     option = add(audit, raw)
     option("--output", required=True, help="folder for the audit's tables")
     option("--terms", nargs="+", default=SEARCH_TERMS, help="what to search the item names for")

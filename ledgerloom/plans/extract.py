@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import is_missing
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import cell_count, unpivot_matrix
-from ledgerloom.runtime.scratch import pin
+from ledgerloom.runtime.scratch import pin, staged
 from ledgerloom.schema import STATEMENT_TYPES, require_statement_type
 from ledgerloom.sources.raw_files import RAW_COLUMNS, stack_statements, write_delivery
-from ledgerloom.sources.stored_table import StoredTable
-from ledgerloom.sources.wide_files import read_wide_files
+from ledgerloom.sources.stored_table import StoredTable, replace_tables
+from ledgerloom.sources.wide_files import BAD_HEADING, BAD_VALUE, read_wide_cells, read_wide_files
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,10 @@ def run_extract(
 
 
 def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> Extract:
-    """:func:`run_extract` for wide files. Here a company's error is a cell that is no number."""
+    """:func:`run_extract` for wide files.
+
+    Here a company's error is a cell that is no number, or a figure under a heading that is no date.
+    """
     cells = read_wide_files(registry.sparkSession, path)
     cells = pin(cells.where(F.col("statement_type").isin(*STATEMENT_TYPES)))
     statements = pin(registry.join(_summarize_cells(cells), "ticker", "left"))
@@ -98,14 +101,31 @@ def extract_wide_files(path: str, registry: DataFrame, output_dir: str) -> Extra
     return _store(rows, run_report(statements), output_dir)
 
 
+def import_wide_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Store the cells of wide files one by one, and return all of them as stored.
+
+    Figures and empty cells go to the table ``cells``. Text that is no amount, or that stands under
+    a heading that is no date, goes to ``quarantined_cells`` as it was written. Unlike an extract
+    this needs no registry, and one bad cell doesn't fail its company.
+    """
+    cells = staged(read_wide_cells(spark, path), "cells")
+    is_bad = F.col("status").isin(BAD_HEADING, BAD_VALUE)
+    tables = {"cells": cells.where(~is_bad), "quarantined_cells": cells.where(is_bad)}
+    return DataFrame.union(*replace_tables(tables, output_dir).values())
+
+
 def _summarize_cells(cells: DataFrame) -> DataFrame:
     """Each ticker's statement sizes and ``error``, in the form of :func:`latest_statements`."""
     sizes = [
         F.struct(F.count_if(F.col("statement_type") == kind).alias("n_rows")).alias(kind)
         for kind in STATEMENT_TYPES
     ]
-    n_malformed = F.count_if(F.col("value").isNull() & ~is_missing(F.col("value_text")))
-    error = F.when(n_malformed > 0, F.format_string("malformed cells: %d", n_malformed))
+    faults = {
+        "malformed cells": F.count_if(F.col("value").isNull() & ~is_missing(F.col("value_text"))),
+        "figures under unreadable headings": F.count_if(F.col("period").isNull()),
+    }
+    notes = [F.when(n > 0, F.format_string(f"{fault}: %d", n)) for fault, n in faults.items()]
+    error = F.nullif(F.concat_ws("; ", *notes), F.lit(""))
     return cells.groupBy("ticker").agg(*sizes, error.alias("error"))
 
 

@@ -22,6 +22,7 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks can't be split, so its size is the size of a read task.
 RECORDS_PER_FILE = 2_000_000
 
+_USUAL_COLUMNS = 24
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -58,25 +59,24 @@ def _read_with_one_header(spark: SparkSession, path: str, columns: Sequence[str]
     return rows.select(*columns)
 
 
-def read_records(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    """Read files with differing headers in one scan, as the arrays ``header`` and ``fields``.
+def read_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read files with differing headers together, as ``file``, ``header`` and ``fields``.
 
     Spark would apply one file's header to all of them. Here records are read by position and
-    joined to the header of their own file. A file without the ``required`` columns is an error.
+    joined to the header of their own file. There are more fields than any header has names, so
+    surplus ones show. A file without the ``required`` columns is an error.
     """
-    headers = pin(_file_headers(spark, path, required))
-    n_files, width = headers.agg(F.count("*"), F.max(F.size("header"))).first()
-    positions = [f"field_{index}" for index in range(width or len(required))]
-    records = (
-        spark.read.options(**CSV_DIALECT)
-        .schema(", ".join(f"{name} string" for name in positions))
-        .csv(path, header=True, multiLine=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("fields"))
-    )
+    width, widest = 0, _USUAL_COLUMNS // 2
+    while widest >= width:
+        width = 2 * widest
+        records = _records_by_position(spark, path, width)
+        headers = pin(_first_records(records))
+        n_files, widest = headers.agg(F.count("*"), F.zeroifnull(F.max(F.size("header")))).first()
+    lacking = F.array_except(F.lit(list(required)), "header")
     complaint = F.raise_error(F.concat(F.lit(f"no header with {list(required)} in "), "file"))
-    return lookup(records, headers, ["file"], "left", table_rows=n_files).select(
-        F.coalesce("header", complaint).alias("header"), "fields"
-    )
+    header = F.when(F.size(lacking) > 0, complaint).otherwise(F.col("header"))
+    records = _records_by_position(spark, path, widest + 1, header=True)
+    return lookup(records, headers, ["file"], table_rows=n_files).withColumn("header", header)
 
 
 def field(name: str) -> Column:
@@ -84,22 +84,24 @@ def field(name: str) -> Column:
     return F.element_at("fields", F.array_position("header", name).cast("int")).alias(name)
 
 
-def _file_headers(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    candidates = lines.where(
-        (F.col("_metadata.file_block_start") == 0) & F.col("value").contains(required[0])
-    ).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line_order"),
-        _header_names(F.col("value")).alias("header"),
-    )
+def _records_by_position(
+    spark: SparkSession, path: str, width: int, header: bool = False
+) -> DataFrame:
+    positions = [f"field_{index}" for index in range(width)]
     return (
-        candidates.groupBy("file")
-        .agg(F.min_by("header", "line_order").alias("header"))
-        .where(F.size(F.array_except(F.lit(list(required)), "header")) == 0)
+        spark.read.options(**CSV_DIALECT)
+        .schema(", ".join(f"{name} string" for name in positions))
+        .csv(path, header=header, multiLine=True, recursiveFileLookup=True)
+        .select(F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("fields"))
     )
 
 
-def _header_names(line: Column) -> Column:
-    names = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:"[^"]*")+|[^,]*)'))
-    return F.transform(names, lambda name: F.btrim(name, F.lit('"')))
+def _first_records(records: DataFrame) -> DataFrame:
+    """Each file's ``header``, up to its last name. A file is read by one task, from the top."""
+    places = F.transform("header", lambda name, index: F.when(name.isNotNull(), index + 1))
+    return (
+        records.withColumn("line_order", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("fields", "line_order").alias("header"))
+        .withColumn("header", F.slice("header", 1, F.zeroifnull(F.array_max(places))))
+    )

@@ -4,62 +4,126 @@ Companies have their own fiscal year-ends and histories, so the period columns d
 file. Statements with the same periods share files.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.functions.parsing import parse_amount, parse_period
+from ledgerloom.functions.parsing import is_missing, parse_amount, parse_period
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.reshape import unpivot_columns
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import SERIES_KEY, STATEMENT_KEY
-from ledgerloom.sources.files import Location, is_parquet
-from ledgerloom.sources.headed_csv import CSV_DIALECT, field, read_records
+from ledgerloom.schema import SERIES_KEY
+from ledgerloom.sources.files import is_parquet
+from ledgerloom.sources.headed_csv import CSV_DIALECT, read_records
 
 FACTS_PER_FILE = 5_000_000
+EMPTY, BAD_HEADING, BAD_VALUE, OK = "empty", "bad_heading", "bad_value", "ok"
+
 _FEW_FACTS = 10_000
-_BYTES_PER_READ_TASK = 128 * 1024**2
 
 
-def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line and period column of each file below ``path``, empty cells included.
+def read_wide_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Every cell of every file below ``path``, with its ``heading``, ``value_text`` and ``status``.
+
+    The files are Parquet if ``path`` is so named, and otherwise CSV. Ticker and statement type come
+    from folders such as ``ticker=0700``, or else from columns of those names. The line items are in
+    the column ``line_item``, or else in the first. Each file keeps exactly its own other columns,
+    even wholly empty ones.
 
-    The files are Parquet if ``path`` is so named, and otherwise CSV. ``value_text`` is the cell as
-    written, so a malformed cell can be told from an empty one. Columns that are headed by neither a
-    key column's name nor a date are ignored.
+    The status is ``empty``, or ``bad_heading`` if the heading doesn't start with a ``yyyy-MM-dd``
+    date, or ``bad_value`` if the cell is no amount, or ``ok``.
     """
-    cells = _parquet_cells(spark, path) if is_parquet(path) else _csv_cells(spark, path)
-    value = parse_amount(F.col("value_text")).alias("value")
-    return cells.select(*SERIES_KEY, "period", value, "value_text").dropna(subset="period")
-
-
-def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    records = read_records(spark, path, SERIES_KEY)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).size() < cores * _BYTES_PER_READ_TASK:
-        # Spark packs the largest files together. With one task per core, all would wait for that.
-        records = records.repartition(cores, "fields")
-    keys = {name: F.coalesce(field(name), F.lit("")) for name in SERIES_KEY}
-    cells = F.inline(F.arrays_zip("header", "fields")).alias("heading", "value_text")
+    records = _parquet_records(spark, path) if is_parquet(path) else read_records(spark, path)
+    # A file is read by one task, so the lines of a large one are spread before they are parsed.
+    lines = _with_keys(records).drop("file").hint("rebalance")
+    cell = F.posexplode(F.arrays_zip("header", "fields")).alias("index", "cell")
+    heading, text = F.col("cell.header"), F.col("cell.fields")
+    is_cell = (F.col("index") < F.size("header")) | text.isNotNull()
+    status = (
+        F.when(is_missing(F.col("value_text")), EMPTY)
+        .when(F.col("period").isNull(), BAD_HEADING)
+        .when(F.col("value").isNull(), BAD_VALUE)
+        .otherwise(OK)
+    )
     return (
-        records.withColumns(keys)
-        .select(*SERIES_KEY, cells)
-        .withColumn("period", parse_period(F.col("heading")))
+        lines.select("*", cell)
+        .where(is_cell & ~F.array_contains("key_places", F.col("index") + 1))
+        .select(
+            *SERIES_KEY,
+            heading.alias("heading"),
+            parse_period(heading).alias("period"),
+            parse_amount(text).alias("value"),
+            text.alias("value_text"),
+        )
+        .withColumn("status", status)
     )
 
 
-def _parquet_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Cells of files whose key columns may also be partition folders, such as ``ticker=0700``.
+def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of :func:`read_wide_cells` that stand under a period, empty ones included.
+
+    A figure under a heading that is no date is kept too, with a null period, so that it can't be
+    lost unnoticed. Other text under such headings is taken for notes, and left out.
+    """
+    cells = read_wide_cells(spark, path).dropna(how="all", subset=["period", "value"])
+    return cells.select(*SERIES_KEY, "period", "value", "value_text")
+
+
+def _with_keys(records: DataFrame) -> DataFrame:
+    """Add the series key, and ``key_places``: the columns, from 1, that it was taken from."""
+    keys, places = {}, []
+    for name in SERIES_KEY:
+        place = F.zeroifnull(F.array_position("header", name)).cast("int")
+        folder = _folder_value(name)
+        place = F.greatest(place, F.lit(1)) if name == "line_item" else place
+        complaint = F.raise_error(
+            F.concat(F.lit(f"no folder or column names the {name} of "), "file")
+        )
+        in_column = F.when(place > 0, F.coalesce(F.get("fields", place - 1), F.lit("")))
+        keys[name] = F.coalesce(folder, in_column, complaint)
+        places.append(F.when(folder.isNull(), place).otherwise(0))
+    return records.withColumns({**keys, "key_places": F.array(*places)})
+
+
+def _folder_value(name: str) -> Column:
+    """The value in the file's folder ``name=value``. It is escaped as a name and as a URI."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    escaped = F.regexp_substr("file", F.lit(f"(?<=/{name}=)[^/]+(?=/)"))
+    return F.when(F.col("file").contains(f"/{name}="), unescaped(unescaped(escaped)))
 
-    One scan gives every file the periods of all. A statement therefore keeps only the periods in
-    which it has a cell that isn't null.
+
+def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files in the form of :func:`read_records`.
+
+    One scan would give every file the columns of all, so executors open each file by itself.
     """
-    merged = spark.read.parquet(path, mergeSchema=True).drop(*SERIES_KEY).schema
-    schema = StructType([*[StructField(name, StringType()) for name in SERIES_KEY], *merged])
-    cells = unpivot_columns(spark.read.schema(schema).parquet(path))
-    own_periods = cells.where(F.col("value").isNotNull()).select(*STATEMENT_KEY).distinct()
-    own_cells = lookup(cells, own_periods, STATEMENT_KEY, "left_semi")
-    return own_cells.withColumn("value_text", F.col("value").cast("string"))
+
+    def as_text(column: pa.Array) -> pa.Array:
+        return pc.if_else(column.is_null(nan_is_null=True), None, column.cast(pa.string()))
+
+    def records(batches):
+        for file, content in (row for batch in batches for row in zip(*batch.columns)):
+            for lines in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
+                n_lines, width = lines.shape
+                cells = pa.concat_arrays([as_text(column) for column in lines.columns])
+                by_line = cells.take(np.arange(len(cells)).reshape(width, n_lines).T.ravel())
+                yield pa.record_batch(
+                    {
+                        "file": pa.repeat(file, n_lines),
+                        "header": pa.repeat(lines.column_names, n_lines),
+                        "fields": pa.ListArray.from_arrays(np.arange(n_lines + 1) * width, by_line),
+                    }
+                )
+
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "content").mapInArrow(
+        records, "file string, header array<string>, fields array<string>"
+    )
 
 
 def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PER_FILE) -> None:

@@ -53,6 +53,7 @@ def test_exported_wide_files_unpivot_to_the_same_figures(spark, market, tmp_path
     run(f"unpivot --wide {tmp_path}/wide --registry {registry} --output {tmp_path}/raw")
     rows = coerce_types(find_delivery(spark, f"{tmp_path}/raw").rows())
     assert bag(rows.select(*FACT_KEY, "value").dropna()) == bag(market.facts.drop("id"))
+    assert "|income|ok|17|" in run(f"ingest --wide {tmp_path}/wide --output {tmp_path}/cells")
 
 
 def test_publishing_to_a_database(spark, market, tmp_path, run):

@@ -15,7 +15,7 @@ from ledgerloom.sources.headed_csv import read_csv
 from ledgerloom.sources.raw_files import RAW_COLUMNS, find_delivery, read_delivery, write_delivery
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import ConstraintViolation, Warehouse
-from ledgerloom.sources.wide_files import read_wide_files, write_wide_files
+from ledgerloom.sources.wide_files import read_wide_cells, read_wide_files, write_wide_files
 from tests.support import bag, facts_of, frame, settings, write_table, year_end
 
 TROUBLESOME_TEXT = st.none() | st.text(' ,"\\\n\r\t#\'aN0é商\N{BANK}', max_size=6)
@@ -129,6 +129,46 @@ def test_wide_parquet_is_read_with_its_partition_folders_as_text(spark, tmp_path
     )
 
 
+def test_csv_and_parquet_keep_the_same_empty_periods_and_companies(spark, tmp_path):
+    columns = "line_item string, `2025-12-31` double, `2024-12-31` double"
+    for ticker, value in (("SOME", 1.5), ("NONE", None)):
+        folder = f"statement_type=income/ticker={ticker}"
+        write_table(tmp_path / "wide.parquet" / folder / "a.parquet", [("X", value, None)], columns)
+        (tmp_path / "wide" / folder).mkdir(parents=True)
+        (tmp_path / "wide" / folder / "a.csv").write_text(
+            f",2025-12-31,2024-12-31\nX,{value or ''},"
+        )
+    expected = [
+        ("SOME", 2025, 1.5),
+        ("SOME", 2024, None),
+        ("NONE", 2025, None),
+        ("NONE", 2024, None),
+    ]
+    for name in ("wide", "wide.parquet"):
+        cells = read_wide_files(spark, f"{tmp_path}/{name}")
+        assert bag(cells.selectExpr("ticker", "year(period)", "value")) == bag(expected)
+
+
+def test_a_providers_matrix_keeps_its_text_exactly_however_wide(spark, tmp_path):
+    # The damage in this file is made up for the test.
+    headings = ['a "b",\nc', "ticker", *[f"{year}-12-31" for year in range(1950, 2000)]]
+    folder = tmp_path / "statement_type=income" / "ticker=0%2F7 +%25"
+    folder.mkdir(parents=True)
+    lines = [["", *headings], [" x,\ny", "1", "", "?", *"2" * 49, "surplus"]]
+    with (folder / "a.csv").open("w") as file:
+        csv.writer(file, lineterminator="\n").writerows(lines)
+    cells = read_wide_cells(spark, str(tmp_path))
+    assert set(bag(cells.select("ticker", "line_item"))) == {("0/7 +%", " x,\ny")}
+    statuses = ["bad_heading", "empty", "bad_value", *["ok"] * 49, "bad_heading"]
+    assert bag(cells.select("heading", "status")) == bag(list(zip([*headings, None], statuses)))
+
+
+def test_a_wide_file_must_say_whose_it_is(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("statement_type,line_item,2025-12-31\nincome,X,1\n")
+    with pytest.raises(Exception, match="names the ticker of .*a.csv"):
+        read_wide_files(spark, str(tmp_path)).collect()
+
+
 def test_a_large_statement_is_spread_over_wide_files_with_a_header_each(spark, tmp_path):
     figures = [("A", "income", f"Item {n}", 2024 + n % 2, n) for n in range(40)]
     facts = facts_of([*figures, ("B", "income", "Item", date(2025, 6, 30), 1)])
