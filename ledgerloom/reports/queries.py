@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.coverage.naming import with_core_spellings
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
-from ledgerloom.reports.view import core_view_of, financials, register_views, view_of
+from ledgerloom.reports.view import (
+    core_view_of,
+    financials,
+    register_views,
+    tagged_facts_of,
+    view_of,
+)
 from ledgerloom.runtime.scratch import scratch_folder
 from ledgerloom.schema import SELECTIONS
 from ledgerloom.sources.data_folder import DataFolder
@@ -29,7 +35,8 @@ def revenue_income_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``period_year`` is 1 January of the year. A year without facts has no row.
     """
-    return sheets.revenue_income_trend(view_of(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return sheets.revenue_income_trend(tagged_facts_of(data), companies=data.companies)
 
 
 def total_assets_comparison(
@@ -39,7 +46,8 @@ def total_assets_comparison(
 
     All periods from ``start`` to ``end`` are added up; by default that is the year 2025.
     """
-    return sheets.total_assets(view_of(DataFolder(spark, data_dir)), start, end)
+    data = DataFolder(spark, data_dir)
+    return sheets.total_assets(tagged_facts_of(data), start, end, data.companies)
 
 
 def capital_structure(
@@ -49,7 +57,8 @@ def capital_structure(
 
     Companies are ranked by the total of the two from ``start`` to ``end``, by default in 2025.
     """
-    return sheets.capital_structure(view_of(DataFolder(spark, data_dir)), start, end)
+    data = DataFolder(spark, data_dir)
+    return sheets.capital_structure(tagged_facts_of(data), start, end, data.companies)
 
 
 def profitability_margin(
@@ -60,7 +69,8 @@ def profitability_margin(
     ``net_margin`` is a fraction, and ``value_sum``, the height of the chart's bars, is revenue plus
     net income.
     """
-    return sheets.profitability(view_of(DataFolder(spark, data_dir)), tickers)
+    data = DataFolder(spark, data_dir)
+    return sheets.profitability(tagged_facts_of(data), tickers, data.companies)
 
 
 def standardized_profitability(spark: SparkSession, data_dir: str) -> DataFrame:

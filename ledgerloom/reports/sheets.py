@@ -2,10 +2,14 @@
 
 A sheet adds up every fact that falls on one of its marks. A name that stands in two statements, or
 two year-ends within one year, therefore count twice; ``quality.stored.double_counts`` finds those.
+
+In place of the view, a sheet can take tagged facts and the ``companies``. It then sums first, so
+that the facts are shuffled once and only the sums meet the companies.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,8 @@ from ledgerloom.functions.labels import format_percent, format_trillions
 from ledgerloom.functions.measures import item_sum, margin_measures, year_start
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.reports.headlines import yearly_results
-from ledgerloom.reports.view import core_rows, sum_by, with_display_name
+from ledgerloom.reports.view import core_rows, of_companies, sum_by, with_display_name
+from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.schema import ASSETS, EQUITY, LIABILITIES, NET_INCOME, REVENUE, TOTAL
 
 # The date range that the two balance-sheet reports show unless asked for another.
@@ -35,22 +40,31 @@ MARK_COLUMNS = {
 }
 
 
-def revenue_income_trend(view: DataFrame, line_items: Sequence[str] = RESULT_ITEMS) -> DataFrame:
+def revenue_income_trend(
+    view: DataFrame, line_items: Sequence[str] = RESULT_ITEMS, companies: DataFrame | None = None
+) -> DataFrame:
     """Each company's yearly revenue and net income, or other core items."""
-    return sum_by(core_rows(view, line_items), "ticker", "line_item", year_start())
+    sums = sum_by(core_rows(view, line_items), "ticker", "line_item", year_start())
+    return of_companies(sums, companies)
 
 
 def total_assets(
-    view: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END
+    view: DataFrame,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+    companies: DataFrame | None = None,
 ) -> DataFrame:
     """Companies by the sum of their total assets within the date range, largest first."""
     totals = sum_by(core_rows(view, [ASSETS], periods=(start, end)), "ticker")
-    ranked = with_position(totals, [F.desc_nulls_last("value"), "ticker"])
+    ranked = with_position(of_companies(totals, companies), [F.desc_nulls_last("value"), "ticker"])
     return ranked.withColumnRenamed("value", "total_assets")
 
 
 def capital_structure(
-    view: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END
+    view: DataFrame,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+    companies: DataFrame | None = None,
 ) -> DataFrame:
     """Liabilities and equity within the date range, with companies ordered by their total."""
     parts = [
@@ -60,44 +74,65 @@ def capital_structure(
         )
         for item in CAPITAL_ITEMS
     ]
-    companies = (
+    totals = (
         core_rows(view, CAPITAL_ITEMS, periods=(start, end))
         .groupBy("ticker")
         .agg(F.array_compact(F.array(*parts)).alias("parts"), F.sum("value").alias("company_total"))
     )
-    ranked = with_position(companies, [F.desc_nulls_last("company_total"), "ticker"])
+    order = [F.desc_nulls_last("company_total"), "ticker"]
+    ranked = with_position(of_companies(totals, companies), order)
     return ranked.select("position", "ticker", F.inline("parts"), "company_total")
 
 
-def profitability(view: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
-    """Yearly revenue, net income and net margin of the given companies, or of all.
+def profitability(
+    view: DataFrame, tickers: Sequence[str] | None = None, companies: DataFrame | None = None
+) -> DataFrame:
+    """Yearly revenue, net income and net margin of the given tickers, or of all.
 
     ``value_sum``, revenue plus net income, is the height of the chart's bars.
     """
-    return (
+    years = (
         core_rows(view, RESULT_ITEMS, tickers)
         .groupBy("ticker", year_start())
         .agg(F.sum("value").alias("value_sum"), *margin_measures())
     )
+    return of_companies(years, companies)
 
 
 def dashboard_marks(
-    view: DataFrame, aliases: DataFrame, start: date = DEFAULT_START, end: date = DEFAULT_END
+    view: DataFrame,
+    aliases: DataFrame,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+    tickers: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """The chart marks of each sheet, all with the same columns and with display names."""
-    in_range = core_rows(view, periods=(start, end))
+    """The chart marks of each sheet, with the ``MARK_COLUMNS``. ``tickers`` narrows the margins.
+
+    The assets and capital sheets also have their company's ``position`` and their amount's
+    ``label``.
+    """
+    ranked = run_together(
+        {
+            "assets": partial(total_assets, view, start, end),
+            "capital": partial(capital_structure, view, start, end),
+        }
+    )
     sheets = {
         "trend": revenue_income_trend(view),
-        "margin": profitability(view).withColumnRenamed("value_sum", "value"),
-        "assets": sum_by(core_rows(in_range, [ASSETS]), "ticker", "line_item"),
-        "capital": sum_by(core_rows(in_range, CAPITAL_ITEMS), "ticker", "line_item"),
+        "margin": profitability(view, tickers).withColumnRenamed("value_sum", "value"),
+        "assets": ranked["assets"].withColumns(
+            {"line_item": F.lit(ASSETS), "value": F.col("total_assets")}
+        ),
+        "capital": ranked["capital"],
     }
 
     def as_marks(name: str, sheet: DataFrame) -> DataFrame:
         marks = with_display_name(sheet, aliases).withColumn("sheet", F.lit(name))
         unused = MARK_COLUMNS.keys() - marks.columns
         nulls = {column: F.lit(None).cast(MARK_COLUMNS[column]) for column in unused}
-        return marks.withColumns(nulls).select(*MARK_COLUMNS)
+        label = format_trillions(F.col("value")).alias("label")
+        ordering = ["position", label] if name in ranked else []
+        return marks.withColumns(nulls).select(*MARK_COLUMNS, *ordering)
 
     return {name: as_marks(name, sheet) for name, sheet in sheets.items()}
 

@@ -47,6 +47,16 @@ def view_of(data: DataFolder) -> DataFrame:
     return financials(data.facts, data.companies, data.core_metrics)
 
 
+def tagged_facts_of(data: DataFolder) -> DataFrame:
+    """The view without its join to the companies, for reports that check those after summing."""
+    return tag_core_metrics(data.facts, data.core_metrics)
+
+
+def of_companies(sums: DataFrame, companies: DataFrame | None) -> DataFrame:
+    """The rows of known companies, or all rows if no companies are given."""
+    return sums if companies is None else sums.join(companies, "ticker", "left_semi")
+
+
 def core_view_of(data: DataFolder) -> DataFrame:
     """The core rows of :func:`view_of`, for which the other facts need not be read."""
     core_metrics = data.core_metrics

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.coverage.queries import rarest_line_items
+from ledgerloom.operators.filters import FILTER_WORDS, sift
 from ledgerloom.operators.joins import BROADCAST_ROWS, lookup, tiled_join
 from ledgerloom.plans.queries import extract_run_report
 from ledgerloom.quality.delivery import fact_key_violations
@@ -86,6 +87,18 @@ def test_checking_a_small_delivery_does_not_shuffle_the_warehouse(spark, largest
     assert 0 < moved < data.facts.count() / 10
 
 
+def test_the_filter_stays_selective_at_the_load_of_thirty_million_keys(spark):
+    scale = 512
+    wanted, unrelated = spark.range(30_000_000 // scale), spark.range(-100_000, 0)
+    assert sift(unrelated, wanted, ["id"], FILTER_WORDS // scale).candidates.count() < 100
+
+
+def test_a_report_shuffles_only_sums_however_many_companies(spark, largest_exchange):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        margins = profitability_margin(spark, sample_data("sf0.01"))
+        assert largest_exchange(margins) < 1.1 * margins.count()
+
+
 def test_a_join_that_multiplies_a_small_input_uses_every_partition(spark):
     rows = spark.range(500).selectExpr("id % 2 AS key", "xxhash64(id) AS a")
     joined = tiled_join(rows.distinct(), rows.withColumnRenamed("a", "b"), ["key"])
