@@ -5,8 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.measures import calendar_year
 from ledgerloom.operators.joins import lookup
 from ledgerloom.quality import stored
+from ledgerloom.schema import BALANCE, STATEMENT_TYPES
 
 
 def label_drift(
@@ -41,20 +43,38 @@ def label_drift(
 
 
 def scorecard(facts: DataFrame, companies: DataFrame, core_metrics: DataFrame) -> DataFrame:
-    """Every company with its number of findings in each check, and ``is_clean`` if it has none."""
-    gaps = stored.history_gaps(facts, companies).select("ticker", F.explode("missing_years"))
+    """Every company with its number of figures, and of findings in each check.
+
+    All three statements are expected in each year from the company's first figure to its last. A
+    balance sheet is incomplete without its assets, liabilities or equity. A company ``is_clean`` if
+    it has figures and no finding.
+    """
+    figures = facts.where(
+        F.col("value").isNotNull() & F.col("statement_type").isin(*STATEMENT_TYPES)
+    )
+    sheets = figures.where(F.col("statement_type") == BALANCE).select("ticker", "period").distinct()
+    complete = stored.balance_identity(facts).where(F.col("status") != "incomplete")
     findings = {
-        "n_missing_statements": gaps,
         "n_year_end_changes": stored.year_end_changes(facts),
         "n_double_counts": stored.double_counts(facts, core_metrics),
-        "n_unbalanced": stored.balance_identity(facts).where(F.col("status") == "unbalanced"),
+        "n_incomplete": sheets.join(complete, ["ticker", "period"], "left_anti"),
+        "n_unbalanced": complete.where(F.col("status") == "unbalanced"),
         "n_unit_outliers": stored.unit_scale_outliers(facts),
     }
     tallies = [rows.select("ticker", F.lit(1).alias(name)) for name, rows in findings.items()]
+    faults = ["n_missing_statements", *findings]
     counts = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies, _extent(figures))
         .groupBy("ticker")
-        .agg(*[F.count(name).alias(name) for name in findings])
+        .agg(*[F.sum(name).alias(name) for name in ["n_figures", *faults]])
+    )
+    cards = companies.join(counts, "ticker", "left").fillna(0)
+    return cards.withColumn("is_clean", (F.col("n_figures") > 0) & (F.greatest(*faults) == 0))
+
+
+def _extent(figures: DataFrame) -> DataFrame:
+    expected = len(STATEMENT_TYPES) * (F.max("year") - F.min("year") + 1)
+    statements = figures.groupBy("ticker", "statement_type", calendar_year()).count()
+    return statements.groupBy("ticker").agg(
+        F.sum("count").alias("n_figures"), (expected - F.count("*")).alias("n_missing_statements")
     )
-    cards = companies.join(counts, "ticker", "left").fillna(0, list(findings))
-    return cards.withColumn("is_clean", F.greatest(*findings) == 0)

@@ -1,86 +1,102 @@
 """Reconcile the data provider's figures with what the companies filed at their exchange."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import ratio
 from ledgerloom.functions.names import spelling_key
-from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ordering import latest
-from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import STATEMENT_KEY, TOTAL
+from ledgerloom.schema import FACT_KEY, STATEMENT_KEY, TOTAL
 
-# Mixing up units, thousands and millions puts a figure off by one of these factors.
-UNIT_SLIPS = (1_000, 1_000_000)
+# Mixing up units, thousands, millions and billions puts a figure off by one of these factors.
+UNIT_SLIPS = (10**3, 10**6, 10**9)
 
-_FILING_KEY = (*STATEMENT_KEY, "filing_id")
-_LINE_KEY = (*STATEMENT_KEY, "name_key")
+# Wider than a stored amount, but narrow enough to be compared without overflow.
+_FILED_AMOUNT = "decimal(36,6)"
 
 
 def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> DataFrame:
-    """Compare every line of each filed statement with the stored one, and give it a ``status``.
+    """One row for each natural key with a stored or a filed figure, with a ``status``.
 
-    An amended filing replaces the whole statement. Names match regardless of case and white space,
-    and figures agree if they differ by no more than the filing's rounding, half a ``unit``; figures
-    filed in single units must be equal. Statements without a filing give no rows.
+    An amendment gives only some lines again, so each line counts as it was last filed. Names match
+    exactly where they can. A filed name that isn't stored stands for a stored one that differs only
+    in case and white space, unless its filing has that one too. Figures agree if they differ by no
+    more than the filing's rounding, half a ``unit``; those filed in single units must be equal.
 
-    The status is ``confirmed``, ``sign_flipped``, ``unit_slip``, ``different``, ``not_stored`` or
-    ``not_filed``.
+    The status is the first of these that applies:
+
+    - ``no_filing``: nothing was filed for the statement, so the figure is unverified.
+    - ``not_filed``, ``not_stored``: only one side has the line.
+    - ``filing_conflict``: the filing gives the line twice, with different figures.
+    - ``confirmed``: the figures agree.
+    - ``unit_unknown``: the filing states no usable unit, and the figures differ as printed.
+    - ``sign_flipped``, ``unit_slip``, ``different``: how the stored figure departs from the filed.
+
+    Filed lines without a whole key or a figure say nothing about any fact, and are ignored.
     """
-    filings = filings.dropna(subset=[*STATEMENT_KEY, "line_item"])
-    versions = pin(filings.groupBy(*_FILING_KEY).agg(F.max("filed_on").alias("filed_on")))
-    in_force = pin(latest(versions, STATEMENT_KEY, ["filed_on", "filing_id"]))
-    superseded = pin(versions.join(in_force, list(_FILING_KEY), "left_anti"))
-    current = lookup(filings, superseded, _FILING_KEY, "left_anti", table_rows=superseded.count())
-    stored = sift(facts.dropna(subset="value"), in_force, STATEMENT_KEY).candidates.select(
-        *STATEMENT_KEY, _name_key(), "line_item", F.col("value").alias("stored_value")
-    )
-    lines = stored.join(_filed_lines(current), list(_LINE_KEY), "full")
-    statements = lookup(in_force, companies, ["ticker"], "left")
-    difference = (F.col("stored_value") - F.col("filed_value")).cast(TOTAL)
-    return lookup(lines, statements, STATEMENT_KEY).select(
+    filings = filings.dropna(subset=list(FACT_KEY))
+    filed_statements = filings.select(*STATEMENT_KEY, F.lit(True).alias("has_filing")).distinct()
+    lines = lookup(_matched_lines(facts, filings), filed_statements, STATEMENT_KEY, "left")
+    stored, filed = F.col("stored.value"), F.col("filed.value")
+    difference = (stored - filed).cast(TOTAL)
+    return lookup(lines, companies, ["ticker"], "left").select(
         "ticker",
         "company_name",
         "sector",
         "statement_type",
-        F.coalesce("line_item", "filed_item").alias("line_item"),
+        "line_item",
         "period",
-        "filing_id",
-        "stored_value",
-        "filed_value",
+        "filed.filing_id",
+        stored.alias("stored_value"),
+        filed.cast(TOTAL).alias("filed_value"),
         difference.alias("difference"),
-        ratio(F.abs(difference), F.abs("filed_value")).alias("relative_gap"),
-        _status(F.col("stored_value"), F.col("filed_value"), F.col("rounded_to")).alias("status"),
+        ratio(F.abs(difference), F.abs(filed)).alias("relative_gap"),
+        _status(stored, filed, F.col("filed.unit")).alias("status"),
     )
 
 
-def _name_key() -> Column:
-    return spelling_key(F.col("line_item")).alias("name_key")
+def _matched_lines(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per key, the structs ``stored`` and ``filed``, and ``mirrored`` with the figure negated.
 
+    Their maxima pick the last filing's greatest and least figure in one aggregate.
+    """
+    unit = F.when(F.col("unit") > 0, F.col("unit"))
+    value = F.try_multiply("stated_value", F.coalesce(unit, F.lit(1))).try_cast(_FILED_AMOUNT)
+    stored = facts.dropna(subset="value").select(*FACT_KEY, F.struct("id", "value").alias("stored"))
+    filed = filings.dropna(subset="stated_value").select(
+        *FACT_KEY,
+        F.struct("filed_on", "filing_id", value.alias("value"), unit.alias("unit")).alias("filed"),
+        F.struct("filed_on", "filing_id", (-value).alias("value")).alias("mirrored"),
+    )
+    sides = [F.max(side).alias(side) for side in ("stored", "filed", "mirrored")]
+    by_name = stored.unionByName(filed, allowMissingColumns=True).groupBy(*FACT_KEY).agg(*sides)
 
-def _filed_lines(filings: DataFrame) -> DataFrame:
-    """One figure per statement and name, in single units, with what it was ``rounded_to``."""
-    unit = F.coalesce("unit", F.lit(1))
-    lines = filings.dropna(subset="stated_value").select(
-        *STATEMENT_KEY,
-        _name_key(),
-        F.col("line_item").alias("filed_item"),
-        (F.col("stated_value") * unit).cast(TOTAL).alias("filed_value"),
-        F.when(unit > 1, unit).otherwise(0).alias("rounded_to"),
+    spellings = [*STATEMENT_KEY, "spelling"]
+    is_stored = F.col("stored").isNotNull()
+    # A null sorts first, so a stored name that has no filed line of its own is preferred.
+    home = F.min(F.when(is_stored, F.struct("filed.filing_id", "line_item")))
+    moves = ~is_stored & ~F.equal_null("home.filing_id", "filed.filing_id")
+    return (
+        by_name.withColumn("spelling", spelling_key(F.col("line_item")))
+        .withColumn("home", home.over(Window.partitionBy(*spellings)))
+        .withColumn("line_item", F.coalesce(F.when(moves, F.col("home.line_item")), "line_item"))
+        .groupBy(*spellings, "line_item")
+        .agg(*sides)
     )
-    return latest(lines, _LINE_KEY, ["filed_item", "filed_value"])
 
 
-def _status(stored: Column, filed: Column, rounded_to: Column) -> Column:
+def _status(stored: Column, filed: Column, unit: Column) -> Column:
     def agrees(figure: Column) -> Column:
-        return F.abs(figure - filed) * 2 <= rounded_to
+        return F.abs(figure - filed) * 2 <= F.when(unit > 1, unit).otherwise(0)
 
     slips = [agrees(stored * factor) | agrees(stored / factor) for factor in UNIT_SLIPS]
     return (
-        F.when(stored.isNull(), "not_stored")
-        .when(filed.isNull(), "not_filed")
+        F.when(F.col("has_filing").isNull(), "no_filing")
+        .when(F.col("filed").isNull(), "not_filed")
+        .when(stored.isNull(), "not_stored")
+        .when(filed != -F.col("mirrored.value"), "filing_conflict")
         .when(agrees(stored), "confirmed")
+        .when(unit.isNull() | filed.isNull(), "unit_unknown")
         .when(agrees(-stored), "sign_flipped")
         .when((filed != 0) & F.greatest(*slips), "unit_slip")
         .otherwise("different")

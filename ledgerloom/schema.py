@@ -170,7 +170,7 @@ FILINGS = Table(
         "line_item": "string",
         "period": "date",
         "stated_value": AMOUNT,
-        "unit": "int",
+        "unit": "bigint",
     },
 )
 

@@ -162,6 +162,7 @@ def write(folder: Path) -> str:
         (schema.RESPONSES, RESPONSES),
         (schema.UPDATES, updates),
         (schema.SELECTIONS, SELECTIONS),
+        (schema.FILINGS, []),
     ]
     tables = {table.name: (table.ddl, rows) for table, rows in additions}
     tables["raw_income"] = (schema.RAW.ddl, RAW_ROWS)

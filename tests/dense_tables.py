@@ -56,6 +56,12 @@ class Draw(random.Random):
         minute, delay = self.randrange(0, 9_000, 10), self.choice([0, 0, 10, 500.01])
         return number, *key, amount(self.field(VALUES[:4])), at(minute), at(minute + delay)
 
+    def filed_line(self) -> tuple:
+        number = self.randrange(6)
+        key = map(self.field, (TICKERS[::3], TYPES, ITEMS, PERIODS[:3]))
+        unit = self.field([1, 1, 1, 1_000, 0, 10**18])
+        return number, date(2026, 3, 1 + number % 4), *key, amount(self.field(VALUES)), unit
+
     def selection(self, number: int) -> tuple:
         tickers = self.several(lambda: self.field(TICKERS), 8)
         points = self.several(lambda: (self.field(TICKERS), self.field(range(2019, 2027))), 3)
@@ -86,6 +92,7 @@ def contents(seed: int = 0) -> dict[str, tuple[Table, list]]:
     tables = {table.name: (table, table_rows) for table, table_rows in rows}
     for kind in STATEMENT_TYPES:
         tables[f"raw_{kind}"] = (schema.RAW, [draw.raw_row() for _ in range(1_500)])
+    tables[schema.FILINGS.name] = (schema.FILINGS, [draw.filed_line() for _ in range(3_000)])
     return tables
 
 

@@ -1,10 +1,17 @@
 from datetime import date
 
 from ledgerloom.coverage.naming import synonyms
+from ledgerloom.quality.companies import scorecard
 from ledgerloom.quality.filings import reconcile
-from ledgerloom.quality.queries import check_warehouse_constraints
-from ledgerloom.schema import FILINGS
-from tests.support import amount, bag, facts_of, frame, year_end
+from ledgerloom.quality.queries import check_warehouse_constraints, reconcile_with_filings
+from ledgerloom.schema import ASSETS, COMPANIES, EQUITY, FACT_KEY, FILINGS, LIABILITIES
+from tests.support import amount, bag, facts_of, frame, sample_data, year_end
+
+
+def filed(number, day, item, value, unit=1):
+    """A line of a made-up filing."""
+    key = ("AAA.XQ", "income", item, year_end(2025))
+    return (number, date(2026, 3, day), *key, amount(value), unit)
 
 
 def test_reconciliation_tells_kinds_of_disagreement_apart(market):
@@ -14,6 +21,7 @@ def test_reconciliation_tells_kinds_of_disagreement_apart(market):
         "Beyond Rounding": (1_234_501, 1_234, 1_000, "different"),
         "Rate": ("0.21", "0.25", 1, "different"),
         "No Unit": (7, 7, None, "confirmed"),
+        "Unit Of Zero": (7_000, 7, 0, "unit_unknown"),
         "Sign": (-5_000, 5, 1_000, "sign_flipped"),
         "Unit Forgotten": (8_200, 8_200, 1_000_000, "unit_slip"),
         "Unit Doubled": (8_200_300_000, 8_200, 1_000, "unit_slip"),
@@ -21,19 +29,77 @@ def test_reconciliation_tells_kinds_of_disagreement_apart(market):
         "Empty In Store": (None, 1, 1, "not_stored"),
         "Empty In Filing": (1, None, 1, "not_filed"),
     }
-
-    def filed(number, day, item, value, unit):
-        key = ("AAA.XQ", "income", item, year_end(2025))
-        return (number, date(2026, 3, day), *key, amount(value), unit)
-
     stored = [("AAA.XQ", "income", item, 2025, line[0]) for item, line in lines.items()]
     facts = facts_of([*stored, ("AAA.XQ", "income", "No Filing That Year", 2024, 1)])
     amended = [filed(1, 20, item.upper(), *line[1:3]) for item, line in lines.items()]
-    original = [filed(2, 1, "Rounded", 1, 1), filed(2, 1, "Withdrawn", 1, 1)]
+    original = [filed(2, 1, "Rounded", 1, 1), filed(2, 1, "Not Amended", 1, 1)]
     filings = frame(amended * 2 + original, FILINGS.ddl)
     result = reconcile(facts, market.companies, filings)
     assert bag(result.selectExpr("initcap(line_item)", "status", "sector", "filing_id")) == bag(
-        [(item, line[3], "Banking", 1) for item, line in lines.items()]
+        [(item, line[3], "Banking", None if line[1] is None else 1) for item, line in lines.items()]
+        + [("Not Amended", "not_stored", "Banking", 2)]
+        + [("No Filing That Year", "no_filing", "Banking", None)]
+    )
+
+
+def test_exact_names_are_matched_before_spellings(market):
+    stored = {"Net Income": 100, "NetIncome": 90, "Sales": 7, "Tax": 3, "Twice": 1}
+    facts = facts_of([("AAA.XQ", "income", item, 2025, value) for item, value in stored.items()])
+    original = {**stored, "Sales": 6, "TAX": 4}
+    lines = [filed(1, 1, *line) for line in original.items()]
+    lines += [filed(1, 1, "Twice", 2), filed(2, 1, "SALES", 7)]
+    result = reconcile(facts, market.companies, frame(lines, FILINGS.ddl))
+    assert bag(result.select("line_item", "filed_value", "status")) == bag(
+        [(item, stored[item], "confirmed") for item in ("Net Income", "NetIncome", "Sales", "Tax")]
+        + [("TAX", 4, "not_stored"), ("Twice", 2, "filing_conflict")]
+    )
+
+
+def test_every_stored_figure_is_reconciled_once(spark, dense):
+    result = reconcile_with_filings(spark, dense.path)
+    stored = result.select(*FACT_KEY, "stored_value").dropna()
+    assert bag(stored) == bag(dense.facts.drop("id").dropna())
+    assert set(bag(result.select(*FACT_KEY)).values()) == {1}
+
+
+def test_the_sample_filings_confirm_most_of_what_they_cover(spark):
+    statuses = dict(
+        reconcile_with_filings(spark, sample_data("sf0.01")).groupBy("status").count().collect()
+    )
+    faults = [statuses[status] for status in ("different", "sign_flipped", "unit_slip")]
+    assert 0 < sum(faults) < statuses["confirmed"] / 10
+
+
+def test_only_a_company_with_all_its_statements_complete_is_clean(market):
+    sheet = {ASSETS: 3, LIABILITIES: 2, EQUITY: 1}
+    lines = [
+        ("income", "X", 1), ("cashflow", "Y", 1), *[("balance", *line) for line in sheet.items()]
+    ]
+    omissions = {
+        "WHOLE": lambda item, year: False,
+        "NO FLOWS": lambda item, year: item == "Y",
+        "STOPS": lambda item, year: (item, year) == ("X", 2025),
+        "NO EQUITY": lambda item, year: (item, year) == (EQUITY, 2024),
+        "NO FACTS": lambda item, year: True,
+    }
+    facts = facts_of(
+        (ticker, kind, item, year, value)
+        for ticker, omits in omissions.items()
+        for kind, item, value in lines
+        for year in (2024, 2025)
+        if not omits(item, year)
+    )
+    companies = frame([(ticker, "Name", None) for ticker in omissions], COMPANIES.ddl)
+    cards = scorecard(facts, companies, market.core_metrics)
+    columns = ["ticker", "n_figures", "n_missing_statements", "n_incomplete", "is_clean"]
+    assert bag(cards.select(*columns)) == bag(
+        [
+            ("WHOLE", 10, 0, 0, True),
+            ("NO FLOWS", 8, 2, 0, False),
+            ("STOPS", 9, 1, 0, False),
+            ("NO EQUITY", 9, 0, 1, False),
+            ("NO FACTS", 0, 0, 0, False),
+        ]
     )
 
 
