@@ -5,6 +5,7 @@ returns its main result.
 """
 
 import uuid
+from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import date
 from functools import reduce
@@ -12,13 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import extract, merge, publish
+from ledgerloom.plans import archive, extract, merge, publish
 from ledgerloom.plans.audit import run_audit
 from ledgerloom.plans.end_to_end import rebuild_from_responses
 from ledgerloom.plans.load import REJECTED_ROWS, DeliveryLoad
+from ledgerloom.plans.refetch import update_and_publish
 from ledgerloom.plans.strict import append_strictly
 from ledgerloom.reports.overview import statement_summary
-from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
+from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START, MARK_COLUMNS
 from ledgerloom.reports.view import core_view_of, view_of
 from ledgerloom.runtime.scratch import pin, scratch_folder
 from ledgerloom.schema import INCOME, RESPONSES, UPDATES
@@ -218,16 +220,19 @@ def dashboard_refresh(
     output_dir: str | None = None,
     start: date = DEFAULT_START,
     end: date = DEFAULT_END,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the data behind the four dashboard sheets, and return all their chart marks.
 
     The sheets ``trend``, ``margin``, ``assets`` and ``capital`` come from one snapshot, so they
-    agree.
+    agree. The last two are written with each company's ``position`` and each amount's ``label``.
+    ``tickers`` narrows the margin sheet only.
     """
     data = DataFolder(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "dashboard")
-    sheets = publish.refresh_dashboard(core_view_of(data), data.aliases, folder, start, end)
-    return reduce(DataFrame.unionByName, sheets.values())
+    view = core_view_of(data)
+    sheets = publish.refresh_dashboard(view, data.aliases, folder, start, end, tickers)
+    return reduce(DataFrame.union, [sheet.select(*MARK_COLUMNS) for sheet in sheets.values()])
 
 
 def database_round_trip(
@@ -264,3 +269,36 @@ def statements_end_to_end(
     """
     folder = output_dir or scratch_folder(spark, "run")
     return rebuild_from_responses(DataFolder(spark, data_dir), folder)
+
+
+def refetch_and_republish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Merge the newest responses into the stored tables and publish the dashboard again.
+
+    History that the provider no longer shows is kept. Returns the amounts of the assets and capital
+    sheets with their order and labels. ``tickers`` narrows the margin sheet only.
+    """
+    data = DataFolder(spark, data_dir)
+    sheets = update_and_publish(data, _warehouse(data, output_dir, copy=True), tickers)
+    marks = sheets["assets"].unionByName(sheets["capital"]).dropna(subset="value")
+    value = F.col("value").cast("double")
+    return marks.select("sheet", "position", "ticker", "line_item", value, "label")
+
+
+def archive_unregistered_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the companies that left the registry to an archive, and return what is stored where.
+
+    The archive is a warehouse of its own, in the folder ``archive`` of the live one. Facts whose
+    ticker has no company stay live.
+    """
+    data = DataFolder(spark, data_dir)
+    live = _warehouse(data, output_dir, copy=True)
+    retired = Warehouse.open(spark, f"{live.path}/archive")
+    archive.archive_unregistered(live, retired, data.registry)
+    return archive.holdings(live, "live").union(archive.holdings(retired, "archive"))

@@ -5,19 +5,32 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.plans import merge, queries
+from ledgerloom.plans.archive import archive_unregistered
 from ledgerloom.plans.audit import input_sizes, run_audit
-from ledgerloom.plans.extract import extract_wide_files, run_extract
+from ledgerloom.plans.extract import extract_wide_files, import_wide_files, run_extract
 from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad
 from ledgerloom.plans.publish import Snapshot, refresh_dashboard
+from ledgerloom.plans.refetch import merge_responses
 from ledgerloom.plans.strict import append_strictly
 from ledgerloom.quality.stored import constraint_report
 from ledgerloom.reports.view import view_of
-from ledgerloom.schema import NET_INCOME, RAW, REGISTRY, RESPONSES, REVENUE, SECTOR_MAP, UPDATES
+from ledgerloom.runtime.scratch import pin
+from ledgerloom.schema import (
+    ASSETS,
+    FACTS,
+    NET_INCOME,
+    RAW,
+    REGISTRY,
+    RESPONSES,
+    REVENUE,
+    SECTOR_MAP,
+    UPDATES,
+)
 from ledgerloom.sources.raw_files import Delivery, find_delivery
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import Warehouse
-from tests.small_market import CELLS, FIGURES
-from tests.support import amount, at, bag, frame, year_end
+from tests.small_market import CELLS, FIGURES, NAMES
+from tests.support import amount, at, bag, facts_of, frame, year_end
 
 
 def files_in(folder) -> dict[Path, int]:
@@ -94,6 +107,24 @@ def test_one_malformed_cell_in_a_wide_file_fails_its_whole_company(spark, market
     assert bag(written) == bag([("AAA.XQ", "1.500000"), ("AAA.XQ", None)])
 
 
+def test_a_figure_under_an_unreadable_heading_is_never_lost_unnoticed(spark, market, tmp_path):
+    # The unreadable heading is made up for the test.
+    wide = tmp_path / "wide.csv"
+    wide.write_text(
+        "ticker,statement_type,line_item,2025-12-31,31/12/2024,note\n"
+        "AAA.XQ,income,X,1,2,\n"
+        "BBB.XQ,income,X,1,,audited\n"
+    )
+    report = extract_wide_files(str(wide), market.read(REGISTRY), f"{tmp_path}/raw").report
+    errors = dict(report.where("status != 'no_data'").select("ticker", "error").collect())
+    assert errors == {"AAA.XQ": "figures under unreadable headings: 1", "BBB.XQ": None}
+    assert import_wide_files(spark, str(wide), f"{tmp_path}/import").count() == 6
+    quarantined = StoredTable(spark, f"{tmp_path}/import/quarantined_cells").read()
+    assert bag(quarantined.select("heading", "value_text", "status")) == bag(
+        [("31/12/2024", "2", "bad_heading"), ("note", "audited", "bad_heading")]
+    )
+
+
 def test_audit_goes_on_without_an_absent_input(spark, market, tmp_path):
     delivery = Delivery({"income": market.delivery.statements["income"]})
     findings = run_audit(spark, delivery, str(tmp_path), ["net income", "operating"])
@@ -140,6 +171,19 @@ def test_a_crashed_load_ends_like_an_undisturbed_one(market, empty, monkeypatch,
     assert files_in(empty.path) == finished
 
 
+def test_a_load_reads_its_raw_rows_once(spark, market, stocked):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    income = market.delivery.statements["income"].mapInArrow(counted, RAW.ddl)
+    load_of(stocked, market, Delivery({"income": income}), "counted").run()
+    assert n_read.value == 22
+
+
 def test_a_later_delivery_adds_only_what_is_new_and_sound(market, stocked):
     # The damage in these rows is made up for the test.
     rows = [
@@ -227,6 +271,96 @@ def test_merging_facts_is_atomic_and_repeatable(stocked, monkeypatch):
     assert bag(quarantined) == bag([(5, "unknown_company")])
 
 
+def test_a_merge_rewrites_only_the_files_in_which_a_value_changes(spark, tmp_path):
+    warehouse = Warehouse.open(spark, f"{tmp_path}/my warehouse")
+    table = warehouse.stored(FACTS)
+    table.append(facts_of(FIGURES).repartition(4), "first")
+
+    def merged(*figures) -> set[str]:
+        updates = facts_of(figures).drop("id").withColumnRenamed("value", "update")
+        merge.store_figures(warehouse, pin(updates))
+        return set(warehouse.facts.inputFiles())
+
+    added, restated = ("A", "income", "X", year_end(2025), 1), (*FIGURES[0][:4], 7)
+    before = merged()
+    assert merged(*FIGURES) == before and len(table.history()) == 2
+    assert merged(added) > before
+    assert len(before - merged(restated, *FIGURES[1:])) == 1
+    assert bag(warehouse.facts) == bag(facts_of([restated, *FIGURES[1:], added]))
+    assert spark.read.parquet(table.data_paths()[-1]).columns == list(FACTS.columns)
+    assert table.notes(table.current_writes()[-1])["last_id"] == warehouse.last_fact_id() == 32
+    assert [folder.rpartition("-")[2] for folder in table.unused_folders()] == ["link"]
+
+
+@pytest.mark.parametrize("table", ["companies", "financial_statements"])
+def test_a_refetch_restates_adds_and_keeps_also_after_a_crash(
+    spark, market, stocked, monkeypatch, table
+):
+    # These responses and their damage are made up for the test.
+    def response(number, ticker, *lines, error=None):
+        return (number, ticker, "balance", at(number), error, [year_end(2025)], list(lines))
+
+    responses = [
+        response(1, "AAA.XQ", (ASSETS, [1.0])),
+        response(
+            2, "AAA.XQ", (ASSETS, [1100.0]), ("Twice", [1.0]), ("Twice", [2.0]), ("Huge", [1e30])
+        ),
+        response(3, "BBB.XQ", (ASSETS, [5.0]), error="timeout"),
+        response(4, "DDD.XQ", (ASSETS, [7.0]), ("Empty", [None])),
+        response(5, "ELEVENCHARS", (ASSETS, [8.0])),
+    ]
+    registry = frame((NAMES | {"AAA.XQ": "Renamed", "ELEVENCHARS": "Long"}).items(), REGISTRY.ddl)
+    inputs = (frame(responses, RESPONSES.ddl), registry, frame([("DDD.XQ", "Oil")], SECTOR_MAP.ddl))
+    crash_before_marking(monkeypatch, f"/{table}/")
+    with pytest.raises(InterruptedError):
+        merge_responses(stocked, *inputs)
+    monkeypatch.undo()
+
+    for _ in range(2):
+        merge_responses(stocked, *inputs)
+        assert bag(stocked.companies) == bag(market.companies) + bag(
+            [("DDD.XQ", "Delta Shell", "Oil")]
+        )
+        assert stocked.facts.count() == 32
+        changed = stocked.facts.exceptAll(market.facts).select("id", "ticker", "value")
+        assert bag(changed) == bag([(19, "AAA.XQ", 1100), (32, "DDD.XQ", 7)])
+    report = StoredTable(spark, f"{stocked.path}/extract_report").read().dropna()
+    assert dict(report.select("ticker", "error").collect()) == {
+        "BBB.XQ": "timeout",
+        "ELEVENCHARS": "ticker_too_long",
+    }
+    rejected = StoredTable(spark, f"{stocked.path}/rejected_cells").read()
+    assert bag(rejected.select("line_item", "verdict")) == {
+        ("Twice", "conflicting_values"): 2,
+        ("Huge", "bad_value"): 1,
+    }
+
+
+@pytest.mark.parametrize(
+    "stop", ["old/financial_statements", "live/financial_statements", "live/companies"]
+)
+def test_a_stopped_move_loses_nothing_and_is_finished_by_the_next(
+    spark, market, tmp_path, monkeypatch, stop
+):
+    live = Warehouse.open(spark, f"{tmp_path}/live", copy_of=market)
+    old = Warehouse.open(spark, f"{tmp_path}/old")
+    registry = market.registry.where("ticker != 'AAA.XQ'")
+    crash_before_marking(monkeypatch, stop)
+    with pytest.raises(InterruptedError):
+        archive_unregistered(live, old, registry)
+    monkeypatch.undo()
+    assert bag(live.facts) | bag(old.facts) == bag(market.facts)
+    assert live.facts.join(live.companies, "ticker", "left_anti").isEmpty()
+
+    assert archive_unregistered(live, old, registry) == 1
+    assert bag(old.facts) == bag(market.facts.where("ticker = 'AAA.XQ'"))
+    assert bag(live.facts) + bag(old.facts) == bag(market.facts)
+    assert bag(live.companies) + bag(old.companies) == bag(market.companies)
+    assert live.last_fact_id() == 31
+    finished = files_in(tmp_path)
+    assert archive_unregistered(live, old, registry) == 0 and files_in(tmp_path) == finished
+
+
 def test_merging_companies_deletes_nothing_and_is_repeatable(stocked):
     registry = frame([("AAA.XQ", "Alpha"), ("BBB.XQ", "n" * 101), ("NEW", "New")], REGISTRY.ddl)
     sectors = frame([("CCC.XQ", "Food")], SECTOR_MAP.ddl)
@@ -240,6 +374,7 @@ def test_merging_companies_deletes_nothing_and_is_repeatable(stocked):
     )
     again = merge.merge_companies(stocked, registry, sectors)
     assert bag(again.select("action")) == bag([("unchanged",)] * 4)
+    assert "action" not in StoredTable(stocked.spark, f"{stocked.path}/companies").read().columns
     ignored = stocked.read(merge.IGNORED_REGISTRY).select("ticker", "verdict")
     assert bag(ignored) == bag([("BBB.XQ", "name_too_long")])
 
@@ -261,6 +396,24 @@ def test_a_dashboard_refresh_replaces_each_sheet(spark, market, tmp_path):
     assert sizes == {"trend": 4, "margin": 2, "assets": 1, "capital": 2}
 
 
+@pytest.mark.parametrize(
+    "query, folder", [(queries.dashboard_refresh, ""), (queries.refetch_and_republish, "dashboard")]
+)
+def test_published_sheets_have_a_selector_an_order_and_labels(
+    spark, market, tmp_path, query, folder
+):
+    def published(sheet, *columns):
+        return set(bag(StoredTable(spark, str(tmp_path / folder / sheet)).read().select(*columns)))
+
+    query(spark, market.path, str(tmp_path), tickers=["CCC.XQ"])
+    assert published("margin", "ticker") == {("CCC.XQ",)} < published("trend", "ticker")
+    assert published("assets", "position", "display_name", "label") == {
+        (1, "Alpha", "0 T"),
+        (2, "BBB.XQ", "0 T"),
+    }
+    assert published("capital", "position", "label") == {(1, "0 T"), (2, "0 T"), (2, "-0 T")}
+
+
 def test_a_full_run_after_a_crashed_one_gives_the_same_warehouse(
     spark, market, tmp_path, monkeypatch
 ):
