@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerloom.llm import queries
+from ledgerloom.llm.__main__ import QUERIES, main
 from ledgerloom.llm.tokenizing import tokenizer_file
 from ledgerloom.query_index import specification
 from ledgerloom.runtime.scratch import staged
@@ -20,16 +21,6 @@ from tests.llm.corpus import ODD_TEXTS, words_of
 from tests.support import assert_matches_sql, physical_plan, sample_data
 
 WITH_SQL = (queries.url_verdicts, queries.nearest_embeddings, queries.near_duplicate_components)
-QUERIES = (
-    *WITH_SQL,
-    queries.page_main_text,
-    queries.predicted_languages,
-    queries.packed_sequences,
-    queries.source_mix,
-    queries.token_store_round_trip,
-    queries.quality_verdicts,
-    queries.toxicity_scores,
-)
 FOREIGN_ID = 9_000
 ODD_ROWS = {
     "documents": [
@@ -67,7 +58,7 @@ def runs(spark, data_dir) -> dict[object, Future]:
         return result.toArrow()
 
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {query: pool.submit(run, query) for query in QUERIES}
+        return {query: pool.submit(run, query) for query in QUERIES.values()}
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +132,12 @@ def test_the_quality_rules_agree_with_the_labels(beside, tables):
     assert (labelled.kept == labelled.quality).mean() > 0.95
 
 
+def test_the_command_line_saves_a_result(data_dir, runs, tmp_path):
+    main(["quality_verdicts", "--data", data_dir, "--save", f"{tmp_path}/saved"])
+    saved, expected = pq.read_table(tmp_path / "saved"), runs[queries.quality_verdicts].result()
+    assert saved.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tables, monkeypatch):
     outputs = {}
 
