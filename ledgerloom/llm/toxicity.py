@@ -119,9 +119,8 @@ def train_toxicity(
         no_vectors = np.zeros((0, dimensions))
         return ToxicityModel(np.zeros(0, np.int32), no_vectors, np.zeros((dimensions, 2)), bias)
 
-    vocabulary, evidence = _choose_vocabulary(sample, vocabulary_size)
-    # A vector's prior is the wider, the stronger the evidence that its subword matters.
-    scales = (_SHARE_UNIT * np.sqrt(evidence / evidence.max(initial=1))).astype(np.float32)
+    vocabulary, prior_widths = _choose_vocabulary(sample, vocabulary_size)
+    scales = (_SHARE_UNIT * prior_widths).astype(np.float32)
     bags = sample.mapInArrow(partial(_bags, vocabulary), "doc_id bigint, label int, shares binary")
     bags = bags.toArrow()
     order = np.argsort(bags["doc_id"].to_numpy())
@@ -177,7 +176,12 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _choose_vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose occurrence depends most on the label by the G-test, with its statistic."""
+    """The buckets whose occurrence depends most on the label by the G-test, and their priors.
+
+    A vector may grow the larger, the stronger that evidence and the more of its documents are
+    toxic. A text is toxic by what it says, so the lack of an ordinary subword should count for
+    little.
+    """
     counts = pin(
         sample.mapInArrow(_count_documents, "bucket int, clean bigint, toxic bigint")
         .groupBy("bucket")
@@ -190,12 +194,13 @@ def _choose_vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.nda
         for label, total in zip(("clean", "toxic"), totals)
     )
     chosen = (
-        counts.select("bucket", F.abs(evidence).alias("evidence"))
+        counts.withColumns({"evidence": F.abs(evidence), "purity": F.col("toxic") / (both + 1)})
         .orderBy(F.desc("evidence"), "bucket")
         .limit(size)
         .toArrow()
     )
-    return chosen["bucket"].to_numpy(), chosen["evidence"].to_numpy()
+    strength, purity = chosen["evidence"].to_numpy(), chosen["purity"].to_numpy()
+    return chosen["bucket"].to_numpy(), purity * np.sqrt(strength / strength.max(initial=1))
 
 
 def _sample_subwords(
