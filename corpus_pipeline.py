@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes all that the one before it kept. All but the last return rows of ``documents``.
+Each stage takes all that the one before it kept. All but the last return rows of ``documents``,
+with any extra columns unchanged whatever their names. Every stage reads texts whole, however long,
+and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.frames import word_count
+from ledgerloom.llm.frames import boxed, unboxed, word_count
 from ledgerloom.llm.jaccard_join import drop_near_duplicates
 from ledgerloom.llm.language_id import train_languages
 from ledgerloom.llm.mixing import mix_sources, take_copies
@@ -15,38 +17,60 @@ from ledgerloom.llm.toxicity import TOXIC_FROM, train_toxicity
 from ledgerloom.llm.training import is_held_out
 from ledgerloom.runtime.scratch import staged
 
-# A text is in no known language unless one is likelier than all others together, and codes it in
-# fewer bits than its plain bytes take.
-MIN_LANGUAGE_SCORE = 0.5
-MAX_BITS_PER_BYTE = 8
+# A text stays if its language is fairly certain and codes it well. Prose in a known language takes
+# two to three bits per byte; keys, numbers and other languages take five or more.
+MIN_LANGUAGE_SCORE = 0.9
+MAX_BITS_PER_BYTE = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learnt from the folder's ``labels``, takes to be toxic."""
+    """Drop the documents that a model, learnt from the folder's ``labels``, takes to be toxic.
+
+    Only the text counts, so equal texts share their fate. A null text is scored as an empty one.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in none of the corpus's labelled languages."""
-    guess = train_languages(docs.where(~is_held_out())).identify("text")
+    """Drop the documents that aren't clearly in one of the corpus's labelled languages.
+
+    Only the text counts, so equal texts share their fate. Null and empty texts go, and so does a
+    tie of two languages. If no document has a ``lang`` to learn from, all stay.
+    """
+    model = train_languages(docs.where(~is_held_out()))
+    if not model.trees:
+        return docs
+    guess = model.identify("text")
     is_known = (guess.score >= MIN_LANGUAGE_SCORE) & (guess.bits_per_byte < MAX_BITS_PER_BYTE)
     return docs.where(is_known)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by four fifths of its five-word shingles."""
+    """Keep one document of each group that is linked by four fifths of its five-word shingles.
+
+    The least id stays, once even if its row is repeated. Rows without words or id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources' words follow their weights."""
-    plan = mix_sources(docs, word_count("text"), SOURCE_WEIGHTS, MIX_BUDGET)
-    return take_copies(plan).select(*docs.columns)
+    """Drop or repeat documents until the sources' words follow their weights.
+
+    The null source is one like any other. Rows without words go, and repeated rows get equally many
+    copies each.
+    """
+    rows = boxed(docs, "doc_id", "source")
+    plan = mix_sources(rows, word_count("row.text"), SOURCE_WEIGHTS, MIX_BUDGET)
+    return unboxed(take_copies(plan))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each copy of each document, as its words and an end mark, in a training sequence."""
+    """Place each copy of each document, as its words and an end mark, in a training sequence.
+
+    A null or empty text is just the end mark. Repeated rows are numbered by ``copy``, and ties in
+    length are broken by a hash of the id, which may be null.
+    """
     return pack_documents(docs, word_count("text") + 1)
 
 
