@@ -10,7 +10,7 @@ from ledgerloom.operators.filters import sift
 from ledgerloom.operators.joins import lookup
 from ledgerloom.schema import CORE_METRICS, FACTS, STAR_SCHEMA, Table
 from ledgerloom.sources.data_folder import DataFolder
-from ledgerloom.sources.files import plain_path
+from ledgerloom.sources.files import Location, plain_path
 
 
 class ConstraintViolation(ValueError):
@@ -30,7 +30,8 @@ class Warehouse(DataFolder):
         """Open the warehouse at ``path``, creating the tables that it lacks.
 
         A new table starts with the rows of ``copy_of``, or with those of a plain Parquet table in
-        the same folder, or empty. Such rows are referred to where they lie, and never changed.
+        the same folder, or empty. Such rows are referred to where they lie, and never changed. Only
+        a table with partition folders is copied, since its files don't hold all of its columns.
         """
         warehouse = cls(spark, path)
         for table in STAR_SCHEMA:
@@ -38,12 +39,17 @@ class Warehouse(DataFolder):
             if stored.exists():
                 continue
             try:
-                stored.link((copy_of or warehouse).paths(table))
+                paths = (copy_of or warehouse).paths(table)
             except FileNotFoundError:
                 if copy_of and table is CORE_METRICS:
                     stored.replace(copy_of.core_metrics)
                 else:
                     stored.clear()
+                continue
+            if len(paths) == 1 and any(Location(spark, paths[0]).glob("*=*")):
+                stored.replace((copy_of or warehouse).read(table).select(*table.columns))
+            else:
+                stored.link(paths)
         return warehouse
 
     def last_fact_id(self) -> int:

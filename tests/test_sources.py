@@ -268,6 +268,11 @@ def test_a_batch_that_breaks_constraints_is_refused_whole(spark, market, tmp_pat
     assert market.facts.count() == 31
 
 
+def test_a_warehouse_can_start_from_a_partitioned_table(spark, market, tmp_path):
+    market.facts.write.partitionBy("statement_type").parquet(f"{tmp_path}/{FACTS.name}.parquet")
+    assert bag(Warehouse.open(spark, str(tmp_path)).stored(FACTS).read()) == bag(market.facts)
+
+
 def test_a_new_warehouse_has_empty_typed_tables(spark, tmp_path):
     warehouse = Warehouse.open(spark, str(tmp_path))
     assert dict(warehouse.facts.dtypes) == FACTS.columns
