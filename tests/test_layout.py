@@ -19,6 +19,7 @@ LAYERS = (
     "models",
     "plans",
     "streaming",
+    "llm",
 )
 
 
