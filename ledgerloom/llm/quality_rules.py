@@ -54,7 +54,7 @@ class Rule(NamedTuple):
         """Compared by multiplying out, so that a ratio on its bound passes, as does 0 of 0."""
 
         def excess(bound: float) -> Column:
-            ratio = Fraction(str(bound))
+            ratio = Fraction(bound).limit_denominator(1_000_000)
             whole = counts[self.per] if self.per else F.lit(1)
             return counts[self.count] * ratio.denominator - whole * ratio.numerator
 
