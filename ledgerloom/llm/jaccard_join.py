@@ -5,7 +5,7 @@ Nothing is sampled or capped. Each step drops only what provably can't be linked
 1. A document can have a link only if most of its shingles occur elsewhere too.
 2. Documents with the same shared shingles and the same size have the same links, and go on as one
    *variant*. That covers exact copies, and near copies whose edits nobody else has.
-3. Variants with the same least hash are likely to be alike. They go on as one *bundle* of bounded
+3. Variants with the same min-hash are likely to be alike. They go on as one *bundle* of bounded
    size, so that a crowd of near copies meets as a few bundles and not as pairs of documents.
 4. Two linked sets share at least two of their rarest shingles, their *prefixes*. The heavy-light
    join finds the bundles whose prefixes do.
@@ -62,18 +62,11 @@ def similar_documents(
     """
     if not 0.5 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0.5 and up to 1, and a shingle needs a word")
-    share = Fraction(str(threshold))
-    profiles = staged(
-        shared_shingles(docs, shingle_words, share).withColumns(
-            {
-                "n_shared": F.array_size("shared"),
-                "variant": F.xxhash64("shared", "size"),
-                # Boilerplate is in the frequent half, where it would draw unrelated sets together.
-                "anchor": F.expr("array_min(slice(shared, 1, array_size(shared) div 2 + 1))"),
-            }
-        ),
-        "shingles",
+    share = Fraction(threshold).limit_denominator(1_000_000)
+    profiles = shared_shingles(docs, shingle_words, share).withColumns(
+        {"n_shared": F.array_size("shared"), "variant": F.xxhash64("shared", "size")}
     )
+    profiles = staged(profiles, "shingles")
     contenders = profiles.where(F.col("anchor").isNotNull())
     variants = pin(
         contenders.groupBy(*_VARIANT, "size", "n_shared").agg(

@@ -29,6 +29,8 @@ _COMPRESSED_SPAN_BYTES = 2**18
 _ROW_BYTES = 100
 _BYTE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 _HALF = np.uint64(32)
+# Frequencies are told on a logarithmic scale with this many steps to a factor of two.
+_STEPS_PER_DOUBLING = 8
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
@@ -83,6 +85,9 @@ def shared_shingles(docs: DataFrame, width: int, min_share: Fraction) -> DataFra
     ``shared`` holds every shingle that another document has too, rarest first, in one order for the
     whole corpus. It is null unless those make up ``min_share`` of the set, and for a null id. The
     counters tell shingles apart by part of their hash, so a few that aren't shared may be listed.
+
+    With it comes an ``anchor`` that near copies are likely to agree on: the least hash among the
+    shingles of about the set's median frequency, which are neither its edits nor boilerplate.
     """
     ship_library(docs.sparkSession)
     row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
@@ -107,7 +112,7 @@ def shared_shingles(docs: DataFrame, width: int, min_share: Fraction) -> DataFra
     )
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, answers: _keep_shared(block, answers, width, min_share),
-        "doc_id bigint, n_rows bigint, size bigint, shared array<bigint>",
+        "doc_id bigint, n_rows bigint, size bigint, shared array<bigint>, anchor bigint",
     )
 
 
@@ -164,7 +169,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     """For each key of each message, its frequency on a logarithmic scale: 0 for a single one."""
     kinds, _ = pd.factorize(_joined(messages["keys"], np.uint32))
     totals = np.bincount(kinds, _joined(messages["counts"], np.uint8))
-    frequencies = np.minimum(np.ceil(8 * np.log2(totals)), 255).astype(np.uint8)[kinds]
+    steps = np.ceil(_STEPS_PER_DOUBLING * np.log2(totals))
+    frequencies = np.minimum(steps, 255).astype(np.uint8)[kinds]
     offsets = offsets_of([len(counts.as_buffer()) for counts in messages["counts"]])
     addresses = messages.select(["asker", "counter"])
     return addresses.append_column("frequencies", _cut(frequencies, offsets))
@@ -180,18 +186,20 @@ def _keep_shared(block: pa.Table, answers: pa.Table, width: int, min_share: Frac
     places = pd.Index(distinct(hashes)[answered > 0]).get_indexer(hashes)
     frequencies = np.append(answered[answered > 0], np.uint8(0))[places]
 
-    def shared(doc_id: int | None, start: int, end: int) -> np.ndarray | None:
+    def shared(doc_id: int | None, start: int, end: int) -> tuple[np.ndarray | None, int | None]:
         count = np.count_nonzero(frequencies[start:end])
         is_enough = count * min_share.denominator >= (end - start) * min_share.numerator
         if doc_id is None or count == 0 or not is_enough:
-            return None
-        rarest_first = np.argsort(frequencies[start:end], kind="stable")[-count:]
-        return hashes[start:end][rarest_first].view(np.int64)
+            return None, None
+        rarest_first = start + np.argsort(frequencies[start:end], kind="stable")[-count:]
+        listed, steps = hashes[rarest_first].view(np.int64), frequencies[rarest_first].astype(int)
+        return listed, listed[abs(steps - steps[count // 2]) <= _STEPS_PER_DOUBLING].min()
 
     offsets = offsets_of(sizes).tolist()
-    lists = map(shared, block["doc_id"].to_pylist(), offsets, offsets[1:])
+    lists, anchors = zip(*map(shared, block["doc_id"].to_pylist(), offsets, offsets[1:]))
     return (
         block.select(["doc_id", "n_rows"])
         .append_column("size", pa.array(sizes, pa.int64()))
-        .append_column("shared", pa.array(list(lists), pa.list_(pa.int64())))
+        .append_column("shared", pa.array(lists, pa.list_(pa.int64())))
+        .append_column("anchor", pa.array(anchors, pa.int64()))
     )

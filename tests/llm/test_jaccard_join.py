@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import jaccard_join
 from ledgerloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from ledgerloom.llm.overlap_join import cheapest_boundary, overlapping_pairs
 from ledgerloom.llm.shingles import shingle_sets
@@ -66,6 +67,23 @@ def test_components_and_link_counts_are_those_of_brute_force(texts, width, thres
     assert bag(found) == bag(brute_force(texts, width, threshold))
 
 
+def test_a_crowd_of_near_copies_meets_as_a_few_bundles(monkeypatch):
+    draw, n_pairs = random.Random(4), []
+    original = prose(draw, 80).split()
+    edits = [(draw.randrange(80), f"edit{draw.randrange(30)}") for _ in range(6_000)]
+    crowd = [original, *[[*original[:at], word, *original[at + 1 :]] for at, word in edits]]
+
+    def counted(*given):
+        pairs = overlapping_pairs(*given)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "overlapping_pairs", counted)
+    found = similar_documents(documents(map(" ".join, crowd)), 3, 0.9)
+    assert bag(found.select("component_id")) == {(0,): 6_001}
+    assert n_pairs[0] < 30
+
+
 @pytest.mark.parametrize("boundary", [0, 4, 99])
 def test_the_overlap_join_gives_the_same_pairs_at_any_boundary(boundary):
     draw = random.Random(3)
