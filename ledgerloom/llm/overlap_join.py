@@ -7,7 +7,6 @@ lists of its tokens and counts whom it meets. The boundary is the size at which
 """
 
 from collections.abc import Iterable
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +36,39 @@ def overlapping_pairs(sets: DataFrame, condition: Column, boundary: int | None =
         )
         .where(F.col("size") >= OVERLAP)
     )
-    # There is one row per distinct size, and so fewer than the largest set has tokens.
-    by_size = sets.groupBy("size").agg(F.count("*"), F.sum("scanned")).collect()
     if boundary is None:
-        boundary = cheapest_boundary(by_size)
+        # There is one row per distinct size, and so fewer than the largest set has tokens.
+        boundary = cheapest_boundary(_costs_by_size(sets).collect())
     sets = sets.withColumn("is_light", F.col("size") <= boundary)
     light_pairs = _by_subsets(sets.where("is_light"), condition)
     return light_pairs.unionByName(_by_inverted_lists(sets, condition))
 
 
-def cheapest_boundary(by_size: Iterable[tuple[int, int, int]]) -> int:
-    """The largest light size, given how many sets each size has and how many postings they scan."""
+def cheapest_boundary(costs: Iterable[tuple[int, float, float]]) -> int:
+    """The largest light size, given what the sets of each size would cost if light and if heavy."""
     boundary = saved = most_saved = 0
-    for size, n_sets, scanned in sorted(by_size):
-        saved += scanned - n_sets * comb(size, OVERLAP)
+    for size, if_light, if_heavy in sorted(costs):
+        saved += if_heavy - if_light
         if saved > most_saved:
             boundary, most_saved = size, saved
     return boundary
 
 
+def _costs_by_size(sets: DataFrame) -> DataFrame:
+    """The rows that the sets of each size would meet under their subsets, and under their tokens.
+
+    Sets that are much alike meet under nearly every subset. Tokens are hashes, so a set's first
+    subset is a random one, and the number of sets that begin with it stands for all the others.
+    """
+    probed = sets.withColumn("subset", F.slice("tokens", 1, OVERLAP))
+    n_subsets = F.col("size") * (F.col("size") - 1) / 2
+    return (
+        lookup(probed, probed.groupBy("subset").count(), ["subset"])
+        .groupBy("size")
+        .agg(F.sum(n_subsets * F.col("count")), F.sum("scanned"))
+    )
+
+
 def _by_subsets(light: DataFrame, condition: Column) -> DataFrame:
     firsts = light.select("label", "tokens", F.posexplode("tokens").alias("place", "first"))
     later_tokens = F.slice("tokens", F.col("place") + 2, F.size("tokens"))

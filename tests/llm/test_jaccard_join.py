@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import jaccard_join
+from ledgerloom.llm import jaccard_join, overlap_join
 from ledgerloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from ledgerloom.llm.overlap_join import cheapest_boundary, overlapping_pairs
 from ledgerloom.llm.shingles import shingle_sets
@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame
 
 DOCS = "doc_id bigint, text string"
+SETS = "label struct<id: bigint>, tokens array<bigint>"
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -89,20 +90,30 @@ def test_the_overlap_join_gives_the_same_pairs_at_any_boundary(boundary):
     draw = random.Random(3)
     sets = [draw.sample(range(30), draw.randint(0, 9)) for _ in range(60)]
     rows = [({"id": n}, tokens) for n, tokens in enumerate(sets)]
-    rows = frame(rows, "label struct<id: bigint>, tokens array<bigint>")
+    rows = frame(rows, SETS)
     pairs = overlapping_pairs(rows, F.lit(True), boundary)
     assert bag(pairs.select(F.sort_array(F.array("a.id", "b.id")))) == bag(
         [([a, b],) for a, b in combinations(range(60), 2) if len({*sets[a]} & {*sets[b]}) >= 2]
     )
 
 
-def test_the_boundary_rises_with_the_length_of_the_inverted_lists():
-    def boundary(list_length):
-        return cheapest_boundary(
-            (size, 10, 10 * size * list_length) for size in (3, 10, 100, 1_000)
-        )
+def test_the_boundary_is_where_the_savings_peak():
+    assert cheapest_boundary([(2, 1, 9), (3, 9, 5), (4, 1, 8), (9, 50, 1)]) == 4
+    assert cheapest_boundary([(2, 5, 4)]) == cheapest_boundary([]) == 0
 
-    assert [boundary(length) for length in (1, 2, 10, 100)] == [0, 3, 10, 100]
+
+@pytest.mark.parametrize("n_tokens, boundary", [(40, 5), (6, 0)])
+def test_small_sets_of_common_tokens_are_light_unless_they_are_alike(
+    monkeypatch, n_tokens, boundary
+):
+    draw, chosen = random.Random(5), []
+    rows = [({"id": n}, draw.sample(range(n_tokens), 5)) for n in range(200)]
+    rows += [({"id": n}, list(range(100, 200))) for n in (200, 201)]
+    monkeypatch.setattr(
+        overlap_join, "cheapest_boundary", lambda costs: chosen.append(cheapest_boundary(costs))
+    )
+    overlapping_pairs(frame(rows, SETS), F.lit(True))
+    assert chosen == [boundary]
 
 
 def test_odd_rows_each_get_a_result():
