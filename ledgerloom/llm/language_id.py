@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import text_of
-from ledgerloom.llm.tasks import find, offsets_of, run_starts, ship_library
+from ledgerloom.llm.tasks import find, offsets_of, releasing_memory, run_starts, ship_library
 from ledgerloom.llm.training import training_sample
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
-_WINDOW_BYTES = 2**21
+_WINDOW_BYTES = 2**19
 # Code lengths are added as whole multiples of this, so that no sum depends on the batching.
 _BIT_FRACTION = 2.0**-24
 
@@ -110,6 +110,7 @@ class LanguageModel:
 
         return identify_language(text_of(text))
 
+    @releasing_memory()
     def identify_batch(self, texts: pa.Array) -> pa.StructArray:
         """What :meth:`identify` gives, for texts in memory."""
         is_unknown = ~np.asarray(pc.match_substring_regex(texts, r"\pL")) | (not self.trees)

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import shuffle_partitions, text_of
-from ledgerloom.llm.tasks import GOLDEN, distinct, offsets_of, ship_library, text_spans
+from ledgerloom.llm.tasks import (
+    GOLDEN,
+    distinct,
+    offsets_of,
+    releasing_memory,
+    ship_library,
+    text_spans,
+)
 
 BLOCK_BYTES = 8 * 2**20
 
@@ -108,7 +115,9 @@ def shared_shingles(docs: DataFrame, width: int, min_share: Fraction) -> DataFra
             "asker bigint, counter bigint, keys binary, counts binary",
         )
         .groupBy("counter")
-        .applyInArrow(_answer, "asker bigint, counter bigint, frequencies binary")
+        .applyInArrow(
+            lambda messages: _answer(messages), "asker bigint, counter bigint, frequencies binary"
+        )
     )
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, answers: _keep_shared(block, answers, width, min_share),
@@ -144,6 +153,7 @@ def _joined(pieces: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(pieces.to_pylist()), dtype)
 
 
+@releasing_memory()
 def _ask_counters(block: pa.Table, width: int, n_counters: int) -> pa.Table:
     """The block's distinct shingles in order, cut into one message per counter.
 
@@ -165,6 +175,7 @@ def _ask_counters(block: pa.Table, width: int, n_counters: int) -> pa.Table:
     )
 
 
+@releasing_memory()
 def _answer(messages: pa.Table) -> pa.Table:
     """For each key of each message, its frequency on a logarithmic scale: 0 for a single one."""
     kinds, _ = pd.factorize(_joined(messages["keys"], np.uint32))
@@ -176,6 +187,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     return addresses.append_column("frequencies", _cut(frequencies, offsets))
 
 
+@releasing_memory()
 def _keep_shared(block: pa.Table, answers: pa.Table, width: int, min_share: Fraction) -> pa.Table:
     sets = _block_sets(block, width)
     sizes = [len(shingles) for shingles in sets]

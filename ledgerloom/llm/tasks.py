@@ -1,8 +1,11 @@
 """Helpers for the numpy and Arrow code that runs inside tasks."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -35,6 +38,18 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Afterwards, hand freed memory back to the system. This also works as a decorator.
+
+    Spark keeps idle workers for reuse, and each would hold on to the most that it ever needed.
+    """
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths begin, followed by where the last one ends."""
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import text_of
-from ledgerloom.llm.tasks import GOLDEN, distinct, ship_library, text_spans
+from ledgerloom.llm.tasks import GOLDEN, distinct, releasing_memory, ship_library, text_spans
 from ledgerloom.llm.training import training_sample
 from ledgerloom.runtime.scratch import pin
 
@@ -37,8 +37,8 @@ _LEARNING_RATE = 0.03
 _WEIGHT_DECAY = 0.3
 # Shares of a bag are tiny, so they are trained in parts per this many.
 _SHARE_UNIT = 1_000
-_TRAINING_BYTES = 2**19
-_SCORING_BYTES = 2**22
+_TRAINING_BYTES = 2**18
+_SCORING_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,7 @@ class ToxicityModel:
 
         return toxicity(text_of(text))
 
+    @releasing_memory()
     def score_batch(self, texts: pa.Array) -> np.ndarray:
         """What :meth:`score` gives, for texts in memory.
 
@@ -206,10 +207,11 @@ def _choose_vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.nda
 def _sample_subwords(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for start, end in text_spans(batch["text"], _TRAINING_BYTES):
-            owners, buckets = subwords(batch["text"][start:end])
-            yield batch[start:end], owners.astype(np.int64), buckets
+    with releasing_memory():
+        for batch in batches:
+            for start, end in text_spans(batch["text"], _TRAINING_BYTES):
+                owners, buckets = subwords(batch["text"][start:end])
+                yield batch[start:end], owners.astype(np.int64), buckets
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
