@@ -22,7 +22,9 @@ CSV_DIALECT = {
 # A file whose fields may hold line breaks can't be split, so its size is the size of a read task.
 RECORDS_PER_FILE = 2_000_000
 
-_USUAL_COLUMNS = 24
+_USUAL_COLUMNS = 32
+# A header is taken to have ended once this many columns in a row have no name.
+_SPARE_COLUMNS = 8
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -67,7 +69,7 @@ def read_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -
     surplus ones show. A file without the ``required`` columns is an error.
     """
     width, widest = 0, _USUAL_COLUMNS // 2
-    while widest >= width:
+    while widest + _SPARE_COLUMNS > width:
         width = 2 * widest
         records = _records_by_position(spark, path, width)
         headers = pin(_first_records(records))
@@ -75,7 +77,7 @@ def read_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -
     lacking = F.array_except(F.lit(list(required)), "header")
     complaint = F.raise_error(F.concat(F.lit(f"no header with {list(required)} in "), "file"))
     header = F.when(F.size(lacking) > 0, complaint).otherwise(F.col("header"))
-    records = _records_by_position(spark, path, widest + 1, header=True)
+    records = _records_by_position(spark, path, widest + _SPARE_COLUMNS, header=True)
     return lookup(records, headers, ["file"], table_rows=n_files).withColumn("header", header)
 
 
