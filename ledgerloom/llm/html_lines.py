@@ -1,9 +1,11 @@
 """Cut a page into lines of visible text, and note what the markup says about each."""
 
 import re
+import zlib
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 
@@ -15,14 +17,20 @@ class Mark(IntEnum):
     ARTICLE = 4
     PROSE = 8
     LINK = 16
-    HIDDEN = 32
+    TITLE = 32
+    HIDDEN = 64
 
 
 class Line(NamedTuple):
-    """The text of one block, and its :class:`Mark` bits."""
+    """The text of one block, its :class:`Mark` bits, and the container element that it lies in.
+
+    ``container`` numbers that element. Its ``kind`` is a hash of the tags and classes above it.
+    """
 
     text: str
     marks: int
+    container: int
+    kind: int
 
 
 # Element names of the HTML standard, by what they mean for the text.
@@ -36,7 +44,7 @@ PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset(
     "address article body br center details div dl fieldset figure hgroup hr html legend main ol "
-    "section summary table tbody tfoot thead tr ul".split()
+    "section summary table tbody td tfoot thead tr ul".split()
 )
 BLOCKS = PROSE | FURNITURE | CONTAINERS
 # An element whose end tag may be left out is closed by the start of one of these siblings.
@@ -86,9 +94,11 @@ def _is_named_furniture(attributes: dict[str, str]) -> bool:
 
 class _Element(NamedTuple):
     tag: str
-    marks: int
-    block: str
-    is_article_header: bool
+    marks: int = 0
+    block: str = ""
+    is_article_header: bool = False
+    container: int = 0
+    kind: int = 0
 
 
 class _LineReader(HTMLParser):
@@ -97,7 +107,8 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._open = [_Element("", 0, "", False)]
+        self._open = [_Element("")]
+        self._numbers = count(1)
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._line_marks: int | None = None
@@ -137,7 +148,8 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._line_marks is not None:
-            self.lines.append(Line(" ".join("".join(self._pieces).split()), self._line_marks))
+            text, element = " ".join("".join(self._pieces).split()), self._open[-1]
+            self.lines.append(Line(text, self._line_marks, element.container, element.kind))
         self._pieces, self._line_marks = [], None
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
@@ -157,9 +169,14 @@ class _LineReader(HTMLParser):
             marks |= Mark.HIDDEN
         if tag == "article":
             marks |= Mark.ARTICLE
+        if tag == "h1":
+            marks |= Mark.TITLE
         if tag == "a" and "href" in attributes:
             marks |= Mark.LINK
-        if tag not in BLOCKS:
-            return _Element(tag, marks, parent.block, is_article_header)
-        marks = marks | Mark.PROSE if tag in PROSE else marks & ~Mark.PROSE
-        return _Element(tag, marks, tag, is_article_header)
+        block, container, kind = parent.block, parent.container, parent.kind
+        if tag in BLOCKS:
+            block, marks = tag, marks | Mark.PROSE if tag in PROSE else marks & ~Mark.PROSE
+        if tag in CONTAINERS:
+            container = next(self._numbers)
+            kind = zlib.crc32(f"{tag}.{attributes.get('class')}".encode(), kind)
+        return _Element(tag, marks, block, is_article_header, container, kind)

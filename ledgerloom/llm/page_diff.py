@@ -10,6 +10,7 @@ same wherever the ranges are cut, and a task holds three pages at a time.
 
 import json
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, pairwise
@@ -76,7 +77,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     whichever shares the longer start of the path. The lines in their longest common subsequence
     are deleted, unless they are paragraphs of the article itself: two articles may well quote the
     same sentence. Adverts and comments differ from page to page and survive any differencing, so
-    what is left is then checked against the labels in the markup.
+    what is left is then checked against the labels in the markup. Where no label names the article,
+    it is taken from those gaps of the template that hold the page's main body of text.
 
     Returns ``page_id``, ``url``, ``text``, ``n_chars``, ``neighbour_id`` and ``n_shared_lines``,
     one row per given row; other columns are ignored. Null or empty html gives an empty text. A page
@@ -194,11 +196,11 @@ def _extract(page: _Page, adjacent: list[_Page]) -> dict:
     content = _content(page.lines)
     neighbour, shared = _nearest(page, adjacent, content)
     template = shared - _article_paragraphs(page.lines, content, shared)
-    own = [place for place in range(len(page.lines)) if place not in template]
+    own = _article_gaps(page.lines, sorted(content - template))
     return {
         "page_id": page.page_id,
         "url": page.url,
-        "text": "\n".join(page.lines[place].text for place in own if place in content),
+        "text": "\n".join(page.lines[place].text for place in own),
         "neighbour_id": neighbour.page_id if neighbour else None,
         "n_shared_lines": len(template),
     }
@@ -243,3 +245,23 @@ def _article_paragraphs(lines: list[Line], content: set[int], shared: set[int])
     return {
         place for place in paragraphs if lines[place].marks & Mark.ARTICLE or first < place < last
     }
+
+
+def _article_gaps(lines: list[Line], own: list[int]) -> list[int]:
+    """The page's own lines, less those that the template cuts off from the main body of text.
+
+    That body is the container with the most own text, with all others of its kind. The article runs
+    from its title, if it has one, to the end of the gap in which the body ends.
+    """
+    if not own or lines[own[0]].marks & Mark.ARTICLE:
+        return own
+    weights = Counter()
+    for place in own:
+        weights[lines[place].container, lines[place].kind] += len(lines[place].text)
+    _, kind = max(weights, key=weights.get)
+    # Lines are in one gap if equally many were deleted before them.
+    gaps = {place: place - index for index, place in enumerate(own)}
+    body = [gaps[place] for place in own if lines[place].kind == kind]
+    titles = [gaps[place] for place in own if lines[place].marks & Mark.TITLE]
+    first = min(body[:1] + titles[:1])
+    return [place for place in own if first <= gaps[place] <= body[-1]]

@@ -57,6 +57,19 @@ def test_differencing_alone_removes_the_template_wherever_ranges_are_cut(partiti
     assert len(extracted) == 32
 
 
+def test_unlabelled_adverts_and_comments_in_other_gaps_of_the_template_go():
+    def page(n):
+        return f"""<div class="a">Offer {n}</div><div>Welcome</div><h1>Title {n}</h1>
+            <div>Print</div><div class="b"><p>The first part of story {n}.</p></div><div>Ad</div>
+            <div class="b"><p>Part two of {n}.</p><ul><li>Point {n}</ul></div><p>Thanks {n}</p>
+            <div>Readers write</div><div class="c"><p>I disagree with {n}.</p></div>"""
+
+    pages = frame([(n, f"http://a.test/{n}", page(n)) for n in (1, 2)], PAGES)
+    assert by_id(extract_main_text(pages), "page_id")[1].text == (
+        "Title 1\nThe first part of story 1.\nPart two of 1.\nPoint 1\nThanks 1"
+    )
+
+
 def test_a_copy_is_no_neighbour_and_neither_is_another_host():
     story = "The same long story, told under two addresses, word for word and then some. " * 4
     pages = [
