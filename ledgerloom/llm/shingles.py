@@ -160,8 +160,10 @@ def _ask_counters(block: pa.Table, width: int, n_counters: int) -> pa.Table:
     A hash's upper half picks the counter, which is sent the lower half and the number of documents.
     Only the order of rarity depends on how large a count is, so 255 stands for any more.
     """
-    sets = _block_sets(block, width)
-    twice = [shingles for shingles, n in zip(sets, block["n_rows"].to_pylist()) if n > 1]
+    # However the repeats of a row were batched, a retried task must send the same counts.
+    rows = block.group_by(["doc_id", "text"], use_threads=False).aggregate([("n_rows", "sum")])
+    sets = _block_sets(rows, width)
+    twice = [shingles for shingles, n in zip(sets, rows["n_rows_sum"].to_pylist()) if n > 1]
     hashes, counts = np.unique(np.concatenate([*sets, *twice]), return_counts=True)
     counters, starts = np.unique((hashes >> _HALF) * np.uint64(n_counters) >> _HALF, True)
     cut = partial(_cut, offsets=np.append(starts, len(hashes)))
