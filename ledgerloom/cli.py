@@ -21,7 +21,7 @@ from ledgerloom.query_index import all_queries
 from ledgerloom.reports.overview import statement_summary
 from ledgerloom.reports.view import register_views, view_of
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import FILINGS, REGISTRY, RESPONSES, STATEMENT_TYPES
+from ledgerloom.schema import FACT_KEY, FILINGS, REGISTRY, RESPONSES, STATEMENT_TYPES
 from ledgerloom.session import build_session
 from ledgerloom.sources.data_folder import DataFolder, read_list
 from ledgerloom.sources.database import Database
@@ -114,10 +114,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Reconcile the stored figures with exchange filings."""
+    """Reconcile the stored figures with exchange filings; disagreements are shown first."""
     data = DataFolder(spark, args.data)
     filings = spark.read.schema(FILINGS.ddl).parquet(args.filings)
-    return reconcile(data.facts, data.companies, filings)
+    lines = reconcile(data.facts, data.companies, filings)
+    return lines.orderBy(F.col("status") == "no_filing", F.col("status") == "confirmed", *FACT_KEY)
 
 
 def _failures_first(report: DataFrame) -> DataFrame:
