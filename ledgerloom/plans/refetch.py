@@ -43,6 +43,7 @@ def merge_responses(
     ``rejected_cells`` has the figures that break a constraint or contradict each other.
     """
     verdicts = screening.screen_companies(screening.company_names(registry))
+    # Screening reads an empty ticker as null, but the registry has it as it was written.
     faults = verdicts.where(is_rejected()).select("ticker", "verdict").fillna({"ticker": ""})
     statements = pin(
         extract.latest_statements(responses, registry.join(faults, "ticker", "left"))
