@@ -22,6 +22,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.scratch import pin
 
 MIN_SEGMENT_BITS = 4
+SCOUTED_ROWS = 1_000
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -74,7 +75,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     if k < 1:
         raise ValueError("k must be at least 1")
     # One more is searched for, because the query itself may be among the rows.
-    rows = pin(_first(_one_code_per_id(rows), "code", ["id"], k + 1))
+    rows = pin(_first(_one_code_per_id(rows), ["code"], ["id"], k + 1))
     queries = pin(_one_code_per_id(queries))
     n_rows, row_bytes = rows.agg(F.count("*"), F.max(F.length("code"))).first()
     query_bytes = queries.agg(F.max(F.length("code"))).first()[0]
@@ -82,12 +83,12 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     queries = queries.select(F.col("id").alias("query_id"), layout.segments("code").alias("query"))
     nearest = _search(
         rows.select("id", layout.segments("code").alias("segments")),
-        queries.select("query").distinct(),
+        queries.select("query"),
         layout,
         min(k + 1, n_rows),
     )
     others = lookup(queries, nearest, ["query"]).where(F.col("id") != F.col("query_id"))
-    return _first(others, "query_id", ["distance", "id"], k).select(
+    return _first(others, ["query_id"], ["distance", "id"], k).select(
         "query_id", "rank", F.col("id").alias("neighbour_id"), "distance"
     )
 
@@ -96,28 +97,40 @@ def _one_code_per_id(rows: DataFrame) -> DataFrame:
     return rows.select("id", "code").dropna().groupBy("id").agg(F.max("code").alias("code"))
 
 
-def _first(rows: DataFrame, group: str, order: list[str], k: int) -> DataFrame:
+def _first(rows: DataFrame, group: list[str], order: list[Column | str], k: int) -> DataFrame:
     """The first k rows of each group, which Spark thins out in each task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search(rows: DataFrame, queries: DataFrame, layout: _Layout, k: int) -> DataFrame:
-    """The ``id`` and ``distance`` of the k nearest rows to each distinct ``query``."""
+    """The ``id`` and ``distance`` of the k nearest rows to each distinct ``query``.
+
+    A few rows of each query's own buckets are scouted first. Their distances are only a bound,
+    which keeps the join from emitting every row of a crowded bucket for every query that probes it.
+    """
+
+    def closest(met: DataFrame) -> DataFrame:
+        return _first(met, ["query"], ["distance", "id"], k)
+
+    def tightest(bounds: DataFrame) -> DataFrame:
+        # Probing multiplies the rows, so even few queries are spread over all partitions.
+        spread = bounds.repartition(shuffle_partitions(bounds), "query")
+        return spread.groupBy("query").agg(F.min("bound").alias("bound"))
+
+    def kth_distances(ranked: DataFrame) -> DataFrame:
+        return ranked.where(F.col("rank") == k).select("query", F.col("distance").alias("bound"))
+
     index = pin(rows.select("id", "segments", F.posexplode("segments").alias("table", "key")))
-    unproven = queries.withColumn("bound", F.lit(layout.bits))
-    nearest = None
+    unproven = pin(tightest(queries.distinct().withColumn("bound", F.lit(layout.bits))))
+    scouted = _first(index, ["table", "key"], [F.xxhash64("id"), "id"], SCOUTED_ROWS)
+    sighted = closest(_verified(_probes(unproven, layout, 0), scouted, layout))
+    unproven, nearest = pin(tightest(unproven.union(kth_distances(sighted)))), sighted.limit(0)
     for radius in range(max(layout.widths) + 1):
         met = _verified(_probes(unproven, layout, radius), index, layout)
-        if nearest is not None:
-            met = met.unionByName(nearest.drop("rank"))
-        nearest = pin(_first(met, "query", ["distance", "id"], k))
-        kth = nearest.where(F.col("rank") == k).select("query", F.col("distance").alias("bound"))
-        unproven = (
-            queries.join(kth, "query", "left")
-            .fillna({"bound": layout.bits})
-            .where(F.col("bound") >= layout.tables * (radius + 1))
-        )
+        nearest = pin(closest(met.unionByName(nearest.drop("rank"))))
+        bounds = tightest(unproven.union(kth_distances(nearest)))
+        unproven = pin(bounds.where(F.col("bound") >= layout.tables * (radius + 1)))
         if k == 0 or unproven.isEmpty():
             break
     return nearest.drop("rank")
@@ -131,7 +144,6 @@ def _probes(queries: DataFrame, layout: _Layout, radius: int) -> DataFrame:
     probes = (
         queries.select("query", "bound", F.posexplode("query").alias("table", "key"))
         .where(layout.tables * radius + F.col("table") <= F.col("bound"))
-        .repartition(shuffle_partitions(queries))
         .withColumn("bit", F.lit(-1))
     )
     for flips_left in range(radius, 0, -1):

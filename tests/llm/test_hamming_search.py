@@ -41,7 +41,23 @@ def test_the_radius_stops_growing_once_the_kth_distance_is_covered(monkeypatch):
     rows = list(enumerate((code ^ flip).to_bytes(8) for code in codes for flip in (0, 5)))
     found = nearest_codes(frame(rows, CODES), frame(rows[::2], CODES), k=1)
     assert bag(found) == bag([(n, 1, n + 1, 2) for n in range(0, 400, 2)])
-    assert radii == [0]
+    assert max(radii) == 0
+
+
+def test_a_crowded_bucket_is_searched_exactly_without_emitting_all_of_it(monkeypatch):
+    n_met, verified = [], hamming_search._verified
+
+    def counted(*given):
+        met = verified(*given)
+        n_met.append(met.count())
+        return met
+
+    monkeypatch.setattr(hamming_search, "_verified", counted)
+    draw = random.Random(2)
+    rows = [(n, bytes(4) + draw.randbytes(2)) for n in range(3_000)]
+    found = nearest_codes(frame(rows, CODES), frame(rows[::30], CODES), k=3)
+    assert bag(found) == bag(brute_force(rows, rows[::30], 3))
+    assert n_met[1] < 3_000 * 100 / 20
 
 
 def test_odd_rows_and_fewer_rows_than_k():
