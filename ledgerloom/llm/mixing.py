@@ -22,7 +22,7 @@ from ledgerloom.runtime.scratch import pin
 type Weights = Mapping[str | None, float] | Sequence[float]
 
 MAX_SOURCES = 1_000_000
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 2_000
 TOLERANCE = 1e-6
 
 _MAX_STEPS = 100
