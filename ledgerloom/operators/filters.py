@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, require_same_types
+from ledgerloom.operators.joins import BROADCAST_ROWS, lookup, require_same_types
 
 MAX_LITERAL_KEYS = 1_000
 # The Bloom filter has this many words of 64 bits at most, however many keys it is given.
@@ -60,3 +60,13 @@ def sift(
     is_set = [F.col(word).bitwiseAND(own) != 0 for word, own in bits.items()]
     passes = [block == F.col("_block"), *is_set]
     return Sifted(rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti"))
+
+
+def sparse_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, table_rows: int
+) -> DataFrame:
+    """A ``left`` or ``left_anti`` join in which most rows have no match, and so aren't shuffled."""
+    if table_rows <= BROADCAST_ROWS:
+        return lookup(rows, table, [key], how, table_rows=table_rows)
+    candidates, others = sift(rows, table, [key])
+    return lookup(candidates, table, [key], how).unionByName(others, allowMissingColumns=True)

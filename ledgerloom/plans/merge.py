@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year, item_sum, ratio
-from ledgerloom.operators.filters import sift
+from ledgerloom.operators.filters import sparse_join
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import is_accepted, is_rejected
@@ -50,8 +50,7 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         }
     )
     changes = store_figures(warehouse, ready["winners"]).select("id", "action")
-    suspects, others = sift(warehouse.facts, changes, ["id"])
-    merged = suspects.join(changes, "id", "left").unionByName(others, allowMissingColumns=True)
+    merged = sparse_join(warehouse.facts, changes, "id", "left", changes.count())
     return merged.fillna({"action": "unchanged"})
 
 

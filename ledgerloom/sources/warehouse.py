@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import violations
-from ledgerloom.operators.filters import sift
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.filters import sift, sparse_join
 from ledgerloom.schema import CORE_METRICS, FACTS, STAR_SCHEMA, Table
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.files import Location, plain_path
@@ -75,11 +74,10 @@ class Warehouse(DataFolder):
         written.
         """
         table = self.stored(FACTS)
-        files = [row.file for row in removed.select("file").distinct().collect()]
-        suspects, others = sift(table.read(list(map(plain_path, files))), removed, [key])
-        spared = lookup(suspects, removed.select(key), [key], "left_anti")
-        moved = in_storage_order(spared.unionByName(added.select(*FACTS.columns)))
-        table.rewrite(files, others.unionByName(moved), last_id=last_id)
+        files = dict(removed.groupBy("file").count().collect())
+        rows = table.read(list(map(plain_path, files)))
+        kept = sparse_join(rows, removed.select(key), key, "left_anti", sum(files.values()))
+        table.rewrite(files, kept.unionByName(in_storage_order(added)), last_id=last_id)
 
     def append_checked(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Append all the rows, or raise :class:`ConstraintViolation` and append none."""

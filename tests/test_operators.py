@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ordering
-from ledgerloom.operators.filters import filter_by, sift
+from ledgerloom.operators.filters import filter_by, sift, sparse_join
 from ledgerloom.operators.joins import lookup, matching_pairs, tiled_join
 from ledgerloom.operators.ordering import Timeline, latest, with_position, with_rank
 from ledgerloom.operators.reshape import unpivot_columns
@@ -65,6 +65,13 @@ def test_sifting_loses_no_row_and_misses_no_match(skewed, words, most_candidates
     assert candidates.count() <= most_candidates
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("table_rows", [3, 10**9])
+def test_a_sparse_join_equals_a_plain_one_however_it_is_done(spark, how, table_rows):
+    rows, table = spark.range(50), spark.range(48, 51).selectExpr("id", "-id AS other")
+    assert bag(sparse_join(rows, table, "id", how, table_rows)) == bag(rows.join(table, "id", how))
+
+
 def test_tiled_join_equals_a_plain_join(skewed):
     left, right = skewed[:60] * 2, [(key, n) for key, n, _ in skewed[60:100] if key != "a"]
     joined = tiled_join(frame(left, DDL), frame(right, "key string, other int"), ["key"], 7)
