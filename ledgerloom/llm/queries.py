@@ -50,15 +50,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, blocked: DataFrame | None = None) -> DataFrame:
     """Allow or block each page by the longest rule that fits its URL.
 
-    ``blocklist`` is the path of a Parquet table of further URLs to block where no rule fits.
+    Where none fits, a page is blocked if ``blocked`` lists its ``url`` in any spelling. By default
+    that is the folder's table ``blocked_urls``, if it has one.
     """
     rules = literal_rows(
         spark, {"host": "string", "path": "string", "verdict": "string"}, URL_RULES
     )
-    blocked = spark.read.parquet(blocklist) if blocklist else None
+    if blocked is None and Location(spark, f"{data_dir}/blocked_urls.parquet").exists():
+        blocked = read_table(spark, data_dir, "blocked_urls")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules, blocked).select("page_id", "host", "path", "rule", "verdict")
 

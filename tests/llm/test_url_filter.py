@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.queries import url_verdicts
 from ledgerloom.llm.url_filter import MAX_FILTER_BYTES, BlockedBloomFilter, judge_urls
 from tests.llm.corpus import with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, write_table
 
 RULE_COLUMNS = "host string, path string, verdict string"
 RULES = [
@@ -74,6 +75,14 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
     assert passed[50_000:].mean() < 0.005
 
 
+def test_a_data_folder_may_bring_its_own_blocklist(spark, tmp_path):
+    pages = [(1, "https://spam.test/offer?a=1&b=2"), (2, "https://spam.test/"), (3, LISTED[1])]
+    write_table(tmp_path / "pages.parquet", pages, "page_id bigint, url string")
+    write_table(tmp_path / "blocked_urls.parquet", [(url,) for url in LISTED], "url string")
+    verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert bag(verdicts) == bag([(1, "block"), (2, "allow"), (3, "allow")])
+
+
 def test_empty_tables():
     no_rules = frame([], RULE_COLUMNS)
     assert judge_urls(frame([], "url string"), frame(RULES, RULE_COLUMNS)).collect() == []
