@@ -33,6 +33,8 @@ SHARDS = (
 PARTS = "part bigint, part_start bigint"
 
 _ENCODING_BYTES = 24 * 2**20
+# The rows of a frequent id, such as null, are spread over tasks by this much of their texts.
+_RANGE_KEY_BYTES = 256
 # Rows are large, so Parquet must look at its buffer after each, and keep row groups small.
 _FILE_OPTIONS = {
     "compression": "zstd",
@@ -60,9 +62,10 @@ class TokenStore:
         A document is never cut, so a long one makes its shard longer. Other columns are ignored.
         """
         definition = self._spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+        opening = F.substring(F.col("text").cast("binary"), 1, _RANGE_KEY_BYTES)
         shards = (
             docs.select(F.col("doc_id").cast("bigint"), "text")
-            .repartitionByRange("doc_id")
+            .repartitionByRange("doc_id", opening)
             .sortWithinPartitions("doc_id", "text")
             .select(F.spark_partition_id().alias("part"), "doc_id", text_of("text").alias("text"))
             .mapInArrow(partial(_encode, definition, end_id, shard_tokens), SHARDS)

@@ -85,6 +85,21 @@ def test_a_store_gives_back_every_document_in_order_and_any_range_of_them(spark,
         store.write(docs, tokenizer_file(TOKENIZER), end_id=1)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_rows_of_one_id_are_spread_over_tasks_and_keep_their_order(spark, tmp_path):
+    draw = random.Random(13)
+    texts = [prose(draw, 20) for _ in range(400)] + [f"{'long ' * 60}{end}" for end in "bca"]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(frame([(None, text) for text in texts], DOCS), tokenizer_file(TOKENIZER), end_id=1)
+    assert max(len(shard.doc_ids) for shard in store.shards().collect()) < len(texts) / 4
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    stored = store.read().orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in sorted(texts)
+    ]
+
+
 def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(frame([], DOCS), tokenizer_file(TOKENIZER), end_id=1)
