@@ -68,16 +68,14 @@ def mix_sources(
     sources = _sources(units, weights, budget, max_copies)
     sources = sources.append_column("tilt", [_solve_tilts(units, sources, exposure, max_copies)])
 
-    ticket = F.xxhash64(F.lit(seed), *_KEY)
+    ticket = F.xxhash64(F.lit(seed), *_KEY).alias("ticket")
     rate = (
         F.when((F.col("size") == 0) | (F.col("target") == 0), 0.0)
         .when(F.col("target") >= max_copies * F.col("source_size"), float(max_copies))
         .otherwise(_rate(F.col("tilt") * exposure, max_copies))
     )
     rated = _with_sources(units, sources).select(
-        *_KEY, "tokens", "source_size", "target", rate.alias("rate"), ticket.alias(
-            "ticket"
-        ), "shards"
+        *_KEY, "tokens", "source_size", "target", rate.alias("rate"), ticket, "shards"
     )
     rounded = rated.groupBy("source", F.pmod("ticket", "shards")).applyInArrow(
         _round_shard, f"{rated.schema.toNullable().toDDL()}, copies bigint"
