@@ -10,6 +10,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.runtime.scratch import pin
+from ledgerloom.runtime.settings import default_settings
 from ledgerloom.sources.files import Location
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim what they write.
@@ -26,6 +27,8 @@ _USUAL_COLUMNS = 32
 # A header is taken to have ended once this many columns in a row have no name.
 _SPARE_COLUMNS = 8
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
 
 
 def write_csv(rows: DataFrame, path: str, overwrite: bool = True) -> None:
@@ -90,12 +93,13 @@ def _records_by_position(
     spark: SparkSession, path: str, width: int, header: bool = False
 ) -> DataFrame:
     positions = [f"field_{index}" for index in range(width)]
-    return (
-        spark.read.options(**CSV_DIALECT)
-        .schema(", ".join(f"{name} string" for name in positions))
-        .csv(path, header=header, multiLine=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("fields"))
-    )
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
+    # By default each folder is listed by a task of its own, which costs far more than the listing.
+    n_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {_LISTING_TASKS: n_tasks}):
+        rows = reader.csv(path, ", ".join(f"{name} string" for name in positions), header=header)
+    file = F.col("_metadata.file_path").alias("file")
+    return rows.select(file, F.array(*positions).alias("fields"))
 
 
 def _first_records(records: DataFrame) -> DataFrame:

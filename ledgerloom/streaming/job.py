@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.joins import lookup
 from ledgerloom.runtime.concurrency import run_together
 from ledgerloom.runtime.scratch import pin
+from ledgerloom.runtime.settings import default_settings
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.merge_rule import MergeRule
 from ledgerloom.sources.stored_table import StoredTable
@@ -45,11 +46,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the job; the arguments are those of ``DataStreamWriter.trigger``."""
         self.prepare()
-        settings = self.source.sparkSession.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
-        try:
+        with default_settings(self.source.sparkSession, STATE_SETTINGS):
             return (
                 self.source.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -57,9 +54,6 @@ class StreamJob:
                 .trigger(**trigger)
                 .start()
             )
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

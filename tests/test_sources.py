@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.runtime import scratch
+from ledgerloom.runtime.settings import default_settings
 from ledgerloom.schema import COMPANIES, DEFAULT_CORE_METRICS, FACTS, RAW, REGISTRY, REVENUE
 from ledgerloom.sources.data_folder import DataFolder, read_list
 from ledgerloom.sources.headed_csv import read_csv
@@ -287,6 +288,18 @@ def test_scratch_space_is_where_the_session_says(spark, tmp_path):
             assert scratch.scratch_folder(spark, "test").startswith(f"{tmp_path}/test-")
 
 
+def test_default_settings_yield_to_the_session_and_end_even_on_failure(spark):
+    def current() -> list:
+        return [spark.conf.get(name, None) for name in ("test.chosen", "test.open")]
+
+    with settings({"test.chosen": "own"}):
+        with pytest.raises(InterruptedError):
+            with default_settings(spark, {"test.chosen": "default", "test.open": 4}):
+                assert current() == ["own", "4"]
+                raise InterruptedError
+        assert current() == ["own", None]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
