@@ -1,12 +1,14 @@
 """Turn texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerloom.llm.tasks import text_spans
 
@@ -16,6 +18,10 @@ MEMO_BYTES = 64 * 2**20
 _IDS = pa.list_(pa.uint32())
 _CALL_BYTES = 2**13
 _SPACING_PROBE = " Some words,  and\tthe\nsame\r\nwords\x0bagain:\x0c 12 . é "
+# A plain word is made of the letters of Latin-1, and may end in punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,6 +34,7 @@ class Encoder:
 
     A tokenizer that drops white space gives a text the ids of its words one after another. Since
     most words recur, such a tokenizer is asked only about those that it hasn't seen lately.
+    Each shortcut is taken only if it gives the tokenizer's own ids on a probe.
     """
 
     def __init__(self, definition: str):
@@ -37,7 +44,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.is_word_by_word = self._ignores_spacing()
+        self.plain_words = self._fitting_plain_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
@@ -50,10 +59,17 @@ class Encoder:
         n_known = len(self._words)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._ask(words.dictionary[n_known:])])
+        word_ids = pa.concat_arrays([self._word_ids, self._ask_words(words.dictionary[n_known:])])
         self._words, self._word_ids = words.dictionary, word_ids
-        ids = word_ids.take(words.indices[n_known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        return _rejoined(word_ids.take(words.indices[n_known:]), split)
+
+    def _ask_words(self, words: pa.Array) -> pa.ListArray:
+        if self.plain_words is None:
+            return self._ask(words)
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD), bool)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        answers = [self.plain_words.encode(words.take(plain)), self._ask(words.take(others))]
+        return pa.concat_arrays(answers).take(np.argsort(np.concatenate([plain, others])))
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         answers = [pa.array([], _IDS)]
@@ -64,10 +80,52 @@ class Encoder:
         return pa.concat_arrays(answers)
 
     def _ignores_spacing(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_SPACING_PROBE, *added])
+        probe = " ".join([_SPACING_PROBE, *self._added])
         return self._ask(pa.array([probe])).values == self._ask(pa.array(probe.split())).values
 
+    def _fitting_plain_words(self) -> "PlainWords | None":
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        endings = [*_LETTERS, _LETTERS, *_PUNCTUATION, _PUNCTUATION, *self._added]
+        probe = pa.array([start + ending for start in ("", "The") for ending in endings])
+        probe = probe.filter(pc.match_substring_regex(probe, _PLAIN_WORD))
+        plain_words = PlainWords(self._tokenizer)
+        return plain_words if plain_words.encode(probe) == self._ask(probe) else None
+
+
+class PlainWords:
+    """Hands plain words straight to a lower-case, byte-level model that marks the ends of words.
+
+    That spares them the tokenizer's normalising and splitting, which take most of its time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, self._bare.get_vocab()
+        self._last_ids = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each plain word: those of its letters, then those of its punctuation."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+", r" \0")
+        split = pc.ascii_split_whitespace(spaced)
+        pieces = split.values.dictionary_encode()
+        answers = [np.zeros(0, np.uint32)]
+        for start, end in text_spans(pieces.dictionary, _CALL_BYTES):
+            line = " ".join(pieces.dictionary[start:end].to_numpy(zero_copy_only=False))
+            answers.append(np.array(self._bare.encode_batch_fast([line])[0].ids, np.uint32))
+        ids = np.concatenate(answers)
+        ends = np.flatnonzero(np.isin(ids, self._last_ids)) + 1
+        piece_ids = pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return _rejoined(piece_ids.take(pieces.indices), split)
+
+
+def _rejoined(ids: pa.ListArray, split: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, given those of all the parts that the texts were split into."""
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:

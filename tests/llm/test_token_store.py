@@ -64,6 +64,20 @@ def test_the_memo_of_words_never_changes_the_ids(monkeypatch, name, by_word):
         ]
 
 
+@pytest.mark.parametrize("added, has_shortcut", [([], True), (["he"], False), (["?!"], False)])
+def test_plain_words_get_the_tokenizers_own_ids(added, has_shortcut):
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    tokenizer.add_tokens(added)
+    encoder, draw = Encoder(tokenizer.to_str()), random.Random(14)
+    assert (encoder.plain_words is not None) == has_shortcut
+    pieces = [*map(chr, range(0xA0, 0x102)), *["The", "word", "É", " ", " ", *".,;:!?'"] * 12]
+    mixed = ["".join(draw.choices(pieces, k=40)) for _ in range(2_000)]
+    for texts in (["Only plain words."], ["1 2 3"], [""], mixed, [f"{'long' * 5_000}?!"]):
+        assert encoder.encode(pa.array(texts)).to_pylist() == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts
+        ]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_store_gives_back_every_document_in_order_and_any_range_of_them(spark, tmp_path):
     draw = random.Random(12)
