@@ -25,16 +25,23 @@ def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> Dat
 def once_per(identity: str, job: StreamJob) -> StreamJob:
     """The same job, given each record only in the first batch that has its ``identity``.
 
-    The records pass by the state store, which so holds nothing but their ids.
+    The records pass by the state store, which so holds nothing but their ids. A record without an
+    id can't be told from its repeats, and is left out.
     """
     spark = job.source.sparkSession
+    record = F.when(F.col("is_new").isNull(), F.struct(*job.source.columns))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        unseen = pin(
+            batch.dropna(subset=[identity])
+            .groupBy(identity)
+            .agg(F.bool_or("is_new").alias("is_new"), F.any_value(record, True).alias("record"))
+            .where("is_new")
+            .select("record.*")
+        )
         # A stateful stream's session has adaptive execution off, and would not split hot join keys.
         # The union hands the batch back to the job's own session.
-        batch = literal_rows(spark, dict(batch.dtypes)).union(pin(batch))
-        records = batch.where(F.col("is_new").isNull()).drop("is_new").dropDuplicates([identity])
-        job.handle_batch(records.join(batch.where("is_new"), identity, "left_semi"), batch_id)
+        job.handle_batch(literal_rows(spark, dict(unseen.dtypes)).union(unseen), batch_id)
 
     source = job.source.unionByName(sightings(job.source, [identity]), allowMissingColumns=True)
     return replace(job, source=source, handle_batch=handle_batch)
