@@ -60,27 +60,10 @@ def store_figures(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
     The stored facts are scanned once, and only those near an updated key are shuffled. Only files
     in which a value changes are rewritten, so figures that are already stored cause no write.
     """
-    changes, last_id = run_together(
-        {"changes": partial(_changed_facts, warehouse, figures), "last_id": warehouse.last_fact_id}
-    ).values()
-    new, (n_changed, n_restated) = run_together(
-        {
-            "new": partial(number_rows, changes.where("id IS NULL").drop("id"), "id", last_id),
-            "counts": changes.agg(F.count("*"), F.count("id")).first,
-        }
-    ).values()
-    restated = changes.where(F.col("id").isNotNull())
-    changed = restated.unionByName(new).drop("file")
-    if n_changed:
-        warehouse.swap_facts(restated, "id", changed, last_id + n_changed - n_restated)
-    return changed
-
-
-def _changed_facts(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
-    """The figures that differ from the stored ones, with ``id`` and ``file`` unless new."""
+    last_id = warehouse.last_fact_id()
     # Facts compress so well that Spark would take too many for few enough to broadcast.
     stored = warehouse.facts_near(figures, FACT_KEY).hint("merge")
-    return pin(
+    changes = pin(
         figures.join(stored, list(FACT_KEY), "left")
         .where(~F.equal_null("update", "value"))
         .select(
@@ -91,6 +74,13 @@ def _changed_facts(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
             "file",
         )
     )
+    restated = changes.where(F.col("id").isNotNull())
+    new = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", last_id)
+    changed = restated.unionByName(new).drop("file")
+    n_changed, n_restated = changes.agg(F.count("*"), F.count("id")).first()
+    if n_changed:
+        warehouse.swap_facts(restated, "id", changed, last_id + n_changed - n_restated)
+    return changed
 
 
 def margin_changes(facts: DataFrame, updates: DataFrame, companies: DataFrame) -> DataFrame:
