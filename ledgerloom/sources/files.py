@@ -31,6 +31,11 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, or ``None`` if only Hadoop can reach it."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """True if one of the files is this one, or lies below this folder."""
         own = urlparse(self._system.makeQualified(self._path).toUri().toString())

@@ -1,5 +1,6 @@
 """CSV files that are read by header name, with every field kept as the text that it is."""
 
+import os
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,6 +13,7 @@ from ledgerloom.runtime.literals import literal_rows
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.runtime.settings import default_settings
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.mounted import csv_records, list_files
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim what they write.
 CSV_DIALECT = {
@@ -22,7 +24,11 @@ CSV_DIALECT = {
 
 # A file whose fields may hold line breaks can't be split, so its size is the size of a read task.
 RECORDS_PER_FILE = 2_000_000
+READ_TASKS_PER_CORE = 4
 
+_BYTES_PER_TASK = 128 * 2**20
+_FEW_BYTES = 2**20
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _USUAL_COLUMNS = 32
 # A header is taken to have ended once this many columns in a row have no name.
 _SPARE_COLUMNS = 8
@@ -51,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
         return literal_rows(spark, dict.fromkeys(columns, "string"))
     if location.is_file() or Location(spark, f"{path}/_SUCCESS").exists():
         return _read_with_one_header(spark, path, columns)
-    return read_records(spark, path, columns).select(*[field(name) for name in columns])
+    return _scan_records(spark, path, columns).select(*[field(name) for name in columns])
 
 
 def _read_with_one_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -64,9 +70,39 @@ def _read_with_one_header(spark: SparkSession, path: str, columns: Sequence[str]
     return rows.select(*columns)
 
 
-def read_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read files with differing headers together, as ``file``, ``header`` and ``fields``.
 
+    A file is read by one task, so the records of one that exceeds a task's share are spread again.
+    Tasks list and open the plain files of a mounted folder themselves; others need Spark's reader.
+    """
+    folder = Location(spark, path).mounted_path()
+    if folder and os.path.isdir(folder):
+        files = list_files(spark, folder)
+        n_bytes, largest, n_compressed = files.agg(
+            F.zeroifnull(F.sum("size")),
+            F.zeroifnull(F.max("size")),
+            F.count_if(F.col("path").rlike(_COMPRESSED_NAME)),
+        ).first()
+        if not n_compressed:
+            return _open_records(files, n_bytes, largest)
+    return _scan_records(spark, path).hint("rebalance")
+
+
+def _open_records(files: DataFrame, n_bytes: int, largest: int) -> DataFrame:
+    n_shares = READ_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    share = min(max(n_bytes // n_shares, _FEW_BYTES), _BYTES_PER_TASK)
+
+    def read(wanted: Column) -> DataFrame:
+        return csv_records(files.where(wanted).repartition(max(n_bytes // share, 1)))
+
+    fits = F.col("size") <= share
+    return read(fits) if largest <= share else read(fits).union(read(~fits).hint("rebalance"))
+
+
+def _scan_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`read_records` from any store, through Spark's reader.
+
     Spark would apply one file's header to all of them. Here records are read by position and
     joined to the header of their own file. There are more fields than any header has names, so
     surplus ones show. A file without the ``required`` columns is an error.

@@ -36,8 +36,7 @@ def read_wide_cells(spark: SparkSession, path: str) -> DataFrame:
     date, or ``bad_value`` if the cell is no amount, or ``ok``.
     """
     records = _parquet_records(spark, path) if is_parquet(path) else read_records(spark, path)
-    # A file is read by one task, so the lines of a large one are spread before they are parsed.
-    lines = _with_keys(records).drop("file").hint("rebalance")
+    lines = _with_keys(records).drop("file")
     cell = F.posexplode(F.arrays_zip("header", "fields")).alias("index", "cell")
     heading, text = F.col("cell.header"), F.col("cell.fields")
     is_cell = (F.col("index") < F.size("header")) | text.isNotNull()
@@ -121,9 +120,11 @@ def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata.file_path", "content").mapInArrow(
+    lines = files.select("_metadata.file_path", "content").mapInArrow(
         records, "file string, header array<string>, fields array<string>"
     )
+    # A file is read by one task, so the lines of a large one are spread before they are parsed.
+    return lines.hint("rebalance")
 
 
 def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PER_FILE) -> None:
