@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import ratio
 from ledgerloom.functions.names import spelling_key
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.slices import SLICE, Slices
 from ledgerloom.schema import FACT_KEY, STATEMENT_KEY, TOTAL
 
 # Mixing up units, thousands, millions and billions puts a figure off by one of these factors.
@@ -36,10 +36,12 @@ def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> Dat
     """
     filings = filings.dropna(subset=list(FACT_KEY))
     filed_statements = filings.select(*STATEMENT_KEY, F.lit(True).alias("has_filing")).distinct()
-    lines = lookup(_matched_lines(facts, filings), filed_statements, STATEMENT_KEY, "left")
+    slices = Slices.of(facts.select("ticker").union(filings.select("ticker")), "ticker")
+    figures = slices.deal(_figures(facts, filings), spelling_key(F.col("line_item")))
+    lines = slices.attach(_matched_lines(figures), filed_statements, ["period", "statement_type"])
     stored, filed = F.col("stored.value"), F.col("filed.value")
     difference = (stored - filed).cast(TOTAL)
-    return lookup(lines, companies, ["ticker"], "left").select(
+    return slices.attach(lines, companies).select(
         "ticker",
         "company_name",
         "sector",
@@ -55,33 +57,49 @@ def reconcile(facts: DataFrame, companies: DataFrame, filings: DataFrame) -> Dat
     )
 
 
-def _matched_lines(facts: DataFrame, filings: DataFrame) -> DataFrame:
+def _figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """The figures of both sides in shared columns, which keeps their one shuffle narrow."""
+    stored = facts.select(*FACT_KEY, "id", "value", F.lit(False).alias("is_filed"))
+    filed = filings.select(
+        *FACT_KEY,
+        F.col("filing_id").alias("id"),
+        F.col("stated_value").alias("value"),
+        F.lit(True).alias("is_filed"),
+        "filed_on",
+        "unit",
+    )
+    return stored.unionByName(filed, allowMissingColumns=True).dropna(subset="value")
+
+
+def _matched_lines(figures: DataFrame) -> DataFrame:
     """Per key, the structs ``stored`` and ``filed``, and ``mirrored`` with the figure negated.
 
     Their maxima pick the last filing's greatest and least figure in one aggregate.
     """
     unit = F.when(F.col("unit") > 0, F.col("unit"))
-    value = F.try_multiply("stated_value", F.coalesce(unit, F.lit(1))).try_cast(_FILED_AMOUNT)
-    stored = facts.dropna(subset="value").select(*FACT_KEY, F.struct("id", "value").alias("stored"))
-    filed = filings.dropna(subset="stated_value").select(
-        *FACT_KEY,
-        F.struct("filed_on", "filing_id", value.alias("value"), unit.alias("unit")).alias("filed"),
-        F.struct("filed_on", "filing_id", (-value).alias("value")).alias("mirrored"),
+    value = F.try_multiply("value", F.coalesce(unit, F.lit(1))).try_cast(_FILED_AMOUNT)
+    is_filed, filing = F.col("is_filed"), ["filed_on", F.col("id").alias("filing_id")]
+    structs = {
+        "stored": F.when(~is_filed, F.struct("id", "value")),
+        "filed": F.when(is_filed, F.struct(*filing, value.alias("value"), unit.alias("unit"))),
+        "mirrored": F.when(is_filed, F.struct(*filing, (-value).alias("value"))),
+    }
+    spellings = [*STATEMENT_KEY, SLICE, "spelling"]
+    by_name = (
+        figures.withColumn("spelling", spelling_key(F.col("line_item")))
+        .groupBy(*spellings, "line_item")
+        .agg(*[F.max(struct).alias(side) for side, struct in structs.items()])
     )
-    sides = [F.max(side).alias(side) for side in ("stored", "filed", "mirrored")]
-    by_name = stored.unionByName(filed, allowMissingColumns=True).groupBy(*FACT_KEY).agg(*sides)
 
-    spellings = [*STATEMENT_KEY, "spelling"]
     is_stored = F.col("stored").isNotNull()
     # A null sorts first, so a stored name that has no filed line of its own is preferred.
     home = F.min(F.when(is_stored, F.struct("filed.filing_id", "line_item")))
     moves = ~is_stored & ~F.equal_null("home.filing_id", "filed.filing_id")
     return (
-        by_name.withColumn("spelling", spelling_key(F.col("line_item")))
-        .withColumn("home", home.over(Window.partitionBy(*spellings)))
+        by_name.withColumn("home", home.over(Window.partitionBy(*spellings)))
         .withColumn("line_item", F.coalesce(F.when(moves, F.col("home.line_item")), "line_item"))
         .groupBy(*spellings, "line_item")
-        .agg(*sides)
+        .agg(*[F.max(side).alias(side) for side in structs])
     )
 
 

@@ -2,10 +2,42 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import slices
-from tests.support import bag, physical_plan
+from ledgerloom.quality.queries import reconcile_with_filings
+from ledgerloom.sources.data_folder import DataFolder
+from tests.support import bag, physical_plan, sample_data, settings
+
+
+@pytest.fixture
+def data(spark) -> DataFolder:
+    return DataFolder(spark, sample_data("sf0.01"))
+
+
+@pytest.fixture
+def shuffles(spark, capsys, monkeypatch):
+    """Run a job, and return the rows and tasks of each of its shuffles, pinned steps included."""
+    kind = type(spark.range(0))
+    checkpoint, steps = kind.checkpoint, []
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+
+    def measure(job) -> list[tuple[float, int]]:
+        steps.clear()
+        with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+            result = job()
+            result.collect()
+        found = []
+        for step in (*steps, result):
+            step.explain("formatted")
+            plan = capsys.readouterr().out
+            tasks = dict(re.findall(r"\((\d+)\) Exchange\n.*\nArguments: .*, (\d+)\), [A-Z]", plan))
+            stages = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+).*\n.* \((\d+)\)", plan)
+            found += [(float(n_rows), int(tasks.get(node, 1))) for n_rows, node in stages]
+        return found
+
+    return measure
 
 
 def test_a_large_key_is_sliced_and_joins_as_usual(spark, monkeypatch):
@@ -17,3 +49,8 @@ def test_a_large_key_is_sliced_and_joins_as_usual(spark, monkeypatch):
     assert bag(joined) == bag(rows.join(table, ["k", "part"], "left"))
     assert not re.search(r"hashpartitioning\([^)]*part#", physical_plan(joined))
     assert joined.where("k = 1").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_reconciliation_shuffles_the_figures_once(spark, data, shuffles):
+    moved, n_facts = shuffles(lambda: reconcile_with_filings(spark, data.path)), data.facts.count()
+    assert sum(n_rows > n_facts / 4 for n_rows, _ in moved) == 1
