@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import ratio
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.slices import SLICE, Slices
 from ledgerloom.reports.headlines import headlines_by_period
 from ledgerloom.schema import (
     ASSETS,
@@ -49,14 +50,19 @@ def financial_ratios(facts: DataFrame) -> DataFrame:
     )
 
 
-def common_size(facts: DataFrame) -> DataFrame:
-    """Balance-sheet figures as a ``share`` of total assets, and all others as one of revenue."""
+def common_size(facts: DataFrame, slices: Slices | None = None) -> DataFrame:
+    """Balance-sheet figures as a ``share`` of total assets, and all others as one of revenue.
+
+    Given ``slices`` of the tickers, the figures come dealt by those, each series in one slice.
+    """
     bases = headlines_by_period(facts, revenue=REVENUE, assets=ASSETS)
     base = F.when(F.col("statement_type") == BALANCE, F.col("assets")).otherwise(F.col("revenue"))
     figures = facts.where(F.col("statement_type").isin(*STATEMENT_TYPES))
-    return lookup(figures, bases, ["ticker", "period"], "left").select(
-        *FACT_KEY, "value", base.alias("base_value"), ratio("value", base).alias("share")
-    )
+    columns = [*FACT_KEY, "value", base.alias("base_value"), ratio("value", base).alias("share")]
+    if slices is None:
+        return lookup(figures, bases, ["ticker", "period"], "left").select(*columns)
+    dealt = slices.deal(figures, "line_item")
+    return slices.attach(dealt, bases, ["period"]).select(*columns, SLICE)
 
 
 def balance_as_of(

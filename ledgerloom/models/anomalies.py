@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics.ratios import common_size
 from ledgerloom.functions.measures import clip, magnitude, ratio
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import BROADCAST_ROWS, lookup
 from ledgerloom.operators.ordering import with_position
+from ledgerloom.operators.slices import SLICE, Slices
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import ITEM_KEY, SERIES_KEY, STATEMENT_KEY
 
@@ -44,7 +45,7 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
     }
     distance = F.sqrt(sum(F.zeroifnull(name) ** 2 for name in distances)).alias("distance")
     statements = (
-        lookup(figures, norms, _PEERS, "left", null_safe=True, table_rows=norms.count())
+        _with_norms(figures, norms)
         .withColumns(distances)
         .groupBy(*STATEMENT_KEY, "sector")
         .agg(
@@ -59,6 +60,21 @@ def score_statements(facts: DataFrame, companies: DataFrame) -> DataFrame:
     return with_position(scored.drop("distance"), [F.desc("score"), *STATEMENT_KEY])
 
 
+def _with_norms(figures: DataFrame, norms: DataFrame) -> DataFrame:
+    """Give each figure its norm. Only the figures of rare items are shuffled for that.
+
+    The vocabulary is open, so the norms may be too many to broadcast. Those that each hold at least
+    one in ``BROADCAST_ROWS`` figures never are.
+    """
+    n_figures = norms.agg(F.zeroifnull(F.sum("n_peers"))).first()[0]
+    is_common = F.col("n_peers") * BROADCAST_ROWS >= n_figures
+    common, rare = (
+        lookup(figures, norms.where(is_common), _PEERS, how, True, table_rows=BROADCAST_ROWS)
+        for how in ("inner", "left_anti")
+    )
+    return common.unionByName(lookup(rare, norms.where(~is_common), _PEERS, "left", null_safe=True))
+
+
 def _sign_distance() -> Column:
     """How rare a figure's sign is, in standard deviations of an event that is so frequent.
 
@@ -76,6 +92,7 @@ def _norms(figures: DataFrame) -> DataFrame:
     is_tame = F.zeroifnull("jump") < _WILD_JUMP
     share, jump = F.when(is_tame, F.col("log_share")), F.when(is_tame, F.col("jump"))
     sums = figures.groupBy(*_PEERS).agg(
+        F.count("*").alias("n_peers"),
         F.count(share).alias("n_shares"),
         F.zeroifnull(F.sum(share)).alias("shares"),
         F.zeroifnull(F.sum(share**2)).alias("share_squares"),
@@ -105,6 +122,7 @@ def _norms(figures: DataFrame) -> DataFrame:
         .withColumn("usual_share", shrunk(F.col("shares"), n_shares, F.col("market_share")))
         .select(
             *_PEERS,
+            "n_peers",
             "usual_share",
             F.sqrt(shrunk(squares_about("usual_share"), n_shares, share_variance)).alias(
                 "share_spread"
@@ -122,18 +140,20 @@ def _figures_in_context(facts: DataFrame, companies: DataFrame) -> DataFrame:
     Null and zero have no logarithm, and aren't used as neighbours.
     """
     level, sign = F.col("level"), F.col("sign")
-    whole_series = Window.partitionBy(*SERIES_KEY)
+    slices = Slices.of(facts, "ticker")
+    whole_series = Window.partitionBy(*SERIES_KEY, SLICE)
     sign_counts = F.array(*[F.count_if(sign == each).over(whole_series) for each in _SIGNS])
     own_sign_share = ratio(F.get(sign_counts, sign + 1) - 1, F.count(sign).over(whole_series) - 1)
-    series = Window.partitionBy(*SERIES_KEY, level.isNull()).orderBy("period")
+    series = Window.partitionBy(*SERIES_KEY, SLICE, level.isNull()).orderBy("period")
     before = F.coalesce(F.lag(level).over(series), F.lead(level, 2).over(series))
     after = F.coalesce(F.lead(level).over(series), F.lag(level, 2).over(series))
     figures = (
-        common_size(facts)
+        common_size(facts, slices)
         .withColumns({"level": magnitude("value"), "sign": F.signum("value").cast("int")})
         .withColumn("own_sign_share", own_sign_share)
         .select(
             *SERIES_KEY,
+            SLICE,
             "period",
             "value",
             "sign",
@@ -142,4 +162,4 @@ def _figures_in_context(facts: DataFrame, companies: DataFrame) -> DataFrame:
             F.least(F.abs(level - before), F.abs(level - after)).alias("jump"),
         )
     )
-    return lookup(figures, companies.select("ticker", "sector"), ["ticker"], "left")
+    return slices.attach(figures, companies.select("ticker", "sector")).drop(SLICE)

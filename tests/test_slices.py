@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import slices
+from ledgerloom.models import anomalies
+from ledgerloom.operators import joins, slices
 from ledgerloom.quality.queries import reconcile_with_filings
 from ledgerloom.sources.data_folder import DataFolder
 from tests.support import bag, physical_plan, sample_data, settings
@@ -54,3 +55,15 @@ def test_a_large_key_is_sliced_and_joins_as_usual(spark, monkeypatch):
 def test_reconciliation_shuffles_the_figures_once(spark, data, shuffles):
     moved, n_facts = shuffles(lambda: reconcile_with_filings(spark, data.path)), data.facts.count()
     assert sum(n_rows > n_facts / 4 for n_rows, _ in moved) == 1
+
+
+def test_scoring_shuffles_the_figures_once_however_many_norms(data, shuffles, monkeypatch):
+    def scores():
+        scored = anomalies.score_statements(data.facts, data.companies)
+        return scored.select("ticker", "statement_type", "period", "n_figures", F.round("score", 5))
+
+    expected, n_facts = bag(scores()), data.facts.count()
+    for module in (anomalies, joins):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 3_000, raising=False)
+    assert sum(n_rows > n_facts / 2 for n_rows, _ in shuffles(scores)) == 1
+    assert bag(scores()) == expected
