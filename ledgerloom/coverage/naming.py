@@ -1,12 +1,13 @@
 """Line items that are the same under different names: respellings, typing errors and synonyms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.names import spelling_key
 from ledgerloom.operators.filters import filter_by, sift
 from ledgerloom.operators.joins import lookup, matching_pairs
-from ledgerloom.operators.ordering import latest, number_rows
+from ledgerloom.operators.ordering import latest
+from ledgerloom.operators.slices import ROWS_PER_SLICE, deal
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import FACT_KEY, ITEM_KEY, STATEMENT_KEY
 
@@ -92,18 +93,21 @@ def synonyms(facts: DataFrame, min_companies: int = 2, min_percent_equal: int =
     and how often a candidate's items meet at all is then counted on bitmaps of statements.
     """
     figures = facts.where(F.col("value") != 0).select(*STATEMENT_KEY, "line_item", "value")
-    candidates = pin(_equal_figures(figures, min_companies))
+    n_facts = facts.count()
+    candidates = pin(_equal_figures(figures, n_facts, min_companies))
     return (
-        _count_meetings(candidates, figures)
+        _count_meetings(candidates, figures, n_facts)
         .where(F.col("n_equal") * 100 >= F.col("n_shared") * min_percent_equal)
         .select(*_PAIR, "n_shared", "n_equal", "n_companies")
     )
 
 
-def _equal_figures(figures: DataFrame, min_companies: int) -> DataFrame:
+def _equal_figures(figures: DataFrame, n_facts: int, min_companies: int) -> DataFrame:
     """Pairs of items that are equal within a statement for enough companies."""
     same_figure = [*STATEMENT_KEY, "value"]
-    repeated = pin(figures.groupBy(*same_figure).count().where(F.col("count") > 1))
+    # Most figures are unique, so counting ahead of the shuffle would hold a whole scan in memory.
+    counts = deal(figures, same_figure, n_facts).groupBy(*same_figure).count()
+    repeated = pin(counts.where(F.col("count") > 1))
     likely = sift(figures, repeated, same_figure).candidates
     tied = pin(lookup(likely, repeated, same_figure, "left_semi"))
     # One company may repeat a figure under thousands of names; those are never paired.
@@ -124,25 +128,26 @@ def _equal_figures(figures: DataFrame, min_companies: int) -> DataFrame:
     )
 
 
-def _count_meetings(candidates: DataFrame, figures: DataFrame) -> DataFrame:
+def _count_meetings(candidates: DataFrame, figures: DataFrame, n_facts: int) -> DataFrame:
     """Add ``n_shared``, the number of statements that have both items, 64 statements at a time."""
     wanted = candidates.select(
         "statement_type", F.explode(F.array("item_a", "item_b")).alias("line_item")
     )
     n_candidates = candidates.count()
     listed = lookup(figures, wanted.distinct(), ITEM_KEY, "left_semi", table_rows=2 * n_candidates)
-    listed = pin(listed.drop("value"))
-    statements = number_rows(pin(listed.select(*STATEMENT_KEY).distinct()), "statement_no")
+    block = F.pmod(F.xxhash64(*STATEMENT_KEY), F.lit(n_facts // ROWS_PER_SLICE + 1))
+    number = F.dense_rank().over(Window.partitionBy("block").orderBy(*STATEMENT_KEY))
     bitmaps = pin(
-        lookup(listed, statements, STATEMENT_KEY)
-        .groupBy(*ITEM_KEY, F.shiftright("statement_no", 6).alias("word"))
+        deal(listed.withColumn("block", block), ["block"], n_facts)
+        .withColumn("statement_no", number)
+        .groupBy(*ITEM_KEY, "block", F.shiftright("statement_no", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(statement_no % 64))")).alias("bits"))
     )
     bits_a = bitmaps.withColumnsRenamed({"line_item": "item_a", "bits": "bits_a"})
     bits_b = bitmaps.withColumnsRenamed({"line_item": "item_b", "bits": "bits_b"})
     paired = lookup(bits_a, candidates, ["statement_type", "item_a"], table_rows=n_candidates)
     return (
-        lookup(paired, bits_b, ["statement_type", "item_b", "word"])
+        lookup(paired, bits_b, ["statement_type", "item_b", "block", "word"])
         .groupBy(*candidates.columns)
         .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("n_shared"))
     )

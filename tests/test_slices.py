@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.coverage.queries import synonym_line_items
 from ledgerloom.models import anomalies
 from ledgerloom.operators import joins, slices
 from ledgerloom.quality.queries import reconcile_with_filings
@@ -67,3 +68,9 @@ def test_scoring_shuffles_the_figures_once_however_many_norms(data, shuffles, mo
         monkeypatch.setattr(module, "BROADCAST_ROWS", 3_000, raising=False)
     assert sum(n_rows > n_facts / 2 for n_rows, _ in shuffles(scores)) == 1
     assert bag(scores()) == expected
+
+
+def test_the_synonym_search_takes_more_tasks_for_more_facts(spark, data, shuffles, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 2_000)
+    n_rows, n_tasks = max(shuffles(lambda: synonym_line_items(spark, data.path)))
+    assert n_rows / n_tasks <= 2_000
