@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year, ratio
+from ledgerloom.operators.slices import deal
 from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.schema import SERIES_KEY, TOTAL
 
@@ -19,9 +20,8 @@ def yearly_growth(facts: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES_KEY).orderBy("year")
     follows_on = F.lag("year").over(series) == F.col("year") - 1
     return (
-        facts.where(F.col("value").isNotNull())
         # A series has one fact per date. Shuffling by series once serves the sum and the window.
-        .repartition(*SERIES_KEY)
+        deal(facts.where(F.col("value").isNotNull()), SERIES_KEY, facts.count())
         .groupBy(*SERIES_KEY, calendar_year())
         .agg(F.sum("value").alias("value"))
         .withColumn("prior_value", F.when(follows_on, F.lag("value").over(series)))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics.queries import yearly_growth
 from ledgerloom.coverage.queries import synonym_line_items
 from ledgerloom.models import anomalies
 from ledgerloom.operators import joins, slices
@@ -74,3 +75,9 @@ def test_the_synonym_search_takes_more_tasks_for_more_facts(spark, data, shuffle
     monkeypatch.setattr(slices, "ROWS_PER_TASK", 2_000)
     n_rows, n_tasks = max(shuffles(lambda: synonym_line_items(spark, data.path)))
     assert n_rows / n_tasks <= 2_000
+
+
+def test_yearly_growth_takes_more_tasks_for_more_facts(spark, data, shuffles, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 2_000)
+    n_rows, n_tasks = max(shuffles(lambda: yearly_growth(spark, data.path)))
+    assert n_rows / n_tasks <= 2_000
