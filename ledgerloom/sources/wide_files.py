@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import is_missing, parse_amount, parse_period
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.slices import SLICE, Slices, deal
 from ledgerloom.runtime.scratch import pin
 from ledgerloom.schema import SERIES_KEY
 from ledgerloom.sources.files import is_parquet
-from ledgerloom.sources.headed_csv import CSV_DIALECT, read_records
+from ledgerloom.sources.headed_csv import CSV_DIALECT, READ_TASKS_PER_CORE, read_records
 
 FACTS_PER_FILE = 5_000_000
 EMPTY, BAD_HEADING, BAD_VALUE, OK = "empty", "bad_heading", "bad_value", "ok"
@@ -133,11 +134,13 @@ def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PE
     The CSV writer has one header per job, so lines are rendered as text and each file's header is
     sorted to its top. That takes one job however many different headers there are.
     """
-    layouts = pin(_layouts(facts, facts_per_file))
+    n_facts, slices = facts.count(), Slices.of(facts, "ticker")
+    layouts = pin(_layouts(facts, n_facts, facts_per_file))
     cell = F.struct("period", F.col("value").cast("string").alias("text"))
-    series = facts.groupBy(*SERIES_KEY).agg(F.collect_list(cell).alias("cells"))
+    dealt = slices.deal(facts.dropna(subset=["ticker", "statement_type"]), "line_item")
+    series = dealt.groupBy(*SERIES_KEY, SLICE).agg(F.collect_list(cell).alias("cells"))
     key_text = F.to_csv(F.struct(*SERIES_KEY), {**CSV_DIALECT, "quoteAll": "true"})
-    lines = lookup(series, layouts, ["ticker", "statement_type"]).select(
+    lines = slices.attach(series, layouts, ["statement_type"]).select(
         _file_name(F.pmod(F.xxhash64(*SERIES_KEY), "n_files")),
         F.lit(False).alias("is_header"),
         F.concat_ws(",", key_text, F.transform("periods", _cell_text)).alias("line"),
@@ -153,8 +156,7 @@ def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PE
         )
     )
     (
-        lines.unionByName(headers)
-        .repartition("layout")
+        deal(lines.unionByName(headers), ["layout"], n_facts)
         .sortWithinPartitions("layout", F.desc("is_header"))
         .select("layout", "line")
         .write.option("maxRecordsPerFile", 0)
@@ -163,16 +165,16 @@ def write_wide_files(facts: DataFrame, path: str, facts_per_file: int = FACTS_PE
     )
 
 
-def _layouts(facts: DataFrame, facts_per_file: int) -> DataFrame:
+def _layouts(facts: DataFrame, n_facts: int, facts_per_file: int) -> DataFrame:
     """Each statement's periods, and over how many files the statements with them are spread."""
     statements = pin(
         facts.groupBy("ticker", "statement_type").agg(
             F.sort_array(F.collect_set("period")).alias("periods"), F.count("*").alias("n_facts")
         )
     )
-    # A file is written and read by one task, so it gets no more than one core's share either.
-    n_facts = statements.agg(F.zeroifnull(F.sum("n_facts"))).first()[0]
-    share = n_facts // facts.sparkSession.sparkContext.defaultParallelism + 1
+    # A file is written and read by one task. Well within a read task's share, it needs no shuffle.
+    n_tasks = READ_TASKS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
+    share = n_facts // (2 * n_tasks) + 1
     sizes = statements.groupBy("periods").agg(
         F.ceil(F.sum("n_facts") / min(facts_per_file, max(share, _FEW_FACTS))).alias("n_files")
     )

@@ -11,6 +11,7 @@ from ledgerloom.models import anomalies
 from ledgerloom.operators import joins, slices
 from ledgerloom.quality.queries import reconcile_with_filings
 from ledgerloom.sources.data_folder import DataFolder
+from ledgerloom.sources.wide_files import read_wide_files, write_wide_files
 from tests.support import bag, physical_plan, sample_data, settings
 
 
@@ -81,3 +82,9 @@ def test_yearly_growth_takes_more_tasks_for_more_facts(spark, data, shuffles, mo
     monkeypatch.setattr(slices, "ROWS_PER_TASK", 2_000)
     n_rows, n_tasks = max(shuffles(lambda: yearly_growth(spark, data.path)))
     assert n_rows / n_tasks <= 2_000
+
+
+def test_written_wide_files_are_scanned_without_shuffling_lines(spark, data, shuffles, tmp_path):
+    write_wide_files(data.facts, f"{tmp_path}/wide")
+    moved = shuffles(lambda: read_wide_files(spark, f"{tmp_path}/wide"))
+    assert max(moved)[0] <= len(list(tmp_path.glob("wide/*/part-*")))
