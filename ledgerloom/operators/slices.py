@@ -53,8 +53,10 @@ class Slices:
         own = F.when(F.col("_n_slices") > 1, F.pmod(F.xxhash64(together), "_n_slices"))
         return self._shuffle(rows, F.zeroifnull(own))
 
-    def attach(self, dealt: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join a table with few rows per key, by sending those to each slice of their key."""
+    def attach(
+        self, dealt: DataFrame, table: DataFrame, also_on: Sequence[str] = (), how: str = "left"
+    ) -> DataFrame:
+        """Join a table with few rows per key, by sending those to each slice of their key."""
         twins = {name: f"_table_{name}" for name in (self._key, SLICE, *also_on)}
         require_same_types(dealt, table, [self._key, *also_on])
         every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_n_slices") - 1)))
@@ -62,7 +64,7 @@ class Slices:
         matches = [F.col(name) == F.col(twins[name]) for name in (self._key, SLICE)]
         # Spark would shuffle both sides again by any further column that is compared with ==.
         matches += [F.col(name).between(F.col(twins[name]), F.col(twins[name])) for name in also_on]
-        return dealt.join(copies.hint("shuffle_hash"), matches, "left").drop(*twins.values())
+        return dealt.join(copies.hint("shuffle_hash"), matches, how).drop(*twins.values())
 
     def _shuffle(self, rows: DataFrame, number: Column) -> DataFrame:
         is_large = F.col(self._key).eqNullSafe(F.col("_large_key"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.coverage.naming import with_core_spellings
+from ledgerloom.operators.slices import Slices
 from ledgerloom.reports import overview, rollups, selections, sheets
 from ledgerloom.reports.sheets import DEFAULT_END, DEFAULT_START
 from ledgerloom.reports.view import (
@@ -124,7 +125,8 @@ def net_margin_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_line_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sector reports outside the core metrics, year by year."""
-    return rollups.sector_line_item_totals(view_of(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return rollups.sector_line_item_totals(view_of(data, Slices.of(data.facts, "ticker")))
 
 
 def core_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import calendar_year, ratio
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.sketches import amount_quantiles
+from ledgerloom.operators.slices import SLICE
 from ledgerloom.reports.headlines import yearly_results
 from ledgerloom.reports.view import core_rows
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import ITEM_KEY
+from ledgerloom.schema import ITEM_KEY, SERIES_KEY
 
 MATRIX_CATEGORIES = (
     "revenue",
@@ -43,13 +44,20 @@ def net_margin_by_grain(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def sector_line_item_totals(view: DataFrame) -> DataFrame:
-    """Yearly totals by sector of the line items that aren't core metrics."""
+    """Yearly totals by sector of the line items that aren't core metrics.
+
+    Telling companies apart takes an entry for nearly every fact. On a view that is dealt by slices
+    that happens in place, in tasks of a fixed size.
+    """
+    series = [name for name in view.columns if name in (*SERIES_KEY, SLICE)]
     return (
         view.where(~F.col("is_core_metric"))
-        .groupBy("sector", *ITEM_KEY, calendar_year())
+        .groupBy("sector", *series, calendar_year())
+        .agg(F.count("*").alias("n_facts"), F.sum("value").alias("value"))
+        .groupBy("sector", *ITEM_KEY, "year")
         .agg(
-            F.count("*").alias("n_facts"),
-            F.count_distinct("ticker").alias("n_companies"),
+            F.sum("n_facts").alias("n_facts"),
+            F.count("ticker").alias("n_companies"),
             F.sum("value").alias("value_sum"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.filters import filter_by
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.slices import SLICE, Slices
 from ledgerloom.schema import STAR_SCHEMA, VIEW_NAME
 from ledgerloom.sources.data_folder import DataFolder
 
@@ -35,16 +36,24 @@ def core_facts(facts: DataFrame, core_metrics: DataFrame) -> DataFrame:
     return filter_by(facts, core_metrics, "line_item")
 
 
-def financials(facts: DataFrame, companies: DataFrame, core_metrics: DataFrame) -> DataFrame:
-    """One row per fact of a known company. Items that aren't core metrics are kept."""
+def financials(
+    facts: DataFrame, companies: DataFrame, core_metrics: DataFrame, slices: Slices | None = None
+) -> DataFrame:
+    """One row per fact of a known company. Items that aren't core metrics are kept.
+
+    Given ``slices`` of the tickers, the rows come dealt by those, each series in one slice.
+    """
     # Tagging first lets a filter on core metrics thin out the facts before they meet the companies.
     tagged = tag_core_metrics(facts, core_metrics)
-    return lookup(tagged, companies, ["ticker"]).select(*VIEW_COLUMNS)
+    if slices is None:
+        return lookup(tagged, companies, ["ticker"]).select(*VIEW_COLUMNS)
+    dealt = slices.deal(tagged, "line_item")
+    return slices.attach(dealt, companies, how="inner").select(*VIEW_COLUMNS, SLICE)
 
 
-def view_of(data: DataFolder) -> DataFrame:
+def view_of(data: DataFolder, slices: Slices | None = None) -> DataFrame:
     """The reporting view over a folder's tables."""
-    return financials(data.facts, data.companies, data.core_metrics)
+    return financials(data.facts, data.companies, data.core_metrics, slices)
 
 
 def tagged_facts_of(data: DataFolder) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerloom.coverage.queries import synonym_line_items
 from ledgerloom.models import anomalies
 from ledgerloom.operators import joins, slices
 from ledgerloom.quality.queries import reconcile_with_filings
+from ledgerloom.reports.queries import sector_line_item_totals
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.wide_files import read_wide_files, write_wide_files
 from tests.support import bag, physical_plan, sample_data, settings
@@ -88,3 +89,9 @@ def test_written_wide_files_are_scanned_without_shuffling_lines(spark, data, shu
     write_wide_files(data.facts, f"{tmp_path}/wide")
     moved = shuffles(lambda: read_wide_files(spark, f"{tmp_path}/wide"))
     assert max(moved)[0] <= len(list(tmp_path.glob("wide/*/part-*")))
+
+
+def test_sector_totals_take_more_tasks_for_more_facts(spark, data, shuffles, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 2_000)
+    n_rows, n_tasks = max(shuffles(lambda: sector_line_item_totals(spark, data.path)))
+    assert n_rows / n_tasks <= 2_000
