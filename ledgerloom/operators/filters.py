@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import BROADCAST_ROWS, lookup, require_same_types
@@ -13,6 +13,8 @@ MAX_LITERAL_KEYS = 1_000
 FILTER_WORDS = 2**23
 
 _WORDS_PER_BLOCK = 8
+# With 32 bits for each key, under one in ten thousand of the other rows passes.
+_KEYS_PER_BLOCK = 16
 
 
 class Sifted(NamedTuple):
@@ -37,6 +39,17 @@ def filter_by(
     return rows.where(F.col(key).isin(values))
 
 
+def filter_words(spark: SparkSession, n_keys: int) -> int:
+    """The ``words`` that :func:`sift` needs for so many keys, up to ``FILTER_WORDS``.
+
+    The blocks are a multiple of the shuffle partitions, since one hash picks both. Rows that were
+    grouped by their key then fill each block within one task, and it is shuffled only once.
+    """
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = min(n_keys // _KEYS_PER_BLOCK + n_partitions, FILTER_WORDS // _WORDS_PER_BLOCK)
+    return (n_blocks - n_blocks % n_partitions) * _WORDS_PER_BLOCK
+
+
 def sift(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
 ) -> Sifted:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.measures import calendar_year, item_sum, ratio
-from ledgerloom.operators.filters import sparse_join
+from ledgerloom.operators.filters import FILTER_WORDS, filter_words, sparse_join
 from ledgerloom.operators.ordering import latest, number_rows
 from ledgerloom.quality import screening
 from ledgerloom.quality.screening import is_accepted, is_rejected
@@ -54,15 +54,18 @@ def merge_facts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return merged.fillna({"action": "unchanged"})
 
 
-def store_figures(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
+def store_figures(
+    warehouse: Warehouse, figures: DataFrame, n_figures: int | None = None
+) -> DataFrame:
     """Give each natural key of the pinned figures its ``update``; return the facts that changed.
 
     The stored facts are scanned once, and only those near an updated key are shuffled. Only files
     in which a value changes are rewritten, so figures that are already stored cause no write.
+    ``n_figures``, for which an upper bound will do, sizes the filter that finds those facts.
     """
-    last_id = warehouse.last_fact_id()
+    words = filter_words(warehouse.spark, n_figures) if n_figures else FILTER_WORDS
     # Facts compress so well that Spark would take too many for few enough to broadcast.
-    stored = warehouse.facts_near(figures, FACT_KEY).hint("merge")
+    stored = warehouse.facts_near(figures, FACT_KEY, words).hint("merge")
     changes = pin(
         figures.join(stored, list(FACT_KEY), "left")
         .where(~F.equal_null("update", "value"))
@@ -74,10 +77,11 @@ def store_figures(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
             "file",
         )
     )
+    n_changed, n_restated, seen_id = changes.agg(F.count("*"), F.count("id"), F.max("id")).first()
+    last_id = warehouse.last_fact_id(seen_id)
     restated = changes.where(F.col("id").isNotNull())
     new = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", last_id)
     changed = restated.unionByName(new).drop("file")
-    n_changed, n_restated = changes.agg(F.count("*"), F.count("id")).first()
     if n_changed:
         warehouse.swap_facts(restated, "id", changed, last_id + n_changed - n_restated)
     return changed

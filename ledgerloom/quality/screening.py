@@ -108,14 +108,16 @@ def screen_rows(rows: DataFrame, unknown: DataFrame | None) -> DataFrame:
     return rows.withColumn("verdict", verdict).drop("is_known", "status")
 
 
-def settle_facts(screened: DataFrame) -> DataFrame:
+def settle_facts(screened: DataFrame, name_rejected: bool = False) -> DataFrame:
     """Merge the accepted rows of each natural key into one fact, counting them as ``n_rows``.
 
     If their values differ, none can be trusted and the verdict becomes ``conflicting_values``. All
     other rows shrink to one count per statement type and verdict before the shuffle. Their verdict
     stands in for the line item, so that a later join on the natural key needs no second shuffle.
+    With ``name_rejected``, the rejected rows are counted per ticker as well.
     """
-    stand_ins = {"ticker": None, "line_item": F.col("verdict"), "period": None}
+    ticker = F.when(is_rejected(), F.col("ticker")) if name_rejected else None
+    stand_ins = {"ticker": ticker, "line_item": F.col("verdict"), "period": None}
     key = {
         name: F.when(is_accepted(), F.col(name)).otherwise(stand_in)
         for name, stand_in in stand_ins.items()

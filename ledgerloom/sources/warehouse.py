@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import violations
-from ledgerloom.operators.filters import sift, sparse_join
+from ledgerloom.operators.filters import FILTER_WORDS, sift, sparse_join
 from ledgerloom.schema import CORE_METRICS, FACTS, STAR_SCHEMA, Table
 from ledgerloom.sources.data_folder import DataFolder
 from ledgerloom.sources.files import Location, plain_path
@@ -51,8 +51,11 @@ class Warehouse(DataFolder):
                 stored.link(paths)
         return warehouse
 
-    def last_fact_id(self) -> int:
-        """The greatest id that a fact has had, or 0. Facts added since it was noted are read."""
+    def last_fact_id(self, seen_id: int | None = None) -> int:
+        """The greatest id that a fact has had, or 0. Facts added since it was noted are read.
+
+        Given the ``seen_id`` of any stored fact, the scan skips the row groups with none above it.
+        """
         table = self.stored(FACTS)
         noted, unnoted = 0, []
         for write in reversed(table.current_writes()):
@@ -60,12 +63,16 @@ class Warehouse(DataFolder):
                 break
             unnoted.append(write)
         added = table.read(table.data_paths(unnoted))
+        if seen_id is not None:
+            noted, added = max(noted, seen_id), added.where(F.col("id") > seen_id)
         return max(noted, added.agg(F.zeroifnull(F.max("id"))).first()[0])
 
-    def facts_near(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def facts_near(
+        self, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+    ) -> DataFrame:
         """The facts with the wanted keys and a few more, each with the URI of its ``file``."""
         file = F.col("_metadata.file_path") if self.paths(FACTS) else F.lit("")
-        return sift(self.facts.withColumn("file", file), wanted, keys).candidates
+        return sift(self.facts.withColumn("file", file), wanted, keys, words).candidates
 
     def swap_facts(self, removed: DataFrame, key: str, added: DataFrame, last_id: int) -> None:
         """In one write, take out the facts with the ``key`` of a removed row, and add others.
