Share passes over the rows in statements_end_to_end

Symptom: statements_end_to_end read 23.2 million rows to load 3.5 million raw ones.
Evidence: The raw CSV files were parsed three times (listings, row counts, load), the audit derived its companies twice, and the settled facts were counted four times: once for the report and once per statement type for ids.
Fix: Steps that need the same rows share a pass: the audit uses the load's parsed copy, counts rows while it lists items and keeps its companies, and the load's one count also gives the offsets for ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1079 -> 1110 s, shuffle 2.38 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 4.36 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5054 -> 5258 s, shuffle 15.41 -> 15.29 GB, spill 5.21 -> 5.38 GB, read 58.26 -> 26.25 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 1213 -> 1220 s, shuffle 2.01 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 3.74 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -48,14 +48,19 @@ class Coverage:
     """Who lists what in raw rows that are tagged with their ``statement_type``.
 
     "All companies" always means those that appear in that statement's own rows. With ``reuse``,
-    the listings are computed once for all the results that are asked for.
+    the listings are computed once for all the results that are asked for. With ``count_rows`` as
+    well, that pass counts the raw rows for :meth:`profile`, which then needs none of its own.
     """
 
-    def __init__(self, raw: DataFrame, reuse: bool = False):
+    def __init__(self, raw: DataFrame, reuse: bool = False, count_rows: bool = False):
         keep = pin if reuse else lambda rows: rows
-        self._raw = raw
-        self.listings = keep(_named_rows(raw).select(*ITEM_KEY, "ticker").distinct())
-        self.companies = self.listings.select("statement_type", "ticker").distinct()
+        if count_rows:
+            self._counted = keep(raw.groupBy(*ITEM_KEY, "ticker").count())
+            self.listings = _named_rows(self._counted).drop("count")
+        else:
+            self._counted = raw.withColumn("count", F.lit(1))
+            self.listings = keep(_named_rows(raw).select(*ITEM_KEY, "ticker").distinct())
+        self.companies = keep(self.listings.select("statement_type", "ticker").distinct())
         counts = self.listings.groupBy(*ITEM_KEY).agg(F.count("*").alias("n_companies"))
         self.items = keep(self._classify(counts))
 
@@ -77,7 +82,7 @@ class Coverage:
 
     def profile(self) -> DataFrame:
         """Per statement: its rows, its companies, and its universal and partial items."""
-        sizes = self._raw.groupBy("statement_type").agg(F.count("*").alias("n_rows"))
+        sizes = self._counted.groupBy("statement_type").agg(F.sum("count").alias("n_rows"))
         counts = self.items.groupBy("statement_type").agg(
             F.max("n_total").alias("n_companies"),
             F.count_if("is_universal").alias("n_universal"),

@@ -4,7 +4,7 @@ A window function sorts each of its partitions in a single task. The operators h
 instead, which cuts a large group into slices, and then combine a summary of each slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,13 +30,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def number_rows(pinned: DataFrame, name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    pinned: DataFrame, name: str, after: int = 0, sizes: Mapping[int, int] | None = None
+) -> DataFrame:
     """Number the rows from ``after + 1`` without gaps, in the order in which they lie.
 
     The rows are read twice, so they must come from :func:`pin`, at most filtered or projected.
-    Only one count per partition is collected.
+    Only one count per partition is collected. A caller that has these ``sizes`` saves that read.
     """
-    sizes = dict(pinned.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect())
+    if sizes is None:
+        partitions = pinned.select(F.spark_partition_id().alias("id"))
+        sizes = dict(partitions.groupBy("id").count().collect())
     starts = [after + 1]
     for partition in range(max(sizes, default=0)):
         starts.append(starts[-1] + sizes.get(partition, 0))

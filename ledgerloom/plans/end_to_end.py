@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.measures import calendar_year, margin_measures
 from ledgerloom.plans.audit import run_audit
 from ledgerloom.plans.extract import run_extract
-from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad
+from ledgerloom.plans.load import REJECTED_COMPANIES, REJECTED_ROWS, DeliveryLoad, parse_delivery
 from ledgerloom.reports.sheets import RESULT_ITEMS, dashboard_marks
 from ledgerloom.reports.view import core_rows, core_view_of
 from ledgerloom.runtime.scratch import pin
@@ -21,18 +21,20 @@ def rebuild_from_responses(inputs: DataFolder, output_dir: str) -> DataFrame:
     """Rebuild ``raw``, ``audit``, ``warehouse`` and ``reports`` below ``output_dir``.
 
     Returns the yearly net margins. The warehouse starts empty each time, so the outcome depends
-    only on the inputs, and not on how far an earlier run got.
+    only on the inputs, and not on how far an earlier run got. The raw files are read once, for the
+    audit and the load together.
     """
     spark = inputs.spark
     extract = run_extract(inputs.read(RESPONSES), inputs.registry, f"{output_dir}/raw")
     delivery = read_delivery(spark, extract.paths)
-    run_audit(spark, delivery, f"{output_dir}/audit")
+    parsed = parse_delivery(delivery)
+    run_audit(spark, delivery, f"{output_dir}/audit", parsed=parsed)
 
     warehouse = Warehouse(spark, f"{output_dir}/warehouse")
     for table in (*STAR_SCHEMA, REJECTED_COMPANIES, REJECTED_ROWS):
         warehouse.stored(table).clear()
     load = DeliveryLoad(warehouse, delivery, inputs.sector_map, inputs.core_metrics)
-    load.run()
+    load.run(parsed=parsed)
 
     view = pin(core_view_of(warehouse))
     reports = {

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.filters import sift
@@ -60,13 +60,24 @@ REPORTED_COUNTS = (
 log = logging.getLogger(__name__)
 
 
+def parse_delivery(delivery: Delivery) -> DataFrame:
+    """The delivery's rows with their periods and values parsed, as Parquet in the shared folder.
+
+    A CSV file can't be split, so reading it is the dearest step. It is read and parsed once.
+    """
+    return staged(screening.coerce_types(delivery.rows()).drop("status"), "delivery")
+
+
 @dataclass(frozen=True)
 class _Settlement:
-    """Raw rows with their verdicts, the facts that they come to, and counts by statement type."""
+    """Raw rows with their verdicts, the facts that they come to, and accounts of both.
+
+    There is an account per statement type and partition, so they also serve to number the facts.
+    """
 
     screened: DataFrame
     settled: DataFrame
-    counts: dict[str, dict]
+    accounts: dict[str, list[Row]]
     last_stored_id: int
 
     @classmethod
@@ -81,23 +92,35 @@ class _Settlement:
             is_new &= F.col("id").isNull()
         settled = pin(settled.withColumn("is_new", is_new).drop("id"))
         accounts = screening.account_for_rows(
-            settled,
+            settled.withColumn("partition", F.spark_partition_id()),
             F.count_if("is_new").alias("rows_appended"),
             F.count_if(F.col("verdict") == CONFLICTING_VALUES).alias("n_conflicts"),
-        )
-        counts = {row.statement_type: row.asDict() for row in accounts.collect()}
-        return cls(screened, settled, counts, warehouse.last_fact_id())
+            by=["partition"],
+        ).collect()
+        by_type = {
+            kind: [row for row in accounts if row.statement_type == kind]
+            for kind in STATEMENT_TYPES
+        }
+        return cls(screened, settled, by_type, warehouse.last_fact_id())
+
+    def counts(self, statement_type: str) -> dict:
+        """What became of one type's rows, over all partitions."""
+        names, accounts = (*REPORTED_COUNTS, "n_conflicts"), self.accounts[statement_type]
+        totals = {name: sum(row[name] for row in accounts) for name in names}
+        return {"statement_type": statement_type, **totals}
 
     def new_facts(self, statement_type: str) -> DataFrame:
         """One type's new facts. Each type has its own range of ids, so none waits for another."""
         earlier = STATEMENT_TYPES[: STATEMENT_TYPES.index(statement_type)]
-        taken = self.last_stored_id + sum(self.counts[kind]["rows_appended"] for kind in earlier)
+        taken = self.last_stored_id + sum(self.counts(kind)["rows_appended"] for kind in earlier)
         new = self.settled.where(F.col("is_new") & (F.col("statement_type") == statement_type))
-        return in_storage_order(number_rows(new, "id", after=taken))
+        accounts = self.accounts[statement_type]
+        sizes = {row.partition: row.rows_appended for row in accounts if row.rows_appended}
+        return in_storage_order(number_rows(new, "id", after=taken, sizes=sizes))
 
     def rejected_rows(self) -> DataFrame:
         """The raw rows, as they were written, that are unsound or that contradict one another."""
-        n_conflicts = sum(count["n_conflicts"] for count in self.counts.values())
+        n_conflicts = sum(self.counts(kind)["n_conflicts"] for kind in STATEMENT_TYPES)
         return screening.rejected_rows(self.screened, self.settled, n_conflicts)
 
 
@@ -121,15 +144,18 @@ class DeliveryLoad:
         self._sector_map = sector_map
         self._core_metrics = core_metrics
 
-    def run(self, stop_after: str | None = None) -> None:
-        """Run the unfinished ``STAGES``, or only those up to ``stop_after``."""
+    def run(self, stop_after: str | None = None, parsed: DataFrame | None = None) -> None:
+        """Run the unfinished ``STAGES``, or only those up to ``stop_after``.
+
+        A caller that has the result of :func:`parse_delivery` already passes it as ``parsed``.
+        """
         stages = [stage for stage in STAGES if stage not in self.delivery.absent]
         if stop_after is not None:
             stages = stages[: stages.index(stop_after) + 1]
         pending = [stage for stage in stages if not self._finished(stage)]
         log.info("delivery %s: stages to run: %s", self.name, pending)
         if pending:
-            self._run(pending)
+            self._run(pending, parsed)
 
     def appended_facts(self) -> DataFrame:
         """The stored facts that came from this delivery."""
@@ -165,15 +191,12 @@ class DeliveryLoad:
         rows = rows.withColumn("delivery", F.lit(self.name))
         self._table(stage).append(rows.select(*STAGES[stage].columns), self._label(stage), **notes)
 
-    def _run(self, stages: Sequence[str]) -> None:
-        """Settle the raw rows while the lookup tables are written, and then write the rows.
-
-        A CSV file can't be split, so reading it is the dearest step. It is read and parsed once.
-        """
+    def _run(self, stages: Sequence[str], parsed: DataFrame | None) -> None:
+        """Settle the raw rows while the lookup tables are written, and then write the rows."""
         row_stages = [stage for stage in stages if STAGES[stage] in (REJECTED_ROWS, FACTS)]
         rows = self.delivery.rows()
         if row_stages:
-            rows = staged(screening.coerce_types(rows).drop("status"), "delivery")
+            rows = parse_delivery(self.delivery) if parsed is None else parsed
         names = pin(screening.company_names(rows))
         newcomers = screening.screen_companies(names)
         newcomers = pin(newcomers.join(self.warehouse.companies, "ticker", "left_anti"))
@@ -201,5 +224,5 @@ class DeliveryLoad:
         if stage == "rejected_rows":
             self._append(stage, settlement.rejected_rows())
         else:
-            self._append(stage, settlement.new_facts(stage), **settlement.counts[stage])
-            log.info("stored %s", settlement.counts[stage])
+            self._append(stage, settlement.new_facts(stage), **settlement.counts(stage))
+            log.info("stored %s", settlement.counts(stage))

@@ -3,6 +3,8 @@
 Nothing is written here. Every row gets a verdict, so that a job can store, set aside and count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,14 +167,17 @@ def rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))
 
 
-def per_statement(settled: DataFrame, *aggregates: Column) -> DataFrame:
+def per_statement(settled: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate :func:`settle_facts` by statement type, with a row even for one without input."""
     padded = settled.unionByName(statement_types(settled.sparkSession), allowMissingColumns=True)
-    return padded.groupBy("statement_type").agg(*aggregates)
+    return padded.groupBy("statement_type", *by).agg(*aggregates)
+
 
+def account_for_rows(settled: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per statement type, split further ``by``, what became of its raw rows.
 
-def account_for_rows(settled: DataFrame, *more: Column) -> DataFrame:
-    """Per statement type, what became of its raw rows. The four outcomes add up to those read."""
+    The four outcomes add up to those read.
+    """
     loaded = F.count_if(is_accepted())
     return per_statement(
         settled,
@@ -182,6 +187,7 @@ def account_for_rows(settled: DataFrame, *more: Column) -> DataFrame:
         (rows_where(is_accepted()) - loaded).alias("rows_repeated"),
         rows_where(is_rejected()).alias("rows_rejected"),
         *more,
+        by=by,
     )
 
 

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerloom.operators import filters
-from ledgerloom.plans import merge
+from ledgerloom.plans import merge, queries
+from ledgerloom.plans.audit import run_audit
+from ledgerloom.plans.load import parse_delivery
 from ledgerloom.plans.refetch import merge_responses
 from ledgerloom.runtime.scratch import pin
-from ledgerloom.schema import FACTS, REGISTRY, RESPONSES
+from ledgerloom.schema import FACTS, RAW, REGISTRY, RESPONSES
+from ledgerloom.sources.raw_files import Delivery
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.warehouse import Warehouse
 from tests.small_market import FIGURES
@@ -111,3 +114,30 @@ def test_a_filter_sized_for_grouped_keys_is_selective_and_moves_each_block_once(
     moved = re.findall(r"rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert max(map(float, moved)) < n_keys / 15
     assert filters.filter_words(spark, 10**12) <= filters.FILTER_WORDS
+
+
+def test_a_full_run_reads_each_raw_file_once(spark, market, tmp_path, steps):
+    queries.statements_end_to_end(spark, market.path, str(tmp_path))
+    assert sum(physical_plan(rows.select("*")).count("FileScan csv") for rows in steps) == 3
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_load_counts_its_facts_once_and_numbers_them_without_gaps(spark, market, tmp_path, steps):
+    facts = queries.load_warehouse(spark, market.path, str(tmp_path))
+    plans = [physical_plan(rows) for rows in steps]
+    assert sum(bool(re.search(r"(?s)Aggregate.*ExistingRDD\S*is_new", plan)) for plan in plans) == 1
+    assert sorted(row.id for row in facts.collect()) == list(range(1, len(FIGURES) + 1))
+
+
+@pytest.mark.parametrize("parse", [parse_delivery, lambda delivery: None], ids=["parsed", "raw"])
+def test_an_audit_counts_unnamed_and_repeated_rows_without_listing_them(spark, tmp_path, parse):
+    # These rows and their damage are made up for the test.
+    keys = [("Item", "A"), ("Item", "A"), ("Item", "B"), ("Own", "B"), (None, "C"), ("", "C")]
+    keys += [("Item", None), ("Item", ""), (None, None)]
+    rows = frame([(item, "never", None, ticker, None) for item, ticker in keys], RAW.ddl)
+    unnamed = rows.where("ticker IS NULL")
+    delivery = Delivery({"income": rows, "balance": unnamed, "cashflow": rows.limit(0)})
+    summary = run_audit(spark, delivery, str(tmp_path), parsed=parse(delivery))["summary"]
+    assert bag(summary.drop("terms_not_found")) == bag(
+        [("income", 9, 2, 1, 1, ["Own"]), ("balance", 2, 0, 0, 0, [])]
+    )
